@@ -1,0 +1,77 @@
+"""Generators from a prompt to its completion."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from shelfrank.models.batching import open_onnx
+
+_CACHE_INPUT = "past_key_values"
+_CACHE_OUTPUT = "present"
+
+
+@dataclass(frozen=True)
+class OnnxGenerator:
+    """Greedy completion by a causal language model exported to ONNX.
+
+    ``folder`` holds ``model.onnx`` and ``tokenizer.json``; see ``ship_folder``. A chat model's
+    turn markers go in ``frame``, where ``{}`` stands for the prompt. Only the new text is
+    returned, so nothing in a prompt can be mistaken for the answer.
+    """
+
+    folder: str
+    end_token: str = "</s>"
+    frame: str = "{}"
+    max_new_tokens: int = 220
+    batch_size: int = 8
+
+    def load(self) -> Callable[[list[str]], list[str]]:
+        session, tokenizer = open_onnx(self.folder)
+        end = tokenizer.token_to_id(self.end_token)
+        if end is None:
+            raise ValueError(f"The tokenizer has no token {self.end_token!r}")
+        tokenizer.no_truncation()
+        tokenizer.enable_padding(direction="left", pad_id=end, pad_token=self.end_token)
+
+        def generate(prompts: list[str]) -> list[str]:
+            tokenized = tokenizer.encode_batch([self.frame.replace("{}", p) for p in prompts])
+            ids = np.array([tokens.ids for tokens in tokenized], np.int64)
+            mask = np.array([tokens.attention_mask for tokens in tokenized], np.int64)
+            written = self._continue(session, ids, mask, end)
+            return tokenizer.decode_batch([row[row != end].tolist() for row in written])
+
+        return generate
+
+    def _continue(self, session, ids: np.ndarray, mask: np.ndarray, end: int) -> np.ndarray:
+        """The likeliest next tokens of each row; a row that has ended is filled up with ``end``."""
+        wanted = session.get_inputs()
+        outputs = [output.name for output in session.get_outputs()]
+        cache = {
+            entry.name: np.zeros(
+                (len(ids), entry.shape[1], 0, entry.shape[3]),
+                np.float16 if "float16" in entry.type else np.float32,
+            )
+            for entry in wanted
+            if entry.name.startswith(_CACHE_INPUT)
+        }
+        prompt_length, cached_length = ids.shape[1], 0
+        ended = np.zeros(len(ids), bool)
+        while ids.shape[1] - prompt_length < self.max_new_tokens and not ended.all():
+            offered = {
+                "input_ids": ids[:, cached_length:],
+                "attention_mask": mask,
+                "position_ids": np.maximum(mask.cumsum(axis=1) - 1, 0)[:, cached_length:],
+                **cache,
+            }
+            inputs = {entry.name: offered[entry.name] for entry in wanted}
+            result = dict(zip(outputs, session.run(outputs, inputs)))
+            cache = {name: result[name.replace(_CACHE_INPUT, _CACHE_OUTPUT)] for name in cache}
+            cached_length = ids.shape[1] if cache else 0
+            chosen = np.where(ended, end, result["logits"][:, -1].argmax(axis=1))
+            ended = chosen == end
+            ids = np.column_stack([ids, chosen])
+            mask = np.column_stack([mask, np.ones_like(chosen)])
+        return ids[:, prompt_length:]
