@@ -38,7 +38,8 @@ def object_span(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The node of a document that is exactly one JSON object, otherwise null."""
-    return F.when(is_object(text), F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1'))
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(is_object(text), F.regexp_replace(trimmed, _STRING_TOKEN, f'"{_MARK}$1'))
 
 
 def fields(node: Column, *names: str) -> Column:

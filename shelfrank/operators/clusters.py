@@ -38,7 +38,9 @@ def _directions(items: DataFrame) -> DataFrame:
 
 
 def _fit(directions: DataFrame, clusters: int, **options) -> KMeansModel:
-    return KMeans(k=clusters, seed=_SEED, predictionCol="cluster_id", **options).fit(directions)
+    # The block solver fails when all vectors are equal.
+    k_means = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster_id", **options)
+    return k_means.fit(directions)
 
 
 def assign_clusters(items: DataFrame, clusters: int, iterations: int = 20) -> DataFrame:

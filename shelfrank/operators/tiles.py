@@ -101,7 +101,7 @@ class Comparison:
 
     def _grid_shape(self, left_count: int, right_count: int, cores: int = 1) -> tuple[int, int]:
         width = max(1, ceil(right_count / self.right_rows))
-        keeps_cores_busy = min(ceil(cores / width), left_count // _MIN_LEFT_ROWS)
+        keeps_cores_busy = min(ceil(cores / width), max(2, left_count // _MIN_LEFT_ROWS))
         return max(1, ceil(left_count / self.left_rows), keeps_cores_busy), width
 
     def _on_tiles(

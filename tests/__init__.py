@@ -1,0 +1,6 @@
+import sys
+
+from pyspark import cloudpickle
+
+# Models that the tests define must reach the Python workers from any working directory.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -46,6 +48,11 @@ def stored_rows(folder: str | Path) -> list[dict]:
     return pq.read_table(folder).to_pylist()
 
 
+def json_lines(folder: Path) -> list[dict]:
+    shards = sorted(folder.glob("part-*"))
+    return [json.loads(line) for shard in shards for line in shard.read_bytes().splitlines()]
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's input tables as views."""
     with duckdb.connect() as database:
@@ -57,6 +64,21 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def vectors_by_key(subquery: str, folder: str) -> dict:
+    """The vectors of one of the shared SQL subqueries, by its first column."""
+    table = run_sql(f"FROM {subquery}", folder)
+    return dict(zip(table[0].to_pylist(), map(np.array, table["v"].to_pylist())))
+
+
+def saved_factors(folder: Path) -> tuple[dict, dict]:
+    """The trained user and product factors in a model folder, by id."""
+    trained = [row for row in stored_rows(folder) if row["factors"]]
+    return tuple(
+        {row["id"]: np.array(row["factors"]) for row in trained if row["kind"] == kind}
+        for kind in ("user", "item")
+    )
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
