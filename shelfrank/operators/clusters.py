@@ -156,7 +156,7 @@ class CellIndex:
         comparison = search.comparison(nonzero, self.items)
         trial_size = min(_CALIBRATION_QUERIES, comparison.left_rows)
         trial = nonzero.orderBy(F.xxhash64(query_key)).limit(trial_size).toArrow()
-        found = comparison.by_broadcast(queries.sparkSession.createDataFrame(trial), self.items)
+        found = comparison.broadcast_left(queries.sparkSession.createDataFrame(trial), self.items)
         truth = search.rank(found, query_key, item_key).select(query_key, CELL).toArrow()
         if not truth.num_rows:
             return 0.0

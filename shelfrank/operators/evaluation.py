@@ -145,12 +145,13 @@ def personalization_shift(ranked: DataFrame, requests: Groups) -> DataFrame:
 
 def later_liked(candidates: DataFrame, requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """The distinct request and product pairs that the shopper rated well after searching."""
+    shoppers = requests.select("request_id", "user_id", "requested_at")
+    good = reviews.where(F.col("rating").between(*_GOOD_RATINGS))
     liked = (
-        reviews.where(F.col("rating").between(*_GOOD_RATINGS))
+        join_lookup(good, shoppers.select("user_id").distinct(), "user_id")
         .groupBy(F.struct(*ratings.PAIR).alias("pair"))
         .agg(F.max("ts").alias("liked_at"))
     )
-    shoppers = requests.select("request_id", "user_id", "requested_at").dropna(subset="user_id")
     shown = join_lookup(candidates.select("request_id", "parent_asin"), shoppers, "request_id")
     return (
         join_lookup(shown.withColumn("pair", F.struct(*ratings.PAIR)), liked, "pair")

@@ -10,6 +10,7 @@ copied to the result, except for these optional ones:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,11 @@ class Search:
 
     def top(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Each query's best ``k`` items with their ``rank``."""
-        return self.rank(self.candidates(queries, items), queries.columns[0], items.columns[0])
+        merge = partial(self.rank, query_key=queries.columns[0], item_key=items.columns[0])
+        return self.comparison(queries, items).run(queries, items, merge)
 
     def candidates(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Each query's best items of every block, which include its best items overall."""
+        """Each query's best items of every block, ranked within the block only."""
         return self.comparison(queries, items).run(queries, items)
 
     def rank(self, candidates: DataFrame, query_key: str, item_key: str) -> DataFrame:
@@ -71,9 +73,10 @@ class Search:
                 **{field.name: query_block[field.name].take(query) for field in query_fields},
                 **{field.name: item_block[field.name].take(item) for field in item_fields},
                 self.score: score,
+                "rank": matrices.places_in_runs(query) + 1,
             }
 
-        schema = StructType([*query_fields, *item_fields, StructField(self.score, DoubleType())])
+        schema = StructType(query_fields + item_fields).add(self.score, "double").add("rank", "integer")
         rows = block_rows(items, self.size)
         query_rows = max(1, min(rows, _MAX_TILE_RESULTS // self.k))
         return Comparison(kernel, schema.toNullable(), query_rows, rows)
@@ -134,5 +137,7 @@ def cosine_profile(
     fields = [StructField(n, LongType() if f is F.sum else DoubleType()) for n, f in merge.items()]
     schema = StructType([queries.schema[key], *fields]).toNullable()
     rows = block_rows(items, size)
-    partial = Comparison(kernel, schema, rows, rows).run(queries, items)
-    return partial.groupBy(key).agg(*(combine(name).alias(name) for name, combine in merge.items()))
+    totals = [combine(name).alias(name) for name, combine in merge.items()]
+    return Comparison(kernel, schema, rows, rows).run(
+        queries, items, lambda per_block: per_block.groupBy(key).agg(*totals)
+    )

@@ -1,36 +1,27 @@
 """Shortlisting a ranking and choosing its winners.
 
 After the cut a request has at most ``Rules.shortlist_size`` rows, and they lie in one partition.
-Every later step is a window over those rows, so none of them shuffles.
+They are nested into one array, ``top_results``, and every choice is an expression on that array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions import labels, text
 from shelfrank.functions.numeric import padded_min_max, weighted_sum
+from shelfrank.operators.columns import column_named, compute_once
 from shelfrank.operators.feedback import FIGURES
 from shelfrank.operators.ranking import top_results
-from shelfrank.operators.skew import top_per_group
 from shelfrank.operators.tagging import with_features
 from shelfrank.rules import Rules
 
 BEST_OVERALL = "best_overall"
 BEST_VALUE = "best_value"
 
-# Columns added by ``with_winners``: what a row was picked as, and its scores in the two contests.
-PICK = "_pick"
-OVERALL_SCORES = "_overall"
-VALUE_SCORES = "_value"
-
-
-def _per_request(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy("request_id"))
-
 
 def fill_defaults(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Make missing text empty and missing figures 0; a missing bucket follows from the price."""
@@ -42,103 +33,157 @@ def fill_defaults(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def shortlist(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The ranked rows that explanations see, with defaults filled and the first row's query."""
     best = top_results(results, rules.shortlist_size)
-    first_query = _per_request(F.min_by("query", "rank"))
+    first_query = F.min_by("query", "rank").over(Window.partitionBy("request_id"))
     return fill_defaults(best.withColumn("query", first_query), rules)
 
 
 def annotate(shortlisted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add display titles, feature tags and the trust label."""
+    short_title = text.short_title(F.col("title"), rules.title_words)
     trust = labels.trust_label(F.col("avg_rating"), F.col("review_count"), rules.trust_tiers)
-    titled = shortlisted.withColumn(
-        "short_title", text.short_title(F.col("title"), rules.title_words)
-    ).withColumn("display_title", F.col("short_title"))
-    return with_features(titled, rules.features).withColumn("trust_label", trust)
+    tagged = with_features(shortlisted.withColumn("short_title", short_title), rules.features)
+    return tagged.withColumns({"display_title": F.col("short_title"), "trust_label": trust})
 
 
-def _if_open(value: Column) -> Column:
-    """The value of a row that has not been picked yet, otherwise null."""
-    return F.when(F.col(PICK).isNull(), value)
+def nest(shortlisted: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per request, with records of ``rank`` and ``fields`` as ``top_results``, in order.
 
+    By default the records carry every column.
+    """
+    names = [n for n in fields or shortlisted.columns if n not in ("request_id", "query", "rank")]
+    records = F.collect_list(F.struct("rank", *map(column_named, names)))
+    in_order = F.array_sort(records, lambda first, second: first["rank"] - second["rank"])
+    return shortlisted.groupBy("request_id", "query").agg(in_order.alias("top_results"))
 
-def _scaled(figure: str) -> Column:
-    value = _if_open(F.col(figure).cast("double"))
-    return padded_min_max(value, _per_request(F.min(value)), _per_request(F.max(value)))
 
+def _scaled(record: Column, figure: str) -> Column:
+    figures = F.col("_rivals")[figure]
+    low, high = (bound(figures).cast("double") for bound in (F.array_min, F.array_max))
+    return padded_min_max(record[figure], low, high)
 
-def _award(rows: DataFrame, pick: str, winning_rank: Column) -> DataFrame:
-    return rows.withColumn(PICK, F.when(F.col("rank") == winning_rank, pick).otherwise(F.col(PICK)))
 
-
-def _contest(
-    rows: DataFrame,
-    pick: str,
-    scores: str,
-    total: str,
-    signals: dict[str, Column],
+def _with_winner(
+    nested: DataFrame,
+    name: str,
+    rivals: Column,
+    signals_of: Callable[[Column], dict[str, Column]],
     weights: Sequence[tuple[str, float]],
+    total: str,
 ) -> DataFrame:
-    """Pick the open row with the highest weighted total; nulls lose, and ties go by rank."""
-    rows = rows.withColumn(scores, F.struct(*(v.alias(name) for name, v in signals.items())))
-    terms = ((F.col(scores)[name] if name in signals else F.col(name), w) for name, w in weights)
-    rows = rows.withColumn(scores, F.col(scores).withField(total, weighted_sum(terms)))
-    merit = _if_open(F.struct(F.col(scores)[total], -F.col("rank")))
-    return _award(rows, pick, _per_request(F.max_by("rank", merit)))
-
-
-def with_best_overall(shortlisted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Mark the row that best combines ranking score and buyer feedback."""
-    signals = {
-        "rating_norm": _scaled("avg_rating"),
-        "review_norm": _scaled("review_count"),
-        "helpful_norm": _scaled("total_helpful_votes"),
-        "verified_norm": F.col("verified_purchase_ratio"),
-    }
-    rows = shortlisted.withColumn(PICK, F.lit(None).cast("string"))
-    weights = rules.overall_weights
-    return _contest(rows, BEST_OVERALL, OVERALL_SCORES, "explanation_rank", signals, weights)
-
-
-def with_winners(shortlisted: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Mark the overall winner, and then the best value among the rest, scaled without it."""
-    signals = {
-        "value_bonus": labels.value_bonus(F.col("price_bucket"), rules.price_segments),
-        "rating_norm": _scaled("avg_rating"),
-        "review_norm": _scaled("review_count"),
-    }
-    rows = with_best_overall(shortlisted, rules)
-    return _contest(rows, BEST_VALUE, VALUE_SCORES, "value_rank", signals, rules.value_weights)
-
-
-def with_picks(annotated: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Mark both winners, then give each slot in turn the best open row that has its feature."""
-    rows = with_winners(annotated, rules)
-    for slot in rules.pick_slots:
-        suited = F.when(F.array_contains("key_features", slot.feature), F.col("rank"))
-        rows = _award(rows, slot.name, _per_request(F.min(_if_open(suited))))
-    return rows
-
-
-def slot_order(rules: Rules = Rules()) -> Column:
-    """The place, from 1, of the slot that a row fills; null for any other row."""
-    places = ((F.col(PICK) == slot.name, i) for i, slot in enumerate(rules.pick_slots, 1))
-    return labels.first_that_applies(places).cast("int")
-
-
-def best_per_feature(annotated: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """For each ``feature``, the best-ranked row that has it and is not one of the two winners."""
-    others = with_winners(annotated, rules).where(F.col(PICK).isNull())
-    featured = others.withColumn("feature", F.explode("key_features"))
-    return top_per_group(featured, ["request_id", "feature"], ["rank"], 1, "_place").drop("_place")
-
-
-def exposure(picked: DataFrame, results: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add the rival with the highest weighted ``total``, as its record plus its signals.
+
+    A null total loses and ties go to the better rank. Without rivals the winner is null.
+    """
+
+    def entry(record: Column) -> Column:
+        signals = signals_of(record)
+        merit = weighted_sum((signals.get(term, record[term]), weight) for term, weight in weights)
+        shown = (value.alias(signal) for signal, value in signals.items())
+        return F.struct(merit.alias(total), (-record["rank"]).alias("_seniority"), *shown)
+
+    best = F.array_max(F.transform("_rivals", entry))
+    contested = compute_once(nested.withColumn("_rivals", rivals), _best=best)
+    winner = F.get("top_results", -F.col("_best._seniority") - 1)
+    _, _, *signals = contested.schema["_best"].dataType.names
+    for score in [*signals, total]:
+        winner = winner.withField(score, F.col("_best")[score])
+    return compute_once(contested, **{name: winner}).drop("_rivals", "_best")
+
+
+def with_best_overall(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add ``best_overall``: the product that best combines ranking score and buyer feedback."""
+
+    def signals(record: Column) -> dict[str, Column]:
+        return {
+            "rating_norm": _scaled(record, "avg_rating"),
+            "review_norm": _scaled(record, "review_count"),
+            "helpful_norm": _scaled(record, "total_helpful_votes"),
+            "verified_norm": record["verified_purchase_ratio"],
+        }
+
+    everyone, weights = F.col("top_results"), rules.overall_weights
+    return _with_winner(nested, BEST_OVERALL, everyone, signals, weights, "explanation_rank")
+
+
+def with_winners(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add ``best_overall``, and then ``best_value`` among the rest, scaled without the former."""
+
+    def signals(record: Column) -> dict[str, Column]:
+        return {
+            "value_bonus": labels.value_bonus(record["price_bucket"], rules.price_segments),
+            "rating_norm": _scaled(record, "avg_rating"),
+            "review_norm": _scaled(record, "review_count"),
+        }
+
+    rest = F.filter("top_results", lambda record: record["rank"] != F.col("best_overall.rank"))
+    with_first = with_best_overall(nested, rules)
+    return _with_winner(with_first, BEST_VALUE, rest, signals, rules.value_weights, "value_rank")
+
+
+def _winning_ranks() -> Column:
+    return F.array("best_overall.rank", F.coalesce("best_value.rank", F.lit(0)))
+
+
+def _first_open(feature: Column, taken: Column) -> Column:
+    """The best-ranked record with ``feature`` whose rank is not among those ``taken``."""
+
+    def is_open(record: Column) -> Column:
+        has_feature = F.array_contains(record["key_features"], feature)
+        return has_feature & ~F.array_contains(taken, record["rank"])
+
+    return F.get(F.filter("top_results", is_open), 0)
+
+
+def with_picks(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add both winners and ``specialized_picks``, a map from slot to record in slot order.
+
+    Each slot in turn takes the best product with its feature that nothing has taken before.
+    """
+
+    def fill(taken: Column, feature: Column) -> Column:
+        return F.array_append(taken, F.coalesce(_first_open(feature, taken)["rank"], F.lit(0)))
+
+    def pick(slot: Column, rank: Column) -> Column:
+        return F.when(rank > 0, F.struct(slot, F.get("top_results", rank - 1)))
+
+    names = F.lit([slot.name for slot in rules.pick_slots]).cast("array<string>")
+    features = F.lit([slot.feature for slot in rules.pick_slots]).cast("array<string>")
+    ranks = F.slice(F.aggregate(features, _winning_ranks(), fill), 3, len(rules.pick_slots))
+    filled = F.map_from_entries(F.array_compact(F.zip_with(names, ranks, pick)))
+    return compute_once(with_winners(nested, rules), specialized_picks=filled)
+
+
+def best_per_feature(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per request and ``feature``, the best ``alternative`` to the two winners that has it."""
+
+    def offer(feature: Column) -> Column:
+        alternative = _first_open(feature, _winning_ranks())
+        return F.struct(feature.alias("feature"), alternative.alias("alternative"))
+
+    offers = F.transform(F.array_distinct(F.flatten("top_results.key_features")), offer)
+    made = F.filter(offers, lambda entry: entry["alternative"].isNotNull())
+    return with_winners(nested, rules).select("request_id", F.inline(made))
+
+
+def exposure(picked: DataFrame, results: DataFrame) -> DataFrame:
     """How often each product is shortlisted and picked, among all requests of ``results``."""
+    rank = F.col("record.rank")
     requests = results.agg(F.count_distinct("request_id")).scalar()
-    return picked.groupBy("parent_asin").agg(
-        F.count("*").alias("shortlisted"),
-        F.avg("rank").alias("mean_rank"),
-        (F.count("*") / requests).alias("request_share"),
-        F.count_if(F.col(PICK) == BEST_OVERALL).alias("overall_wins"),
-        F.count_if(F.col(PICK) == BEST_VALUE).alias("value_wins"),
-        F.count(slot_order(rules)).alias("slot_wins"),
+    ranks_picked = picked.select(
+        "top_results",
+        F.col("best_overall.rank").alias("overall"),
+        F.col("best_value.rank").alias("value"),
+        F.map_values("specialized_picks")["rank"].alias("slots"),
+    )
+    return (
+        ranks_picked.withColumn("record", F.explode("top_results"))
+        .groupBy("record.parent_asin")
+        .agg(
+            F.count("*").alias("shortlisted"),
+            F.avg(rank).alias("mean_rank"),
+            (F.count("*") / requests).alias("request_share"),
+            F.count_if(rank == F.col("overall")).alias("overall_wins"),
+            F.count_if(rank == F.col("value")).alias("value_wins"),
+            F.count_if(F.array_contains("slots", rank)).alias("slot_wins"),
+        )
     )

@@ -157,7 +157,7 @@ def rank_for_audience(
         }
 
     schema = StructType.fromDDL(_AUDIENCE)
-    return Comparison(kernel, schema, settings.candidates, _AUDIENCE_AT_ONCE).by_broadcast(
+    return Comparison(kernel, schema, settings.candidates, _AUDIENCE_AT_ONCE).broadcast_left(
         model.with_factors(hits.select("parent_asin", "semantic_score"), ITEM),
         model.trained(USER).select("user_id", "factors"),
     )

@@ -85,26 +85,28 @@ def recommend(
     if users is not None:
         queries = queries.join(users.select("user_id").distinct(), "user_id")
     if seen is not None:
-        seen = materialize(seen.select(*PAIR).distinct())
         queries = queries.join(rating_counts(seen, "user_id", DEPTH), "user_id", "left")
         queries = queries.withColumn(DEPTH, F.coalesce(DEPTH, F.lit(0)) + k)
 
     def unseen_matches(askers: DataFrame, band: DataFrame) -> DataFrame:
         found = search.candidates(askers, band)
-        return found if seen is None else found.join(seen, PAIR, "anti")
+        return found if seen is None else found.join(seen.select(*PAIR).distinct(), PAIR, "anti")
 
     length = vectors.length(F.col(VECTOR))
     cuts = _length_cuts(items, search.size)
-    found = unseen_matches(queries, items.where(length >= cuts[0]) if cuts else items)
+    longest = items.where(length >= cuts[0]) if cuts else items
+    if seen is None:
+        ranked = search.top(queries, longest)
+    else:
+        ranked = search.rank(unseen_matches(queries, longest), *PAIR)
     if cuts:
-        leading = materialize(search.rank(found, *PAIR))
-        to_beat = leading.where(F.col("rank") == k).select("user_id", "als_score")
+        found = materialize(ranked)
+        to_beat = found.where(F.col("rank") == k).select("user_id", "als_score")
         contenders = materialize(queries.join(to_beat, "user_id", "left"))
-        found = leading.drop("rank")
         for upper, lower in zip(cuts, [*cuts[1:], 0.0]):
             in_reach = length * upper * (1 + 1e-9) >= F.coalesce("als_score", F.lit(-math.inf))
             band = items.where((length >= lower) & (length < upper))
             askers = contenders.where(in_reach).drop("als_score")
             found = found.unionByName(unseen_matches(askers, band))
-    ranked = search.rank(found, *PAIR)
+        ranked = search.rank(found, *PAIR)
     return ranked.select("user_id", "rank", "parent_asin", "user_idx", "item_idx", "als_score")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import stable_percentile
 from shelfrank.functions.text import is_filled
 from shelfrank.operators.screening import Screen
-from shelfrank.operators.skew import join_lookup, top_per_group
-from shelfrank.session import materialize
+from shelfrank.operators.skew import join_lookup
+from shelfrank.session import MAX_BLOCK_ROWS, materialize, size_limit
 from shelfrank.settings import MIN_RATINGS
 
 PAIR = ["user_id", "parent_asin"]
@@ -38,35 +38,33 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     return newest_per_pair(REVIEW_SCREEN.passed(reviews))
 
 
-def _sparse_pairs(ratings: DataFrame, minimum: int) -> DataFrame:
-    """The pairs whose user or product has fewer than ``minimum`` ratings.
+def _pruned(ratings: DataFrame, minimum: int) -> DataFrame | None:
+    """Drop the users and products with fewer than ``minimum`` ratings; None if there are none."""
+    counts = ratings.unpivot([], PAIR, "column", "id").groupBy("column", "id").count()
+    sparse = materialize(counts.where(F.col("count") < minimum))
+    found = sparse.count()
+    if not found:
+        return None
+    is_small = found <= size_limit(ratings.sparkSession, MAX_BLOCK_ROWS)
+    kept = ratings
+    for key in PAIR:
+        ids = sparse.where(F.col("column") == key).select(F.col("id").alias(key))
+        kept = join_lookup(kept, F.broadcast(ids) if is_small else ids, key, "anti")
+    return kept.select(ratings.columns)
 
-    The first ``minimum`` pairs of an id settle the question, and are all of its pairs if it falls
-    short. So no task ever gathers the ratings of a bestseller or joins on its key.
-    """
 
-    def short_of_minimum(owner: str, other: str) -> DataFrame:
-        first_few = top_per_group(ratings.select(*PAIR), [owner], [other], minimum, "_place")
-        counted = first_few.withColumn("_seen", F.max("_place").over(Window.partitionBy(owner)))
-        return counted.where(F.col("_seen") < minimum).select(*PAIR)
-
-    return short_of_minimum(*PAIR).union(short_of_minimum(*reversed(PAIR)))
-
-
-def filter_interactions(reviews: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
-    """The latest ratings whose user and product both have ``minimum`` of them, counted once."""
-    ratings = materialize(latest_ratings(reviews))
-    return ratings.join(_sparse_pairs(ratings, minimum), PAIR, "anti")
+def drop_sparse(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
+    """The ratings whose user and product both have ``minimum`` of them, counted once."""
+    ratings = materialize(ratings)
+    pruned = _pruned(ratings, minimum)
+    return ratings if pruned is None else pruned
 
 
 def k_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     """Prune until every user and product has ``minimum`` ratings, and add both counts."""
-    while True:
-        ratings = materialize(ratings)
-        sparse = materialize(_sparse_pairs(ratings, minimum))
-        if sparse.isEmpty():
-            break
-        ratings = ratings.join(sparse, PAIR, "anti")
+    ratings = materialize(ratings)
+    while (pruned := _pruned(ratings, minimum)) is not None:
+        ratings = materialize(pruned)
     core = ratings
     for key, name in zip(PAIR, ("user_ratings", "item_ratings")):
         core = join_lookup(core, rating_counts(ratings, key, name), key)

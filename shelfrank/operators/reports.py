@@ -2,73 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import labels, narrative
 from shelfrank.operators import picks
-from shelfrank.operators.columns import column_named
 from shelfrank.rules import Rules
 
-_NOT_IN_RECORDS = ("request_id", "query", picks.PICK, picks.OVERALL_SCORES, picks.VALUE_SCORES)
-
-
-def _in_order(value: Column, order: Column) -> Column:
-    """Aggregate a shortlist's values into an array, leaving out rows whose ``order`` is null."""
-    entry = F.when(order.isNotNull(), F.struct(order.alias("order"), value.alias("value")))
-    return F.array_sort(F.collect_list(entry), lambda a, b: a["order"] - b["order"])["value"]
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` reads it."""
-    return F.transform(F.array(value), use)[0]
-
 
-def family(rules: Rules = Rules()) -> Column:
-    """Aggregate a shortlist to the product family that its query and titles speak of."""
-    wording = F.lower(F.concat_ws(" ", F.first("query"), _in_order(F.col("title"), F.col("rank"))))
-    return _given(wording, lambda text: labels.product_family(text, rules.families))
+def with_family(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add the ``product_family`` that the query and the shortlisted titles speak of."""
+    wording = F.lower(F.concat_ws(" ", "query", "top_results.title"))
+    family = labels.product_family(F.col("_wording"), rules.families)
+    return nested.withColumn("_wording", wording).select(*nested.columns, family.alias("product_family"))
 
 
 def common_features(rules: Rules = Rules()) -> Column:
-    """Aggregate an annotated shortlist to its commonest features as ``(value, count)``."""
-    mentions = F.flatten(_in_order(F.col("key_features"), F.col("rank")))
-    return F.slice(_given(mentions, labels.by_frequency), 1, rules.top_attributes)
+    """The commonest features of the shortlisted products, as ``(value, count)``."""
+    mentions = F.flatten("top_results.key_features")
+    return F.slice(labels.by_frequency(mentions), 1, rules.top_attributes)
 
 
-def build_payloads(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Everything in a report but its text. Records carry all input columns, unknown ones too."""
-    rows = picks.with_picks(picks.annotate(picks.shortlist(results, rules), rules), rules)
-    pick = F.col(picks.PICK)
-
-    def record(scores: str | None = None) -> Column:
-        fields = {name: column_named(name) for name in rows.columns if name not in _NOT_IN_RECORDS}
-        if scores:
-            fields |= {name: F.col(scores)[name] for name in rows.schema[scores].dataType.names}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def winner(name: str, scores: str) -> Column:
-        return F.first(F.when(pick == name, record(scores)), ignorenulls=True).alias(name)
-
-    slots = _in_order(F.struct(pick, record()), picks.slot_order(rules))
-    return rows.groupBy("request_id").agg(
-        F.first("query").alias("query"),
-        family(rules).alias("product_family"),
-        common_features(rules)["value"].alias("top_attributes"),
-        winner(picks.BEST_OVERALL, picks.OVERALL_SCORES),
-        winner(picks.BEST_VALUE, picks.VALUE_SCORES),
-        F.map_from_entries(slots).alias("specialized_picks"),
-        _in_order(record(), F.col("rank")).alias("top_results"),
-    )
+def build_payloads(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Add to annotated, nested shortlists all the facts that the texts draw on."""
+    attributes = common_features(rules)["value"]
+    return picks.with_picks(nested, rules).withColumn("top_attributes", attributes)
 
 
 def build_reports(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Turn enriched rankings into complete reports."""
-    why_best = narrative.why_best(rules.verified_share_above)["why_best_overall"]
-    texts = {"overview": narrative.overview()["overview"], "why_best_overall": why_best}
-    return build_payloads(results, rules).withColumns(texts)
+    """Turn enriched rankings into reports. Records carry all input columns, unknown ones too."""
+    nested = picks.nest(picks.annotate(picks.shortlist(results, rules), rules))
+    return build_payloads(with_family(nested, rules), rules).select(
+        "request_id",
+        "query",
+        "product_family",
+        "top_attributes",
+        picks.BEST_OVERALL,
+        picks.BEST_VALUE,
+        "specialized_picks",
+        "top_results",
+        narrative.overview()["overview"].alias("overview"),
+        narrative.why_best(rules.verified_share_above)["why_best_overall"].alias("why_best_overall"),
+    )
 
 
 def summarize(reports: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +33,6 @@ def _items(index: DataFrame, size: int, key: str = "parent_asin") -> DataFrame:
     return usable_vectors(index, "embedding", size, F.col("parent_asin").alias(key))
 
 
-def _candidates(search: Search, queries: DataFrame, items: DataFrame, recall: float) -> DataFrame:
-    if recall >= 1:
-        return search.candidates(queries, items)
-    return CellIndex.build(items, search.size).candidates(search, queries, recall)
-
-
 def nearest_products(
     requests: DataFrame, index: DataFrame, k: int, size: int = VECTOR_SIZE, recall: float = 1.0
 ) -> DataFrame:
@@ -47,9 +40,12 @@ def nearest_products(
 
     Requests and products without a usable vector are left out.
     """
-    search = Search(k, size)
-    found = _candidates(search, _queries(requests, size), _items(index, size), recall)
-    ranked = search.rank(found, "request_id", "parent_asin")
+    search, queries, items = Search(k, size), _queries(requests, size), _items(index, size)
+    if recall < 1:
+        found = CellIndex.build(items, size).candidates(search, queries, recall)
+        ranked = search.rank(found, "request_id", "parent_asin")
+    else:
+        ranked = search.top(queries, items)
     return ranked.select("request_id", "rank", "parent_asin", "semantic_score")
 
 
@@ -57,11 +53,14 @@ def similar_products(
     index: DataFrame, k: int, size: int = VECTOR_SIZE, recall: float = 1.0
 ) -> DataFrame:
     """Rank each product's ``k`` closest other products; exactly, unless ``recall`` is below 1."""
-    search = Search(k, size)
+    with_itself = Search(k + 1, size)
     products, others = _items(index, size), _items(index, size, "similar_asin")
-    found = _candidates(replace(search, k=k + 1), products, others, recall)
+    if recall < 1:
+        found = CellIndex.build(others, size).candidates(with_itself, products, recall)
+    else:
+        found = with_itself.candidates(products, others)
     not_itself = found.where(F.col("parent_asin") != F.col("similar_asin"))
-    ranked = search.rank(not_itself, "parent_asin", "similar_asin")
+    ranked = Search(k, size).rank(not_itself, "parent_asin", "similar_asin")
     return ranked.select("parent_asin", "rank", "similar_asin", "semantic_score")
 
 

@@ -63,7 +63,7 @@ def _occurrences(phrases: DataFrame, products: DataFrame) -> DataFrame:
     matching = Comparison(_find_phrases, schema, limit, min(limit, _TEXTS_AT_ONCE))
     texts = _with_text(products).select("parent_asin", "_text")
     if fits(phrases, limit):
-        return matching.by_broadcast(phrases, texts)
+        return matching.broadcast_left(phrases, texts)
     return matching.on_grid(phrases, texts, phrases.count(), texts.count())
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.session import run_together
+
 CELL = "_cell"
 
 _MAX_TASKS = 100_000
@@ -49,28 +51,54 @@ class Comparison:
     left_rows: int
     right_rows: int
 
-    def run(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Let every left row meet every right row once, in the layout that their sizes call for."""
-        left_count = left.count()
-        if fits(right, self.right_rows):
-            return self.on_grid(left, right, left_count, self.right_rows)
-        if left_count <= self.left_rows:
-            return self.by_broadcast(left, right)
-        return self.on_grid(left, right, left_count, right.count())
+    def run(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        merge: Callable[[DataFrame], DataFrame] = lambda results: results,
+    ) -> DataFrame:
+        """Let every left row meet every right row once, in the layout that their sizes call for.
 
-    def by_broadcast(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        A side is broadcast only if it fits one block. ``merge`` combines a left row's results from
+        several right blocks, and is skipped if there is just one.
+        """
+        spark = left.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        left_count, right_fits = run_together(spark, left.count, lambda: fits(right, self.right_rows))
+        if left_count <= min(_MIN_LEFT_ROWS, self.left_rows):
+            return merge(self.broadcast_left(left, right))
+        if right_fits:
+            if left_count < cores * self.left_rows:
+                left = left.repartition(min(cores, ceil(left_count / _MIN_LEFT_ROWS)))
+            compare = self._typed_kernel()
+            return self._scan(left, self.left_rows, right.toArrow(), compare)
+        right_count = right.count()
+        if left_count <= self.left_rows and right_count >= cores * self.right_rows:
+            return merge(self.broadcast_left(left, right))
+        return merge(self.on_grid(left, right, left_count, right_count))
+
+    def broadcast_left(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Send ``left``, which must fit one block, to where ``right`` lies. Nothing is shuffled."""
         block = left.limit(self.left_rows + 1).toArrow()
         if block.num_rows > self.left_rows:
             raise ValueError(f"Cannot broadcast more than {self.left_rows} rows")
-        shared = left.sparkSession.sparkContext.broadcast(block)
-        compare, right_rows = self._typed_kernel(), self.right_rows
+        compare = self._typed_kernel()
+        return self._scan(right, self.right_rows, block, lambda own, sent: compare(sent, own))
+
+    def _scan(
+        self,
+        rows: DataFrame,
+        block_rows: int,
+        sent: pa.Table,
+        compare: Callable[[pa.Table, pa.Table], pa.Table],
+    ) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(sent)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for right_block in _blocks(batches, right_rows):
-                yield from compare(shared.value, right_block).to_batches()
+            for block in _blocks(batches, block_rows):
+                yield from compare(block, shared.value).to_batches()
 
-        return right.mapInArrow(scan, self.schema)
+        return rows.mapInArrow(scan, self.schema)
 
     def on_grid(
         self, left: DataFrame, right: DataFrame, left_count: int, right_count: int
@@ -101,7 +129,7 @@ class Comparison:
 
     def _grid_shape(self, left_count: int, right_count: int, cores: int = 1) -> tuple[int, int]:
         width = max(1, ceil(right_count / self.right_rows))
-        keeps_cores_busy = min(ceil(cores / width), max(2, left_count // _MIN_LEFT_ROWS))
+        keeps_cores_busy = min(ceil(cores / width), left_count // _MIN_LEFT_ROWS)
         return max(1, ceil(left_count / self.left_rows), keeps_cores_busy), width
 
     def _on_tiles(

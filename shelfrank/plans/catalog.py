@@ -11,6 +11,7 @@ from shelfrank.operators.columns import null_non_finite
 from shelfrank.rules import Rules
 from shelfrank.session import run_together
 from shelfrank.sources.incremental import FeedTable
+from shelfrank.sources.layout import spread
 from shelfrank.sources.workspace import Source, Workspace
 
 
@@ -55,14 +56,14 @@ def short_title(spark: SparkSession, data: Source, *, rules: Rules = Rules()) ->
 
 def tag_features(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """List the standard features that each product's title and text mention."""
-    products = Workspace(spark, data).read("products", spread=True)
+    products = spread(Workspace(spark, data).read("products"))
     return tagging.with_features(products, rules.features).select("parent_asin", "key_features")
 
 
 def tag_by_rule_table(spark: SparkSession, data: Source) -> DataFrame:
     """Tag products by the shop's own table of phrases, whole words and vetoes."""
     work = Workspace(spark, data)
-    return tagging.tag_by_rules(work.read("products", spread=True), work.read("tag_rules"))
+    return tagging.tag_by_rules(spread(work.read("products")), work.read("tag_rules"))
 
 
 def price_bucket(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:

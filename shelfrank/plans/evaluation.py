@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import evaluation, ranking, ratings
 from shelfrank.operators.skew import Groups
+from shelfrank.plans import steps
 from shelfrank.session import materialize, run_together
 from shelfrank.settings import MIN_RATINGS, RankingSettings
 from shelfrank.sources.workspace import Source, Workspace
@@ -16,27 +17,26 @@ from shelfrank.sources.workspace import Source, Workspace
 def score_pairs(spark: SparkSession, data: Source) -> DataFrame:
     """Set the model's prediction beside every current rating that it can score."""
     work = Workspace(spark, data)
-    return work.model().predict(ratings.latest_ratings(work.read("reviews")).drop("ts"))
+    return work.model().predict(steps.latest_ratings(work).drop("ts"))
 
 
 def saved_model_rmse(spark: SparkSession, data: Source) -> DataFrame:
     """Follow the model's error and coverage from month to month, to see when it has gone stale."""
     work = Workspace(spark, data)
-    return evaluation.monthly_errors(ratings.latest_ratings(work.read("reviews")), work.model())
+    return evaluation.monthly_errors(steps.latest_ratings(work), work.model())
 
 
 def baseline_rmse(spark: SparkSession, data: Source, *, minimum: int = MIN_RATINGS) -> DataFrame:
     """Measure the held-out error of plain averages, as the bar for a trained model."""
-    kept = ratings.filter_interactions(Workspace(spark, data).read("reviews"), minimum)
-    return evaluation.baseline_errors(materialize(ratings.with_split(kept.drop("ts"))))
+    kept = ratings.drop_sparse(steps.latest_ratings(Workspace(spark, data)).drop("ts"), minimum)
+    return evaluation.baseline_errors(materialize(ratings.with_split(kept)))
 
 
 def user_ndcg(spark: SparkSession, data: Source, *, depth: int = 10) -> DataFrame:
     """Score, per user, how well the model's predictions order the products they rated."""
     work = Workspace(spark, data)
-    reviews = work.read("reviews")
-    scored = work.model().predict(ratings.latest_ratings(reviews).drop("ts"))
-    return evaluation.ndcg(scored, Groups.measure(reviews, "user_id"), depth)
+    scored = work.model().predict(steps.latest_ratings(work).drop("ts"))
+    return evaluation.ndcg(scored, Groups.measure(work.read("reviews"), "user_id"), depth)
 
 
 def cold_start_coverage(spark: SparkSession, data: Source) -> DataFrame:

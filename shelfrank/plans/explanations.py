@@ -10,15 +10,28 @@ from shelfrank.operators import picks, reports
 from shelfrank.operators.feedback import FIGURES
 from shelfrank.rules import Rules
 from shelfrank.sources.formats import write_json
+from shelfrank.sources.layout import spread
 from shelfrank.sources.workspace import Source, Workspace
 
+_MERITS = ("parent_asin", "final_score", *FIGURES, "price_bucket")
+_DISPLAYED = (*_MERITS, "display_title", "key_features", "trust_label")
+
 
 def _results(spark: SparkSession, data: Source) -> DataFrame:
-    return Workspace(spark, data).read("archived_results")
+    return spread(Workspace(spark, data).read("archived_results"), by=["request_id"])
+
+
+def _annotated(results: DataFrame, rules: Rules) -> DataFrame:
+    return picks.annotate(picks.shortlist(results, rules), rules)
+
 
+def _nested(results: DataFrame, rules: Rules, *fields: str) -> DataFrame:
+    """Shortlists whose records hold only ``fields``, so that no other column is read."""
+    return picks.nest(_annotated(results, rules), fields)
 
-def _annotated(spark: SparkSession, data: Source, rules: Rules) -> DataFrame:
-    return picks.annotate(picks.shortlist(_results(spark, data), rules), rules)
+
+def _fields(record: str, *names: str) -> list[str]:
+    return [f"{record}.{name}" for name in names]
 
 
 def _with_facts(payloads: DataFrame, facts: dict[str, Column]) -> DataFrame:
@@ -29,29 +42,28 @@ def explain_results(
     spark: SparkSession, data: Source, out: str | None = None, *, rules: Rules = Rules()
 ) -> DataFrame:
     """Write one nested JSON report per request to ``reports``, and return a summary of each."""
-    work = Workspace(spark, data, out)
-    built = reports.build_reports(work.read("archived_results"), rules)
-    return reports.summarize(write_json(built, work.path("reports")))
+    built = reports.build_reports(_results(spark, data), rules)
+    return reports.summarize(write_json(built, Workspace(spark, data, out).path("reports")))
 
 
 def shortlist(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Return the few best results of each request that its report is based on, gaps filled."""
-    product = ["parent_asin", "title", "product_text", "final_score", *FIGURES]
+    product = ["parent_asin", "title", "product_text", "final_score", *FIGURES, "price_bucket"]
     shortlisted = picks.shortlist(_results(spark, data), rules)
-    return shortlisted.select("request_id", "rank", "query", *product, "price_bucket")
+    return shortlisted.select("request_id", "rank", "query", *product)
 
 
 def annotate(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Give each shortlisted product a display title, its features and a trust label."""
     notes = ["short_title", "display_title", "key_features", "trust_label"]
-    return _annotated(spark, data, rules).select("request_id", "rank", "parent_asin", *notes)
+    annotated = _annotated(_results(spark, data), rules)
+    return annotated.select("request_id", "rank", "parent_asin", *notes)
 
 
 def top_attributes(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """List the features that most of a request's shortlisted products have."""
-    by_request = _annotated(spark, data, rules).groupBy("request_id")
-    tallies = by_request.agg(reports.common_features(rules).alias("tally"))
-    return tallies.select("request_id", F.posexplode("tally")).select(
+    nested = _nested(_results(spark, data), rules, "key_features")
+    return nested.select("request_id", F.posexplode(reports.common_features(rules))).select(
         "request_id",
         (F.col("pos") + 1).alias("position"),
         F.col("col.value").alias("feature"),
@@ -61,53 +73,59 @@ def top_attributes(spark: SparkSession, data: Source, *, rules: Rules = Rules())
 
 def product_family(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Name the kind of product that each request's query and shortlist are about."""
-    by_request = picks.shortlist(_results(spark, data), rules).groupBy("request_id")
-    return by_request.agg(reports.family(rules).alias("product_family"))
+    nested = _nested(_results(spark, data), rules, "title")
+    return reports.with_family(nested, rules).select("request_id", "product_family")
 
 
 def best_overall(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Choose each request's winner by ranking score and buyer feedback, and show the parts."""
-    marked = picks.with_best_overall(picks.shortlist(_results(spark, data), rules), rules)
-    winners = marked.where(F.col(picks.PICK) == picks.BEST_OVERALL)
-    return winners.select("request_id", "parent_asin", "rank", f"{picks.OVERALL_SCORES}.*")
+    chosen = picks.with_best_overall(_nested(_results(spark, data), rules, *_MERITS), rules)
+    parts = ["rating_norm", "review_norm", "helpful_norm", "verified_norm", "explanation_rank"]
+    return chosen.select("request_id", *_fields(picks.BEST_OVERALL, "parent_asin", "rank", *parts))
 
 
 def best_value(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Choose the best buy for the money among each request's other products."""
-    marked = picks.with_winners(picks.shortlist(_results(spark, data), rules), rules)
-    return marked.where(F.col(picks.PICK) == picks.BEST_VALUE).select(
-        "request_id", "parent_asin", "rank", "price_bucket", f"{picks.VALUE_SCORES}.*"
-    )
+    chosen = picks.with_winners(_nested(_results(spark, data), rules, *_MERITS), rules)
+    if_any = F.inline(F.array_compact(F.array(picks.BEST_VALUE)))
+    parts = ["price_bucket", "value_bonus", "rating_norm", "review_norm", "value_rank"]
+    return chosen.select("request_id", if_any).select("request_id", "parent_asin", "rank", *parts)
 
 
 def best_for_feature(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """For shoppers set on one feature, name the best product with it besides the two winners."""
-    alternatives = picks.best_per_feature(_annotated(spark, data, rules), rules)
-    return alternatives.select("request_id", "feature", "parent_asin", "rank", "final_score")
+    nested = _nested(_results(spark, data), rules, *_MERITS, "key_features")
+    product = _fields("alternative", "parent_asin", "rank", "final_score")
+    return picks.best_per_feature(nested, rules).select("request_id", "feature", *product)
 
 
 def assign_picks(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Hand out each request's "best for" slots one after another, each to a different product."""
-    picked = picks.with_picks(_annotated(spark, data, rules), rules)
-    slot = [F.col(picks.PICK).alias("slot"), picks.slot_order(rules).alias("slot_order")]
-    return picked.select("request_id", *slot, "parent_asin", "rank").dropna(subset="slot_order")
+    nested = _nested(_results(spark, data), rules, *_MERITS, "key_features")
+    filled = F.explode("specialized_picks").alias("slot", "pick")
+    place = F.array_position(F.lit([slot.name for slot in rules.pick_slots]), F.col("slot"))
+    return (
+        picks.with_picks(nested, rules)
+        .select("request_id", filled)
+        .withColumn("slot_order", place.cast("int"))
+        .select("request_id", "slot", "slot_order", "pick.parent_asin", "pick.rank")
+    )
 
 
 def product_exposure(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Count how often each product is shown and picked, to spot those that crowd out the rest."""
     results = _results(spark, data)
-    picked = picks.with_picks(picks.annotate(picks.shortlist(results, rules), rules), rules)
-    return picks.exposure(picked, results, rules)
+    picked = picks.with_picks(_nested(results, rules, *_MERITS, "key_features"), rules)
+    return picks.exposure(picked, results)
 
 
 def overview_text(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Word each request's buying summary, next to the facts that it states."""
-    return _with_facts(reports.build_payloads(_results(spark, data), rules), narrative.overview())
+    payloads = reports.build_payloads(_nested(_results(spark, data), rules, *_DISPLAYED), rules)
+    return _with_facts(payloads, narrative.overview())
 
 
 def why_best_text(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """Word the case for each request's winner, next to the facts that it states."""
-    marked = picks.with_best_overall(picks.shortlist(_results(spark, data), rules), rules)
-    winners = picks.annotate(marked.where(F.col(picks.PICK) == picks.BEST_OVERALL), rules)
-    payloads = winners.select("request_id", F.struct("*").alias(picks.BEST_OVERALL))
-    return _with_facts(payloads, narrative.why_best(rules.verified_share_above))
+    chosen = picks.with_best_overall(_nested(_results(spark, data), rules, *_DISPLAYED), rules)
+    return _with_facts(chosen, narrative.why_best(rules.verified_share_above))

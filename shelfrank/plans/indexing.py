@@ -10,6 +10,7 @@ from shelfrank.operators import catalog, clusters, embedding
 from shelfrank.operators.search import usable_vectors
 from shelfrank.settings import VECTOR_SIZE
 from shelfrank.sources.incremental import FeedTable
+from shelfrank.sources.layout import spread
 from shelfrank.sources.workspace import Source, Workspace
 
 
@@ -22,7 +23,7 @@ def build_index(
 ) -> DataFrame:
     """Turn every product's text into a unit vector and write them as ``index``."""
     work = Workspace(spark, data, out)
-    return work.store(embedding.build_index(work.read("products", spread=True), encoder), "index")
+    return work.store(embedding.build_index(spread(work.read("products")), encoder), "index")
 
 
 def embed_texts(
@@ -34,9 +35,9 @@ def embed_texts(
     returns both sets of vectors with their ``kind`` and ``id``.
     """
     work = Workspace(spark, data, out)
-    requests = work.read("search_requests", spread=True)
+    requests = spread(work.read("search_requests"))
     products, queries = work.store_all(
-        product_vectors=embedding.build_index(work.read("products", spread=True), encoder),
+        product_vectors=embedding.build_index(spread(work.read("products")), encoder),
         search_requests=requests.withColumn("query_embedding", embedding.embed("query", encoder)),
     )
     return products.selectExpr("'product' AS kind", "parent_asin AS id", "embedding").union(
@@ -57,7 +58,7 @@ def index_refresh(
     tells whether a product's last change needed a new vector.
     """
     work = Workspace(spark, data, out)
-    products, feed = work.read("products", spread=True), work.read("product_feed")
+    products, feed = spread(work.read("products")), work.read("product_feed")
     index = FeedTable(work.place("live_index"))
     untouched = F.lit(False).alias("reembedded")
     index.start_from(embedding.build_index(products, encoder, embedding.text_digest(), untouched))
@@ -68,12 +69,12 @@ def index_refresh(
 
 def pool_token_states(spark: SparkSession, data: Source) -> DataFrame:
     """Reduce an encoder's per-token output to one unit vector per product, skipping padding."""
-    return embedding.pool_tokens(Workspace(spark, data).read("token_states", spread=True))
+    return embedding.pool_tokens(spread(Workspace(spark, data).read("token_states")))
 
 
 def l2_normalize(spark: SparkSession, data: Source, *, size: int = VECTOR_SIZE) -> DataFrame:
     """Measure delivered product vectors and scale the usable ones to length 1."""
-    return embedding.normalize(Workspace(spark, data).read("product_vectors", spread=True), size)
+    return embedding.normalize(spread(Workspace(spark, data).read("product_vectors")), size)
 
 
 def cluster_index(
@@ -89,7 +90,7 @@ def cluster_index(
     Writes ``clustered_index`` and ``cluster_centres``.
     """
     work = Workspace(spark, data, out)
-    index = work.read("product_vectors", spread=True)
+    index = spread(work.read("product_vectors"))
     items = usable_vectors(index, "embedding", size, "parent_asin")
     assigned = work.store(clusters.assign_clusters(items, k), "clustered_index")
     centres = work.store(clusters.cluster_centres(assigned), "cluster_centres")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import feedback, ranking, search
@@ -9,6 +11,7 @@ from shelfrank.operators.rating_model import recommend
 from shelfrank.session import materialize
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
 from shelfrank.sources.formats import write_csv
+from shelfrank.sources.layout import spread
 from shelfrank.sources.workspace import Source, Workspace
 
 
@@ -22,7 +25,7 @@ def personalized_search(
     """Answer each shopper's search: retrieve the closest products and order them by their taste."""
     work = Workspace(spark, data)
     requests = work.read("search_requests", needs=["query_embedding"])
-    index, products = work.read("product_vectors", spread=True), work.read("products")
+    index, products = work.read("product_vectors"), work.read("products")
     return ranking.personalized_search(requests, index, products, work.model(), settings, size)
 
 
@@ -96,11 +99,11 @@ def audience_rank(
     """Prepare every known user's answer to the most frequent query before they ask it."""
     work = Workspace(spark, data)
     requests = work.read("search_requests", needs=["query_embedding"])
-    index, model = work.read("product_vectors"), work.model(spread=True)
+    index, model = work.read("product_vectors"), work.model()
     favourite = materialize(ranking.most_popular_request(requests, size))
     hits = search.nearest_products(favourite, index, settings.candidates, size)
     query = favourite.select("query").scalar().alias("query")
-    ranked = ranking.rank_for_audience(hits, model, settings)
+    ranked = ranking.rank_for_audience(hits, replace(model, users=spread(model.users)), settings)
     return ranked.select("user_id", "rank", query, "parent_asin", "als_score", "final_score")
 
 

@@ -24,10 +24,11 @@ def filter_interactions(
     Writes ``interactions``, and the unusable reviews with their reason to ``rejected_reviews``.
     """
     work = Workspace(spark, data, out)
-    reviews = work.read("reviews")
-    stored, _ = work.store_all(
-        interactions=ratings.filter_interactions(reviews, minimum),
-        rejected_reviews=ratings.REVIEW_SCREEN.rejected(reviews),
+    latest, rejected = steps.latest_ratings(work), ratings.REVIEW_SCREEN.rejected(work.read("reviews"))
+    stored, _ = run_together(
+        spark,
+        lambda: work.store(ratings.drop_sparse(latest, minimum), "interactions"),
+        lambda: work.store(rejected, "rejected_reviews"),
     )
     return stored
 
@@ -36,7 +37,7 @@ def k_core_interactions(
     spark: SparkSession, data: Source, *, minimum: int = MIN_RATINGS
 ) -> DataFrame:
     """Find the largest set of ratings in which every user and product still has the minimum."""
-    latest = ratings.latest_ratings(Workspace(spark, data).read("reviews"))
+    latest = steps.latest_ratings(Workspace(spark, data))
     return ratings.k_core(latest.drop("ts"), minimum)
 
 
@@ -49,8 +50,7 @@ def encode_ratings(
     the last decoded through the lookups.
     """
     work = Workspace(spark, data, out)
-    reviews = work.read("reviews")
-    matrix = steps.rating_matrix(Stages(work, resume=False), reviews, minimum)
+    matrix = steps.rating_matrix(Stages(work, resume=False), steps.latest_ratings(work), minimum)
     return lookups.decode(matrix.coded, matrix.users, matrix.items)
 
 
@@ -63,15 +63,15 @@ def split_ratings(
     seed: int = 42,
 ) -> DataFrame:
     """Assign each filtered rating to training or testing, the same way on every run."""
-    kept = ratings.filter_interactions(Workspace(spark, data).read("reviews"), minimum)
-    return ratings.with_split(kept.drop("ts"), train_percent, seed)
+    kept = ratings.drop_sparse(steps.latest_ratings(Workspace(spark, data)).drop("ts"), minimum)
+    return ratings.with_split(kept, train_percent, seed)
 
 
 def sample_users(
     spark: SparkSession, data: Source, *, count: int = SPOT_CHECK_USERS, minimum: int = MIN_RATINGS
 ) -> DataFrame:
     """Choose the users whose recommendations are inspected after training."""
-    kept = ratings.filter_interactions(Workspace(spark, data).read("reviews"), minimum)
+    kept = ratings.drop_sparse(steps.latest_ratings(Workspace(spark, data)).drop("ts"), minimum)
     return ratings.first_users(kept, count)
 
 

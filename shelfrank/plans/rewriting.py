@@ -8,12 +8,13 @@ from shelfrank.models.batching import TextModel
 from shelfrank.operators import rewriting
 from shelfrank.plans import steps
 from shelfrank.session import run_together
+from shelfrank.sources.layout import spread
 from shelfrank.sources.stages import Stages
 from shelfrank.sources.workspace import Source, Workspace
 
 
 def _drafts(work: Workspace, *needs: str) -> DataFrame:
-    return work.read("report_drafts", needs=needs, spread=True)
+    return spread(work.read("report_drafts", needs=needs))
 
 
 def polish_reports(

@@ -20,6 +20,8 @@ from shelfrank.rules import Rules
 from shelfrank.session import run_together
 from shelfrank.settings import MIN_RATINGS, VECTOR_SIZE, AlsSettings, RankingSettings
 from shelfrank.sources.formats import read_json, write_csv, write_json
+from shelfrank.sources.layout import spread
+from shelfrank.sources.schemas import conform
 from shelfrank.sources.stages import Stages
 from shelfrank.sources.workspace import Source, Workspace
 
@@ -37,9 +39,8 @@ def _reports(
 ) -> DataFrame:
     enrich = partial(feedback.enrich, shown, reviews, products)
     enriched = stages.table("enriched_results", enrich, after=["hybrid_results"])
-    built = reports.build_reports(
-        enriched.withColumn("price_bucket", F.lit(None).cast("string")), rules
-    )
+    results = conform(spread(enriched, by=["request_id"]), "archived_results")
+    built = reports.build_reports(results, rules)
     path = stages.folder("reports", partial(write_json, built), ["enriched_results"], rules)
     return read_json(stages.spark, path, built.schema)
 
@@ -73,7 +74,7 @@ def search_to_report(
     """
     work = Workspace(spark, data, out)
     requests = work.read("search_requests", needs=["query_embedding"])
-    index, products = work.read("product_vectors", spread=True), work.read("products")
+    index, products = work.read("product_vectors"), work.read("products")
     reviews, model = work.read("reviews"), work.model()
     stages = Stages(work)
 
@@ -113,12 +114,12 @@ def discovery_full_run(
     Run it again with the same ``out`` to resume; a finished model is not trained again.
     """
     work = Workspace(spark, data, out)
-    products, reviews = work.read("products", spread=True), work.read("reviews")
+    products, reviews = spread(work.read("products")), work.read("reviews")
     requests = work.read("search_requests")
     stages = Stages(work)
 
     def train() -> tuple[steps.RatingMatrix, RatingModel]:
-        matrix = steps.rating_matrix(stages, reviews, minimum, hold_out=True)
+        matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum, hold_out=True)
         return matrix, steps.saved_model(stages, matrix, als)
 
     def explain() -> DataFrame:

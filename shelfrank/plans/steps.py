@@ -17,8 +17,10 @@ from shelfrank.operators.rating_model import RatingModel
 from shelfrank.session import run_together
 from shelfrank.settings import AlsSettings
 from shelfrank.sources.formats import read_json, write_lines
+from shelfrank.sources.layout import spread
 from shelfrank.sources.model_store import load_model, save_model
 from shelfrank.sources.stages import Stages
+from shelfrank.sources.workspace import Workspace
 
 _log = logging.getLogger(__name__)
 
@@ -42,13 +44,17 @@ class RatingMatrix(NamedTuple):
         return training.fit_als(coded, self.users, self.items, settings)
 
 
+def latest_ratings(work: Workspace) -> DataFrame:
+    return ratings.latest_ratings(spread(work.read("reviews"), by=ratings.PAIR))
+
+
 def rating_matrix(
-    stages: Stages, reviews: DataFrame, minimum: int, hold_out: bool = False
+    stages: Stages, latest: DataFrame, minimum: int, hold_out: bool = False
 ) -> RatingMatrix:
     """Store the filtered ratings, lookups and coded ratings; ``hold_out`` adds their ``split``."""
 
     def interactions() -> DataFrame:
-        kept = ratings.filter_interactions(reviews, minimum)
+        kept = ratings.drop_sparse(latest, minimum)
         return ratings.with_split(kept) if hold_out else kept
 
     def lookup(kind: lookups.Kind) -> DataFrame:

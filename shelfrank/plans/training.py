@@ -38,9 +38,8 @@ def train_als(
     and, for a few users, ``sample_recommendations``. All predictions come from the saved copy.
     """
     work = Workspace(spark, data, out)
-    reviews = work.read("reviews")
     stages = Stages(work, resume=False)
-    matrix = steps.rating_matrix(stages, reviews, minimum, hold_out=True)
+    matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum, hold_out=True)
     model = steps.saved_model(stages, matrix, als)
     sample = matrix.users.where(F.col("user_idx") < SPOT_CHECK_USERS)
     predictions, _ = run_together(
@@ -63,9 +62,8 @@ def als_refit(
 ) -> DataFrame:
     """Fit the model to all filtered ratings, save it as ``model`` and return its factors."""
     work = Workspace(spark, data, out)
-    reviews = work.read("reviews")
     stages = Stages(work, resume=False)
-    matrix = steps.rating_matrix(stages, reviews, minimum)
+    matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum)
     model = steps.saved_model(stages, matrix, als)
 
     def exported(kind: lookups.Kind) -> DataFrame:
@@ -91,8 +89,8 @@ def als_tuning(
     Ties go to the simpler model: the lower rank, then the stronger regularization.
     """
     work = Workspace(spark, data, out)
-    reviews = work.read("reviews")
-    matrix = steps.rating_matrix(Stages(work, resume=False), reviews, minimum, hold_out=True)
+    stages = Stages(work, resume=False)
+    matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum, hold_out=True)
 
     def trial(rank: int, regularization: float) -> tuple[RatingModel, Row]:
         model = matrix.fit(replace(als, rank=rank, regularization=regularization))
@@ -131,7 +129,7 @@ def model_save_load(spark: SparkSession, data: Source, out: str | None = None) -
 def fold_in_users(spark: SparkSession, data: Source) -> DataFrame:
     """Fit factors for the users who joined after training, from the ratings they have given."""
     work = Workspace(spark, data)
-    return training.fold_in_users(ratings.latest_ratings(work.read("reviews")), work.model())
+    return training.fold_in_users(steps.latest_ratings(work), work.model())
 
 
 def cold_item_factors(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.files import literal_path
 
+_log = logging.getLogger(__name__)
+
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": "\\", "encoding": "UTF-8"}
 
 # Null is written as nothing and the empty string as "". Spark's reader keeps the two apart only
@@ -14,6 +18,11 @@ _CSV_DIALECT = {"header": True, "quote": '"', "escape": "\\", "encoding": "UTF-8
 _CSV_NULL = "\uffffnull"
 
 
+def _overwriting(table: DataFrame, path: str) -> DataFrameWriter:
+    _log.info("Writing %s", path)
+    return table.write.mode("overwrite")
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -24,7 +33,7 @@ def read_parquet(
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Overwrite the dataset at ``path`` and return a scan of the stored copy."""
-    table.write.mode("overwrite").parquet(path)
+    _overwriting(table, path).parquet(path)
     return read_parquet(table.sparkSession, path, table.schema)
 
 
@@ -38,7 +47,7 @@ def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataF
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a CSV folder, one file per partition, and return a scan of what it holds."""
-    table.write.mode("overwrite").options(
+    _overwriting(table, path).options(
         **_CSV_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -56,10 +65,10 @@ def read_json(
 
 def write_json(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with one JSON object per row, nulls kept, and return a scan of it."""
-    table.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _overwriting(table, path).json(path, ignoreNullFields=False)
     return read_json(table.sparkSession, path, table.schema)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Overwrite a folder with the values of a single text column."""
-    lines.write.mode("overwrite").text(path)
+    _overwriting(lines, path).text(path)

@@ -48,7 +48,6 @@ class Stages:
         if stamp.startswith(basis):
             _log.info("Reusing %s", place.path)
         else:
-            _log.info("Writing %s", place.path)
             write(place.path)
             stamp = f"{basis} {uuid.uuid4().hex}"
             place.mark_finished(stamp, _MARKER)

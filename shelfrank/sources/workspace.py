@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 import os
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +17,6 @@ from shelfrank.sources.formats import read_parquet, write_parquet
 from shelfrank.sources.model_store import load_model
 from shelfrank.sources.schemas import SCHEMAS, conform
 
-_log = logging.getLogger(__name__)
-
-_MIN_BYTES_PER_TASK = 96 * 2**10
-_FULL_SPLIT_BYTES = 128 * 2**20
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -45,55 +39,39 @@ class Inputs:
 Source = str | os.PathLike | Inputs
 
 
-def _spread(table: DataFrame, place: Location) -> DataFrame:
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    files = len(table.inputFiles())
-    if files >= cores:
-        return table
-    size = place.size()
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if max(files, size // _FULL_SPLIT_BYTES) < tasks else table
-
-
 class Workspace:
     """Reads checked input tables, and stores each output in a named folder below ``out``."""
 
     def __init__(self, spark: SparkSession, data: Source, out: str | None = None) -> None:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(os.fspath(data))
+        self.out = os.path.expanduser(out) if out else new_folder(spark)
         self.places_read: list[Location] = []
-        self._out = out
+        self._scans: dict[str, DataFrame] = {}
 
-    def read(self, name: str, *, needs: Iterable[str] = (), spread: bool = False) -> DataFrame:
-        """Read a table and check its columns, including the optional ones that the job ``needs``.
+    def read(self, name: str, *, needs: Iterable[str] = ()) -> DataFrame:
+        """Read a table and check its columns, and those optional ones that the job ``needs``."""
+        if name not in self._scans:
+            self._scans[name] = self._scan(name)
+        return conform(self._scans[name], name, needs)
 
-        Ask to ``spread`` it before costly work per row. That repartitions only a table with too
-        few files and bytes to keep the cores busy, so large tables are never shuffled for it.
-        """
-        place = self._open(self.inputs.path_of(name))
-        if name not in self.inputs.paths:
-            table = read_parquet(self.spark, place.path)
-        elif name == "products":
-            table = shards.load_catalog(self.spark, place.path)
-        else:
-            table = shards.load_table(self.spark, place.path, SCHEMAS[name])
-        table = conform(table, name, needs)
-        return _spread(table, place) if spread else table
-
-    def model(self, *, spread: bool = False) -> RatingModel:
+    def model(self) -> RatingModel:
         if self.inputs.model:
-            return load_model(self.spark, self._open(self.inputs.model).path)
-        return RatingModel(self.read("user_model", spread=spread), self.read("item_model"))
-
-    def _open(self, path: str) -> Location:
-        self.places_read.append(Location(self.spark, path).require())
-        return self.places_read[-1]
-
-    @cached_property
-    def out(self) -> str:
-        folder = os.path.expanduser(self._out) if self._out else new_folder(self.spark)
-        _log.info("Outputs go to %s", folder)
-        return folder
+            return load_model(self.spark, self._open(self.inputs.model))
+        return RatingModel(self.read("user_model"), self.read("item_model"))
+
+    def _scan(self, name: str) -> DataFrame:
+        path = self._open(self.inputs.path_of(name))
+        if name not in self.inputs.paths:
+            return read_parquet(self.spark, path)
+        if name == "products":
+            return shards.load_catalog(self.spark, path)
+        return shards.load_table(self.spark, path, SCHEMAS[name])
+
+    def _open(self, path: str) -> str:
+        place = Location(self.spark, path).require()
+        self.places_read.append(place)
+        return place.path
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"

@@ -53,7 +53,7 @@ def stream_personalized_search(
 ) -> DataFrame:
     """Run ``personalized_search`` on each batch of new requests and append it to ``answers``."""
     work = Workspace(spark, data, out)
-    index, products = work.read("product_vectors", spread=True), work.read("products")
+    index, products = work.read("product_vectors"), work.read("products")
     model = work.model()
 
     def answer(batch: DataFrame) -> DataFrame:

@@ -72,8 +72,11 @@ def test_review_figures_are_filtered_at_the_scan_and_summed_before_the_shuffle(s
     assert "user_id" not in plan
 
 
-def test_personalizing_shuffles_the_candidates_once(spark, shop):
-    assert shuffles(ranking.hybrid_rank_cold_start(spark, shop)) == 1
+def test_scaling_and_ranking_reuse_the_shuffle_of_the_request_join(spark, shop):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(ranking.hybrid_rank_cold_start(spark, shop))
+    after_the_join, _ = plan.split("SortMergeJoin [request_id")
+    assert "row_number" in after_the_join and "Exchange" not in after_the_join
 
 
 def test_reports_need_no_shuffle_after_the_shortlist(spark, shop):
