@@ -16,6 +16,7 @@ from shelfrank.models.encoders import OnnxEncoder
 from shelfrank.models.generators import OnnxGenerator
 from shelfrank.plans import (
     catalog,
+    diagnostics,
     evaluation,
     explanations,
     feedback,
@@ -46,6 +47,7 @@ _JOB_MODULES = (
     explanations,
     rewriting,
     monitoring,
+    diagnostics,
     runs,
     review_streams,
     search_streams,
@@ -96,7 +98,7 @@ def _with_overrides(options: Mapping[str, object], overrides: Sequence[tuple[str
     for target, text in overrides:
         name, _, field = target.partition(".")
         if name not in options or (field and not hasattr(options[name], field)):
-            raise ValueError(f"unknown option {target}; this job has: {', '.join(options) or 'none'}")
+            raise ValueError(f"unknown option {target}; this job has {sorted(options)}")
         try:
             value = json.loads(text)
         except json.JSONDecodeError:

@@ -64,14 +64,15 @@ def value_bonus(bucket: Column, segments: Sequence[PriceSegment] = rules.PRICE_S
     return first_that_applies(((bucket == name, bonus) for name, bonus in bonuses.items()), 0.0)
 
 
-def by_frequency(values: Column) -> Column:
-    """Count an array's values as ``(value, count)``: commonest first, ties as first seen."""
+def by_frequency(features: Column) -> Column:
+    """Count an array's labels as ``(feature, product_count)``: commonest first, ties as seen."""
 
-    def tally(value: Column, seen: Column) -> Column:
-        count = F.size(values) - F.size(F.array_remove(values, value))
-        return F.struct((-count).alias("order"), seen.alias("seen"), value.alias("value"))
+    def tally(feature: Column, seen: Column) -> Column:
+        shortfall = F.size(F.array_remove(features, feature)) - F.size(features)
+        return F.struct(shortfall.alias("order"), seen.alias("seen"), feature.alias("feature"))
 
-    return F.transform(
-        F.sort_array(F.transform(F.array_distinct(values), tally)),
-        lambda entry: F.struct(entry["value"].alias("value"), (-entry["order"]).alias("count")),
-    )
+    def shown(entry: Column) -> Column:
+        count = (-entry["order"]).cast("long")
+        return F.struct(entry["feature"].alias("feature"), count.alias("product_count"))
+
+    return F.transform(F.sort_array(F.transform(F.array_distinct(features), tally)), shown)

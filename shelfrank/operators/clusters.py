@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import matrices, vectors
 from shelfrank.operators.neighbors import VECTOR, Search
-from shelfrank.operators.tiles import CELL
+from shelfrank.operators.tiles import CELL, Layout
 from shelfrank.session import materialize, run_together
 
 _SEED = 42
@@ -156,7 +156,8 @@ class CellIndex:
         comparison = search.comparison(nonzero, self.items)
         trial_size = min(_CALIBRATION_QUERIES, comparison.left_rows)
         trial = nonzero.orderBy(F.xxhash64(query_key)).limit(trial_size).toArrow()
-        found = comparison.broadcast_left(queries.sparkSession.createDataFrame(trial), self.items)
+        chosen = queries.sparkSession.createDataFrame(trial)
+        found = comparison.run(chosen, self.items, Layout("left"))
         truth = search.rank(found, query_key, item_key).select(query_key, CELL).toArrow()
         if not truth.num_rows:
             return 0.0

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.labels import first_that_applies
 from shelfrank.functions.numeric import is_finite, rmse, weighted_sum
-from shelfrank.operators import ratings
+from shelfrank.operators import feedback, ratings
 from shelfrank.operators.lookups import ITEM, KINDS, USER, Kind
-from shelfrank.operators.ranking import best_first
+from shelfrank.operators.ranking import best_first, bounds, score_hits
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.skew import Groups, join_lookup
 
@@ -129,6 +129,24 @@ def cold_start_coverage(hits: DataFrame, requests: DataFrame, model: RatingModel
     )
 
 
+def score_bounds(hits: DataFrame, requests: DataFrame, model: RatingModel) -> DataFrame:
+    """Per request, the range of both raw scores over the candidates that the model can score."""
+    scored = score_hits(hits, requests, model, Groups.measure(hits, "request_id"))
+    return scored.groupBy("request_id").agg(*(end.alias(name) for name, end in bounds().items()))
+
+
+def reach(recommendations: DataFrame, model: RatingModel, reviews: DataFrame) -> DataFrame:
+    """To how many users each product is recommended, beside how often it has been reviewed."""
+    everyone = model.trained(USER).agg(F.count("*")).scalar()
+    reached = recommendations.groupBy("parent_asin").agg(
+        F.count("*").alias("users"),
+        (F.count("*") / everyone).alias("user_share"),
+        F.avg("rank").alias("mean_rank"),
+    )
+    reviewed = feedback.with_review_stats(reached, reviews)
+    return reviewed.select(*reached.columns, "review_count").fillna({"review_count": 0})
+
+
 def personalization_shift(ranked: DataFrame, requests: Groups) -> DataFrame:
     """Per request, how far the personalized order departs from the semantic one."""
     placed = requests.with_rank(ranked, "position", *best_first("semantic_score"))

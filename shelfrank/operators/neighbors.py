@@ -9,21 +9,21 @@ copied to the result, except for these optional ones:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from shelfrank.functions import matrices
 from shelfrank.functions.top_k import ItemBlock
 from shelfrank.functions.vectors import COSINE_DECIMALS
 from shelfrank.operators.skew import top_per_group
-from shelfrank.operators.tiles import Comparison
-from shelfrank.session import MAX_BLOCK_ROWS, size_limit
+from shelfrank.operators.tiles import Comparison, Layout
+from shelfrank.session import MAX_BLOCK_ROWS, materialize, size_limit
 
 VECTOR = "_vector"
 DEPTH = "_depth"
@@ -51,8 +51,32 @@ class Search:
 
     def top(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Each query's best ``k`` items with their ``rank``."""
-        merge = partial(self.rank, query_key=queries.columns[0], item_key=items.columns[0])
-        return self.comparison(queries, items).run(queries, items, merge)
+        keys = queries.columns[0], items.columns[0]
+        comparison = self.comparison(queries, items)
+        layout = comparison.choose_layout(queries, items)
+        share = self.k / (layout.right_blocks or 1)
+        likely_most = math.ceil(share + 5 * math.sqrt(share) + 4)
+        if 2 * likely_most <= self.k:
+            return self._top_of_shallow_tiles(queries, items, layout, likely_most)
+        found = comparison.run(queries, items, layout)
+        return found if layout.broadcast == "right" else self.rank(found, *keys)
+
+    def _top_of_shallow_tiles(
+        self, queries: DataFrame, items: DataFrame, layout: Layout, depth: int
+    ) -> DataFrame:
+        """Take only ``depth`` matches from each tile, as hashing scatters the best items evenly.
+
+        If the last match of some tile makes a query's top ``k``, that tile may hold more of them.
+        Such a query is searched again at full depth, so the result stays exact.
+        """
+        keys = queries.columns[0], items.columns[0]
+        found = replace(self, k=depth).comparison(queries, items).run(queries, items, layout)
+        best = materialize(self.rank(found.withColumn("_last", F.col("rank") == depth), *keys))
+        in_doubt = best.where("_last").select(keys[0]).distinct()
+        if in_doubt.isEmpty():
+            return best.drop("_last")
+        again = self.rank(self.candidates(queries.join(in_doubt, keys[0]), items), *keys)
+        return best.drop("_last").join(in_doubt, keys[0], "anti").unionByName(again)
 
     def candidates(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Each query's best items of every block, ranked within the block only."""
@@ -76,7 +100,8 @@ class Search:
                 "rank": matrices.places_in_runs(query) + 1,
             }
 
-        schema = StructType(query_fields + item_fields).add(self.score, "double").add("rank", "integer")
+        added = [StructField(self.score, DoubleType()), StructField("rank", IntegerType())]
+        schema = StructType(query_fields + item_fields + added)
         rows = block_rows(items, self.size)
         query_rows = max(1, min(rows, _MAX_TILE_RESULTS // self.k))
         return Comparison(kernel, schema.toNullable(), query_rows, rows)
@@ -138,6 +163,4 @@ def cosine_profile(
     schema = StructType([queries.schema[key], *fields]).toNullable()
     rows = block_rows(items, size)
     totals = [combine(name).alias(name) for name, combine in merge.items()]
-    return Comparison(kernel, schema, rows, rows).run(
-        queries, items, lambda per_block: per_block.groupBy(key).agg(*totals)
-    )
+    return Comparison(kernel, schema, rows, rows).run(queries, items).groupBy(key).agg(*totals)

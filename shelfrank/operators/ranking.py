@@ -15,7 +15,7 @@ from shelfrank.operators.columns import null_non_finite
 from shelfrank.operators.lookups import ITEM, USER
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.skew import Groups, top_per_group
-from shelfrank.operators.tiles import Comparison
+from shelfrank.operators.tiles import Comparison, Layout
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
 
 SCORES = ("semantic_score", "als_score", "final_score")
@@ -40,17 +40,40 @@ def best_first(score: str = "final_score") -> list[Column | str]:
     return [F.desc_nulls_last(score), "parent_asin"]
 
 
+def bounds() -> dict[str, Column]:
+    """Aggregates for the lowest and highest value of both raw scores."""
+    return {
+        f"{signal}_{end}": bound(f"{signal}_score")
+        for signal in ("semantic", "als")
+        for end, bound in (("min", F.min), ("max", F.max))
+    }
+
+
 def blend(scored: DataFrame, groups: Groups, settings: RankingSettings) -> DataFrame:
     """Scale both scores to the range 0 to 1 within each group, mix them and rank by the result."""
-    signals = {"semantic": settings.semantic_weight, "als": settings.als_weight}
-    bounds, norms = {}, {}
-    for signal in signals:
-        score, low, high = f"{signal}_score", f"_{signal}_low", f"_{signal}_high"
-        bounds |= {low: F.min(score), high: F.max(score)}
-        norms[f"{signal}_norm"] = min_max(F.col(score), F.col(low), F.col(high))
-    mixed = weighted_sum(zip(map(F.col, norms), signals.values()))
-    scaled = groups.with_totals(scored, **bounds).withColumns(norms).drop(*bounds)
-    return groups.with_rank(scaled.withColumn("final_score", mixed), "rank", *best_first())
+
+    def scaled(signal: str) -> Column:
+        return min_max(F.col(f"{signal}_score"), F.col(f"{signal}_min"), F.col(f"{signal}_max"))
+
+    norms = {"semantic_norm": scaled("semantic"), "als_norm": scaled("als")}
+    mixed = weighted_sum(zip(map(F.col, norms), (settings.semantic_weight, settings.als_weight)))
+    normed = groups.with_totals(scored, **bounds()).withColumns(norms)
+    blended = normed.select(*scored.columns, *norms, mixed.alias("final_score"))
+    return groups.with_rank(blended, "rank", *best_first())
+
+
+def score_hits(
+    hits: DataFrame,
+    requests: DataFrame,
+    model: RatingModel,
+    groups: Groups,
+    keep_cold: bool = False,
+) -> DataFrame:
+    """Give each hit that has a finite score its request's user, query and ``als_score``."""
+    asked = requests.select("request_id", "user_id", "query")
+    shoppers = model.with_factors(asked, USER, keep_cold)
+    candidates = model.with_factors(hits.where(is_finite(F.col("semantic_score"))), ITEM, keep_cold)
+    return model.score(groups.join(candidates, shoppers), "als_score")
 
 
 def personalize(
@@ -71,10 +94,7 @@ def personalize(
     if keep_cold is None:
         keep_cold = model.settings.cold_start == "zero"
     groups = groups or Groups.measure(hits, "request_id")
-    asked = requests.select("request_id", "user_id", "query")
-    shoppers = model.with_factors(asked, USER, keep_cold)
-    candidates = model.with_factors(hits.where(is_finite(F.col("semantic_score"))), ITEM, keep_cold)
-    scored = model.score(groups.join(candidates, shoppers), "als_score")
+    scored = score_hits(hits, requests, model, groups, keep_cold)
     filled = groups.drop_copies(scored, "parent_asin").withColumns(
         {"is_cold": F.col("als_score").isNull(), "als_score": F.coalesce("als_score", F.lit(0.0))}
     )
@@ -157,7 +177,8 @@ def rank_for_audience(
         }
 
     schema = StructType.fromDDL(_AUDIENCE)
-    return Comparison(kernel, schema, settings.candidates, _AUDIENCE_AT_ONCE).broadcast_left(
+    return Comparison(kernel, schema, settings.candidates, _AUDIENCE_AT_ONCE).run(
         model.with_factors(hits.select("parent_asin", "semantic_score"), ITEM),
         model.trained(USER).select("user_id", "factors"),
+        Layout("left"),
     )

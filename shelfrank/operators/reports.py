@@ -13,25 +13,26 @@ from shelfrank.rules import Rules
 def with_family(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add the ``product_family`` that the query and the shortlisted titles speak of."""
     wording = F.lower(F.concat_ws(" ", "query", "top_results.title"))
-    family = labels.product_family(F.col("_wording"), rules.families)
-    return nested.withColumn("_wording", wording).select(*nested.columns, family.alias("product_family"))
+    family = labels.product_family(F.col("_wording"), rules.families).alias("product_family")
+    return nested.withColumn("_wording", wording).select(*nested.columns, family)
 
 
 def common_features(rules: Rules = Rules()) -> Column:
-    """The commonest features of the shortlisted products, as ``(value, count)``."""
+    """The commonest features of the shortlisted products, as ``(feature, product_count)``."""
     mentions = F.flatten("top_results.key_features")
     return F.slice(labels.by_frequency(mentions), 1, rules.top_attributes)
 
 
 def build_payloads(nested: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add to annotated, nested shortlists all the facts that the texts draw on."""
-    attributes = common_features(rules)["value"]
+    attributes = common_features(rules)["feature"]
     return picks.with_picks(nested, rules).withColumn("top_attributes", attributes)
 
 
 def build_reports(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Turn enriched rankings into reports. Records carry all input columns, unknown ones too."""
     nested = picks.nest(picks.annotate(picks.shortlist(results, rules), rules))
+    why_best = narrative.why_best(rules.verified_share_above)["why_best_overall"]
     return build_payloads(with_family(nested, rules), rules).select(
         "request_id",
         "query",
@@ -42,7 +43,7 @@ def build_reports(results: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "specialized_picks",
         "top_results",
         narrative.overview()["overview"].alias("overview"),
-        narrative.why_best(rules.verified_share_above)["why_best_overall"].alias("why_best_overall"),
+        why_best.alias("why_best_overall"),
     )
 
 

@@ -164,3 +164,15 @@ def agreement(first: DataFrame, second: DataFrame, k: int, head: int) -> DataFra
         (shared(k) / F.size(F.array_union("first", "second"))).alias(f"jaccard_{k}"),
         (shared(1) == 1).alias("same_first"),
     )
+
+
+def recall_against(approximate: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per request, how many approximate results score as high as the exact list's last one."""
+    cutoffs = exact.groupBy("request_id").agg(F.min("semantic_score").alias("cutoff"))
+    is_right = F.col("semantic_score") >= F.col("cutoff")
+    return (
+        approximate.join(cutoffs, "request_id")
+        .groupBy("request_id")
+        .agg(F.count("*").alias("results"), F.count_if(is_right).alias("right_results"))
+        .withColumn("recall", F.col("right_results") / F.col("results"))
+    )

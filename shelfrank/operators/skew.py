@@ -27,9 +27,14 @@ def top_per_group(
 ) -> DataFrame:
     """Keep each group's first ``k`` rows, numbered from 1.
 
-    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark makes the cut
-    on both sides of the shuffle, so a group of any size sends at most ``k`` rows per task.
+    A group of any size sends at most ``k`` rows per input partition to the task that ranks it.
+    Spark makes that first cut by itself up to a limit on ``k``; beyond it, it is made here.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        piece = Window.partitionBy(*keys, "_part").orderBy(*order)
+        pieces = rows.withColumn("_part", F.spark_partition_id())
+        rows = pieces.withColumn(name, F.row_number().over(piece)).where(F.col(name) <= k)
+        rows = rows.drop("_part")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= k)
 

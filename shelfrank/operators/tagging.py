@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shelfrank.functions import labels
 from shelfrank.functions.text import is_filled
 from shelfrank.operators.skew import join_lookup
-from shelfrank.operators.tiles import Comparison, fits
+from shelfrank.operators.tiles import Comparison, Layout, fits
 from shelfrank.rules import FEATURES, Keywords
 from shelfrank.session import MAX_BLOCK_ROWS, size_limit
 
@@ -62,9 +62,7 @@ def _occurrences(phrases: DataFrame, products: DataFrame) -> DataFrame:
     schema = StructType.fromDDL(_OCCURRENCES)
     matching = Comparison(_find_phrases, schema, limit, min(limit, _TEXTS_AT_ONCE))
     texts = _with_text(products).select("parent_asin", "_text")
-    if fits(phrases, limit):
-        return matching.broadcast_left(phrases, texts)
-    return matching.on_grid(phrases, texts, phrases.count(), texts.count())
+    return matching.run(phrases, texts, Layout("left") if fits(phrases, limit) else None)
 
 
 def tag_by_rules(products: DataFrame, tag_rules: DataFrame) -> DataFrame:

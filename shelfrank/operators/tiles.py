@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from math import ceil
+from typing import Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -22,6 +23,7 @@ from shelfrank.session import run_together
 CELL = "_cell"
 
 _MAX_TASKS = 100_000
+_TILES_PER_TASK = 8
 _MIN_LEFT_ROWS = 250
 
 
@@ -30,6 +32,10 @@ def fits(rows: DataFrame, limit: int) -> bool:
     return rows.offset(limit).isEmpty()
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     held, count = [], 0
     for batch in batches:
@@ -42,6 +48,17 @@ def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+class Layout(NamedTuple):
+    """Which side is broadcast, if any, and into how many blocks each side is shuffled.
+
+    A side with no number is not shuffled: it is compared where it lies.
+    """
+
+    broadcast: Literal["left", "right"] | None = None
+    left_blocks: int | None = None
+    right_blocks: int | None = None
+
+
 @dataclass(frozen=True)
 class Comparison:
     """A kernel, its result's schema, and how many rows of each side it should get at once."""
@@ -51,61 +68,40 @@ class Comparison:
     left_rows: int
     right_rows: int
 
-    def run(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        merge: Callable[[DataFrame], DataFrame] = lambda results: results,
-    ) -> DataFrame:
-        """Let every left row meet every right row once, in the layout that their sizes call for.
-
-        A side is broadcast only if it fits one block. ``merge`` combines a left row's results from
-        several right blocks, and is skipped if there is just one.
-        """
-        spark = left.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        left_count, right_fits = run_together(spark, left.count, lambda: fits(right, self.right_rows))
+    def choose_layout(self, left: DataFrame, right: DataFrame) -> Layout:
+        """Measure both sides. One is broadcast only if it fits a block; otherwise it is a grid."""
+        cores = _cores(left)
+        left_count, right_fits = run_together(
+            left.sparkSession, left.count, lambda: fits(right, self.right_rows)
+        )
         if left_count <= min(_MIN_LEFT_ROWS, self.left_rows):
-            return merge(self.broadcast_left(left, right))
+            return Layout("left")
         if right_fits:
-            if left_count < cores * self.left_rows:
-                left = left.repartition(min(cores, ceil(left_count / _MIN_LEFT_ROWS)))
-            compare = self._typed_kernel()
-            return self._scan(left, self.left_rows, right.toArrow(), compare)
+            blocks = self.grid(left_count, 0, cores).left_blocks
+            return Layout("right", blocks if blocks <= cores else None)
         right_count = right.count()
         if left_count <= self.left_rows and right_count >= cores * self.right_rows:
-            return merge(self.broadcast_left(left, right))
-        return merge(self.on_grid(left, right, left_count, right_count))
-
-    def broadcast_left(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Send ``left``, which must fit one block, to where ``right`` lies. Nothing is shuffled."""
-        block = left.limit(self.left_rows + 1).toArrow()
-        if block.num_rows > self.left_rows:
-            raise ValueError(f"Cannot broadcast more than {self.left_rows} rows")
+            return Layout("left")
+        return self.grid(left_count, right_count, cores)
+
+    def grid(self, left_count: int, right_count: int, cores: int = 1) -> Layout:
+        """Enough blocks for each to be of bounded size, and for all ``cores`` to have a tile."""
+        right_blocks = max(1, ceil(right_count / self.right_rows))
+        for_all_cores = min(ceil(cores / right_blocks), ceil(left_count / _MIN_LEFT_ROWS))
+        return Layout(None, max(1, ceil(left_count / self.left_rows), for_all_cores), right_blocks)
+
+    def run(self, left: DataFrame, right: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Let every left row meet every right row exactly once."""
+        broadcast, height, width = layout or self.choose_layout(left, right)
         compare = self._typed_kernel()
-        return self._scan(right, self.right_rows, block, lambda own, sent: compare(sent, own))
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        block_rows: int,
-        sent: pa.Table,
-        compare: Callable[[pa.Table, pa.Table], pa.Table],
-    ) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(sent)
-
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches, block_rows):
-                yield from compare(block, shared.value).to_batches()
-
-        return rows.mapInArrow(scan, self.schema)
-
-    def on_grid(
-        self, left: DataFrame, right: DataFrame, left_count: int, right_count: int
-    ) -> DataFrame:
-        """Shuffle each pair of blocks to a tile of its own. The counts only size the grid."""
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        height, width = self._grid_shape(left_count, right_count, cores)
+        if broadcast == "left":
+            block = left.limit(self.left_rows + 1).toArrow()
+            if block.num_rows > self.left_rows:
+                raise ValueError(f"Cannot broadcast more than {self.left_rows} rows")
+            return self._scan(right, self.right_rows, block, lambda own, sent: compare(sent, own))
+        if broadcast == "right":
+            scanned = left.repartition(height) if height else left
+            return self._scan(scanned, self.left_rows, right.toArrow(), compare)
         grid = {"_first": F.lit(0), "_height": F.lit(height), "_width": F.lit(width)}
         return self._on_tiles(left, right, lambda side: side.withColumns(grid), height * width)
 
@@ -118,19 +114,28 @@ class Comparison:
         """
         grids, tiles = [], 0
         for cell, (left_count, right_count) in counts.items():
-            height, width = self._grid_shape(left_count, right_count)
+            _, height, width = self.grid(left_count, right_count)
             grids.append({CELL: cell, "_first": tiles, "_height": height, "_width": width})
             tiles += height * width
-        columns = pa.schema((name, pa.int64()) for name in (CELL, "_first", "_height", "_width"))
-        one_row_per_cell = left.sparkSession.createDataFrame(pa.Table.from_pylist(grids, columns))
+        one_row_per_cell = left.sparkSession.createDataFrame(pa.Table.from_pylist(grids))
         return self._on_tiles(
             left, right, lambda side: side.join(F.broadcast(one_row_per_cell), CELL), tiles
         )
 
-    def _grid_shape(self, left_count: int, right_count: int, cores: int = 1) -> tuple[int, int]:
-        width = max(1, ceil(right_count / self.right_rows))
-        keeps_cores_busy = min(ceil(cores / width), left_count // _MIN_LEFT_ROWS)
-        return max(1, ceil(left_count / self.left_rows), keeps_cores_busy), width
+    def _scan(
+        self,
+        rows: DataFrame,
+        block_rows: int,
+        sent: pa.Table,
+        compare: Callable[[pa.Table, pa.Table], pa.Table],
+    ) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(sent)
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, block_rows):
+                yield from compare(block, shared.value).to_batches()
+
+        return rows.mapInArrow(scan, self.schema)
 
     def _on_tiles(
         self,
@@ -140,8 +145,7 @@ class Comparison:
         tiles: int,
     ) -> DataFrame:
         # Tiles are small but slow, so they are dealt to tasks in turn and never coalesced by size.
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(tiles, max(cores, tiles // 8), _MAX_TASKS))
+        tasks = min(tiles, max(_cores(left), tiles // _TILES_PER_TASK), _MAX_TASKS)
 
         def dealt(side: DataFrame, row: Column, column: Column) -> GroupedData:
             placed = with_grid(side).withColumn("_row", row).withColumn("_column", column)

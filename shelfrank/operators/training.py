@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import matrices, vectors
-from shelfrank.operators.lookups import ITEM, USER, Kind
+from shelfrank.operators.lookups import ITEM, KINDS, USER, Kind, new_entries
 from shelfrank.operators.rating_model import RatingModel
+from shelfrank.operators.ratings import rating_counts
 from shelfrank.operators.skew import join_lookup
-from shelfrank.session import shared_folder
+from shelfrank.session import MAX_BLOCK_ROWS, enable_checkpoints, materialize, size_limit
 from shelfrank.settings import VECTOR_SIZE, AlsSettings
 
 _RATINGS_PER_BLOCK_PAIR = 20_000
@@ -30,19 +32,48 @@ def _blocks_for(ratings: int) -> int:
     return ceil(max(sqrt(ratings / _RATINGS_PER_BLOCK_PAIR), ratings / _MAX_RATINGS_PER_BLOCK))
 
 
+def _stand_ins(coded: DataFrame, kind: Kind, limit: int) -> DataFrame:
+    """Reserve negative indexes, ``_parts`` of them from ``_first`` on, for each over-rated id."""
+    hot = rating_counts(coded, kind.idx).where(F.col("rating_count") > limit)
+    sized = hot.select(kind.idx, F.ceil(F.col("rating_count") / limit).alias("_parts"))
+    return materialize(sized.withColumn("_first", -F.sum("_parts").over(Window.orderBy(kind.idx))))
+
+
+def _dealt_to(stand_ins: DataFrame, coded: DataFrame, kind: Kind) -> DataFrame:
+    stand_in = F.col("_first") + F.pmod(F.xxhash64(USER.idx, ITEM.idx), "_parts")
+    dealt = join_lookup(coded, stand_ins, kind.idx, "left")
+    return dealt.withColumn(kind.idx, F.coalesce(stand_in, kind.idx)).drop("_first", "_parts")
+
+
+def _merged_from(stand_ins: DataFrame, factors: DataFrame, kind: Kind, rank: int) -> DataFrame:
+    indexes = F.explode(F.sequence("_first", F.col("_first") + F.col("_parts") - 1))
+    mean = F.array(*(F.avg(F.col("features")[i]).cast("float") for i in range(rank)))
+    merged = stand_ins.withColumn("id", indexes).join(factors, "id").groupBy(kind.idx).agg(mean)
+    return factors.where(F.col("id") >= 0).union(merged)
+
+
 def fit_als(
     coded: DataFrame, users: DataFrame, items: DataFrame, settings: AlsSettings = AlsSettings()
 ) -> RatingModel:
     """Fit non-negative explicit-feedback ALS to ``(user_idx, item_idx, rating)`` rows.
 
-    Entries of the two lookups that have no rating stay in the model, untrained. MLlib checkpoints
-    its factors to the shared folder as it goes.
+    Entries of the two lookups that have no rating stay in the model, untrained.
+
+    MLlib gathers all ratings of an id in one task. An id with more than a block of them is
+    therefore dealt out evenly to several stand-ins, and gets the mean of their factors. The
+    penalty grows with the number of ratings, so each stand-in estimates the same optimum.
     """
     count = coded.count()
     if not count:
         untrained = F.lit(None).cast("array<float>")
         return RatingModel(*(t.withColumn("factors", untrained) for t in (users, items)), settings)
-    shared_folder(coded.sparkSession)
+    limit = size_limit(coded.sparkSession, MAX_BLOCK_ROWS)
+    reserved = {kind: _stand_ins(coded, kind, limit) for kind in KINDS if count > limit}
+    reserved = {kind: stand_ins for kind, stand_ins in reserved.items() if not stand_ins.isEmpty()}
+    for kind, stand_ins in reserved.items():
+        coded = _dealt_to(stand_ins, coded, kind)
+
+    enable_checkpoints(coded.sparkSession)
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -54,24 +85,20 @@ def fit_als(
         numUserBlocks=_blocks_for(count),
         numItemBlocks=_blocks_for(count),
     ).fit(coded)
-    return from_mllib(fitted, users, items, settings)
-
-
-def from_mllib(
-    fitted: ALSModel, users: DataFrame, items: DataFrame, settings: AlsSettings
-) -> RatingModel:
-    """Join an MLlib model's factors to the lookups that it was trained with."""
-
-    def with_ids(factors: DataFrame, lookup: DataFrame, kind: Kind) -> DataFrame:
-        return lookup.join(factors.toDF(kind.idx, "factors"), kind.idx, "left")
 
+    factors = {USER: fitted.userFactors, ITEM: fitted.itemFactors}
+    for kind, stand_ins in reserved.items():
+        factors[kind] = _merged_from(stand_ins, factors[kind], kind, settings.rank)
     return RatingModel(
-        with_ids(fitted.userFactors, users, USER),
-        with_ids(fitted.itemFactors, items, ITEM),
-        settings,
+        with_ids(factors[USER], users, USER), with_ids(factors[ITEM], items, ITEM), settings
     )
 
 
+def with_ids(factors: DataFrame, lookup: DataFrame, kind: Kind) -> DataFrame:
+    """Join MLlib's factors to the lookup that they were trained with."""
+    return lookup.join(factors.toDF(kind.idx, "factors"), kind.idx, "left")
+
+
 def fold_in_users(ratings: DataFrame, model: RatingModel) -> DataFrame:
     """Fit factors for the users that the model cannot score, holding product factors fixed.
 
@@ -176,3 +203,16 @@ def map_cold_items(
     cold = _directed(index, size).join(model.trained(ITEM), "parent_asin", "anti")
     mapped = cold.select("parent_asin", predict("embedding").alias("factors"))
     return mapped.where(F.lit(len(intercepts) > 0))
+
+
+def with_estimates(model: RatingModel, kind: Kind, estimates: DataFrame) -> RatingModel:
+    """Give the ids in ``estimates`` its ``factors``, and an index if they have none yet."""
+    estimated = materialize(
+        estimates.select(kind.id, F.col("factors").cast("array<float>").alias("estimate"))
+    )
+    known = model.table(kind)
+    indexed = known.unionByName(new_entries(estimated, known, kind), allowMissingColumns=True)
+    completed = indexed.join(estimated, kind.id, "left").select(
+        kind.id, kind.idx, F.coalesce("estimate", "factors").alias("factors")
+    )
+    return replace(model, users=completed) if kind == USER else replace(model, items=completed)

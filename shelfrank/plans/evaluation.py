@@ -51,9 +51,9 @@ def personalization_shift(
 ) -> DataFrame:
     """Compare each request's personalized order with its purely semantic one."""
     work = Workspace(spark, data)
-    hits, requests = work.read("search_hits"), work.read("search_requests")
+    hits, requests = work.read("search_hits").drop("title"), work.read("search_requests")
     groups = Groups.measure(hits, "request_id")
-    ranked = ranking.personalize(hits.drop("title"), requests, work.model(), settings, groups=groups)
+    ranked = ranking.personalize(hits, requests, work.model(), settings, groups=groups)
     return evaluation.personalization_shift(ranked, groups)
 
 

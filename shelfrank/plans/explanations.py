@@ -63,12 +63,8 @@ def annotate(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> Da
 def top_attributes(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:
     """List the features that most of a request's shortlisted products have."""
     nested = _nested(_results(spark, data), rules, "key_features")
-    return nested.select("request_id", F.posexplode(reports.common_features(rules))).select(
-        "request_id",
-        (F.col("pos") + 1).alias("position"),
-        F.col("col.value").alias("feature"),
-        F.col("col.count").cast("long").alias("product_count"),
-    )
+    listed = nested.select("request_id", F.posexplode(reports.common_features(rules)))
+    return listed.select("request_id", (F.col("pos") + 1).alias("position"), "col.*")
 
 
 def product_family(spark: SparkSession, data: Source, *, rules: Rules = Rules()) -> DataFrame:

@@ -59,7 +59,7 @@ FEATURE_TEXT = (
 
 
 def features(text: str) -> str:
-    tests = (f"if(regexp_matches({text}, '{p}'), '{label}', NULL)" for label, p in _FEATURES.items())
+    tests = (f"if(regexp_matches({text}, '{p}'), '{tag}', NULL)" for tag, p in _FEATURES.items())
     return f"list_filter([{', '.join(tests)}], lambda label: label IS NOT NULL)"
 
 

@@ -2,17 +2,22 @@
 
 from shelfrank.plans import expressions_sql as sql
 
+
+def _found(key: str, table: str) -> str:
+    return f"{key} IN (SELECT {key} FROM {table})"
+
+
 _CHECKS = (
     ("product_no_text", "products", "product_text <> ''"),
-    ("product_no_vector", "products", "parent_asin IN (SELECT parent_asin FROM product_vectors)"),
+    ("product_no_vector", "products", _found("parent_asin", "product_vectors")),
     ("vector_unusable", "product_vectors", sql.usable("embedding", 64)),
     ("review_no_user", "reviews", "user_id <> ''"),
     ("review_bad_rating", "reviews", "rating BETWEEN 1 AND 5"),
-    ("review_unknown_product", "reviews", "parent_asin IN (SELECT parent_asin FROM products)"),
+    ("review_unknown_product", "reviews", _found("parent_asin", "products")),
     ("request_unusable_vector", "search_requests", sql.usable("query_embedding", 64)),
-    ("request_unknown_user", "search_requests", "user_id IN (SELECT user_id FROM user_model)"),
+    ("request_unknown_user", "search_requests", _found("user_id", "user_model")),
     ("hit_bad_score", "search_hits", "isfinite(semantic_score)"),
-    ("hit_unknown_request", "search_hits", "request_id IN (SELECT request_id FROM search_requests)"),
+    ("hit_unknown_request", "search_hits", _found("request_id", "search_requests")),
 )
 
 VALIDATION_COUNTS = " UNION ALL ".join(

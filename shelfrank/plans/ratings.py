@@ -24,7 +24,8 @@ def filter_interactions(
     Writes ``interactions``, and the unusable reviews with their reason to ``rejected_reviews``.
     """
     work = Workspace(spark, data, out)
-    latest, rejected = steps.latest_ratings(work), ratings.REVIEW_SCREEN.rejected(work.read("reviews"))
+    latest = steps.latest_ratings(work)
+    rejected = ratings.REVIEW_SCREEN.rejected(work.read("reviews"))
     stored, _ = run_together(
         spark,
         lambda: work.store(ratings.drop_sparse(latest, minimum), "interactions"),

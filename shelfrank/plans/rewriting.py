@@ -52,7 +52,8 @@ def rewrite_prompt(
     spark: SparkSession, data: Source, *, template: str = rewriting.PROMPT
 ) -> DataFrame:
     """Make the prompt that asks a language model to reword each valid report."""
-    prompted = rewriting.with_prompt(rewriting.valid_drafts(_drafts(Workspace(spark, data))), template)
+    valid = rewriting.valid_drafts(_drafts(Workspace(spark, data)))
+    prompted = rewriting.with_prompt(valid, template)
     return prompted.select("report_id", *rewriting.DRAFT_FIELDS, "prompt")
 
 

@@ -139,6 +139,7 @@ def discovery_full_run(
         lambda: stages.folder("preview", export, after=["hybrid_results"]),
         lambda: steps.held_out_error(stages, matrix, model),
     )
-    is_winner = (F.col("parent_asin") == F.col("best_overall.parent_asin")).alias("is_best_overall")
+    is_winner = F.col("parent_asin") == F.col("best_overall.parent_asin")
+    placed = ["request_id", "rank", "user_id", "parent_asin", *ranking.SCORES]
     results = written.select("request_id", "best_overall", F.inline("top_results"))
-    return results.select("request_id", "rank", "user_id", "parent_asin", *ranking.SCORES, is_winner)
+    return results.select(*placed, is_winner.alias("is_best_overall"))

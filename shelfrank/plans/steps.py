@@ -82,9 +82,8 @@ def held_out_error(stages: Stages, matrix: RatingMatrix, model: RatingModel) ->
     """Store ``test_predictions`` and ``model_metrics``; return the former with the ``rmse``."""
     predict = partial(model.predict, ratings.side(matrix.ratings, "test"))
     predictions = stages.table("test_predictions", predict, after=["model"])
-    measure = partial(
-        predictions.agg, F.count("*").alias("test_rows"), evaluation.prediction_error().alias("rmse")
-    )
+    error = evaluation.prediction_error().alias("rmse")
+    measure = partial(predictions.agg, F.count("*").alias("test_rows"), error)
     metrics = stages.table("model_metrics", measure, after=["test_predictions"]).first()
     _log.info("Held-out RMSE over %d ratings: %s", metrics.test_rows, metrics.rmse)
     return predictions.withColumn("rmse", F.lit(metrics.rmse).cast("double"))
@@ -94,7 +93,8 @@ def text_results(
     stages: Stages, products: DataFrame, requests: DataFrame, encoder: Encoder, k: int
 ) -> DataFrame:
     """Store the ``index``, search it with queries from the same encoder, and store the results."""
-    index = stages.table("index", lambda: embedding.build_index(products, encoder), settings=encoder)
+    embed = partial(embedding.build_index, products, encoder)
+    index = stages.table("index", embed, settings=encoder)
 
     def results() -> DataFrame:
         embedded = embedding.embed_queries(requests, encoder)

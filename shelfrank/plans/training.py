@@ -148,3 +148,27 @@ def cold_item_factors(
     index, model = work.read("product_vectors"), work.model()
     mapping = work.store(training.fit_factor_mapping(index, model, size, ridge), "factor_mapping")
     return training.map_cold_items(index, model, mapping, size)
+
+
+def warm_start_model(
+    spark: SparkSession, data: Source, out: str | None = None, *, size: int = VECTOR_SIZE
+) -> DataFrame:
+    """Publish a model that also covers new products and users, without training again.
+
+    Untrained products get factors from their vectors; untrained users are then folded in against
+    all products. Writes ``warm_model``, and returns its entries with the ``origin`` of the factors.
+    """
+    work = Workspace(spark, data, out)
+    index, model = work.read("product_vectors"), work.model()
+    mapping = training.fit_factor_mapping(index, model, size)
+    mapped = training.map_cold_items(index, model, mapping, size)
+    warm = training.with_estimates(model, lookups.ITEM, mapped)
+    folded = training.fold_in_users(steps.latest_ratings(work), warm)
+    warm = training.with_estimates(warm, lookups.USER, folded)
+    warm = publish_model(warm, work.path("warm_model"))
+
+    trained = lookups.stack_kinds(*map(model.trained, lookups.KINDS))
+    marks = trained.select("kind", "id", F.lit("trained").alias("origin"))
+    origin = F.coalesce("origin", F.when(warm.is_trained(), "estimated"), F.lit("none"))
+    entries = lookups.stack_kinds(*map(warm.table, lookups.KINDS))
+    return entries.join(marks, ["kind", "id"], "left").withColumn("origin", origin)

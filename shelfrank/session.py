@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,19 +39,25 @@ def size_limit(spark: SparkSession, key: str) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir`` and make sure checkpoints can be taken.
+    """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine falls back to a temporary folder.
+    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="shelfrank-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+    return context.getCheckpointDir()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have checkpoints, including those that MLlib takes by itself, go to the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -60,7 +67,7 @@ def new_folder(spark: SparkSession) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
+    enable_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 

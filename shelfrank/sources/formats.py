@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfrank.sources.files import literal_path
+from shelfrank.sources.files import Location, literal_path
 
 _log = logging.getLogger(__name__)
 
@@ -19,6 +19,10 @@ _CSV_NULL = "\uffffnull"
 
 
 def _overwriting(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but never a folder that holds anything else."""
+    for name in Location(table.sparkSession, path).children():
+        if not name.startswith(("part-", "_")):
+            raise FileExistsError(f"Will not overwrite {path}: no job wrote its {name}")
     _log.info("Writing %s", path)
     return table.write.mode("overwrite")
 
@@ -38,7 +42,7 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Scan CSV whose header matches ``schema``. A damaged row fails the job instead of vanishing."""
+    """Scan CSV whose header matches ``schema``. A damaged row fails the job."""
     reader = spark.read.schema(schema).options(
         **_CSV_DIALECT, multiLine=True, nullValue=_CSV_NULL, enforceSchema=False, mode="FAILFAST"
     )

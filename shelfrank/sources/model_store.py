@@ -9,9 +9,9 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.lookups import KINDS, one_kind, stack_kinds
+from shelfrank.operators.lookups import ITEM, KINDS, USER, one_kind, stack_kinds
 from shelfrank.operators.rating_model import RatingModel
-from shelfrank.operators.training import from_mllib
+from shelfrank.operators.training import with_ids
 from shelfrank.settings import AlsSettings
 from shelfrank.sources.files import Location
 from shelfrank.sources.formats import read_parquet, write_parquet
@@ -51,4 +51,8 @@ def import_mllib_model(path: str, users: DataFrame, items: DataFrame) -> RatingM
     """Load a model that MLlib saved, given the two lookups that it was trained with."""
     fitted = ALSModel.load(path)
     cold_start = "drop" if fitted.getColdStartStrategy() == "drop" else "zero"
-    return from_mllib(fitted, users, items, AlsSettings(rank=fitted.rank, cold_start=cold_start))
+    return RatingModel(
+        with_ids(fitted.userFactors, users, USER),
+        with_ids(fitted.itemFactors, items, ITEM),
+        AlsSettings(rank=fitted.rank, cold_start=cold_start),
+    )

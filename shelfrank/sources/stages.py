@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from shelfrank.sources.files import Location
 from shelfrank.sources.formats import read_parquet, write_parquet
 from shelfrank.sources.workspace import Workspace
 
@@ -28,7 +27,7 @@ class Stages:
 
     def __init__(self, work: Workspace, resume: bool = True) -> None:
         self.spark = work.spark
-        self._out = Location(work.spark, work.out)
+        self._work = work
         self._resume = resume
         self._inputs = [(place.path, place.size(), place.modified()) for place in work.places_read]
         self._stamps: dict[str, str] = {}
@@ -43,7 +42,7 @@ class Stages:
         """Have ``write`` overwrite the stage's folder unless it is finished; return its path."""
         made_from = repr([self._inputs, settings, *(self._stamps[stage] for stage in after)])
         basis = hashlib.sha256(made_from.encode()).hexdigest()
-        place = self._out / name
+        place = self._work.place(name)
         stamp = place.finished_note(_MARKER) if self._resume else ""
         if stamp.startswith(basis):
             _log.info("Reusing %s", place.path)

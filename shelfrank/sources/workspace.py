@@ -74,7 +74,11 @@ class Workspace:
         return place.path
 
     def path(self, name: str) -> str:
-        return f"{self.out}/{name}"
+        path = f"{self.out}/{name}"
+        named_inputs = filter(None, [*self.inputs.paths.values(), self.inputs.model])
+        if os.path.normpath(path) in map(os.path.normpath, named_inputs):
+            raise ValueError(f"Output {path} is also an input of this job")
+        return path
 
     def place(self, name: str) -> Location:
         return Location(self.spark, self.path(name))

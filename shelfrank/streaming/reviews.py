@@ -21,8 +21,8 @@ def stream_review_ingest(
     """
 
     def clean(batch: DataFrame) -> DataFrame:
-        usable = ratings.REVIEW_SCREEN.passed(batch)
-        return feedback.first_deliveries(usable.withColumnRenamed("received_at", "first_received_at"))
+        renamed = batch.withColumnRenamed("received_at", "first_received_at")
+        return feedback.first_deliveries(ratings.REVIEW_SCREEN.passed(renamed))
 
     return maintain(
         Workspace(spark, data, out),

@@ -12,15 +12,17 @@ from math import inf, nan
 
 WORDS = [
     *"Wireless BLUETOOTH mic mic_ émic (mic) 60h 160h tv Advanced school soft home 4K 12ms".split(),
-    *"wrist 144Hz battery Mouse mousepad screen Headset notebook keyboard cable c++ .* Büro".split(),
+    *"wrist 144Hz battery Mouse mousepad screen Headset notebook keyboard cable".split(),
+    *["c++", ".*", "Büro"],
     *["over ear", "over\u00a0ear", "no delay", "軽量", "Модель", "ＵＳＢ", "🎧", '27"', "a\\", "x²"],
 ]
 SEPARATORS = [" "] * 12 + ["  ", ", ", "-", "\u00a0", "\u3000", "\n", "\r\n", "\t", " | ", " ["]
 PRICES = [None, nan, inf, -inf, -3.0, 0.0, 12.5, 49.99, 50.0, 149.99, 150.0, 999.0]
 PRICE_TEXTS = [None, "", "12.99", " $1,299.00\n", "from 9.50", "9.", ".5", "-4", "1e3", "$ 7", "٣"]
+MEANS = [None, nan, 0.0, -1.0, 3.5, 3.55, 4.0, 4.25, 4.3, 4.45, 1e4]
 SCORES = [None, nan, inf, -0.0, 0.0, 0.25, 0.25, 0.5, 0.5, 0.6, 0.75, 0.8, 1.0, -2.0]
 
-# Code point order differs from UTF-16 order for the last two, and from most collations for the rest.
+# Code point order differs from UTF-16 order for the last two, and from collations for the rest.
 ODD_IDS = ["a", "A", "a ", " ", "é", "\uff5e", "\U0001f3a7"]
 PRODUCTS = [*(f"P{i}" for i in range(140)), *ODD_IDS]
 USERS = [*(f"U{i}" for i in range(60)), *ODD_IDS]
@@ -40,7 +42,8 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def text(words: int):
         phrase = "".join(pick(WORDS) + pick(SEPARATORS) for _ in range(draw.randint(1, words)))
-        return maybe(pick(["", "", " ", "\u00a0"]) + phrase, "", "null", "?!", "w " * 300 + "curved")
+        indent = pick(["", "", " ", "\u00a0"])
+        return maybe(indent + phrase, "", "null", "?!", "w " * 300 + "curved")
 
     def vector(size: int, low: int):
         base = random.Random(hot(list(range(400))))
@@ -60,7 +63,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def shown() -> list[tuple[int, str]]:
         sizes = {r: pick([1, 1, 2, 3, 9, 12, 25]) for r in [*some(REQUESTS), 99]} | {5: 140}
-        return [(r, product) for r, size in sizes.items() for product in draw.sample(PRODUCTS, size)]
+        return [(r, p) for r, size in sizes.items() for p in draw.sample(PRODUCTS, size)]
 
     def tokens() -> dict:
         count = draw.randint(1, 4)
@@ -108,7 +111,9 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
                 for _ in range(3000)
             ]
         ),
-        "product_vectors": [{"parent_asin": p, "embedding": vector(64, -3)} for p in some(PRODUCTS)],
+        "product_vectors": [
+            {"parent_asin": p, "embedding": vector(64, -3)} for p in some(PRODUCTS)
+        ],
         "token_states": [{"parent_asin": p, **tokens()} for p in PRODUCTS],
         "search_requests": [
             {
@@ -122,7 +127,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "search_hits": with_copies(
             [
-                {"request_id": r, "parent_asin": p, "title": text(4), "semantic_score": pick(SCORES)}
+                dict(request_id=r, parent_asin=p, title=text(4), semantic_score=pick(SCORES))
                 for r, p in shown()
             ]
         ),
@@ -138,7 +143,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
                     "semantic_score": pick(SCORES),
                     "als_score": pick(SCORES),
                     "final_score": pick(SCORES),
-                    "avg_rating": pick([None, nan, 0.0, -1.0, 3.5, 3.55, 4.0, 4.25, 4.3, 4.45, 1e4]),
+                    "avg_rating": pick(MEANS),
                     "review_count": pick([None, -1, 0, 9, 10, 20, 39, 40, 1234567]),
                     "total_helpful_votes": pick([None, -5, 0, 7, 300]),
                     "verified_purchase_ratio": pick([None, nan, 0.0, 0.5, 1.0, 1.5]),

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shelfrank.plans import diagnostics, indexing, monitoring, ratings, ratings_sql, search
 from shelfrank.plans import expressions_sql as sql
-from shelfrank.plans import indexing, monitoring, ratings, ratings_sql, search
 from shelfrank.session import MAX_BLOCK_ROWS
 from tests.support import (
     assert_same_rows,
@@ -68,6 +68,16 @@ def test_a_lower_recall_skips_more_of_the_index(spark, shop):
     assert 0.1 < recall_of(hasty, items, items, 50) < 0.93
 
 
+def test_recall_report_follows_the_recall_asked_for(spark, shop):
+    def measured(recall: float) -> float:
+        report = by_key(diagnostics.approx_search_recall(spark, shop, recall=recall), "request_id")
+        assert report.keys() == vectors_by_key(sql.REQUEST_VECTORS, shop).keys()
+        assert all(row["recall"] == row["right_results"] / 100 for row in report.values())
+        return np.mean([row["recall"] for row in report.values()])
+
+    assert measured(0.1) < 0.93 < measured(0.97) <= measured(1.0) == 1
+
+
 @pytest.mark.parametrize("embeddings", [[0.0], [0.0, 0.0], [1.0], [1.0, 1.0, 0.0]])
 def test_an_index_of_a_few_equal_or_zero_vectors_is_searched(spark, tmp_path, embeddings):
     items = {f"P{i}": np.full(64, value) for i, value in enumerate(embeddings)}
@@ -77,7 +87,8 @@ def test_an_index_of_a_few_equal_or_zero_vectors_is_searched(spark, tmp_path, em
 
 
 def test_clusters_are_tight_and_their_centres_are_means(spark, folder, shop, tmp_path):
-    members = {k: v for k, v in units(vectors_by_key(sql.PRODUCT_VECTORS, folder)).items() if v.any()}
+    delivered = vectors_by_key(sql.PRODUCT_VECTORS, folder)
+    members = {key: vector for key, vector in units(delivered).items() if vector.any()}
     result = by_key(indexing.cluster_index(spark, folder, str(tmp_path)), "parent_asin")
     assert result.keys() == members.keys()
     points = np.array(list(members.values()))
@@ -102,7 +113,10 @@ def test_monthly_activity_is_close_to_the_exact_counts(spark, folder):
         months[row["ts"].date().replace(day=1)].append(row)
     result = by_key(monitoring.monthly_activity(spark, folder), "month_start")
     assert result.keys() == months.keys()
-    columns = {"user_id": ("active_users", "users_so_far"), "parent_asin": ("rated_products", "products_so_far")}
+    columns = {
+        "user_id": ("active_users", "users_so_far"),
+        "parent_asin": ("rated_products", "products_so_far"),
+    }
     for key, (monthly, running) in columns.items():
         seen = set()
         for month in sorted(months):

@@ -130,14 +130,14 @@ def test_wording_follows_the_facts_for_odd_rows(spark, messy_shop):
     written = by_key(explanations.explain_results(spark, messy_shop), "request_id")
     for row in rows_of(explanations.overview_text(spark, messy_shop)):
         report = written[row["request_id"]]
-        facts = [row[name] for name in ("attributes_text", "trust_label", "rating_text", "count_text")]
+        facts = map(row.get, ["attributes_text", "trust_label", "rating_text", "count_text"])
         assert all(fact in row["overview"] for fact in [f"'{report['query']}'", *facts] if fact)
         assert row["overview"].endswith("\n".join(["\n\nQuick picks:", *row["quick_picks"]]))
         assert ("stars" in row["overview"]) == (row["rating_text"] is not None)
         assert row["overview"] == report["overview"]
     for row in rows_of(explanations.why_best_text(spark, messy_shop)):
         why = row["why_best_overall"]
-        facts = [row[name] for name in ("feature_text", "rating_text", "count_text", "price_segment")]
+        facts = map(row.get, ["feature_text", "rating_text", "count_text", "price_segment"])
         assert why.startswith(row["display_title"]) and all(fact in why for fact in facts if fact)
         assert ("verified" in why) == row["mentions_verified"]
         assert ("price" in why) == (row["price_segment"] is not None)
@@ -146,8 +146,10 @@ def test_wording_follows_the_facts_for_odd_rows(spark, messy_shop):
 
 def test_a_csv_export_with_few_and_unknown_columns_is_explained(spark, tmp_path):
     export = tmp_path / "results.csv"
-    export.write_text('seller.name,final_score,title,parent_asin,request_id\nAcme,0.5,"27\\" Hub",P1,7\n')
-    explanations.explain_results(spark, Inputs(paths={"archived_results": str(export)}), str(tmp_path))
+    header = "seller.name,final_score,title,parent_asin,request_id"
+    export.write_text(header + '\nAcme,0.5,"27\\" Hub",P1,7\n')
+    inputs = Inputs(paths={"archived_results": str(export)})
+    explanations.explain_results(spark, inputs, str(tmp_path))
     (report,) = json_lines(tmp_path / "reports")
     assert report["query"] == "" and report["best_value"] is None
     assert report["specialized_picks"] == {} and report["top_attributes"] == []
@@ -156,7 +158,8 @@ def test_a_csv_export_with_few_and_unknown_columns_is_explained(spark, tmp_path)
 
 
 def test_a_missing_required_column_is_named(spark, tmp_path):
-    pq.write_table(pa.table({"request_id": [1], "parent_asin": ["P1"], "title": ["Hub"]}), tmp_path / "archived_results.parquet")
+    unscored = pa.table({"request_id": [1], "parent_asin": ["P1"], "title": ["Hub"]})
+    pq.write_table(unscored, tmp_path / "archived_results.parquet")
     with pytest.raises(SchemaError, match="final_score is missing"):
         explanations.explain_results(spark, tmp_path)
 

@@ -30,8 +30,8 @@ def test_short_title(check):
         ("a b c d e f", "a b c d e f"),
         ("a b c d e f , g", "a b c d e f"),
         ("a b c d e f g", "a b c d e f..."),
-        ("  a  b\nc　| d", "a  b\nc"),
-        ("a  b\nc\td e f g h", "a b c d e f..."),
+        ("\u00a0 a  b\nc\u3000| d", "a  b\nc"),
+        ("a  b\nc\td\u00a0e f g h", "a b c d e f..."),
         ("em—dash stays", "em—dash stays"),
     ]
     check(lambda title: text.short_title(title, 6), ["string"], cases)
@@ -45,7 +45,7 @@ def test_features_match_fragments_and_whole_words(check):
         ("Plain cable", "émic mic_ 160h atv", []),
         ("(MIC)", "60H", ["microphone", "battery life"]),
         ("over", "ear", ["over-ear"]),
-        ("over ear", None, []),
+        ("over\u00a0ear", None, []),
         (None, "filler " * 5000 + "curved", ["curved display"]),
         (None, None, []),
     ]
@@ -85,7 +85,7 @@ def test_price_buckets_and_bonuses(check):
 
 
 def test_price_text(check):
-    amounts = [("12.99", 12.99), (" $1,299.00\n", 1299.0), ("7", 7.0)]
+    amounts = [("12.99", 12.99), ("\u00a0$1,299.00\n", 1299.0), ("7", 7.0)]
     others = [None, "", "from 9.50", "9.", ".5", "-4", "1e3", "$ 7", "1 000", "٣"]
     check(text.parse_price, ["string"], [*amounts, *((other, None) for other in others)])
 

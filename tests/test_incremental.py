@@ -156,7 +156,8 @@ def test_a_second_run_adds_no_ids(spark, messy_shop, tmp_path):
 
 def test_new_months_are_merged_without_the_earlier_reviews(spark, messy_shop, tmp_path):
     def merge(condition: pc.Expression):
-        pq.write_table(read_table(messy_shop, "reviews").filter(condition), tmp_path / "reviews.parquet")
+        loaded = read_table(messy_shop, "reviews").filter(condition)
+        pq.write_table(loaded, tmp_path / "reviews.parquet")
         return feedback.review_stats_merge(spark, tmp_path, str(tmp_path))
 
     merge(pc.field("received_at") < datetime(2024, 2, 15))

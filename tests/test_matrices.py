@@ -14,7 +14,7 @@ SHAPES = {
     "spread": lambda draw, rows: draw.normal(size=(rows, 6)),
     "many ties": lambda draw, rows: draw.integers(-1, 2, (rows, 6)),
     "near copies": lambda draw, rows: 1 + draw.normal(size=(rows, 6)) * 1e-4,
-    "wild lengths": lambda draw, rows: draw.random((rows, 6)) * 10.0 ** draw.integers(-30, 30, (rows, 1)),
+    "wild lengths": lambda draw, n: 10 ** (draw.random((n, 6)) + draw.uniform(-30, 30, (n, 1))),
     "mostly zero": lambda draw, rows: draw.normal(size=(rows, 6)) * (draw.random((rows, 1)) < 0.1),
 }
 

@@ -40,7 +40,7 @@ def test_hashing_encoder_places_and_signs_a_token_by_its_md5():
 @pytest.mark.parametrize(
     ("first", "second", "same"),
     [
-        ("USB-C_hub 🎧", "usb c hub", True),
+        ("USB-C_hub\u00a0🎧", "usb c hub", True),
         ("ΟΔΟΣ", "οδος", True),
         ("", "?!", True),
         ("a " * 256 + "b", "a", True),

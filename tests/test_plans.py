@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import Groups, join_lookup, number_rows
+from shelfrank.operators.neighbors import VECTOR, Search
+from shelfrank.operators.skew import Groups, join_lookup, number_rows, top_per_group
 from shelfrank.plans import catalog, explanations, feedback, ranking, rewriting, search
 from shelfrank.session import MAX_BLOCK_ROWS, MAX_GROUP_ROWS, new_folder, shared_folder
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -58,6 +59,29 @@ def test_an_oversized_group_is_ranked_like_any_other(spark, lopsided):
     assert_same_rows(ranked(split), ranked(Groups("key")))
 
 
+def test_a_deep_cut_is_also_made_before_the_rows_of_a_group_meet(spark, lopsided):
+    best = top_per_group(lopsided, ["key"], ["id"], 1500)
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert "_part" in plan_of(best)
+    assert best.exceptAll(lopsided.withColumn("rank", place)).isEmpty()
+    assert best.where("key = 0").count() == 1500
+
+
+def test_search_stays_exact_when_one_tile_holds_all_the_best_items(spark):
+    in_first_tile = F.pmod(F.xxhash64("id"), F.lit(20)) == 0
+    slope = F.when(in_first_tile, 0).otherwise(1) + F.col("id") / 1000
+    items = spark.range(1000).select("id", F.array(F.lit(1.0), slope).alias(VECTOR))
+    directions = [(1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    queries = spark.createDataFrame(directions, f"query long, {VECTOR} array<double>")
+    best_hundred = Search(100, 2)
+    expected = rows_of(best_hundred.top(queries, items))
+    many = queries.withColumn("query", F.explode(F.sequence("query", F.lit(60), F.lit(2))))
+    with session_settings(spark, {MAX_BLOCK_ROWS: 50}):
+        found = best_hundred.top(many, items)
+    assert "Union" in plan_of(found)
+    assert_same_rows(rows_of(found.where("query <= 2")), expected)
+
+
 def test_rows_are_numbered_across_partitions(spark, lopsided):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(lopsided, [F.desc("id")], "number")
@@ -110,10 +134,9 @@ def test_text_and_json_work_stays_in_the_jvm(spark, small_shop, job):
 
 
 def test_outputs_default_to_the_folder_that_the_session_names(spark, tmp_path):
-    shared_folder(spark)
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
-    with session_settings(spark, settings), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert new_folder(spark).startswith(f"{tmp_path}/")
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert new_folder(spark).startswith(f"{tmp_path}/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

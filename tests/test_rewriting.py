@@ -69,7 +69,8 @@ def reports(drafts) -> dict[int, dict]:
 @pytest.fixture
 def rewrites(drafts, reports) -> dict[int, dict]:
     findings = {key: assess(drafts[key]["completion"]) for key in reports}
-    return {key: json.loads(span) for key, (span, status) in findings.items() if status == "accepted"}
+    accepted = {key: span for key, (span, status) in findings.items() if status == "accepted"}
+    return {key: json.loads(span) for key, span in accepted.items()}
 
 
 def test_answers_get_the_right_span_and_status(spark, folder, drafts):
@@ -88,7 +89,7 @@ def test_polishing_keeps_every_field_and_sets_invalid_drafts_aside(
 
     result = by_key(rewriting.polish_reports(spark, folder, str(tmp_path)), "report_id")
     assert result == {key: {"query": reports[key]["query"], **added(key)} for key in reports}
-    written = {document["report_id"]: document for document in json_lines(tmp_path / "polished_reports")}
+    written = {line["report_id"]: line for line in json_lines(tmp_path / "polished_reports")}
     assert written == {key: report | added(key) for key, report in reports.items()}
     rejected = {row["report_id"]: row for row in stored_rows(tmp_path / "rejected_drafts")}
     assert rejected.keys() == drafts.keys() - reports.keys()
@@ -101,7 +102,8 @@ def test_prompts_hold_the_drafts_verbatim(spark, folder, reports):
     assert result.keys() == reports.keys()
     for key, row in result.items():
         values = {name: reports[key][name] for name in ("query", *TEXTS)}
-        assert row == {"report_id": key, **values, "prompt": PROMPT.format(*values.values()).strip()}
+        prompt = PROMPT.format(*values.values()).strip()
+        assert row == {"report_id": key, **values, "prompt": prompt}
 
 
 def test_fact_check_finds_new_numbers_and_method_names(spark, folder, reports, rewrites):

@@ -38,8 +38,9 @@ def leave_half_written(stage: Path) -> None:
 
 
 def ranked_by_hand(folder: str, model: Path) -> list[dict]:
-    def scaled(values: list[float]) -> np.ndarray:
-        return (np.array(values) - min(values)) / (np.ptp(values) or 1)
+    def scaled(hits: list[dict], score: str) -> np.ndarray:
+        values = np.array([hit[score] for hit in hits])
+        return (values - values.min()) / (np.ptp(values) or 1)
 
     users, items = saved_factors(model)
     requests = by_key(read_table(folder, "search_requests"), "request_id")
@@ -51,8 +52,8 @@ def ranked_by_hand(folder: str, model: Path) -> list[dict]:
             candidates[hit["request_id"]].append({**hit, "user_id": user, "als_score": predicted})
     ranked = []
     for hits in candidates.values():
-        semantic, als = (scaled([hit[name] for hit in hits]) for name in ("semantic_score", "als_score"))
-        scored = [{**hit, "final_score": float(s)} for hit, s in zip(hits, 0.7 * semantic + 0.3 * als)]
+        final = 0.7 * scaled(hits, "semantic_score") + 0.3 * scaled(hits, "als_score")
+        scored = [{**hit, "final_score": float(score)} for hit, score in zip(hits, final)]
         scored.sort(key=lambda hit: (-hit["final_score"], hit["parent_asin"]))
         ranked += [{**hit, "rank": rank} for rank, hit in enumerate(scored[:10], 1)]
     return ranked
@@ -89,7 +90,8 @@ def test_full_run_checks_its_inputs_before_writing(spark, shop, tmp_path):
 def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, messy_shop, tmp_path):
     data, out = shutil.copytree(messy_shop, tmp_path / "data"), tmp_path / "out"
     unbroken = by_key(runs.search_to_report(spark, data, str(out)), "request_id")
-    unanswered = {row["request_id"]: row["reason"] for row in stored_rows(out / "unanswered_requests")}
+    listed = stored_rows(out / "unanswered_requests")
+    unanswered = {row["request_id"]: row["reason"] for row in listed}
     asked = by_key(read_table(data, "search_requests"), "request_id")
     assert unanswered.keys() == asked.keys() - unbroken.keys()
     assert {"unusable_vector", "no_user_factors"} <= set(unanswered.values())

@@ -26,8 +26,9 @@ from tests.support import (
 RESULTS = SCHEMAS["archived_results"]
 
 # Every short string over the signs that CSV and JSON treat specially; made up for the test.
-SIGNS = ["a", " ", '"', "\\", "\n", "\r", ",", "#", "﻿", "🎧"]
-TEXTS = [None, "null", "NaN", *("".join(t) for n in range(4) for t in itertools.product(SIGNS, repeat=n))]
+SIGNS = ["a", " ", '"', "\\", "\n", "\r", ",", "#", "\ufeff", "🎧"]
+TEXTS = [None, "null", "NaN"]
+TEXTS += ["".join(signs) for n in range(4) for signs in itertools.product(SIGNS, repeat=n)]
 
 
 @pytest.mark.parametrize("write", [formats.write_csv, formats.write_json, formats.write_parquet])
@@ -40,9 +41,19 @@ def test_every_value_reads_back_as_written(spark, tmp_path, write):
     assert by_key(write(table, path), "id") == by_key(table, "id")
 
 
+def test_only_earlier_outputs_are_overwritten(spark, export):
+    with pytest.raises(FileExistsError, match="other.txt"):
+        formats.write_parquet(spark.range(1), str(export))
+    work = Workspace(spark, Inputs(paths={"products": str(export)}), str(export.parent))
+    with pytest.raises(ValueError, match="is also an input"):
+        work.store(spark.range(1), export.name)
+    assert (export / "part-2").exists()
+
+
 def test_indented_documents_are_read(spark, tmp_path):
     (tmp_path / "report.json").write_text('{\n  "query": "hub",\n  "best": {\n    "n": 2\n  }\n}')
-    report = formats.read_json(spark, str(tmp_path), "query string, best struct<n: int>", indented=True)
+    schema = "query string, best struct<n: int>"
+    report = formats.read_json(spark, str(tmp_path), schema, indented=True)
     assert rows_of(report) == [{"query": "hub", "best": {"n": 2}}]
 
 
@@ -52,8 +63,9 @@ def export(tmp_path):
     typed = {"parent_asin": ["A"], "title": ["Hub"], "product_text": ["usb"], "price": [9.5]}
     pq.write_table(pa.table(typed), tmp_path / "part-0.parquet")
     pq.write_table(pa.table({"title": [""], "parent_asin": ["B"]}), tmp_path / "part-1.snappy")
-    (tmp_path / "part-2").write_text('﻿price,title,parent_asin\nNaN,"two\nlines",C\n3,,D\n')
-    (tmp_path / "part-3.csv.gz").write_bytes(gzip.compress(b"parent_asin,product_text\r\nE,fan\r\n"))
+    (tmp_path / "part-2").write_text('\ufeffprice,title,parent_asin\nNaN,"two\nlines",C\n3,,D\n')
+    packed = gzip.compress(b"parent_asin,product_text\r\nE,fan\r\n")
+    (tmp_path / "part-3.csv.gz").write_bytes(packed)
     (tmp_path / "part-4.csv").write_text("")
     (tmp_path / "other.txt").write_text("parent_asin,title,product_text\nZ,Stray,\n")
     (tmp_path / "_SUCCESS").write_text("")

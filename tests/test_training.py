@@ -9,8 +9,16 @@ from pyspark.ml.recommendation import ALS
 
 from shelfrank.operators import lookups
 from shelfrank.operators.rating_model import RatingModel
-from shelfrank.plans import evaluation_sql, ranking, ranking_sql, ratings_sql, training
+from shelfrank.plans import (
+    evaluation_sql,
+    ranking,
+    ranking_sql,
+    ratings_sql,
+    training,
+    training_sql,
+)
 from shelfrank.plans import expressions_sql as sql
+from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
 from shelfrank.sources.model_store import import_mllib_model, load_model, save_model
 from shelfrank.sources.workspace import Inputs, Workspace
@@ -20,6 +28,7 @@ from tests.support import (
     rows_of,
     run_sql,
     saved_factors,
+    session_settings,
     stored_rows,
     vectors_by_key,
 )
@@ -30,7 +39,8 @@ def rmse(errors) -> float:
 
 
 def mean_predictor_rmse(folder: str) -> float:
-    return by_key(run_sql(evaluation_sql.BASELINE_ERRORS, folder), "baseline")["global_mean"]["rmse"]
+    baselines = by_key(run_sql(evaluation_sql.BASELINE_ERRORS, folder), "baseline")
+    return baselines["global_mean"]["rmse"]
 
 
 def test_trained_model_beats_the_mean_on_held_out_ratings(spark, shop, tmp_path):
@@ -48,11 +58,20 @@ def test_trained_model_beats_the_mean_on_held_out_ratings(spark, shop, tmp_path)
     error = rmse(row["prediction"] - row["rating"] for row in expected)
     assert_same_rows(result, [{**row, "rmse": error} for row in expected])
     assert error < 0.9 * mean_predictor_rmse(shop)
-    assert_same_rows(stored_rows(tmp_path / "model_metrics"), [{"test_rows": len(result), "rmse": error}])
+    metrics = {"test_rows": len(result), "rmse": error}
+    assert_same_rows(stored_rows(tmp_path / "model_metrics"), [metrics])
 
     sampled = by_key(run_sql(ratings_sql.SAMPLED_USERS, shop), "user_id").keys() & users.keys()
-    recommended = Counter(row["user_id"] for row in stored_rows(tmp_path / "sample_recommendations"))
-    assert recommended == dict.fromkeys(sampled, 10)
+    recommended = stored_rows(tmp_path / "sample_recommendations")
+    assert Counter(row["user_id"] for row in recommended) == dict.fromkeys(sampled, 10)
+
+
+def test_splitting_the_most_rated_ids_costs_no_accuracy(spark, shop):
+    whole = training.train_als(spark, shop).toArrow()
+    with session_settings(spark, {MAX_BLOCK_ROWS: 200}):
+        split = training.train_als(spark, shop).toArrow()
+    assert split.num_rows == whole.num_rows
+    assert split["rmse"][0].as_py() == pytest.approx(whole["rmse"][0].as_py(), rel=0.02)
 
 
 def test_refit_explains_all_filtered_ratings(spark, shop):
@@ -122,6 +141,23 @@ def test_cold_item_factors_equal_a_direct_ridge_regression(spark, request, table
     assert len(stored_rows(tmp_path / "factor_mapping")) == 10
 
 
+def test_a_warm_model_keeps_what_was_trained_and_ranks_more(spark, messy_shop, tmp_path):
+    entries = rows_of(training.warm_start_model(spark, messy_shop, str(tmp_path)))
+    warm = {(row["kind"], row["id"]): row for row in entries}
+    assert len({(row["kind"], row["idx"]) for row in entries}) == len(warm) == len(entries)
+    for old in rows_of(run_sql(training_sql.RESTORED_MODEL, messy_shop)):
+        new = warm[old["kind"], old["id"]]
+        assert new["idx"] == old["idx"] and (new["origin"] == "trained") == bool(old["factors"])
+        assert old["factors"] in (None, new["factors"])
+    for row in rows_of(training.cold_item_factors(spark, messy_shop)):
+        mapped = warm["item", row["parent_asin"]]
+        assert mapped["origin"] == "estimated"
+        np.testing.assert_allclose(mapped["factors"], row["factors"], rtol=1e-6)
+
+    ranked = ranking.hybrid_rank(spark, Inputs(messy_shop, model=str(tmp_path / "warm_model")))
+    assert ranked.count() > run_sql(ranking_sql.HYBRID_RANKING, messy_shop).num_rows
+
+
 def test_a_new_model_replaces_the_old_one_and_a_damaged_one_is_refused(spark, shop, tmp_path):
     path = tmp_path / "model"
     with pytest.raises(FileNotFoundError):
@@ -163,6 +199,6 @@ def test_a_model_saved_by_mllib_predicts_the_same_here(spark, small_shop, tmp_pa
     fitted.save(str(tmp_path / "mllib"))
     tables = (coded.select(kind.id, kind.idx).distinct() for kind in lookups.KINDS)
     imported = import_mllib_model(str(tmp_path / "mllib"), *tables)
-    both = imported.predict(fitted.transform(coded).withColumnRenamed("prediction", "theirs")).toArrow()
+    both = imported.predict(fitted.setPredictionCol("theirs").transform(coded)).toArrow()
     assert both.num_rows == coded.count()
     np.testing.assert_allclose(both["prediction"], both["theirs"], atol=1e-5)
