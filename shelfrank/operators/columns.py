@@ -22,8 +22,8 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
 def compute_once(rows: DataFrame, **costly: Column) -> DataFrame:
     """Add columns that later filters read instead of computing them again.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it. It does
-    not do so below a generator, which here yields exactly one row.
+    Spark moves a filter below a projection by copying the projected expressions into it, unless
+    one of them depends on where it runs. The condition here does, and is always true.
     """
-    values = F.struct(*(value.alias(name) for name, value in costly.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    anywhere = F.spark_partition_id() >= 0
+    return rows.withColumns({name: F.when(anywhere, value) for name, value in costly.items()})

@@ -68,14 +68,15 @@ def test_a_lower_recall_skips_more_of_the_index(spark, shop):
     assert 0.1 < recall_of(hasty, items, items, 50) < 0.93
 
 
-def test_recall_report_follows_the_recall_asked_for(spark, shop):
-    def measured(recall: float) -> float:
-        report = by_key(diagnostics.approx_search_recall(spark, shop, recall=recall), "request_id")
-        assert report.keys() == vectors_by_key(sql.REQUEST_VECTORS, shop).keys()
-        assert all(row["recall"] == row["right_results"] / 100 for row in report.values())
-        return np.mean([row["recall"] for row in report.values()])
-
-    assert measured(0.1) < 0.93 < measured(0.97) <= measured(1.0) == 1
+@pytest.mark.parametrize("recall", [0.1, 1.0])
+def test_recall_report_agrees_with_brute_force(spark, shop, recall):
+    queries, items = (vectors_by_key(s, shop) for s in (sql.REQUEST_VECTORS, sql.PRODUCT_VECTORS))
+    found = recall_of(search.approx_semantic_top_k(spark, shop, recall=recall), queries, items, 100)
+    report = by_key(diagnostics.approx_search_recall(spark, shop, recall=recall), "request_id")
+    assert report.keys() == queries.keys()
+    assert all(row["recall"] == row["right_results"] / 100 for row in report.values())
+    assert np.mean([row["recall"] for row in report.values()]) == pytest.approx(found)
+    assert found >= recall and (found == 1) == (recall == 1)
 
 
 @pytest.mark.parametrize("embeddings", [[0.0], [0.0, 0.0], [1.0], [1.0, 1.0, 0.0]])
