@@ -1,0 +1,134 @@
+"""Approximate search that visits only the promising part of an index."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from math import isqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions import matrices, vectors
+from shelfrank.operators.clusters import SEED, fit_k_means, to_directions
+from shelfrank.operators.neighbors import VECTOR, Search, block_rows
+from shelfrank.operators.skew import top_per_group
+from shelfrank.operators.tiles import CELL, Layout
+from shelfrank.session import materialize
+
+_MIN_CELLS = 16
+_MAX_CELLS = 4096
+_CELL_ITERATIONS = 4
+_TRAINING_ROWS_PER_CELL = 200
+_CALIBRATION_QUERIES = 256
+_ROUTED_AT_ONCE = 1024
+
+
+def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
+    counted = rows.groupBy(CELL).count().toArrow()
+    sizes = np.zeros(cells, np.int64)
+    sizes[counted[CELL].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def _closeness(column: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """Cosines between vectors and centres, a few vectors at a time."""
+    units = matrices.unit_rows(matrices.to_matrix(column, centres.shape[1]))
+    for piece in np.array_split(units, len(units) // _ROUTED_AT_ONCE + 1):
+        yield piece @ centres.T
+
+
+def _learn_centres(items: DataFrame, size: int) -> np.ndarray:
+    """Run k-means on a sample that is just large enough to place the centres.
+
+    Cells are large on purpose: sending a query to one more cell costs as much as scoring it
+    against many thousands of items.
+    """
+    count = items.count()
+    cells = min(max(isqrt(count) // 8, _MIN_CELLS), _MAX_CELLS)
+    share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / max(count, 1))
+    training = materialize(to_directions(items.sample(share, SEED)).hint("rebalance"))
+    if training.isEmpty():
+        return np.zeros((1, size))
+    fitted = fit_k_means(training, cells, maxIter=_CELL_ITERATIONS, initMode="random")
+    return matrices.unit_rows(np.array(fitted.clusterCenters()))
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Items filed under their nearest centre for one ``search`` (Jégou et al., 2011).
+
+    There are at most ``_MAX_CELLS`` centres, so they and the cells' sizes can go to every task.
+    """
+
+    search: Search
+    centres: np.ndarray
+    sizes: np.ndarray
+    items: DataFrame
+
+    @classmethod
+    def build(cls, search: Search, items: DataFrame) -> CellIndex:
+        centres = _learn_centres(items, search.size)
+
+        @F.arrow_udf("long")
+        def nearest_cell(column: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([c.argmax(axis=1) for c in _closeness(column, centres)]))
+
+        filed = materialize(items.withColumn(CELL, nearest_cell(VECTOR)))
+        sizes = _cell_sizes(filed, len(centres))
+        if sizes.max() > max(block_rows(items, search.size), 4 * sizes.mean()):
+            # No centre can part copies of a vector, but only the first k of them can be a result.
+            copies = [F.xxhash64(VECTOR), VECTOR]
+            filed = top_per_group(filed, copies, items.columns[:1], search.k, "_copy").drop("_copy")
+            filed = materialize(filed)
+            sizes = _cell_sizes(filed, len(centres))
+        return cls(search, centres, sizes, filed)
+
+    def candidates(self, queries: DataFrame, recall: float) -> DataFrame:
+        """Like ``Search.candidates``, but finds only about ``recall`` of the true best items.
+
+        A query visits the cells whose centre is almost as close as the closest, and as many more
+        as it takes to see ``k`` items.
+        """
+        centres, sizes, k = self.centres, self.sizes, self.search.k
+        margin = self._margin(queries, recall)
+
+        def visits(closeness: np.ndarray) -> pa.Array:
+            order = np.argsort(-closeness, axis=1, kind="stable")
+            within = closeness >= closeness.max(axis=1, keepdims=True) - margin
+            promising = np.where(closeness.any(axis=1), within.sum(axis=1), 1)
+            needed = (sizes[order].cumsum(axis=1) < k).sum(axis=1) + 1
+            visited = np.arange(len(centres)) < np.maximum(promising, needed)[:, None]
+            offsets = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, order[visited])
+
+        @F.arrow_udf("array<long>")
+        def cells_to_visit(column: pa.Array) -> pa.Array:
+            return pa.concat_arrays([visits(piece) for piece in _closeness(column, centres)])
+
+        routed = materialize(queries.withColumn(CELL, cells_to_visit(VECTOR)))
+        visitors = routed.withColumn(CELL, F.explode(CELL))
+        counts = zip(_cell_sizes(visitors, len(centres)).tolist(), sizes.tolist())
+        comparison = self.search.comparison(queries, self.items.drop(CELL))
+        return comparison.within_cells(visitors, self.items, dict(enumerate(counts)))
+
+    def _margin(self, queries: DataFrame, recall: float) -> float:
+        """Search a few queries exactly to learn how far off the closest centre their items lie."""
+        query_key, item_key = queries.columns[0], self.items.columns[0]
+        nonzero = queries.select(query_key, VECTOR).where(~vectors.is_zero(F.col(VECTOR)))
+        comparison = self.search.comparison(nonzero, self.items)
+        trial_size = min(_CALIBRATION_QUERIES, comparison.left_rows)
+        trial = nonzero.orderBy(F.xxhash64(query_key)).limit(trial_size).toArrow()
+        chosen = queries.sparkSession.createDataFrame(trial)
+        found = comparison.run(chosen, self.items, Layout("left"))
+        truth = self.search.rank(found, query_key, item_key).select(query_key, CELL).toArrow()
+        if not truth.num_rows:
+            return 0.0
+        closeness = np.concatenate(list(_closeness(trial[VECTOR], self.centres)))
+        gaps = closeness.max(axis=1, keepdims=True) - closeness
+        asked_by = pc.index_in(truth[query_key], trial[query_key]).to_numpy()
+        needed = np.quantile(gaps[asked_by, truth[CELL].to_numpy()], recall, method="higher")
+        return float(needed) + 1e-12

@@ -1,14 +1,7 @@
-"""Clusters of related products, and approximate search that visits only the promising ones."""
+"""Clusters of products whose vectors point the same way."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import isqrt
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,40 +9,33 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions import matrices, vectors
-from shelfrank.operators.neighbors import VECTOR, Search
-from shelfrank.operators.tiles import CELL, Layout
-from shelfrank.session import materialize, run_together
+from shelfrank.functions import vectors
+from shelfrank.operators.neighbors import VECTOR
+from shelfrank.session import materialize
 
-_SEED = 42
-_MIN_CELLS = 16
-_MAX_CELLS = 4096
-_CELL_ITERATIONS = 4
-_TRAINING_ROWS_PER_CELL = 200
-_CALIBRATION_QUERIES = 256
-_ROUTED_AT_ONCE = 1024
+SEED = 42
 
 
-def _directions(items: DataFrame) -> DataFrame:
+def to_directions(items: DataFrame) -> DataFrame:
     """The items that are not zero, with their unit vector as MLlib ``features``."""
     nonzero = items.where(~vectors.is_zero(F.col(VECTOR)))
     dense = nonzero.withColumn(VECTOR, array_to_vector(F.col(VECTOR)))
     return Normalizer(inputCol=VECTOR, outputCol="features").transform(dense).drop(VECTOR)
 
 
-def _fit(directions: DataFrame, clusters: int, **options) -> KMeansModel:
+def fit_k_means(directions: DataFrame, clusters: int, **options) -> KMeansModel:
     # The block solver fails when all vectors are equal.
-    k_means = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster_id", **options)
+    k_means = KMeans(k=clusters, seed=SEED, solver="row", predictionCol="cluster_id", **options)
     return k_means.fit(directions)
 
 
 def assign_clusters(items: DataFrame, clusters: int, iterations: int = 20) -> DataFrame:
     """Give each non-zero item its unit ``embedding`` and a ``cluster_id`` by k-means."""
-    directions = materialize(_directions(items))
+    directions = materialize(to_directions(items))
     if directions.isEmpty():
         assigned = directions.withColumn("cluster_id", F.lit(0))
     else:
-        assigned = _fit(directions, clusters, maxIter=iterations).transform(directions)
+        assigned = fit_k_means(directions, clusters, maxIter=iterations).transform(directions)
     return assigned.withColumn("embedding", vector_to_array(F.col("features"))).drop("features")
 
 
@@ -69,100 +55,3 @@ def with_centre_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
         .withColumn("squared_distance", distance)
         .drop("centre")
     )
-
-
-def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
-    counted = rows.groupBy(CELL).count().toArrow()
-    sizes = np.zeros(cells, np.int64)
-    sizes[counted[CELL].to_numpy()] = counted["count"].to_numpy()
-    return sizes
-
-
-def _closeness(column: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """Cosines between vectors and centres, a few vectors at a time."""
-    units = matrices.unit_rows(matrices.to_matrix(column, centres.shape[1]))
-    for piece in np.array_split(units, len(units) // _ROUTED_AT_ONCE + 1):
-        yield piece @ centres.T
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """Items filed under their nearest centre: an inverted file (Jégou et al., 2011).
-
-    There are at most ``_MAX_CELLS`` centres, so they can go to every task.
-    """
-
-    centres: np.ndarray
-    items: DataFrame
-
-    @classmethod
-    def build(cls, items: DataFrame, size: int) -> CellIndex:
-        """Learn the centres from a sample, then file every item.
-
-        Cells are large on purpose: sending a query to one more cell costs as much as scoring it
-        against many thousands of items.
-        """
-        count = items.count()
-        cells = min(max(isqrt(count) // 8, _MIN_CELLS), _MAX_CELLS)
-        share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / max(count, 1))
-        training = materialize(_directions(items.sample(share, _SEED)).hint("rebalance"))
-        centres = np.zeros((1, size))
-        if not training.isEmpty():
-            fitted = _fit(training, cells, maxIter=_CELL_ITERATIONS, initMode="random")
-            centres = matrices.unit_rows(np.array(fitted.clusterCenters()))
-
-        @F.arrow_udf("long")
-        def nearest_cell(column: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([c.argmax(axis=1) for c in _closeness(column, centres)]))
-
-        return cls(centres, materialize(items.withColumn(CELL, nearest_cell(VECTOR))))
-
-    def candidates(self, search: Search, queries: DataFrame, recall: float) -> DataFrame:
-        """Like ``Search.candidates``, but finds only about ``recall`` of the true best items.
-
-        A query visits the cells whose centre is almost as close as the closest, and as many more
-        as it takes to see ``k`` items.
-        """
-        centres, k = self.centres, search.k
-        sizes, margin = run_together(
-            queries.sparkSession,
-            lambda: _cell_sizes(self.items, len(centres)),
-            lambda: self._margin(search, queries, recall),
-        )
-
-        def visits(closeness: np.ndarray) -> pa.Array:
-            order = np.argsort(-closeness, axis=1, kind="stable")
-            within = closeness >= closeness.max(axis=1, keepdims=True) - margin
-            promising = np.where(closeness.any(axis=1), within.sum(axis=1), 1)
-            needed = (sizes[order].cumsum(axis=1) < k).sum(axis=1) + 1
-            visited = np.arange(len(centres)) < np.maximum(promising, needed)[:, None]
-            offsets = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, order[visited])
-
-        @F.arrow_udf("array<long>")
-        def cells_to_visit(column: pa.Array) -> pa.Array:
-            return pa.concat_arrays([visits(piece) for piece in _closeness(column, centres)])
-
-        routed = materialize(queries.withColumn(CELL, cells_to_visit(VECTOR)))
-        visitors = routed.withColumn(CELL, F.explode(CELL))
-        counts = zip(_cell_sizes(visitors, len(centres)).tolist(), sizes.tolist())
-        comparison = search.comparison(queries, self.items.drop(CELL))
-        return comparison.within_cells(visitors, self.items, dict(enumerate(counts)))
-
-    def _margin(self, search: Search, queries: DataFrame, recall: float) -> float:
-        """Search a few queries exactly to learn how far off the closest centre their items lie."""
-        query_key, item_key = queries.columns[0], self.items.columns[0]
-        nonzero = queries.select(query_key, VECTOR).where(~vectors.is_zero(F.col(VECTOR)))
-        comparison = search.comparison(nonzero, self.items)
-        trial_size = min(_CALIBRATION_QUERIES, comparison.left_rows)
-        trial = nonzero.orderBy(F.xxhash64(query_key)).limit(trial_size).toArrow()
-        chosen = queries.sparkSession.createDataFrame(trial)
-        found = comparison.run(chosen, self.items, Layout("left"))
-        truth = search.rank(found, query_key, item_key).select(query_key, CELL).toArrow()
-        if not truth.num_rows:
-            return 0.0
-        closeness = np.concatenate(list(_closeness(trial[VECTOR], self.centres)))
-        gaps = closeness.max(axis=1, keepdims=True) - closeness
-        asked_by = pc.index_in(truth[query_key], trial[query_key]).to_numpy()
-        needed = np.quantile(gaps[asked_by, truth[CELL].to_numpy()], recall, method="higher")
-        return float(needed) + 1e-12

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numeric import stable_percentile
 from shelfrank.functions.text import is_filled
 from shelfrank.operators.screening import Screen
-from shelfrank.operators.skew import join_lookup
-from shelfrank.session import MAX_BLOCK_ROWS, materialize, size_limit
+from shelfrank.operators.skew import broadcast_if_small, join_lookup
+from shelfrank.session import materialize
 from shelfrank.settings import MIN_RATINGS
 
 PAIR = ["user_id", "parent_asin"]
@@ -45,11 +45,10 @@ def _pruned(ratings: DataFrame, minimum: int) -> DataFrame | None:
     found = sparse.count()
     if not found:
         return None
-    is_small = found <= size_limit(ratings.sparkSession, MAX_BLOCK_ROWS)
     kept = ratings
     for key in PAIR:
         ids = sparse.where(F.col("column") == key).select(F.col("id").alias(key))
-        kept = join_lookup(kept, F.broadcast(ids) if is_small else ids, key, "anti")
+        kept = join_lookup(kept, broadcast_if_small(ids, found), key, "anti")
     return kept.select(ratings.columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import labels, vectors
 from shelfrank.functions.text import or_empty
-from shelfrank.operators.clusters import CellIndex
+from shelfrank.operators.approximate import CellIndex
 from shelfrank.operators.neighbors import LABELS, REQUIRED, VECTOR, Search, cosine_profile
 from shelfrank.operators.skew import Groups, join_lookup
 from shelfrank.operators.tagging import with_features
@@ -42,7 +42,7 @@ def nearest_products(
     """
     search, queries, items = Search(k, size), _queries(requests, size), _items(index, size)
     if recall < 1:
-        found = CellIndex.build(items, size).candidates(search, queries, recall)
+        found = CellIndex.build(search, items).candidates(queries, recall)
         ranked = search.rank(found, "request_id", "parent_asin")
     else:
         ranked = search.top(queries, items)
@@ -56,7 +56,7 @@ def similar_products(
     with_itself = Search(k + 1, size)
     products, others = _items(index, size), _items(index, size, "similar_asin")
     if recall < 1:
-        found = CellIndex.build(others, size).candidates(with_itself, products, recall)
+        found = CellIndex.build(with_itself, others).candidates(products, recall)
     else:
         found = with_itself.candidates(products, others)
     not_itself = found.where(F.col("parent_asin") != F.col("similar_asin"))

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.session import MAX_GROUP_ROWS, materialize, size_limit
+from shelfrank.session import MAX_BLOCK_ROWS, MAX_GROUP_ROWS, materialize, size_limit
+
+Columns = Sequence[Column | str]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -22,8 +24,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return routed_rows.join(routed_lookup, [key, "_route"], how).drop("_route")
 
 
+def broadcast_if_small(lookup: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow table of at most ``rows`` rows if that is no more than one block.
+
+    Spark does not know the size of a checkpoint, and would shuffle the other side to find out.
+    """
+    is_small = rows <= size_limit(lookup.sparkSession, MAX_BLOCK_ROWS)
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
+    rows: DataFrame, keys: Columns, order: Columns, k: int, name: str = "rank"
 ) -> DataFrame:
     """Keep each group's first ``k`` rows, numbered from 1.
 
@@ -39,7 +50,7 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Columns, name: str) -> DataFrame:
     """Number all rows from 0 in a total ``order`` without passing them through one task.
 
     The rows are range-partitioned and numbered within each partition. Range bounds come from a
@@ -70,13 +81,17 @@ class Groups:
 
     key: str
     oversized: DataFrame | None = None
+    oversized_count: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Groups:
         """Find the keys with too many rows for one task. A cheap superset of the rows will do."""
         limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
         oversized = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
-        return cls(key) if oversized.isEmpty() else cls(key, materialize(oversized))
+        if oversized.isEmpty():
+            return cls(key)
+        oversized = materialize(oversized)
+        return cls(key, oversized, oversized.count())
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Attach a table with one row per group."""
@@ -105,10 +120,10 @@ class Groups:
         if self.oversized is None:
             return rows.withColumn(name, place)
         rows = materialize(rows)
-        ordinary = self.join(rows, self.oversized, "anti").withColumn(name, place)
-        numbered = number_rows(self.join(rows, self.oversized, "semi"), [self.key, *order], name)
+        oversized = broadcast_if_small(self.oversized, self.oversized_count)
+        ordinary = self.join(rows, oversized, "anti").withColumn(name, place)
+        numbered = number_rows(self.join(rows, oversized, "semi"), [self.key, *order], name)
         starts = numbered.groupBy(self.key).agg(F.min(name).alias("_start"))
+        started = self.join(numbered, broadcast_if_small(starts, self.oversized_count))
         from_start = (F.col(name) - F.col("_start") + 1).cast("int")
-        return ordinary.unionByName(
-            self.join(numbered, starts).withColumn(name, from_start).drop("_start")
-        )
+        return ordinary.unionByName(started.withColumn(name, from_start).drop("_start"))

@@ -38,7 +38,7 @@ def _reports(
     stages: Stages, shown: DataFrame, reviews: DataFrame, products: DataFrame, rules: Rules
 ) -> DataFrame:
     enrich = partial(feedback.enrich, shown, reviews, products)
-    enriched = stages.table("enriched_results", enrich, after=["hybrid_results"])
+    enriched = stages.table("enriched_results", enrich, ["hybrid_results", "reviews", "products"])
     results = conform(spread(enriched, by=["request_id"]), "archived_results")
     built = reports.build_reports(results, rules)
     path = stages.folder("reports", partial(write_json, built), ["enriched_results"], rules)
@@ -82,9 +82,11 @@ def search_to_report(
         nearest = search.nearest_products(requests, index, settings.candidates, size)
         return search.with_titles(nearest, products)
 
-    semantic = stages.table("semantic_results", retrieve, settings=(settings.candidates, size))
+    searched = ["search_requests", "product_vectors", "products"]
+    semantic = stages.table("semantic_results", retrieve, searched, (settings.candidates, size))
     personalize = partial(_hybrid_results, semantic, requests, model, settings)
-    hybrid = stages.table("hybrid_results", personalize, ["semantic_results"], settings)
+    blended = ["semantic_results", "user_model", "item_model"]
+    hybrid = stages.table("hybrid_results", personalize, blended, settings)
     shown = hybrid.where(F.col("rank") <= settings.results)
     unanswered = partial(_unanswered, requests, hybrid, model, size)
     written, _ = run_together(

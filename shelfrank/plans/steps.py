@@ -61,7 +61,7 @@ def rating_matrix(
         build = partial(lookups.build_lookup, rated, kind)
         return stages.table(f"{kind.name}_lookup", build, after=["interactions"])
 
-    rated = stages.table("interactions", interactions, settings=(minimum, hold_out)).drop("ts")
+    rated = stages.table("interactions", interactions, ["reviews"], (minimum, hold_out)).drop("ts")
     users, items = run_together(stages.spark, *(partial(lookup, kind) for kind in lookups.KINDS))
     encode = partial(lookups.encode, rated, users, items)
     coded = stages.table("encoded_ratings", encode, after=["user_lookup", "item_lookup"])
@@ -94,13 +94,13 @@ def text_results(
 ) -> DataFrame:
     """Store the ``index``, search it with queries from the same encoder, and store the results."""
     embed = partial(embedding.build_index, products, encoder)
-    index = stages.table("index", embed, settings=encoder)
+    index = stages.table("index", embed, after=["products"], settings=encoder)
 
     def results() -> DataFrame:
         embedded = embedding.embed_queries(requests, encoder)
         return search.with_titles(search.nearest_products(embedded, index, k, encoder.size), index)
 
-    return stages.table("semantic_results", results, after=["index"], settings=k)
+    return stages.table("semantic_results", results, after=["index", "search_requests"], settings=k)
 
 
 def polished_reports(

@@ -32,9 +32,9 @@ def save_model(model: RatingModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> RatingModel:
     """Restore a saved model; one that is missing or half-written is refused."""
-    note = Location(spark, path).require().finished_note()
-    manifest = json.loads(note) if note else {}
-    entries = read_parquet(spark, path, _LAYOUT)
+    place = Location(spark, path).require()
+    manifest = json.loads(place.finished_note() or "{}")
+    entries = read_parquet(spark, place.path, _LAYOUT)
     if manifest.get("files") != len(entries.inputFiles()):
         raise FileNotFoundError(f"The model at {path} is not complete")
     users, items = (one_kind(entries, kind) for kind in KINDS)

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators.columns import null_non_finite
 from shelfrank.sources.files import Location, literal_path
@@ -86,3 +87,22 @@ def load_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame
     if file_format == "parquet":
         return _scan_parquet(spark, paths)
     return _scan_csv(spark, paths, schema)
+
+
+def load_drafts(spark: SparkSession, path: str) -> DataFrame:
+    """Load reports to rewrite, from a drafts table or straight from JSON.
+
+    A ``part-*.json`` shard holds one report per line, and any other ``.json`` file one document,
+    which may be indented. A report is known by its ``request_id``, or else by a hash.
+    """
+    place = Location(spark, path).require()
+    names = [n for n in (place.children() if place.is_folder() else [place.name]) if ".json" in n]
+    if not names:
+        return load_table(spark, path, SCHEMAS["report_drafts"])
+    is_sharded = any(name.startswith(_SHARD_PREFIX) for name in names)
+    documents = spark.read.text(
+        literal_path(place.path), wholetext=not is_sharded, pathGlobFilter="*.json*"
+    )
+    request = F.get_json_object("value", "$.request_id").try_cast("long")
+    report_id = F.coalesce(request, F.xxhash64("_metadata.file_name", "value"))
+    return documents.select(report_id.alias("report_id"), F.col("value").alias("report_json"))

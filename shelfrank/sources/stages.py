@@ -20,16 +20,15 @@ _MARKER = "_STAGE"
 class Stages:
     """Marks each finished output folder with what it was made from.
 
-    A stage is reused only if the inputs that ``work`` has read so far, its own ``settings`` and
-    the stages that it comes ``after`` are still the same. A folder without the mark was
-    half-written and is made again. Without ``resume``, everything is made again.
+    A stage is reused only if its ``settings``, and the input tables and stages that it comes
+    ``after``, are still the same. A folder without the mark was half-written and is made again.
+    Without ``resume``, everything is made again.
     """
 
     def __init__(self, work: Workspace, resume: bool = True) -> None:
         self.spark = work.spark
         self._work = work
         self._resume = resume
-        self._inputs = [(place.path, place.size(), place.modified()) for place in work.places_read]
         self._stamps: dict[str, str] = {}
 
     def folder(
@@ -40,8 +39,8 @@ class Stages:
         settings: object = None,
     ) -> str:
         """Have ``write`` overwrite the stage's folder unless it is finished; return its path."""
-        made_from = repr([self._inputs, settings, *(self._stamps[stage] for stage in after)])
-        basis = hashlib.sha256(made_from.encode()).hexdigest()
+        versions = [self._stamps.get(source) or self._work.version_of(source) for source in after]
+        basis = hashlib.sha256(repr([settings, versions]).encode()).hexdigest()
         place = self._work.place(name)
         stamp = place.finished_note(_MARKER) if self._resume else ""
         if stamp.startswith(basis):

@@ -23,7 +23,8 @@ class Inputs:
     """The places of a job's input tables.
 
     Table NAME is ``folder/NAME.parquet`` unless ``paths`` names a Parquet or CSV file or shard
-    folder for it. ``model`` is a saved model to use in place of the two model tables.
+    folder for it; drafts may also be JSON reports. ``model`` is a saved model to use in place of
+    the two model tables.
     """
 
     folder: str | None = None
@@ -46,7 +47,6 @@ class Workspace:
         self.spark = spark
         self.inputs = data if isinstance(data, Inputs) else Inputs(os.fspath(data))
         self.out = os.path.expanduser(out) if out else new_folder(spark)
-        self.places_read: list[Location] = []
         self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str, *, needs: Iterable[str] = ()) -> DataFrame:
@@ -57,21 +57,24 @@ class Workspace:
 
     def model(self) -> RatingModel:
         if self.inputs.model:
-            return load_model(self.spark, self._open(self.inputs.model))
+            return load_model(self.spark, self.inputs.model)
         return RatingModel(self.read("user_model"), self.read("item_model"))
 
     def _scan(self, name: str) -> DataFrame:
-        path = self._open(self.inputs.path_of(name))
+        path = Location(self.spark, self.inputs.path_of(name)).require().path
         if name not in self.inputs.paths:
             return read_parquet(self.spark, path)
         if name == "products":
             return shards.load_catalog(self.spark, path)
+        if name == "report_drafts":
+            return shards.load_drafts(self.spark, path)
         return shards.load_table(self.spark, path, SCHEMAS[name])
 
-    def _open(self, path: str) -> str:
-        place = Location(self.spark, path).require()
-        self.places_read.append(place)
-        return place.path
+    def version_of(self, name: str) -> tuple[str, int, int]:
+        """Path, size and time of last change of an input table."""
+        saved_model = self.inputs.model if name in ("user_model", "item_model") else None
+        place = Location(self.spark, saved_model or self.inputs.path_of(name))
+        return place.path, place.size(), place.modified()
 
     def path(self, name: str) -> str:
         path = f"{self.out}/{name}"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import pytest
 
 from shelfrank.operators.rewriting import PROMPT
-from shelfrank.plans import rewriting
+from shelfrank.plans import explanations, rewriting
 from shelfrank.sources.workspace import Inputs
 from tests.support import assert_same_rows, by_key, json_lines, read_table, rows_of, stored_rows
 
@@ -177,3 +177,19 @@ def test_generated_answers_can_be_polished_later(spark, small_shop, tmp_path):
     answered = Inputs(paths={"report_drafts": str(tmp_path / "report_drafts")})
     at_once = rewriting.polish_reports(spark, small_shop, generator=EchoGenerator())
     assert_same_rows(rows_of(rewriting.polish_reports(spark, answered)), rows_of(at_once))
+
+
+def test_written_reports_are_read_as_drafts(spark, small_shop, tmp_path):
+    summaries = by_key(explanations.explain_results(spark, small_shop, str(tmp_path)), "request_id")
+    lines = Inputs(paths={"report_drafts": str(tmp_path / "reports")})
+    winners = rewriting.read_reports(spark, lines).where("pick_role = 'best_overall'")
+    assert {row.report_id: row.parent_asin for row in winners.collect()} == {
+        key: summary["best_overall"] for key, summary in summaries.items()
+    }
+
+    report = json_lines(tmp_path / "reports")[0]
+    del report["request_id"]
+    (tmp_path / "one.json").write_text(json.dumps(report, indent=2))
+    indented = Inputs(paths={"report_drafts": str(tmp_path / "one.json")})
+    (polished,) = rows_of(rewriting.polish_reports(spark, indented))
+    assert polished["overview_polished"] == report["overview"] and not polished["polished"]

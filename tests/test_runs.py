@@ -79,6 +79,13 @@ def test_full_run_ranks_with_its_own_model_and_resumes_without_training(spark, s
     assert_same_rows(rows_of(runs.discovery_full_run(spark, shop, str(out))), result)
     assert redone(before, out) == {"enriched_results", "reports", "polished_reports"}
 
+    before = stamps(out)
+    one_search = tmp_path / "one_search.csv"
+    one_search.write_text(f"request_id,query,user_id\n1,quiet mouse,{result[0]['user_id']}\n")
+    asked_later = Inputs(shop, {"search_requests": str(one_search)})
+    assert runs.discovery_full_run(spark, asked_later, str(out)).count() == 10
+    assert redone(before, out).isdisjoint({"index", "interactions", "model", "model_metrics"})
+
 
 def test_full_run_checks_its_inputs_before_writing(spark, shop, tmp_path):
     wrong = Inputs(shop, {"search_requests": f"{shop}/products.parquet"})
