@@ -31,6 +31,7 @@ from shelfrank.plans import (
 )
 from shelfrank.session import build_session
 from shelfrank.sources.formats import write_parquet
+from shelfrank.sources.schemas import SchemaError
 from shelfrank.sources.workspace import Inputs
 from shelfrank.streaming import reviews as review_streams
 from shelfrank.streaming import search as search_streams
@@ -134,8 +135,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "out" in parameters:
         options["out"] = arguments.out
 
-    result = job(spark, Inputs(arguments.data, dict(arguments.table), arguments.model), **options)
-    if not arguments.out:
-        result.show(truncate=60)
-    elif "out" not in parameters:
-        write_parquet(result, f"{arguments.out}/{arguments.job}")
+    inputs = Inputs(arguments.data, dict(arguments.table), arguments.model)
+    try:
+        result = job(spark, inputs, **options)
+        if not arguments.out:
+            result.show(truncate=60)
+        elif "out" not in parameters:
+            write_parquet(result, f"{arguments.out}/{arguments.job}")
+    except (FileNotFoundError, FileExistsError, SchemaError) as problem:
+        parser.exit(1, f"{problem}\n")

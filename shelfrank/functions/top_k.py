@@ -7,7 +7,7 @@ import numpy as np
 from shelfrank.functions import matrices
 
 # The pieces are sized so that a matrix of scores stays in a core's cache.
-_QUERIES_AT_ONCE = 256
+_SCORES_AT_ONCE = 2**18
 _ITEMS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 2048
 
@@ -41,9 +41,11 @@ class ItemBlock:
         positions = np.empty((len(distinct), k), np.int64)
         scores = np.empty((len(distinct), k))
         coarse, reach = self._coarse[contenders], self._reach[contenders]
-        for start in range(0, len(distinct) if k else 0, _QUERIES_AT_ONCE):
-            piece = slice(start, start + _QUERIES_AT_ONCE)
-            query, found = self._screen(distinct[piece], coarse, reach, k)
+        width = max(_ITEMS_AT_ONCE, 4 * k)
+        height = max(1, _SCORES_AT_ONCE // width)
+        for start in range(0, len(distinct) if k else 0, height):
+            piece = slice(start, start + height)
+            query, found = self._screen(distinct[piece], coarse, reach, k, min(width, len(coarse)))
             item = contenders[found]
             score = self._score(distinct[piece], query, item)
             order = np.lexsort((item, -score, query))
@@ -59,15 +61,14 @@ class ItemBlock:
         return order[matrices.places_in_runs(self._copy_group[order]) < k]
 
     def _screen(
-        self, queries: np.ndarray, items: np.ndarray, reach: np.ndarray, k: int
+        self, queries: np.ndarray, items: np.ndarray, reach: np.ndarray, k: int, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Find all (query, item) pairs that may be in the top ``k``.
+        """Find all (query, item) pairs that may be in the top ``k``, ``width`` items at a time.
 
         ``leaders`` holds the best score seen in each column of the pieces. These belong to
         different items, so their k-th largest is a floor for the k-th best score. A query is done
         once the remaining items are too short to reach its floor.
         """
-        width = min(len(items), max(_ITEMS_AT_ONCE, 4 * k))
         units = matrices.unit_rows(queries).astype(np.float32)
         searching = np.arange(len(queries))
         leaders = np.full((len(queries), width), -np.inf, np.float32)

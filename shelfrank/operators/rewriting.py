@@ -60,15 +60,6 @@ def _parsed(drafts: DataFrame, *members: str) -> DataFrame:
     return compute_once(nodes, _report=report).drop("_node").withColumns(strings)
 
 
-def as_drafts(reports: DataFrame) -> DataFrame:
-    """Nested reports as drafts that no model has answered yet."""
-    return reports.select(
-        F.col("request_id").alias("report_id"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("report_json"),
-        F.lit(None).cast("string").alias("completion"),
-    )
-
-
 def valid_drafts(drafts: DataFrame) -> DataFrame:
     """The drafts that are one strict JSON object with all ``DRAFT_FIELDS``, and those strings."""
     return _DRAFT_SCREEN.passed(_parsed(drafts)).drop("_report")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import evaluation, picks, reports, search
-from shelfrank.operators.rating_model import recommend
+from shelfrank.operators.recommending import recommend
 from shelfrank.rules import Rules
 from shelfrank.session import run_together
 from shelfrank.settings import TARGET_RECALL, VECTOR_SIZE

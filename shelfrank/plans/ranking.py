@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import feedback, ranking, search
-from shelfrank.operators.rating_model import recommend
+from shelfrank.operators.recommending import recommend
 from shelfrank.session import materialize
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
 from shelfrank.sources.formats import write_csv

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.labels import first_that_applies
 from shelfrank.functions.vectors import is_usable
 from shelfrank.models.batching import TextModel
 from shelfrank.models.encoders import Encoder, HashingEncoder
-from shelfrank.operators import feedback, ranking, reports, rewriting, search
+from shelfrank.operators import feedback, ranking, reports, search
 from shelfrank.operators.lookups import USER
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.skew import Groups
@@ -22,6 +22,7 @@ from shelfrank.settings import MIN_RATINGS, VECTOR_SIZE, AlsSettings, RankingSet
 from shelfrank.sources.formats import read_json, write_csv, write_json
 from shelfrank.sources.layout import spread
 from shelfrank.sources.schemas import conform
+from shelfrank.sources.shards import load_drafts
 from shelfrank.sources.stages import Stages
 from shelfrank.sources.workspace import Source, Workspace
 
@@ -46,16 +47,14 @@ def _reports(
 
 
 def _unanswered(
-    requests: DataFrame, hybrid: DataFrame, model: RatingModel, size: int
-) -> DataFrame:
-    missing = requests.join(hybrid.where(F.col("rank") == 1), "request_id", "anti")
-    causes = [
-        (~is_usable(F.col("query_embedding"), size), "unusable_vector"),
-        (F.col("user_factors").isNull(), "no_user_factors"),
-    ]
+    stages: Stages, requests: DataFrame, hybrid: DataFrame, model: RatingModel, searchable: Column
+) -> None:
+    causes = [(~searchable, "unusable_vector"), (F.col("user_factors").isNull(), "no_user_factors")]
     reason = first_that_applies(causes, "no_scorable_candidate").alias("reason")
-    with_users = model.with_factors(missing, USER, keep_cold=True)
-    return with_users.select("request_id", "query", "user_id", reason)
+    missing = requests.join(hybrid.where(F.col("rank") == 1), "request_id", "anti")
+    explained = model.with_factors(missing, USER, keep_cold=True)
+    listed = partial(explained.select, "request_id", "query", "user_id", reason)
+    stages.table("unanswered_requests", listed, after=["hybrid_results"])
 
 
 def search_to_report(
@@ -88,11 +87,11 @@ def search_to_report(
     blended = ["semantic_results", "user_model", "item_model"]
     hybrid = stages.table("hybrid_results", personalize, blended, settings)
     shown = hybrid.where(F.col("rank") <= settings.results)
-    unanswered = partial(_unanswered, requests, hybrid, model, size)
+    searchable = is_usable(F.col("query_embedding"), size)
     written, _ = run_together(
         spark,
         lambda: _reports(stages, shown, reviews, products, rules),
-        lambda: stages.table("unanswered_requests", unanswered, after=["hybrid_results"]),
+        lambda: _unanswered(stages, requests, hybrid, model, searchable),
     )
     return reports.summarize(written)
 
@@ -112,11 +111,12 @@ def discovery_full_run(
     """Go all the way from catalog, reviews and query texts to polished reports.
 
     Writes the outputs of training and of ``text_search``, then ``hybrid_results``, ``preview``,
-    ``enriched_results``, ``reports`` and ``polished_reports``, and returns the reports' results.
-    Run it again with the same ``out`` to resume; a finished model is not trained again.
+    ``enriched_results``, ``reports``, ``polished_reports`` and ``unanswered_requests``, and returns
+    the reports' results. Run it again with the same ``out`` to resume, or to answer other requests
+    with the same index and model.
     """
     work = Workspace(spark, data, out)
-    products, reviews = spread(work.read("products")), work.read("reviews")
+    products, reviews = work.read("products"), work.read("reviews")
     requests = work.read("search_requests")
     stages = Stages(work)
 
@@ -124,12 +124,15 @@ def discovery_full_run(
         matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum, hold_out=True)
         return matrix, steps.saved_model(stages, matrix, als)
 
-    def explain() -> DataFrame:
-        written = _reports(stages, shown, reviews, products, rules)
-        steps.polished_reports(stages, rewriting.as_drafts(written), generator, after=["reports"])
+    def retrieve() -> DataFrame:
+        return steps.text_results(stages, spread(products), requests, encoder, settings.candidates)
+
+    def explain(results: DataFrame) -> DataFrame:
+        written = _reports(stages, results, reviews, products, rules)
+        drafts = conform(load_drafts(spark, work.path("reports")), "report_drafts")
+        steps.polished_reports(stages, drafts, generator, after=["reports"])
         return written
 
-    retrieve = partial(steps.text_results, stages, products, requests, encoder, settings.candidates)
     (matrix, model), semantic = run_together(spark, train, retrieve)
     personalize = partial(_hybrid_results, semantic, requests, model, settings)
     hybrid = stages.table("hybrid_results", personalize, ["semantic_results", "model"], settings)
@@ -137,9 +140,10 @@ def discovery_full_run(
     export = partial(write_csv, ranking.preview(shown, settings.results))
     written, *_ = run_together(
         spark,
-        explain,
+        lambda: explain(shown),
         lambda: stages.folder("preview", export, after=["hybrid_results"]),
         lambda: steps.held_out_error(stages, matrix, model),
+        lambda: _unanswered(stages, requests, hybrid, model, searchable=F.lit(True)),
     )
     is_winner = F.col("parent_asin") == F.col("best_overall.parent_asin")
     placed = ["request_id", "rank", "user_id", "parent_asin", *ranking.SCORES]

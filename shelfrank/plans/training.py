@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import evaluation, lookups, ratings, training
-from shelfrank.operators.rating_model import RatingModel, recommend
+from shelfrank.operators.rating_model import RatingModel
+from shelfrank.operators.recommending import recommend
 from shelfrank.plans import steps
 from shelfrank.session import run_together
 from shelfrank.settings import MIN_RATINGS, SPOT_CHECK_USERS, VECTOR_SIZE, AlsSettings

@@ -20,7 +20,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Size limits that decide how work is laid out, never what it returns. Set them on the session.
+# Size limits that decide how work is split among tasks. Set them on the session.
 MAX_GROUP_ROWS = "spark.shelfrank.maxGroupRows"
 MAX_BLOCK_ROWS = "spark.shelfrank.maxBlockRows"
 _LIMIT_DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BLOCK_ROWS: 250_000}
