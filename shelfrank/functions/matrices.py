@@ -52,7 +52,7 @@ def as_cosine_score(cosines: np.ndarray) -> np.ndarray:
 def copy_groups(matrix: np.ndarray) -> np.ndarray:
     """Number the distinct rows in order of first appearance and return each row's number."""
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix + 0.0))]
     rows = pa.Array.from_buffers(row_type, len(matrix), buffers)
     return rows.dictionary_encode().indices.to_numpy()
 

@@ -6,10 +6,12 @@ import numpy as np
 
 from shelfrank.functions import matrices
 
-# The pieces are sized so that a matrix of scores stays in a core's cache.
+# A piece of the search is _LAYERS of at least _MIN_WIDTH items each, times as many queries as
+# keep its scores in a core's cache.
+_LAYERS = 8
+_MIN_WIDTH = 64
 _SCORES_AT_ONCE = 2**18
-_ITEMS_AT_ONCE = 1024
-_PAIRS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 1024
 
 
 class ItemBlock:
@@ -40,17 +42,20 @@ class ItemBlock:
         distinct = queries[np.unique(copy_of, return_index=True)[1]]
         positions = np.empty((len(distinct), k), np.int64)
         scores = np.empty((len(distinct), k))
-        coarse, reach = self._coarse[contenders], self._reach[contenders]
-        width = max(_ITEMS_AT_ONCE, 4 * k)
-        height = max(1, _SCORES_AT_ONCE // width)
+        width = max(_MIN_WIDTH, 3 * k)
+        pieces = [
+            (self._coarse[piece], self._reach[piece[-1]])
+            for piece in np.split(contenders, range(0, len(contenders), _LAYERS * width))[1:]
+        ]
+        height = max(1, _SCORES_AT_ONCE // (_LAYERS * width))
         for start in range(0, len(distinct) if k else 0, height):
-            piece = slice(start, start + height)
-            query, found = self._screen(distinct[piece], coarse, reach, k, min(width, len(coarse)))
+            some = slice(start, start + height)
+            query, found = self._screen(distinct[some], pieces, k, width)
             item = contenders[found]
-            score = self._score(distinct[piece], query, item)
+            score = self._score(distinct[some], query, item)
             order = np.lexsort((item, -score, query))
             best = order[matrices.places_in_runs(query[order]) < k].reshape(-1, k)
-            positions[piece], scores[piece] = item[best], score[best]
+            positions[some], scores[some] = item[best], score[best]
         return positions[copy_of], scores[copy_of]
 
     def _contenders(self, k: int, eligible: np.ndarray | None) -> np.ndarray:
@@ -61,36 +66,42 @@ class ItemBlock:
         return order[matrices.places_in_runs(self._copy_group[order]) < k]
 
     def _screen(
-        self, queries: np.ndarray, items: np.ndarray, reach: np.ndarray, k: int, width: int
+        self, queries: np.ndarray, pieces: list[tuple[np.ndarray, float]], k: int, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Find all (query, item) pairs that may be in the top ``k``, ``width`` items at a time.
+        """Find all (query, item) pairs that may be in the top ``k``.
 
-        ``leaders`` holds the best score seen in each column of the pieces. These belong to
-        different items, so their k-th largest is a floor for the k-th best score. A query is done
-        once the remaining items are too short to reach its floor.
+        Each piece's scores are folded into ``width`` stacks, and ``leaders`` keeps the best score
+        that each stack has held. These belong to different items, so their k-th largest is a floor
+        for the k-th best score, and only stacks that reach it are opened. A query is done once the
+        remaining items are too short to reach its floor.
         """
-        units = matrices.unit_rows(queries).astype(np.float32)
+        units = matrices.unit_rows(queries).astype(np.float32).T
         searching = np.arange(len(queries))
-        leaders = np.full((len(queries), width), -np.inf, np.float32)
+        leaders = np.full((width, len(queries)), -np.inf, np.float32)
         floor = np.empty(len(queries), np.float32)
         found = []
-        for step, start in enumerate(range(0, len(items), width), 1):
-            scores = units @ items[start : start + width].T
-            columns = scores.shape[1]
-            np.maximum(leaders[:, :columns], scores, out=leaders[:, :columns])
-            is_last = start + columns == len(items)
-            if is_last or step.bit_count() == 1:
-                floor[searching] = np.partition(leaders, -k, axis=1)[:, -k] - self._error
-            row, column = np.divmod(np.flatnonzero(scores >= floor[searching, None]), columns)
-            found.append((searching[row], start + column, scores[row, column]))
-            going_on = floor[searching] <= reach[start + columns - 1]
+        for step, (items, reach) in enumerate(pieces):
+            scores = np.empty((_LAYERS * width, len(searching)), np.float32)
+            np.matmul(items, units, out=scores[: len(items)])
+            scores[len(items) :] = -np.inf
+            stacks = scores.reshape(_LAYERS, width, -1)
+            tops = stacks.max(axis=0)
+            np.maximum(leaders, tops, out=leaders)
+            if step.bit_count() <= 1 or step == len(pieces) - 1:
+                kth_best = np.partition(leaders, -k, axis=0)[-k]
+                floor[searching] = np.maximum(kth_best, -1) - self._error
+            stack, column = np.divmod(np.flatnonzero(tops >= floor[searching]), len(searching))
+            opened = stacks[:, stack, column].T
+            found.append((searching[column], step * _LAYERS * width + stack, opened))
+            going_on = floor[searching] <= reach
             if not going_on.any():
                 break
             if not going_on.all():
-                searching, units, leaders = searching[going_on], units[going_on], leaders[going_on]
-        query, item, score = map(np.concatenate, zip(*found))
-        close = score >= floor[query]
-        return query[close], item[close]
+                searching = searching[going_on]
+                units, leaders = units[:, going_on], leaders[:, going_on]
+        query, stack, opened = map(np.concatenate, zip(*found))
+        close, layer = np.nonzero(opened >= floor[query, None])
+        return query[close], stack[close] + layer * width
 
     def _score(self, queries: np.ndarray, query: np.ndarray, item: np.ndarray) -> np.ndarray:
         dots = np.empty(len(query))
