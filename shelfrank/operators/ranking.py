@@ -94,8 +94,14 @@ def personalize(
     if keep_cold is None:
         keep_cold = model.settings.cold_start == "zero"
     groups = groups or Groups.measure(hits, "request_id")
-    scored = score_hits(hits, requests, model, groups, keep_cold)
-    filled = groups.drop_copies(scored, "parent_asin").withColumns(
+    pair = ["request_id", "parent_asin"]
+    if groups.oversized is None:
+        # Copies are few, so they can wait for the shuffle that the ranking needs anyway.
+        scored = score_hits(hits, requests, model, groups, keep_cold)
+        scored = scored.repartition("request_id").dropDuplicates(pair)
+    else:
+        scored = score_hits(hits.dropDuplicates(pair), requests, model, groups, keep_cold)
+    filled = scored.withColumns(
         {"is_cold": F.col("als_score").isNull(), "als_score": F.coalesce("als_score", F.lit(0.0))}
     )
     return blend(filled, groups, settings)

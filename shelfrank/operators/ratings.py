@@ -38,35 +38,46 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     return newest_per_pair(REVIEW_SCREEN.passed(reviews))
 
 
-def _pruned(ratings: DataFrame, minimum: int) -> DataFrame | None:
-    """Drop the users and products with fewer than ``minimum`` ratings; None if there are none."""
-    counts = ratings.unpivot([], PAIR, "column", "id").groupBy("column", "id").count()
-    sparse = materialize(counts.where(F.col("count") < minimum))
-    found = sparse.count()
-    if not found:
-        return None
-    kept = ratings
-    for key in PAIR:
-        ids = sparse.where(F.col("column") == key).select(F.col("id").alias(key))
-        kept = join_lookup(kept, broadcast_if_small(ids, found), key, "anti")
-    return kept.select(ratings.columns)
+def _mentions(ratings: DataFrame, *keys: str) -> DataFrame:
+    """One row of ``column`` and ``id`` for each of the ``keys`` of each rating."""
+    return ratings.unpivot([], list(keys), "column", "id")
+
+
+def _of_column(counts: DataFrame, key: str) -> DataFrame:
+    return counts.where(F.col("column") == key).select(F.col("id").alias(key), "count")
 
 
 def drop_sparse(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     """The ratings whose user and product both have ``minimum`` of them, counted once."""
-    ratings = materialize(ratings)
-    pruned = _pruned(ratings, minimum)
-    return ratings if pruned is None else pruned
+    kept = materialize(ratings)
+    counts = _mentions(kept, *PAIR).groupBy("column", "id").count()
+    sparse = materialize(counts.where(F.col("count") < minimum))
+    found = sparse.count()
+    for key in PAIR:
+        kept = join_lookup(kept, broadcast_if_small(_of_column(sparse, key), found), key, "anti")
+    return kept.select(ratings.columns)
 
 
 def k_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
-    """Prune until every user and product has ``minimum`` ratings, and add both counts."""
+    """Prune until every user and product has ``minimum`` ratings, and add both counts.
+
+    The ratings are stored once. A pass rewrites only the counts: it drops the ids that have fallen
+    short, and takes their ratings off the counts of the ids that remain.
+    """
     ratings = materialize(ratings)
-    while (pruned := _pruned(ratings, minimum)) is not None:
-        ratings = materialize(pruned)
+    counts = materialize(_mentions(ratings, *PAIR).groupBy("column", "id").count())
+    falls_short = F.col("count") < minimum
+    while found := counts.where(falls_short).count():
+        ledger = counts.where(~falls_short)
+        for key, other in (PAIR, PAIR[::-1]):
+            dropped = broadcast_if_small(_of_column(counts.where(falls_short), key), found)
+            lost = _mentions(join_lookup(ratings, dropped, key, "semi"), other)
+            ledger = ledger.unionByName(lost, allowMissingColumns=True)
+        remaining = F.max("count") - F.count_if(F.col("count").isNull())
+        counts = materialize(ledger.groupBy("column", "id").agg(remaining.alias("count")).dropna())
     core = ratings
     for key, name in zip(PAIR, ("user_ratings", "item_ratings")):
-        core = join_lookup(core, rating_counts(ratings, key, name), key)
+        core = join_lookup(core, _of_column(counts, key).withColumnRenamed("count", name), key)
     return core.select(*ratings.columns, "user_ratings", "item_ratings")
 
 

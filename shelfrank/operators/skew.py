@@ -99,12 +99,6 @@ class Groups:
             return rows.join(lookup, self.key, how)
         return join_lookup(rows, lookup, self.key, how)
 
-    def drop_copies(self, rows: DataFrame, member: str) -> DataFrame:
-        """Keep one row per group and ``member``."""
-        if self.oversized is None:
-            rows = rows.repartition(self.key)
-        return rows.dropDuplicates([self.key, member])
-
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
         if self.oversized is None:

@@ -33,7 +33,10 @@ def _blocks_for(ratings: int) -> int:
 
 
 def _stand_ins(coded: DataFrame, kind: Kind, limit: int) -> DataFrame:
-    """Reserve negative indexes, ``_parts`` of them from ``_first`` on, for each over-rated id."""
+    """Reserve negative indexes, ``_parts`` of them from ``_first`` on, for each over-rated id.
+
+    There is at most one such id per ``limit`` ratings, so a single task can number them.
+    """
     hot = rating_counts(coded, kind.idx).where(F.col("rating_count") > limit)
     sized = hot.select(kind.idx, F.ceil(F.col("rating_count") / limit).alias("_parts"))
     return materialize(sized.withColumn("_first", -F.sum("_parts").over(Window.orderBy(kind.idx))))

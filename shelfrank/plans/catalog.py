@@ -10,7 +10,7 @@ from shelfrank.operators import catalog, tagging
 from shelfrank.operators.columns import null_non_finite
 from shelfrank.rules import Rules
 from shelfrank.session import run_together
-from shelfrank.sources.incremental import FeedTable
+from shelfrank.sources.incremental import BatchTable, FeedTable
 from shelfrank.sources.layout import spread
 from shelfrank.sources.workspace import Source, Workspace
 
@@ -32,17 +32,18 @@ def catalog_upsert(spark: SparkSession, data: Source, out: str | None = None) ->
     """Apply a batch of the metadata feed to the stored catalog and return the new state.
 
     The first run stores ``products`` as the starting point of ``catalog``. Batches may come in any
-    order and more than once. Unusable rows of the batch go to ``rejected_feed``.
+    order and more than once. Unusable rows collect in ``catalog_quarantine``, each once.
     """
     work = Workspace(spark, data, out)
     products = null_non_finite(work.read("products").select(*catalog.PRODUCT_COLUMNS))
     feed = work.read("product_feed")
     stored = FeedTable(work.place("catalog"))
+    quarantine = BatchTable(work.place("catalog_quarantine"), merge=DataFrame.distinct)
     run_together(
         spark,
         lambda: stored.start_from(products),
         lambda: stored.apply(stored.unapplied(catalog.clean_changes(feed))),
-        lambda: work.store(catalog.FEED_SCREEN.rejected(feed), "rejected_feed"),
+        lambda: quarantine.append(catalog.FEED_SCREEN.rejected(feed).distinct()),
     )
     return stored.read()
 

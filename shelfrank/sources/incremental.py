@@ -134,7 +134,9 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``action`` relative to the snapshot."""
-        snapshot = read_parquet(self._snapshot.spark, self._snapshot.require().path)
+        if not self._snapshot.is_finished():
+            raise FileNotFoundError(f"No finished snapshot in {self._snapshot.path}")
+        snapshot = read_parquet(self._snapshot.spark, self._snapshot.path)
         if not self._changes.next_batch():
             return snapshot.withColumn("action", F.lit("kept"))
         return catalog.apply_changes(snapshot, self._changes.read())
@@ -158,7 +160,7 @@ class MonthlySums:
             reviews = reviews.where(feedback.received_since(since))
             earlier = self.read().where(F.col("load_month") < since)
         writer = feedback.running_sums(reviews, earlier).hint("rebalance", "load_month").write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy("load_month").parquet(self._place.path)
         self._place.mark_finished(max(leave_open, since or leave_open).isoformat())
 
