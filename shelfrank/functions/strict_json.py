@@ -16,6 +16,10 @@ _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _MARK = "_"
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def is_object(text: Column) -> Column:
     """True if ``text`` is exactly one JSON object, otherwise false.
 
@@ -27,7 +31,7 @@ def is_object(text: Column) -> Column:
         wrapped = F.concat(F.lit("["), text, F.lit(ending))
         return F.size(F.from_json(wrapped, "array<struct<>>", _STRICT))
 
-    one_object = text.rlike(r"\A[ \t\r\n]*\{") & (list_size("]") == 1) & (list_size(",{}]") == 2)
+    one_object = _trimmed(text).startswith("{") & (list_size("]") == 1) & (list_size(",{}]") == 2)
     return F.coalesce(one_object, F.lit(False))
 
 
@@ -38,8 +42,7 @@ def object_span(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The node of a document that is exactly one JSON object, otherwise null."""
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    return F.when(is_object(text), F.regexp_replace(trimmed, _STRING_TOKEN, f'"{_MARK}$1'))
+    return F.when(is_object(text), F.regexp_replace(_trimmed(text), _STRING_TOKEN, f'"{_MARK}$1'))
 
 
 def fields(node: Column, *names: str) -> Column:
@@ -89,7 +92,7 @@ def append_members(document: Column, extra: Column) -> Column:
 
     The original members are kept as written. Strict JSON has raw line breaks only between tokens.
     """
-    one_line = F.regexp_replace(document, r"[\r\n][ \t]*", "")
-    left_open = F.regexp_extract(one_line, r"(?s)(\{.*)\}", 1)
+    one_line = F.replace(F.replace(_trimmed(document), F.lit("\n")), F.lit("\r"))
+    left_open = F.left(one_line, F.length(one_line) - 1)
     added = F.to_json(extra, {"ignoreNullFields": "false"})
     return F.concat(left_open, F.lit(","), F.substr(added, F.lit(2)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Sequence
 from typing import Protocol
@@ -12,6 +13,8 @@ from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import DataType, StringType
 
+_ROWS_AT_ONCE = 10_000
+
 
 class TextModel(Protocol):
     """A small, picklable description of a model. Its weights are only opened by ``load``."""
@@ -23,14 +26,26 @@ class TextModel(Protocol):
 
 
 def apply_model(model: TextModel, text: Column, result: DataType) -> Column:
-    """The model's result for each non-null text. A Python worker loads the model only once."""
+    """The model's result for each non-null text. A Python worker loads the model only once.
+
+    Among the rows that a task holds at a time, a repeated text is run once, and texts of like
+    length share a batch so that little of it is padding.
+    """
     element = object if result == StringType() else np.float64
 
     def make_predictor() -> Callable[[np.ndarray], np.ndarray]:
         predict = model.load()
-        return lambda texts: np.asarray(predict(texts.tolist()), element)
 
-    return predict_batch_udf(make_predictor, return_type=result, batch_size=model.batch_size)(text)
+        def predict_all(texts: np.ndarray) -> np.ndarray:
+            distinct = sorted(dict.fromkeys(texts), key=len)
+            batches = map(list, itertools.batched(distinct, model.batch_size))
+            results = np.concatenate([np.asarray(predict(batch), element) for batch in batches])
+            places = dict(zip(distinct, range(len(results)), strict=True))
+            return results[[places[text] for text in texts]]
+
+        return predict_all
+
+    return predict_batch_udf(make_predictor, return_type=result, batch_size=_ROWS_AT_ONCE)(text)
 
 
 def ship_folder(spark: SparkSession, folder: str) -> str:

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from shelfrank.functions import matrices, vectors
 from shelfrank.functions.numeric import is_finite, min_max, weighted_sum
-from shelfrank.operators import search
 from shelfrank.operators.columns import null_non_finite
 from shelfrank.operators.lookups import ITEM, USER
 from shelfrank.operators.rating_model import RatingModel
+from shelfrank.operators.search import Retriever, with_titles
 from shelfrank.operators.skew import Groups, top_per_group
 from shelfrank.operators.tiles import Comparison, Layout
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
@@ -109,20 +109,19 @@ def personalize(
 
 def personalized_search(
     requests: DataFrame,
-    index: DataFrame,
+    retriever: Retriever,
     products: DataFrame,
     model: RatingModel,
     settings: RankingSettings = RankingSettings(),
-    size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Retrieve each request's candidates, personalize their order and keep the best results."""
     answerable = requests
     if model.settings.cold_start == "drop":
         answerable = model.with_factors(requests, USER)
-    hits = search.nearest_products(answerable, index, settings.candidates, size).drop("rank")
+    hits = retriever.nearest(answerable).drop("rank")
     ranked = personalize(hits, requests, model, settings, groups=Groups("request_id"))
     best = ranked.where(F.col("rank") <= settings.results)
-    return search.with_titles(best.select("request_id", "rank", "parent_asin", *SCORES), products)
+    return with_titles(best.select("request_id", "rank", "parent_asin", *SCORES), products)
 
 
 def top_results(results: DataFrame, k: int) -> DataFrame:

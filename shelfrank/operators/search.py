@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +35,31 @@ def _items(index: DataFrame, size: int, key: str = "parent_asin") -> DataFrame:
     return usable_vectors(index, "embedding", size, F.col("parent_asin").alias(key))
 
 
-def nearest_products(
-    requests: DataFrame, index: DataFrame, k: int, size: int = VECTOR_SIZE, recall: float = 1.0
-) -> DataFrame:
-    """Rank each request's ``k`` closest products by cosine; exactly, unless ``recall`` is below 1.
+@dataclass(frozen=True)
+class Retriever:
+    """Finds each request's ``k`` closest products by cosine; exactly, unless ``recall`` is below 1.
 
-    Requests and products without a usable vector are left out.
+    Requests and products without a usable vector are left out. What an approximate search learns
+    about the index is kept for later calls.
     """
-    search, queries, items = Search(k, size), _queries(requests, size), _items(index, size)
-    if recall < 1:
-        found = CellIndex.build(search, items).candidates(queries, recall)
-        ranked = search.rank(found, "request_id", "parent_asin")
-    else:
-        ranked = search.top(queries, items)
-    return ranked.select("request_id", "rank", "parent_asin", "semantic_score")
+
+    index: DataFrame
+    k: int
+    size: int = VECTOR_SIZE
+    recall: float = 1.0
+
+    def nearest(self, requests: DataFrame) -> DataFrame:
+        search, queries = Search(self.k, self.size), _queries(requests, self.size)
+        if self.recall < 1:
+            found = self._cells.candidates(queries, self.recall)
+            ranked = search.rank(found, "request_id", "parent_asin")
+        else:
+            ranked = search.top(queries, _items(self.index, self.size))
+        return ranked.select("request_id", "rank", "parent_asin", "semantic_score")
+
+    @cached_property
+    def _cells(self) -> CellIndex:
+        return CellIndex.build(Search(self.k, self.size), _items(self.index, self.size))
 
 
 def similar_products(

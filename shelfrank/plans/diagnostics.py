@@ -45,8 +45,8 @@ def approx_search_recall(
     index = work.read("product_vectors")
     approximate, exact = run_together(
         spark,
-        lambda: search.nearest_products(requests, spread(index), k, size, recall),
-        lambda: search.nearest_products(requests, index, k, size),
+        lambda: search.Retriever(spread(index), k, size, recall).nearest(requests),
+        lambda: search.Retriever(index, k, size).nearest(requests),
     )
     return search.recall_against(approximate, exact)
 

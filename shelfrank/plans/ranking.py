@@ -6,8 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import feedback, ranking, search
+from shelfrank.operators import feedback, ranking
 from shelfrank.operators.recommending import recommend
+from shelfrank.operators.search import Retriever
 from shelfrank.session import materialize
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
 from shelfrank.sources.formats import write_csv
@@ -25,8 +26,9 @@ def personalized_search(
     """Answer each shopper's search: retrieve the closest products and order them by their taste."""
     work = Workspace(spark, data)
     requests = work.read("search_requests", needs=["query_embedding"])
-    index, products = work.read("product_vectors"), work.read("products")
-    return ranking.personalized_search(requests, index, products, work.model(), settings, size)
+    retriever = Retriever(work.read("product_vectors"), settings.candidates, size, settings.recall)
+    products = work.read("products")
+    return ranking.personalized_search(requests, retriever, products, work.model(), settings)
 
 
 def _personalized_hits(work: Workspace, settings: RankingSettings, **options) -> DataFrame:
@@ -101,7 +103,7 @@ def audience_rank(
     requests = work.read("search_requests", needs=["query_embedding"])
     index, model = work.read("product_vectors"), work.model()
     favourite = materialize(ranking.most_popular_request(requests, size))
-    hits = search.nearest_products(favourite, index, settings.candidates, size)
+    hits = Retriever(index, settings.candidates, size).nearest(favourite)
     query = favourite.select("query").scalar().alias("query")
     ranked = ranking.rank_for_audience(hits, replace(model, users=spread(model.users)), settings)
     return ranked.select("user_id", "rank", query, "parent_asin", "als_score", "final_score")
@@ -113,13 +115,15 @@ def recommend_for_users(
     out: str | None = None,
     *,
     k: int = 10,
-    users: DataFrame | None = None,
+    users: DataFrame | list[str] | None = None,
 ) -> DataFrame:
     """Write the products with the highest predicted rating per user to ``recommendations``.
 
-    ``users``, a table with a ``user_id`` column, limits the job to those users.
+    ``users``, a list of ids or a table with a ``user_id`` column, limits the job to those users.
     """
     work = Workspace(spark, data, out)
+    if isinstance(users, list):
+        users = spark.createDataFrame([(user,) for user in users], "user_id string")
     return work.store(recommend(work.model(), k, users), "recommendations")
 
 

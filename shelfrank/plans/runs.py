@@ -78,8 +78,8 @@ def search_to_report(
     stages = Stages(work)
 
     def retrieve() -> DataFrame:
-        nearest = search.nearest_products(requests, index, settings.candidates, size)
-        return search.with_titles(nearest, products)
+        retriever = search.Retriever(index, settings.candidates, size, settings.recall)
+        return search.with_titles(retriever.nearest(requests), products)
 
     searched = ["search_requests", "product_vectors", "products"]
     semantic = stages.table("semantic_results", retrieve, searched, (settings.candidates, size))
@@ -125,7 +125,8 @@ def discovery_full_run(
         return matrix, steps.saved_model(stages, matrix, als)
 
     def retrieve() -> DataFrame:
-        return steps.text_results(stages, spread(products), requests, encoder, settings.candidates)
+        k, recall = settings.candidates, settings.recall
+        return steps.text_results(stages, spread(products), requests, encoder, k, recall)
 
     def explain(results: DataFrame) -> DataFrame:
         written = _reports(stages, results, reviews, products, rules)

@@ -90,7 +90,12 @@ def held_out_error(stages: Stages, matrix: RatingMatrix, model: RatingModel) ->
 
 
 def text_results(
-    stages: Stages, products: DataFrame, requests: DataFrame, encoder: Encoder, k: int
+    stages: Stages,
+    products: DataFrame,
+    requests: DataFrame,
+    encoder: Encoder,
+    k: int,
+    recall: float,
 ) -> DataFrame:
     """Store the ``index``, search it with queries from the same encoder, and store the results."""
     embed = partial(embedding.build_index, products, encoder)
@@ -98,9 +103,10 @@ def text_results(
 
     def results() -> DataFrame:
         embedded = embedding.embed_queries(requests, encoder)
-        return search.with_titles(search.nearest_products(embedded, index, k, encoder.size), index)
+        nearest = search.Retriever(index, k, encoder.size, recall).nearest(embedded)
+        return search.with_titles(nearest, index)
 
-    return stages.table("semantic_results", results, after=["index", "search_requests"], settings=k)
+    return stages.table("semantic_results", results, ["index", "search_requests"], (k, recall))
 
 
 def polished_reports(

@@ -31,12 +31,16 @@ class AlsSettings:
 
 @dataclass(frozen=True)
 class RankingSettings:
-    """How many products a search retrieves and returns, and how its two scores are weighted."""
+    """How many products a search retrieves and returns, and how its two scores are weighted.
+
+    A ``recall`` below 1 retrieves approximately, which is far cheaper on a very large catalog.
+    """
 
     candidates: int = 100
     results: int = 20
     semantic_weight: float = 0.7
     als_weight: float = 0.3
+    recall: float = 1.0
 
     def __post_init__(self) -> None:
         if min(self.candidates, self.results) < 1:

@@ -11,6 +11,9 @@ from shelfrank.sources.files import Location, literal_path
 
 _log = logging.getLogger(__name__)
 
+# How the names of shards, markers, their checksums and unfinished writes begin.
+_OUTPUT_NAMES = ("part-", "_", ".part-", "._", ".spark-staging")
+
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": "\\", "encoding": "UTF-8"}
 
 # Null is written as nothing and the empty string as "". Spark's reader keeps the two apart only
@@ -21,7 +24,7 @@ _CSV_NULL = "\uffffnull"
 def _overwriting(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, but never a folder that holds anything else."""
     for name in Location(table.sparkSession, path).children():
-        if not name.startswith(("part-", "_")):
+        if not name.startswith(_OUTPUT_NAMES):
             raise FileExistsError(f"Will not overwrite {path}: no job wrote its {name}")
     _log.info("Writing %s", path)
     return table.write.mode("overwrite")

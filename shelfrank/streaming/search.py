@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models.encoders import Encoder, HashingEncoder
 from shelfrank.operators import catalog, embedding, ranking
+from shelfrank.operators.search import Retriever
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
 from shelfrank.sources.workspace import Source, Workspace
 from shelfrank.streaming.runner import Output, Pace, maintain
@@ -53,10 +54,10 @@ def stream_personalized_search(
 ) -> DataFrame:
     """Run ``personalized_search`` on each batch of new requests and append it to ``answers``."""
     work = Workspace(spark, data, out)
-    index, products = work.read("product_vectors"), work.read("products")
-    model = work.model()
+    retriever = Retriever(work.read("product_vectors"), settings.candidates, size, settings.recall)
+    products, model = work.read("products"), work.model()
 
     def answer(batch: DataFrame) -> DataFrame:
-        return ranking.personalized_search(batch, index, products, model, settings, size)
+        return ranking.personalized_search(batch, retriever, products, model, settings)
 
     return maintain(work, "search_requests", pace, Output("answers", answer, schema=_ANSWERS))

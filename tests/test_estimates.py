@@ -5,9 +5,20 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfrank.plans import diagnostics, indexing, monitoring, ratings, ratings_sql, search
+from shelfrank.plans import (
+    diagnostics,
+    indexing,
+    monitoring,
+    ranking,
+    ranking_sql,
+    ratings,
+    ratings_sql,
+    search,
+)
 from shelfrank.plans import expressions_sql as sql
 from shelfrank.session import MAX_BLOCK_ROWS
+from shelfrank.settings import RankingSettings
+from shelfrank.streaming.search import stream_personalized_search
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -79,6 +90,16 @@ def test_recall_report_agrees_with_brute_force(spark, shop, recall):
     assert found >= recall and (found == 1) == (recall == 1)
 
 
+@pytest.mark.parametrize("job", [ranking.personalized_search, stream_personalized_search])
+def test_personalized_search_can_retrieve_approximately(spark, shop, job):
+    def pairs(table) -> set[tuple]:
+        return {(row["request_id"], row["parent_asin"]) for row in rows_of(table)}
+
+    exact = pairs(run_sql(ranking_sql.PERSONALIZED_RESULTS, shop))
+    approximate = pairs(job(spark, shop, settings=RankingSettings(recall=0.9)))
+    assert len(approximate) == len(exact) and 0.9 < len(approximate & exact) / len(exact) < 1
+
+
 @pytest.mark.parametrize("embeddings", [[0.0], [0.0, 0.0], [1.0], [1.0, 1.0, 0.0]])
 def test_an_index_of_a_few_equal_or_zero_vectors_is_searched(spark, tmp_path, embeddings):
     items = {f"P{i}": np.full(64, value) for i, value in enumerate(embeddings)}

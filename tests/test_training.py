@@ -186,7 +186,7 @@ def test_jobs_follow_a_saved_model_and_its_cold_start_setting(spark, messy_shop,
 
 
 def test_recommendations_can_be_limited_to_some_users(spark, messy_shop):
-    chosen = spark.createDataFrame([("U0",), ("U0",), ("stranger",), (None,)], "user_id string")
+    chosen = ["U0", "U0", "stranger", None]
     everyone = rows_of(run_sql(ranking_sql.RECOMMENDATIONS, messy_shop))
     result = rows_of(ranking.recommend_for_users(spark, messy_shop, users=chosen))
     assert_same_rows(result, [row for row in everyone if row["user_id"] == "U0"])
