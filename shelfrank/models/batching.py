@@ -13,6 +13,8 @@ from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import DataType, StringType
 
+from shelfrank.sources.files import Location
+
 _ROWS_AT_ONCE = 10_000
 
 
@@ -49,14 +51,21 @@ def apply_model(model: TextModel, text: Column, result: DataType) -> Column:
 
 
 def ship_folder(spark: SparkSession, folder: str) -> str:
-    """Have Spark copy a model folder from shared storage to each executor; return its name."""
-    spark.sparkContext.addFile(folder, recursive=True)
-    return os.path.basename(folder.rstrip("/"))
+    """Make a model folder available to tasks, and return the name under which they open it.
+
+    Spark copies a folder from remote storage to each executor. A plain folder must be mounted on
+    the executors at the same path, or be sent under its own name with ``--archives``.
+    """
+    place = Location(spark, folder).require()
+    if mounted := place.local_path():
+        return mounted
+    spark.sparkContext.addFile(place.qualified(), recursive=True)
+    return place.name
 
 
 def local_folder(folder: str) -> str:
     """Where a task finds a model folder: at its own path if mounted, else among shipped files."""
-    return folder if os.path.isdir(folder) else SparkFiles.get(folder)
+    return folder if os.path.isdir(folder) else SparkFiles.get(os.path.basename(folder))
 
 
 def open_onnx(folder: str):

@@ -54,6 +54,7 @@ class Search:
         keys = queries.columns[0], items.columns[0]
         comparison = self.comparison(queries, items)
         layout = comparison.choose_layout(queries, items)
+        # A block's share of a query's best items is about Poisson, and rarely exceeds this.
         share = self.k / (layout.right_blocks or 1)
         likely_most = math.ceil(share + 5 * math.sqrt(share) + 4)
         if 2 * likely_most <= self.k:
@@ -70,7 +71,12 @@ class Search:
         Such a query is searched again at full depth, so the result stays exact.
         """
         keys = queries.columns[0], items.columns[0]
-        found = replace(self, k=depth).comparison(queries, items).run(queries, items, layout)
+        deep, shallow = (replace(self, k=k).comparison(queries, items) for k in (self.k, depth))
+        # With fewer results each, a tile takes more queries, and the items are copied less often.
+        fewer = math.ceil(layout.left_blocks * deep.left_rows / shallow.left_rows)
+        if fewer * layout.right_blocks >= 2 * queries.sparkSession.sparkContext.defaultParallelism:
+            layout = layout._replace(left_blocks=fewer)
+        found = shallow.run(queries, items, layout)
         best = materialize(self.rank(found.withColumn("_last", F.col("rank") == depth), *keys))
         in_doubt = best.where("_last").select(keys[0]).distinct()
         if in_doubt.isEmpty():
@@ -83,9 +89,11 @@ class Search:
         return self.comparison(queries, items).run(queries, items)
 
     def rank(self, candidates: DataFrame, query_key: str, item_key: str) -> DataFrame:
+        """Merge the candidates of all blocks into each query's best ``k``."""
         return top_per_group(candidates, [query_key], [F.desc(self.score), item_key], self.k)
 
     def comparison(self, queries: DataFrame, items: DataFrame) -> Comparison:
+        """The kernel of this search, with blocks sized so that a tile's result stays small."""
         steering = (VECTOR, DEPTH, REQUIRED, LABELS)
         query_fields = [field for field in queries.schema if field.name not in steering]
         item_fields = [field for field in items.schema if field.name not in steering]

@@ -85,9 +85,9 @@ class Comparison:
         return self.grid(left_count, right_count, cores)
 
     def grid(self, left_count: int, right_count: int, cores: int = 1) -> Layout:
-        """Enough blocks for each to be of bounded size, and for all ``cores`` to have a tile."""
+        """Enough blocks for each to be of bounded size, and more while ``cores`` lack a tile."""
         right_blocks = max(1, ceil(right_count / self.right_rows))
-        for_all_cores = min(ceil(cores / right_blocks), ceil(left_count / _MIN_LEFT_ROWS))
+        for_all_cores = min(cores // right_blocks, ceil(left_count / _MIN_LEFT_ROWS))
         return Layout(None, max(1, ceil(left_count / self.left_rows), for_all_cores), right_blocks)
 
     def run(self, left: DataFrame, right: DataFrame, layout: Layout | None = None) -> DataFrame:

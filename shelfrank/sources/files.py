@@ -38,6 +38,15 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, os.path.dirname(self.path) or ".")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, such as ``hdfs://host/a/b``."""
+        return self._system.makeQualified(self._handle).toString()
+
+    def local_path(self) -> str | None:
+        """The path under which ordinary programs see this place; None on a remote file system."""
+        uri = self._system.makeQualified(self._handle).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

@@ -74,13 +74,15 @@ class Workspace:
         """Path, size and time of last change of an input table."""
         saved_model = self.inputs.model if name in ("user_model", "item_model") else None
         place = Location(self.spark, saved_model or self.inputs.path_of(name))
-        return place.path, place.size(), place.modified()
+        return place.qualified(), place.size(), place.modified()
 
     def path(self, name: str) -> str:
+        """The folder of an output, which must not hold any of the job's inputs."""
         path = f"{self.out}/{name}"
-        named_inputs = filter(None, [*self.inputs.paths.values(), self.inputs.model])
-        if os.path.normpath(path) in map(os.path.normpath, named_inputs):
-            raise ValueError(f"Output {path} is also an input of this job")
+        for named in filter(None, [*self.inputs.paths.values(), self.inputs.model]):
+            source, target = (Location(self.spark, p).qualified() + "/" for p in (named, path))
+            if source.startswith(target):
+                raise FileExistsError(f"Output {path} is also an input of this job")
         return path
 
     def place(self, name: str) -> Location:

@@ -1,14 +1,18 @@
 """The encoders and the generator. The networks here are made up for the tests."""
 
 import hashlib
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfrank.models import encoders, generators
+from shelfrank.models.batching import local_folder, ship_folder
 from shelfrank.plans import indexing, search
+from shelfrank.sources.files import Location
 from shelfrank.sources.workspace import Inputs
 from tests.support import assert_same_rows, rows_of
 
@@ -85,6 +89,15 @@ def test_generator_is_greedy_and_stops_at_the_end_token_or_the_limit(monkeypatch
     assert generate(["a", "c c b", "c", "loop"]) == ["b c", "c", "", "loop loop loop loop"]
 
 
+def test_a_remote_model_folder_is_copied_to_the_executors(spark, tmp_path, monkeypatch):
+    (tmp_path / "model.onnx").write_text("weights")
+    assert ship_folder(spark, f"file:{tmp_path}") == str(tmp_path)
+    monkeypatch.setattr(Location, "local_path", lambda place: None)
+    name = ship_folder(spark, str(tmp_path))
+    read = F.udf(lambda: Path(local_folder(name), "model.onnx").read_text())
+    assert name == tmp_path.name and spark.range(1).select(read()).first()[0] == "weights"
+
+
 def test_vectors_of_a_supplied_encoder_feed_the_vector_search(spark, messy_shop, tmp_path):
     encoder = encoders.HashingEncoder(size=16)
     indexing.embed_texts(spark, messy_shop, str(tmp_path), encoder=encoder)

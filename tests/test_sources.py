@@ -45,7 +45,7 @@ def test_only_earlier_outputs_are_overwritten(spark, export):
     with pytest.raises(FileExistsError, match="other.txt"):
         formats.write_parquet(spark.range(1), str(export))
     work = Workspace(spark, Inputs(paths={"products": str(export)}), str(export.parent))
-    with pytest.raises(ValueError, match="is also an input"):
+    with pytest.raises(FileExistsError, match="is also an input"):
         work.store(spark.range(1), export.name)
     assert (export / "part-2").exists()
 
