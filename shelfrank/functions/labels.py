@@ -47,11 +47,13 @@ def product_family(text: Column, families: Sequence[Keywords] = rules.FAMILIES)
 def trust_label(
     rating: Column, reviews: Column, tiers: Sequence[TrustTier] = rules.TRUST_TIERS
 ) -> Column:
+    """The first tier that the unrounded mean rating and the review count both reach."""
     cases = (((rating >= t.min_rating) & (reviews >= t.min_reviews), t.label) for t in tiers)
     return first_that_applies(cases, rules.LOWEST_TRUST)
 
 
 def price_bucket(price: Column, segments: Sequence[PriceSegment] = rules.PRICE_SEGMENTS) -> Column:
+    """The segment of a price; one that is missing or not finite is unknown."""
     known = finite_or_null(price)
     cases = ((known < segment.below, segment.label) for segment in segments)
     return first_that_applies(cases, rules.UNKNOWN_PRICE)

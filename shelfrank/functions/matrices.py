@@ -15,6 +15,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``to_matrix``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
@@ -29,6 +30,7 @@ def nonzero(divisors: np.ndarray) -> np.ndarray:
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale each row to length 1, in double precision; a zero row stays zero."""
     return matrix / nonzero(row_lengths(matrix))[:, None]
 
 

@@ -76,14 +76,17 @@ def elements(node: Column) -> Column:
 
 
 def as_string(node: Column) -> Column:
+    """The unescaped text of a string; null for any other value."""
     return F.when(node.startswith(_MARK), F.substr(node, F.lit(len(_MARK) + 1)))
 
 
 def as_number(node: Column) -> Column:
+    """The value of a number; null for any other value, even a string of digits."""
     return node.try_cast("double")
 
 
 def as_integer(node: Column) -> Column:
+    """The value of a number written without point or exponent; otherwise null."""
     return node.try_cast("bigint")
 
 

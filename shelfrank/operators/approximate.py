@@ -71,6 +71,7 @@ class CellIndex:
 
     @classmethod
     def build(cls, search: Search, items: DataFrame) -> CellIndex:
+        """Learn the centres and file the items under them."""
         centres = _learn_centres(items, search.size)
 
         @F.arrow_udf("long")

@@ -40,6 +40,7 @@ def clean_changes(feed: DataFrame) -> DataFrame:
 
 
 def live(changes: DataFrame) -> DataFrame:
+    """The changes that are not deletions."""
     return changes.where(~F.col("is_deleted")).drop("is_deleted")
 
 

@@ -24,6 +24,7 @@ def to_directions(items: DataFrame) -> DataFrame:
 
 
 def fit_k_means(directions: DataFrame, clusters: int, **options) -> KMeansModel:
+    """Fit at most ``clusters`` centres to a result of ``to_directions``, with a fixed seed."""
     # The block solver fails when all vectors are equal.
     k_means = KMeans(k=clusters, seed=SEED, solver="row", predictionCol="cluster_id", **options)
     return k_means.fit(directions)
@@ -48,6 +49,7 @@ def cluster_centres(assigned: DataFrame) -> DataFrame:
 
 
 def with_centre_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each item's ``squared_distance`` to the centre of its cluster."""
     one_row_per_cluster = centres.select("cluster_id", "centre")
     distance = vectors.squared_distance(F.col("embedding"), F.col("centre"))
     return (

@@ -20,6 +20,7 @@ _GOOD_RATINGS = (4, 5)
 
 
 def prediction_error(prediction: str = "prediction") -> Column:
+    """Aggregate to the root mean squared difference between a column and ``rating``."""
     return rmse(F.col(prediction), F.col("rating"))
 
 

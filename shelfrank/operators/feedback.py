@@ -39,8 +39,9 @@ def review_sums(reviews: DataFrame, *periods: Column) -> DataFrame:
     )
 
 
-def add_up(sums: DataFrame, *keys: str) -> DataFrame:
-    """Merge partial sums: every column that is not a key is added up."""
+def add_up(sums: DataFrame, *periods: str) -> DataFrame:
+    """Merge partial sums per product and, if given, period: every other column is added up."""
+    keys = ["parent_asin", *periods]
     return sums.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums.columns if c not in keys))
 
 
@@ -76,6 +77,7 @@ def enrich(results: DataFrame, reviews: DataFrame, products: DataFrame) -> DataF
 
 
 def load_month() -> Column:
+    """The first day of the month in which a review arrived, whenever it was written."""
     return F.trunc(F.col("received_at").cast("date"), "month").alias("load_month")
 
 
@@ -100,7 +102,7 @@ def running_sums(reviews: DataFrame, earlier: DataFrame | None = None) -> DataFr
     return running.where(F.col("load_month").isNotNull())
 
 
-def weekly_sums(reviews: DataFrame, late_after_hours: int) -> DataFrame:
+def weekly_sums(reviews: DataFrame, late_after_hours: int = 168) -> DataFrame:
     """Rating sums per product and week of writing, with a count of the reviews that came late."""
     week_start = F.trunc(F.col("ts").cast("date"), "week").alias("week_start")
     deadline = F.col("ts") + F.make_dt_interval(hours=F.lit(late_after_hours))

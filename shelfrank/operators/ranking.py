@@ -37,6 +37,7 @@ _AUDIENCE = "user_id string, rank int, parent_asin string, als_score double, fin
 
 
 def best_first(score: str = "final_score") -> list[Column | str]:
+    """The order of every ranking: highest score first, nulls last, ties to the lower key."""
     return [F.desc_nulls_last(score), "parent_asin"]
 
 

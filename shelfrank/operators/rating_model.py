@@ -25,9 +25,11 @@ class RatingModel:
     settings: AlsSettings = AlsSettings()
 
     def table(self, kind: Kind) -> DataFrame:
+        """All users or all products, trained or not."""
         return (self.users if kind == USER else self.items).select(kind.id, kind.idx, "factors")
 
     def is_trained(self) -> Column:
+        """Whether a row's ``factors`` are usable."""
         return vectors.is_usable(F.col("factors"), self.settings.rank)
 
     def trained(self, kind: Kind) -> DataFrame:

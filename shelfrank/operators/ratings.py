@@ -82,6 +82,7 @@ def k_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
 
 
 def rating_counts(ratings: DataFrame, key: str, name: str = "rating_count") -> DataFrame:
+    """The number of ratings per user or per product."""
     return ratings.groupBy(key).agg(F.count("*").alias(name))
 
 
@@ -92,6 +93,7 @@ def with_split(ratings: DataFrame, train_percent: int = 80, seed: int = 42) -> D
 
 
 def side(ratings: DataFrame, split: str) -> DataFrame:
+    """The ``train`` or the ``test`` rows of a result of ``with_split``."""
     return ratings.where(F.col("split") == split).drop("split")
 
 

@@ -71,6 +71,7 @@ def invalid_drafts(drafts: DataFrame) -> DataFrame:
 
 
 def with_prompt(valid: DataFrame, template: str = PROMPT) -> DataFrame:
+    """Add ``prompt``: the template, whose three ``{}`` take the query and both drafts verbatim."""
     return valid.withColumn("prompt", fill(template, *map(F.col, DRAFT_FIELDS)))
 
 

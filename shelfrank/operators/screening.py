@@ -17,6 +17,7 @@ class Screen:
         self._conditions = conditions
 
     def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that meet every condition, as plain filters that can reach the scan."""
         for condition in self._conditions.values():
             rows = rows.where(condition())
         return rows

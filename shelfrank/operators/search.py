@@ -49,6 +49,7 @@ class Retriever:
     recall: float = 1.0
 
     def nearest(self, requests: DataFrame) -> DataFrame:
+        """One row per request and ``rank``, with the product and its ``semantic_score``."""
         search, queries = Search(self.k, self.size), _queries(requests, self.size)
         if self.recall < 1:
             found = self._cells.candidates(queries, self.recall)

@@ -45,6 +45,7 @@ class RatingMatrix(NamedTuple):
 
 
 def latest_ratings(work: Workspace) -> DataFrame:
+    """Each user's current rating of each product, from the ``reviews`` table."""
     return ratings.latest_ratings(spread(work.read("reviews"), by=ratings.PAIR))
 
 

@@ -36,6 +36,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def size_limit(spark: SparkSession, key: str) -> int:
+    """The session's value for ``MAX_GROUP_ROWS`` or ``MAX_BLOCK_ROWS``."""
     return int(spark.conf.get(key, str(_LIMIT_DEFAULTS[key])))
 
 

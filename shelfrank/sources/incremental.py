@@ -46,6 +46,7 @@ class BatchTable:
         self._fan_in = fan_in
 
     def next_batch(self) -> int:
+        """The number after that of the last finished batch; 0 for an empty table."""
         return max((segment.stop for segment in self._current()), default=0)
 
     def add(self, batch: int, rows: Callable[[], DataFrame]) -> None:

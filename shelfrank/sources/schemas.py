@@ -23,6 +23,8 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSchema:
+    """The columns that a table must have and may have, with their types."""
+
     required: dict[str, T.DataType]
     optional: dict[str, T.DataType] = field(default_factory=dict)
 

@@ -56,6 +56,7 @@ class Workspace:
         return conform(self._scans[name], name, needs)
 
     def model(self) -> RatingModel:
+        """The saved model that the inputs name, or else the two model tables."""
         if self.inputs.model:
             return load_model(self.spark, self.inputs.model)
         return RatingModel(self.read("user_model"), self.read("item_model"))

@@ -12,6 +12,20 @@ from shelfrank.sources.workspace import Source, Workspace
 from shelfrank.streaming.runner import Output, Pace, maintain
 
 
+def _clean(batch: DataFrame) -> DataFrame:
+    renamed = batch.withColumnRenamed("received_at", "first_received_at")
+    return feedback.first_deliveries(ratings.REVIEW_SCREEN.passed(renamed))
+
+
+CLEAN_REVIEWS = Output("clean_reviews", _clean, feedback.first_deliveries)
+REVIEW_QUARANTINE = Output("review_quarantine", ratings.REVIEW_SCREEN.rejected)
+REVIEW_SUMS = Output("review_sums", feedback.review_sums, feedback.add_up)
+LATEST_RATINGS = Output("latest_ratings", ratings.latest_ratings, ratings.newest_per_pair)
+WEEKLY_SUMS = Output(
+    "weekly_sums", feedback.weekly_sums, lambda sums: feedback.add_up(sums, "week_start")
+)
+
+
 def stream_review_ingest(
     spark: SparkSession, data: Source, out: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -19,18 +33,7 @@ def stream_review_ingest(
 
     The other rows go to ``review_quarantine`` with their reason.
     """
-
-    def clean(batch: DataFrame) -> DataFrame:
-        renamed = batch.withColumnRenamed("received_at", "first_received_at")
-        return feedback.first_deliveries(ratings.REVIEW_SCREEN.passed(renamed))
-
-    return maintain(
-        Workspace(spark, data, out),
-        "reviews",
-        pace,
-        Output("clean_reviews", clean, feedback.first_deliveries),
-        Output("review_quarantine", ratings.REVIEW_SCREEN.rejected),
-    )
+    return maintain(Workspace(spark, data, out), "reviews", pace, CLEAN_REVIEWS, REVIEW_QUARANTINE)
 
 
 def stream_review_stats(
@@ -42,35 +45,22 @@ def stream_review_stats(
     rules: Rules = Rules(),
 ) -> DataFrame:
     """Keep every product's buyer figures and trust label up to date, in ``review_sums``."""
-    sums = Output("review_sums", feedback.review_sums, lambda s: feedback.add_up(s, "parent_asin"))
-    figures = feedback.figures_from(maintain(Workspace(spark, data, out), "reviews", pace, sums))
+    sums = maintain(Workspace(spark, data, out), "reviews", pace, REVIEW_SUMS)
     label = labels.trust_label(F.col("avg_rating"), F.col("review_count"), rules.trust_tiers)
-    return figures.withColumn("trust_label", label)
+    return feedback.figures_from(sums).withColumn("trust_label", label)
 
 
 def stream_latest_ratings(
     spark: SparkSession, data: Source, out: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each user's current rating of each product in ``latest_ratings``."""
-    latest = Output("latest_ratings", ratings.latest_ratings, ratings.newest_per_pair)
-    return maintain(Workspace(spark, data, out), "reviews", pace, latest)
+    return maintain(Workspace(spark, data, out), "reviews", pace, LATEST_RATINGS)
 
 
 def stream_weekly_ratings(
-    spark: SparkSession,
-    data: Source,
-    out: str | None = None,
-    *,
-    pace: Pace = Pace(),
-    late_after_hours: int = 168,
+    spark: SparkSession, data: Source, out: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each product's ratings by week of writing in ``weekly_sums``; late reviews amend it."""
-    week = ["parent_asin", "week_start"]
-    weekly = Output(
-        "weekly_sums",
-        lambda batch: feedback.weekly_sums(batch, late_after_hours),
-        lambda sums: feedback.add_up(sums, *week),
-    )
+    sums = maintain(Workspace(spark, data, out), "reviews", pace, WEEKLY_SUMS)
     mean = (F.col("rating_sum") / F.col("review_count")).alias("avg_rating")
-    stored = maintain(Workspace(spark, data, out), "reviews", pace, weekly)
-    return stored.select(*week, "review_count", mean, "late_reviews")
+    return sums.select("parent_asin", "week_start", "review_count", mean, "late_reviews")

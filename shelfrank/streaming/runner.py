@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.session import run_together
 from shelfrank.sources.files import Location, literal_path
@@ -37,10 +37,14 @@ class Output:
     """
 
     name: str
-    of_batch: Callable[[DataFrame], DataFrame]
+    of_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch
     merge: Callable[[DataFrame], DataFrame] | None = None
     schema: str | None = None
 
+    def read(self, spark: SparkSession, out: str) -> DataFrame:
+        """The table as it now stands in a job's output folder, even while that job is running."""
+        return BatchTable(Location(spark, out) / self.name, self.merge, self.schema).read()
+
 
 def _arrivals(work: Workspace, table: str, pace: Pace) -> DataFrame:
     place = Location(work.spark, work.inputs.path_of(table)).require()

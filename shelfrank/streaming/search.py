@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models.encoders import Encoder, HashingEncoder
@@ -11,10 +13,14 @@ from shelfrank.settings import VECTOR_SIZE, RankingSettings
 from shelfrank.sources.workspace import Source, Workspace
 from shelfrank.streaming.runner import Output, Pace, maintain
 
-_ANSWERS = (
-    "request_id long, rank int, parent_asin string, title string, "
-    "semantic_score double, als_score double, final_score double"
+# How a batch becomes rows of these two depends on the encoder or model that the job is given.
+STREAMED_INDEX = Output("streamed_index", merge=catalog.latest_changes)
+ANSWERS = Output(
+    "answers",
+    schema="request_id long, rank int, parent_asin string, title string, "
+    "semantic_score double, als_score double, final_score double",
 )
+FEED_QUARANTINE = Output("feed_quarantine", catalog.FEED_SCREEN.rejected)
 
 
 def stream_index_updates(
@@ -33,13 +39,8 @@ def stream_index_updates(
     def embedded(batch: DataFrame) -> DataFrame:
         return embedding.embed_changes(catalog.clean_changes(batch), encoder)
 
-    changes = maintain(
-        Workspace(spark, data, out),
-        "product_feed",
-        pace,
-        Output("streamed_index", embedded, catalog.latest_changes),
-        Output("feed_quarantine", catalog.FEED_SCREEN.rejected),
-    )
+    index = replace(STREAMED_INDEX, of_batch=embedded)
+    changes = maintain(Workspace(spark, data, out), "product_feed", pace, index, FEED_QUARANTINE)
     return catalog.live(changes).select("parent_asin", "feed_id", "title", "embedding")
 
 
@@ -60,4 +61,4 @@ def stream_personalized_search(
     def answer(batch: DataFrame) -> DataFrame:
         return ranking.personalized_search(batch, retriever, products, model, settings)
 
-    return maintain(work, "search_requests", pace, Output("answers", answer, schema=_ANSWERS))
+    return maintain(work, "search_requests", pace, replace(ANSWERS, of_batch=answer))

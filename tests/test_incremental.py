@@ -1,5 +1,8 @@
 """Stored tables end up the same however their input is cut, ordered, repeated or interrupted."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfrank.models.encoders import HashingEncoder
 from shelfrank.operators.feedback import add_up
+from shelfrank.operators.ratings import REVIEW_SCREEN
 from shelfrank.plans import (
     catalog,
     catalog_sql,
@@ -23,7 +27,7 @@ from shelfrank.plans import (
 )
 from shelfrank.sources.files import Location
 from shelfrank.sources.incremental import BatchTable, FeedTable
-from shelfrank.sources.workspace import Inputs
+from shelfrank.sources.workspace import Inputs, Workspace
 from shelfrank.streaming import reviews, search, tables_sql
 from shelfrank.streaming.runner import Pace
 from tests.support import (
@@ -89,13 +93,37 @@ def test_stream_survives_stops_before_and_after_a_write(spark, messy_shop, tmp_p
     assert_matches_sql(run(), statement, messy_shop)
 
 
+def test_a_running_stream_can_be_read_and_takes_files_of_any_age(spark, messy_shop, tmp_path):
+    arrivals, out = tmp_path / "reviews.parquet", str(tmp_path / "out")
+    arrivals.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds")
+        running = pool.submit(reviews.stream_review_ingest, spark, tmp_path, out, pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for age, piece in enumerate(thirds(read_table(messy_shop, "reviews"))):
+                pq.write_table(piece, tmp_path / "upload")
+                os.utime(tmp_path / "upload", (0, time.time() - age * 10**7))
+                (tmp_path / "upload").rename(arrivals / f"{age}.parquet")
+                query.processAllAvailable()
+            clean = reviews.CLEAN_REVIEWS.read(spark, out)
+            assert_matches_sql(clean, tables_sql.CLEAN_REVIEWS, messy_shop)
+        finally:
+            query.stop()
+    everything = Workspace(spark, messy_shop).read("reviews")
+    set_aside = reviews.REVIEW_QUARANTINE.read(spark, out)
+    assert_same_rows(rows_of(set_aside), rows_of(REVIEW_SCREEN.rejected(everything)))
+
+
 def test_batches_count_once_and_are_merged_into_few_folders(spark, tmp_path):
-    table = BatchTable(Location(spark, tmp_path), lambda rows: add_up(rows, "key"), fan_in=2)
+    table = BatchTable(Location(spark, tmp_path), add_up, fan_in=2)
     with pytest.raises(FileNotFoundError):
         table.read()
     for batch in [0, 1, 1, 2, 3, 0, 4]:
-        table.add(batch, partial(spark.sql, f"SELECT 'k' AS key, {10**batch}L AS total"))
-    assert rows_of(table.read()) == [{"key": "k", "total": 11111}]
+        table.add(batch, partial(spark.sql, f"SELECT 'P' AS parent_asin, {10**batch}L AS total"))
+    assert rows_of(table.read()) == [{"parent_asin": "P", "total": 11111}]
     assert len(table.read().inputFiles()) == 2
     assert len(table.superseded()) == len(list(tmp_path.iterdir())) - 2
 
