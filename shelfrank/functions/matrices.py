@@ -70,20 +70,26 @@ def solve_nonnegative(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
     This is principal pivoting with the least-index rule (Murty, 1974), which ends at the exact
     optimum: solve for the free variables, then switch the first one that breaks its condition.
+    Scaling to a unit diagonal, a trace of ridge and a slowly widening tolerance keep one system
+    with absurd magnitudes from failing or stalling all the others.
     """
+    scale = np.sqrt(np.einsum("nii->ni", grams))
+    identity = np.eye(grams.shape[1])
+    grams = grams / scale[:, :, None] / scale[:, None, :] + 1e-14 * identity
+    targets = targets / scale
     solutions = np.zeros_like(targets)
     free = targets > 0
-    tolerance = 1e-12 * np.abs(targets).max(axis=1, keepdims=True)
+    tolerance = 1e-14 * np.abs(targets).max(axis=1, keepdims=True)
     open_rows = np.arange(len(targets))
     while len(open_rows):
         gram, target, is_free = grams[open_rows], targets[open_rows], free[open_rows]
-        system = np.where(is_free[:, :, None] & is_free[:, None, :], gram, np.eye(gram.shape[1]))
+        system = np.where(is_free[:, :, None] & is_free[:, None, :], gram, identity)
         x = np.linalg.solve(system, (target * is_free)[..., None])[..., 0]
         solutions[open_rows] = np.maximum(x, 0.0)
         gradient = np.einsum("nij,nj->ni", gram, x) - target
-        slack = np.where(is_free, x * np.einsum("nii->ni", gram), gradient)
-        broken = slack < -tolerance[open_rows]
+        broken = np.where(is_free, x, gradient) < -tolerance[open_rows]
         unsolved = broken.any(axis=1)
         open_rows = open_rows[unsolved]
         free[open_rows, broken[unsolved].argmax(axis=1)] ^= True
-    return solutions
+        tolerance *= 1.05
+    return solutions / scale

@@ -8,6 +8,9 @@ its other values by their first character, and the last value of a repeated key
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,12 +93,17 @@ def as_integer(node: Column) -> Column:
     return node.try_cast("bigint")
 
 
-def append_members(document: Column, extra: Column) -> Column:
-    """Put a non-empty JSON object on one line and add the fields of struct ``extra`` to it.
+def with_members(document: Column, *columns: str) -> Column:
+    """Put a JSON object on one line, with ``columns`` added after its other members.
 
-    The original members are kept as written. Strict JSON has raw line breaks only between tokens.
+    Those are kept as written, unless the object has to be rebuilt because it has one of the new
+    keys already. Strict JSON has raw line breaks only between tokens.
     """
-    one_line = F.replace(F.replace(_trimmed(document), F.lit("\n")), F.lit("\r"))
+    may_clash = reduce(operator.or_, (document.contains(f'"{name}"') for name in columns))
+    parsed = F.from_json(document, "map<string, variant>")
+    rebuilt = F.to_json(F.map_filter(parsed, lambda key, _: ~key.isin(*columns)))
+    kept = F.coalesce(F.when(may_clash, rebuilt), _trimmed(document))
+    one_line = F.replace(F.replace(kept, F.lit("\n")), F.lit("\r"))
+    added = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     left_open = F.left(one_line, F.length(one_line) - 1)
-    added = F.to_json(extra, {"ignoreNullFields": "false"})
     return F.concat(left_open, F.lit(","), F.substr(added, F.lit(2)))

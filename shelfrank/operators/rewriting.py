@@ -112,8 +112,8 @@ def polish(valid: DataFrame) -> DataFrame:
 
 def polished_documents(polished: DataFrame) -> DataFrame:
     """One line of JSON per report: every original field, then its id and the polished texts."""
-    added = F.struct("report_id", *POLISHED_TEXTS, "polished")
-    return polished.select(strict_json.append_members(F.col("report_json"), added).alias("value"))
+    line = strict_json.with_members(F.col("report_json"), "report_id", *POLISHED_TEXTS, "polished")
+    return polished.select(line.alias("value"))
 
 
 def fact_check(polished: DataFrame) -> DataFrame:

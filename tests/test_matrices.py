@@ -64,3 +64,12 @@ def test_nonnegative_solution_is_the_best_of_all_supports():
                 losses.append(-target[support] @ x)
         assert (found >= 0).all()
         assert found @ gram @ found - 2 * target @ found == pytest.approx(min(losses), abs=1e-9)
+
+
+@pytest.mark.parametrize("magnitude", [1e-30, 1e9, 1e30])
+def test_nonnegative_solver_copes_with_absurd_magnitudes(magnitude):
+    inputs = np.random.default_rng(5).random((200, 1, 10)) * magnitude
+    grams = inputs.transpose(0, 2, 1) @ inputs + 0.1 * np.eye(10)
+    found = solve_nonnegative(grams, 4 * inputs[:, 0])
+    predicted = (inputs[:, 0] * found).sum(axis=1)
+    np.testing.assert_allclose(predicted, 4 if magnitude > 1 else 0, atol=1e-6)

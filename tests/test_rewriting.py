@@ -10,7 +10,15 @@ import pytest
 from shelfrank.operators.rewriting import PROMPT
 from shelfrank.plans import explanations, rewriting
 from shelfrank.sources.workspace import Inputs
-from tests.support import assert_same_rows, by_key, json_lines, read_table, rows_of, stored_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    json_lines,
+    read_table,
+    rows_of,
+    stored_rows,
+    write_tables,
+)
 
 TEXTS = ("overview", "why_best_overall")
 
@@ -193,3 +201,20 @@ def test_written_reports_are_read_as_drafts(spark, small_shop, tmp_path):
     indented = Inputs(paths={"report_drafts": str(tmp_path / "one.json")})
     (polished,) = rows_of(rewriting.polish_reports(spark, indented))
     assert polished["overview_polished"] == report["overview"] and not polished["polished"]
+
+
+@pytest.mark.parametrize("extra", ['{"a": [1.5, null, "x"]}', "null", '{"k": 1, "k": 2}'])
+def test_a_report_can_be_polished_again(spark, tmp_path, extra):
+    earlier = {"report_id": "x", "polished": False, "overview_polished": "old"}
+    members = json.dumps({"query": "q", "overview": "o", "why_best_overall": "w", **earlier})
+    report = f'{{"extra": {extra}, {members[1:]}'
+    answer = json.dumps(dict.fromkeys(TEXTS, "new"))
+    draft = {"report_id": 3, "report_json": report, "completion": answer}
+    data = write_tables(tmp_path, report_drafts=[draft])
+
+    (row,) = rows_of(rewriting.polish_reports(spark, data, data))
+
+    assert list(row.values()) == [3, "q", "new", "new", True]
+    assert json_lines(tmp_path / "polished_reports") == [json.loads(report) | row]
+    if '"k"' not in extra:
+        assert rewriting.polish_reports(spark, data).where("polished").count() == 1
