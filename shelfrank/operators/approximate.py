@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import isqrt
 
 import numpy as np
@@ -68,6 +68,7 @@ class CellIndex:
     centres: np.ndarray
     sizes: np.ndarray
     items: DataFrame
+    _margins: dict[float, float] = field(default_factory=dict)
 
     @classmethod
     def build(cls, search: Search, items: DataFrame) -> CellIndex:
@@ -117,7 +118,12 @@ class CellIndex:
         return comparison.within_cells(visitors, self.items, dict(enumerate(counts)))
 
     def _margin(self, queries: DataFrame, recall: float) -> float:
-        """Search a few queries exactly to learn how far off the closest centre their items lie."""
+        """Search a few queries exactly to learn how far off the closest centre their items lie.
+
+        Once a full trial has been made, its finding serves all later queries.
+        """
+        if recall in self._margins:
+            return self._margins[recall]
         query_key, item_key = queries.columns[0], self.items.columns[0]
         nonzero = queries.select(query_key, VECTOR).where(~vectors.is_zero(F.col(VECTOR)))
         comparison = self.search.comparison(nonzero, self.items)
@@ -132,4 +138,7 @@ class CellIndex:
         gaps = closeness.max(axis=1, keepdims=True) - closeness
         asked_by = pc.index_in(truth[query_key], trial[query_key]).to_numpy()
         needed = np.quantile(gaps[asked_by, truth[CELL].to_numpy()], recall, method="higher")
-        return float(needed) + 1e-12
+        margin = float(needed) + 1e-12
+        if trial.num_rows == _CALIBRATION_QUERIES:
+            self._margins[recall] = margin
+        return margin

@@ -45,37 +45,24 @@ def count_failures(
 def matrix_profile(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row on the size, sparsity and skew of the rating matrix."""
     pairs = ratings.REVIEW_SCREEN.passed(reviews).select(*ratings.PAIR).distinct()
-    catalog = products.select("parent_asin", F.lit(True).alias("listed"))
-    by_user = ratings.rating_counts(pairs, "user_id").agg(
-        F.count("*").alias("users"),
-        _or_zero(F.sum("rating_count")).alias("rated_pairs"),
-        _or_zero(F.max("rating_count")).alias("max_per_user"),
-    )
-    by_product = (
-        ratings.rating_counts(pairs, "parent_asin")
-        .join(catalog, "parent_asin", "full")
+    catalog = products.selectExpr("'parent_asin' AS `column`", "parent_asin AS id", "1 AS listed")
+    of_user, of_product = (F.when(F.col("column") == key, F.col("count")) for key in ratings.PAIR)
+    cells = F.count(of_user).cast("double") * F.count(of_product)
+    return (
+        ratings.id_counts(pairs)
+        .join(catalog, ["column", "id"], "full")
         .agg(
             F.count("listed").alias("catalog_products"),
-            F.count("rating_count").alias("rated_products"),
-            _or_zero(F.max("rating_count")).alias("max_per_product"),
-            F.count_if(F.col("rating_count").isNull()).alias("unrated_products"),
+            reviews.agg(F.count("*")).scalar().alias("review_rows"),
+            _or_zero(F.sum(of_user)).alias("rated_pairs"),
+            F.count(of_user).alias("users"),
+            F.count(of_product).alias("rated_products"),
+            F.try_divide(F.sum(of_user), cells).alias("density"),
+            _or_zero(F.max(of_user)).alias("max_per_user"),
+            _or_zero(F.max(of_product)).alias("max_per_product"),
+            F.count_if(F.col("count").isNull()).alias("unrated_products"),
         )
     )
-    parts = reviews.agg(F.count("*").alias("review_rows"))
-    for part in (by_user, by_product):
-        parts = parts.unionByName(part, allowMissingColumns=True)
-    cells = F.col("users").cast("double") * F.col("rated_products")
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).select(
-        "catalog_products",
-        "review_rows",
-        "rated_pairs",
-        "users",
-        "rated_products",
-        F.try_divide("rated_pairs", cells).alias("density"),
-        "max_per_user",
-        "max_per_product",
-        "unrated_products",
-    )
 
 
 def monthly_activity(reviews: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def _mentions(ratings: DataFrame, *keys: str) -> DataFrame:
     return ratings.unpivot([], list(keys), "column", "id")
 
 
+def id_counts(ratings: DataFrame) -> DataFrame:
+    """The ``count`` of ratings per user and per product, in one table of ``column`` and ``id``."""
+    return _mentions(ratings, *PAIR).groupBy("column", "id").count()
+
+
 def _of_column(counts: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("column") == key).select(F.col("id").alias(key), "count")
 
@@ -50,8 +55,7 @@ def _of_column(counts: DataFrame, key: str) -> DataFrame:
 def drop_sparse(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     """The ratings whose user and product both have ``minimum`` of them, counted once."""
     kept = materialize(ratings)
-    counts = _mentions(kept, *PAIR).groupBy("column", "id").count()
-    sparse = materialize(counts.where(F.col("count") < minimum))
+    sparse = materialize(id_counts(kept).where(F.col("count") < minimum))
     found = sparse.count()
     for key in PAIR:
         kept = join_lookup(kept, broadcast_if_small(_of_column(sparse, key), found), key, "anti")
@@ -65,7 +69,7 @@ def k_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     short, and takes their ratings off the counts of the ids that remain.
     """
     ratings = materialize(ratings)
-    counts = materialize(_mentions(ratings, *PAIR).groupBy("column", "id").count())
+    counts = materialize(id_counts(ratings))
     falls_short = F.col("count") < minimum
     while found := counts.where(falls_short).count():
         ledger = counts.where(~falls_short)

@@ -43,6 +43,7 @@ your rewrite of that passage."""
 METHOD_TERMS = ("als", "semantic score", "semantic scores", "ai model", "ai models")
 
 _PLACEHOLDERS = ("", "...")
+_DRAFTS_PER_TASK = 2_000
 
 _DRAFT_SCREEN = Screen(
     missing=lambda: F.col("report_json").isNotNull(),
@@ -76,9 +77,16 @@ def with_prompt(valid: DataFrame, template: str = PROMPT) -> DataFrame:
 
 
 def with_completion(valid: DataFrame, generator: TextModel, template: str = PROMPT) -> DataFrame:
-    """Replace ``completion`` by the generator's answer to each draft's prompt."""
+    """Replace ``completion`` by the generator's answer to each draft's prompt.
+
+    Generating is so slow that a task gets few drafts, and a lost one costs little to repeat.
+    """
+    drafts = valid.count()
+    cores = valid.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, drafts // generator.batch_size), drafts // _DRAFTS_PER_TASK)
     answer = apply_model(generator, F.col("prompt"), StringType())
-    return with_prompt(valid, template).withColumn("completion", answer).drop("prompt")
+    prompted = with_prompt(valid.repartition(tasks, "report_id"), template)
+    return prompted.withColumn("completion", answer).drop("prompt")
 
 
 def read_answers(drafts: DataFrame) -> DataFrame:

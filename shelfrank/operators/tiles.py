@@ -25,6 +25,8 @@ CELL = "_cell"
 _MAX_TASKS = 100_000
 _TILES_PER_TASK = 8
 _MIN_LEFT_ROWS = 250
+_RESULT_BATCH_ROWS = 50_000
+_GRIDS = pa.schema(dict.fromkeys([CELL, "_first", "_height", "_width"], pa.int64()))
 
 
 def fits(rows: DataFrame, limit: int) -> bool:
@@ -110,14 +112,16 @@ class Comparison:
     ) -> DataFrame:
         """Let only rows of the same ``CELL`` meet. A crowded cell gets a grid of several tiles.
 
-        ``counts`` holds each cell's number of left and right rows.
+        ``counts`` holds each cell's number of left and right rows. The right rows of a cell without
+        left rows are not shuffled.
         """
         grids, tiles = [], 0
         for cell, (left_count, right_count) in counts.items():
-            _, height, width = self.grid(left_count, right_count)
-            grids.append({CELL: cell, "_first": tiles, "_height": height, "_width": width})
-            tiles += height * width
-        one_row_per_cell = left.sparkSession.createDataFrame(pa.Table.from_pylist(grids))
+            if left_count:
+                _, height, width = self.grid(left_count, right_count)
+                grids.append({CELL: cell, "_first": tiles, "_height": height, "_width": width})
+                tiles += height * width
+        one_row_per_cell = left.sparkSession.createDataFrame(pa.Table.from_pylist(grids, _GRIDS))
         return self._on_tiles(
             left, right, lambda side: side.join(F.broadcast(one_row_per_cell), CELL), tiles
         )
@@ -133,7 +137,7 @@ class Comparison:
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, block_rows):
-                yield from compare(block, shared.value).to_batches()
+                yield from compare(block, shared.value).to_batches(_RESULT_BATCH_ROWS)
 
         return rows.mapInArrow(scan, self.schema)
 
@@ -145,7 +149,7 @@ class Comparison:
         tiles: int,
     ) -> DataFrame:
         # Tiles are small but slow, so they are dealt to tasks in turn and never coalesced by size.
-        tasks = min(tiles, max(_cores(left), tiles // _TILES_PER_TASK), _MAX_TASKS)
+        tasks = min(tiles or 1, max(_cores(left), tiles // _TILES_PER_TASK), _MAX_TASKS)
 
         def dealt(side: DataFrame, row: Column, column: Column) -> GroupedData:
             placed = with_grid(side).withColumn("_row", row).withColumn("_column", column)

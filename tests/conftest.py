@@ -13,7 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
