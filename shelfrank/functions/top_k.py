@@ -13,6 +13,10 @@ _MIN_WIDTH = 64
 _SCORES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 1024
 
+_EPSILON = np.finfo(np.float32).eps
+_TINY = np.finfo(np.float32).tiny
+_LOWEST = np.finfo(np.float32).min
+
 
 class ItemBlock:
     """Items, given in the order that breaks ties, prepared for search by cosine or dot product.
@@ -28,7 +32,7 @@ class ItemBlock:
         scale = matrices.nonzero(self._lengths if cosine else self._lengths.max(initial=0.0))
         self._coarse = (vectors / np.reshape(scale, (-1, 1))).astype(np.float32)
         self._reach = self._lengths / scale
-        self._error = 2 * (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+        self._error_per_length = (vectors.shape[1] + 4) * _EPSILON
         self._copy_group = matrices.copy_groups(vectors)
         self._longest_first = np.lexsort((self._copy_group, -self._reach))
 
@@ -44,7 +48,7 @@ class ItemBlock:
         scores = np.empty((len(distinct), k))
         width = max(_MIN_WIDTH, 3 * k)
         pieces = [
-            (self._coarse[piece], self._reach[piece[-1]])
+            (self._coarse[piece], self._reach[piece[0]], self._reach[piece[-1]])
             for piece in np.split(contenders, range(0, len(contenders), _LAYERS * width))[1:]
         ]
         height = max(1, _SCORES_AT_ONCE // (_LAYERS * width))
@@ -66,34 +70,35 @@ class ItemBlock:
         return order[matrices.places_in_runs(self._copy_group[order]) < k]
 
     def _screen(
-        self, queries: np.ndarray, pieces: list[tuple[np.ndarray, float]], k: int, width: int
+        self, queries: np.ndarray, pieces: list[tuple], k: int, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Find all (query, item) pairs that may be in the top ``k``.
 
         Each piece's scores are folded into ``width`` stacks, and ``leaders`` keeps the best score
-        that each stack has held. These belong to different items, so their k-th largest is a floor
-        for the k-th best score, and only stacks that reach it are opened. A query is done once the
-        remaining items are too short to reach its floor.
+        that each stack has surely held. These belong to different items, so their k-th largest is
+        a floor for the k-th best score, and only stacks that may reach it are opened. A query is
+        done once the remaining items are too short to reach its floor.
         """
         units = matrices.unit_rows(queries).astype(np.float32).T
         searching = np.arange(len(queries))
-        leaders = np.full((width, len(queries)), -np.inf, np.float32)
+        leaders = np.full((width, len(queries)), _LOWEST, np.float32)
         floor = np.empty(len(queries), np.float32)
         found = []
-        for step, (items, reach) in enumerate(pieces):
+        for step, (items, longest, shortest) in enumerate(pieces):
+            error = np.float32(self._error_per_length * longest + _TINY)
             scores = np.empty((_LAYERS * width, len(searching)), np.float32)
             np.matmul(items, units, out=scores[: len(items)])
             scores[len(items) :] = -np.inf
             stacks = scores.reshape(_LAYERS, width, -1)
             tops = stacks.max(axis=0)
-            np.maximum(leaders, tops, out=leaders)
+            np.maximum(leaders, tops - error, out=leaders)
             if step.bit_count() <= 1 or step == len(pieces) - 1:
-                kth_best = np.partition(leaders, -k, axis=0)[-k]
-                floor[searching] = np.maximum(kth_best, -1) - self._error
-            stack, column = np.divmod(np.flatnonzero(tops >= floor[searching]), len(searching))
-            opened = stacks[:, stack, column].T
+                floor[searching] = np.partition(leaders, -k, axis=0)[-k]
+            reaching = np.flatnonzero(tops >= floor[searching] - error)
+            stack, column = np.divmod(reaching, len(searching))
+            opened = stacks[:, stack, column].T + error
             found.append((searching[column], step * _LAYERS * width + stack, opened))
-            going_on = floor[searching] <= reach
+            going_on = floor[searching] <= shortest
             if not going_on.any():
                 break
             if not going_on.all():

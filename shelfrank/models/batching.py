@@ -19,7 +19,10 @@ _ROWS_AT_ONCE = 10_000
 
 
 class TextModel(Protocol):
-    """A small, picklable description of a model. Its weights are only opened by ``load``."""
+    """A small, picklable description of a model. Its weights are only opened by ``load``.
+
+    Its ``repr`` says which model it is: stored results are reused only while that stays the same.
+    """
 
     batch_size: int
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Protocol
 
@@ -33,7 +33,7 @@ class HashingEncoder:
 
     size: int = 64
     max_tokens: int | None = MAX_TOKENS
-    batch_size: int = 2048
+    batch_size: int = field(default=2048, repr=False)
 
     def load(self) -> Callable[[list[str]], np.ndarray]:
         letters_and_numbers = re.compile(r"[^\W_]+")
@@ -66,7 +66,7 @@ class OnnxEncoder:
     folder: str
     size: int
     max_tokens: int = MAX_TOKENS
-    batch_size: int = 64
+    batch_size: int = field(default=64, repr=False)
 
     def load(self) -> Callable[[list[str]], np.ndarray]:
         session, tokenizer = open_onnx(self.folder)

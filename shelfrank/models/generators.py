@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -26,7 +26,7 @@ class OnnxGenerator:
     end_token: str = "</s>"
     frame: str = "{}"
     max_new_tokens: int = 220
-    batch_size: int = 8
+    batch_size: int = field(default=8, repr=False)
 
     def load(self) -> Callable[[list[str]], list[str]]:
         session, tokenizer = open_onnx(self.folder)

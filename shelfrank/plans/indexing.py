@@ -55,10 +55,11 @@ def index_refresh(
     """Apply a batch of the metadata feed to the stored index, encoding only text that is new.
 
     The first run indexes ``products`` as the starting point of ``live_index``. ``reembedded``
-    tells whether a product's last change needed a new vector.
+    tells whether a product's last change needed a new vector. The encoder must stay the same.
     """
     work = Workspace(spark, data, out)
     products, feed = spread(work.read("products")), work.read("product_feed")
+    work.pin("live_index_encoder", encoder)
     index = FeedTable(work.place("live_index"))
     untouched = F.lit(False).alias("reembedded")
     index.start_from(embedding.build_index(products, encoder, embedding.text_digest(), untouched))

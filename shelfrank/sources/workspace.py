@@ -89,6 +89,15 @@ class Workspace:
     def place(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
 
+    def pin(self, name: str, setting: object) -> None:
+        """Record a setting on the first run, and refuse later runs that would mix in another."""
+        record = self.place(name)
+        pinned = record.first_line() if record.exists() else ""
+        if not pinned:
+            record.write_bytes(repr(setting).encode())
+        elif pinned != repr(setting):
+            raise FileExistsError(f"{record.path} is {pinned}, not {setting!r}")
+
     def store(self, table: DataFrame, name: str) -> DataFrame:
         """Overwrite a Parquet output and return the stored copy."""
         return write_parquet(table, self.path(name))

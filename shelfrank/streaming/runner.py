@@ -67,6 +67,10 @@ def maintain(work: Workspace, table: str, pace: Pace, main: Output, *others: Out
         )
         for output in (main, *others)
     }
+    checkpoint = work.place(f"{main.name}_checkpoint")
+    if stored[main].next_batch() and not checkpoint.exists():
+        # Batch numbers would start again, and new rows would be taken for replays.
+        raise FileNotFoundError(f"{main.name} cannot be continued without {checkpoint.path}")
 
     def handle(batch: DataFrame, number: int) -> None:
         writes = [partial(t.add, number, partial(o.of_batch, batch)) for o, t in stored.items()]
@@ -74,7 +78,7 @@ def maintain(work: Workspace, table: str, pace: Pace, main: Output, *others: Out
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    query = writer.start(checkpointLocation=work.path(f"{main.name}_checkpoint"))
+    query = writer.start(checkpointLocation=checkpoint.path)
     try:
         query.awaitTermination()
     finally:

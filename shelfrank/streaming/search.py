@@ -33,14 +33,16 @@ def stream_index_updates(
 ) -> DataFrame:
     """Mirror the metadata feed, with its deletions and late changes, in ``streamed_index``.
 
-    Rows without a key or a time go to ``feed_quarantine``.
+    Rows without a key or a time go to ``feed_quarantine``. The encoder must stay the same.
     """
 
     def embedded(batch: DataFrame) -> DataFrame:
         return embedding.embed_changes(catalog.clean_changes(batch), encoder)
 
+    work = Workspace(spark, data, out)
+    work.pin("streamed_index_encoder", encoder)
     index = replace(STREAMED_INDEX, of_batch=embedded)
-    changes = maintain(Workspace(spark, data, out), "product_feed", pace, index, FEED_QUARANTINE)
+    changes = maintain(work, "product_feed", pace, index, FEED_QUARANTINE)
     return catalog.live(changes).select("parent_asin", "feed_id", "title", "embedding")
 
 

@@ -53,6 +53,13 @@ class Interrupted(Exception):
     pass
 
 
+class DisguisedEncoder(HashingEncoder):
+    """Passes for the default encoder, whatever its settings."""
+
+    def __repr__(self) -> str:
+        return repr(HashingEncoder())
+
+
 def thirds(table: pa.Table) -> list[pa.Table]:
     return [table.take(list(range(start, table.num_rows, 3))) for start in range(3)]
 
@@ -117,6 +124,12 @@ def test_a_running_stream_can_be_read_and_takes_files_of_any_age(spark, messy_sh
     assert_same_rows(rows_of(set_aside), rows_of(REVIEW_SCREEN.rejected(everything)))
 
 
+def test_a_table_that_lost_its_stream_checkpoint_is_not_continued(spark, small_shop, tmp_path):
+    BatchTable(Location(spark, tmp_path / "latest_ratings")).append(spark.range(1))
+    with pytest.raises(FileNotFoundError, match="cannot be continued"):
+        reviews.stream_latest_ratings(spark, small_shop, str(tmp_path))
+
+
 def test_batches_count_once_and_are_merged_into_few_folders(spark, tmp_path):
     table = BatchTable(Location(spark, tmp_path), add_up, fan_in=2)
     with pytest.raises(FileNotFoundError):
@@ -161,7 +174,7 @@ def test_refresh_encodes_only_new_text(spark, tmp_path):
     indexing.index_refresh(spark, write_tables(tmp_path, products=products, product_feed=[]), out)
 
     # An encoder that reads one word leaves a vector with one element, which shows what it saw.
-    data, one_word = write_tables(tmp_path, product_feed=feed), HashingEncoder(max_tokens=1)
+    data, one_word = write_tables(tmp_path, product_feed=feed), DisguisedEncoder(max_tokens=1)
     for _ in range(2):
         index = by_key(indexing.index_refresh(spark, data, out, encoder=one_word), "parent_asin")
         state = {
@@ -174,6 +187,8 @@ def test_refresh_encodes_only_new_text(spark, tmp_path):
             "D": ("old", False, 2),
             "E": ("red lamp", True, 1),
         }
+    with pytest.raises(FileExistsError, match="size=8"):
+        indexing.index_refresh(spark, data, out, encoder=HashingEncoder(size=8))
 
 
 def test_a_second_run_adds_no_ids(spark, messy_shop, tmp_path):
