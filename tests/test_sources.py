@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.plans import catalog, indexing, monitoring, ranking, ratings
-from shelfrank.sources import formats, shards
+from shelfrank.sources import formats, results, shards
 from shelfrank.sources.schemas import SCHEMAS, SchemaError, conform
 from shelfrank.sources.workspace import Inputs, Workspace
 from tests.support import (
@@ -111,6 +111,18 @@ def test_one_parquet_name_decides_for_the_whole_folder(spark, tmp_path):
     assert by_key(shards.load_table(spark, str(tmp_path), RESULTS), "request_id").keys() == {0, 1}
 
 
+def test_exports_with_different_formats_and_columns_are_combined(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("price,request_id,parent_asin,title,final_score\n60,1,A,,NaN\n")
+    labelled = {"request_id": [2], "parent_asin": ["B"], "price_bucket": ["clearance"]}
+    pq.write_table(pa.table(labelled), tmp_path / "b.parquet")
+    exports = [results.load_results(spark, str(tmp_path / name)) for name in ("a.csv", "b.parquet")]
+    shown = ["source_format", "final_score", "product_text", "price", "price_bucket"]
+    assert sorted(map(tuple, results.combine_results(exports).select(shown).collect())) == [
+        ("csv", None, "", 60.0, "mid-range"),
+        ("parquet", None, "", None, "clearance"),
+    ]
+
+
 def test_a_damaged_csv_row_fails_the_job(spark, tmp_path):
     (tmp_path / "results.csv").write_text("request_id,final_score\n1,0.5\n2,high\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
