@@ -3,19 +3,21 @@
 Each node of a tree chooses a few positions of the minwise signature and hands its documents on to
 one child per position and token. It chooses ``1 / threshold`` positions on average, so a pair at
 the threshold expects to stay together in one child, while less similar pairs soon part. In a small
-node all signatures are compared with each other. Independent trees are added until a pair at the
-threshold is found with the wanted probability.
+node all signatures are compared with each other. There are as many independent trees as it takes
+to find a pair at the threshold with the wanted probability.
 
+Spark grows the trees until their nodes fit a task, and each task grows its nodes on to the leaves.
 Two documents whose signatures nearly agree are *suspects*. The result does not list such pairs; it
 holds just enough links to connect them.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count, pairwise
+from functools import cached_property, reduce
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -23,15 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.components import lowest_reachable
+from shelfrank.llm.arrays import runs
+from shelfrank.llm.components import LINK, lowest_reachable, stars
 from shelfrank.llm.shingles import SIGNATURE_TOKENS
 from shelfrank.operators.skew import join_lookup
 from shelfrank.session import materialize
 
-LINK = "doc_id long, root long"
-
 # Node sizes take a shuffle to count, so trees grow this many levels between counts.
 _LEVELS_PER_ROUND = 3
+_MAX_TREES = 1000
 
 
 @dataclass(frozen=True)
@@ -39,19 +41,21 @@ class JoinSettings:
     """Which documents are near duplicates, and how hard to look for them.
 
     ``recall`` is the chance of finding a pair whose Jaccard similarity is exactly ``threshold``;
-    closer pairs are found more surely. Nodes of up to ``leaf_size`` documents are not branched.
+    closer pairs are found more surely. Nodes of up to ``leaf_size`` documents are not branched,
+    and no task gets a node of more than ``task_size``.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.9999
     leaf_size: int = 250
+    task_size: int = 20_000
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-        if self.shingle_words < 1 or self.leaf_size < 2:
-            raise ValueError("A shingle needs a word, and a leaf room for two documents")
+        if self.shingle_words < 1 or min(self.leaf_size, self.task_size) < 2:
+            raise ValueError("A shingle needs a word, and a node room for two documents")
 
     @property
     def disagreements(self) -> np.ndarray:
@@ -59,33 +63,43 @@ class JoinSettings:
         n, same = SIGNATURE_TOKENS, self.threshold
         return np.array([comb(n, k) * (1.0 - same) ** k * same ** (n - k) for k in range(n + 1)])
 
-    @property
+    @cached_property
     def reach(self) -> int:
         """In how many tokens suspects may differ. This uses up half of the allowed misses."""
         found = np.cumsum(self.disagreements)
         return int(np.searchsorted(found, 1 - (1 - self.recall) / 2))
 
-    def miss_chance(self, depths: Iterable[int]) -> float:
-        """The chance that trees of these depths all part a pair at the threshold."""
+    @property
+    def deep_branching(self) -> float:
+        """How many positions a node chooses below the first levels, where few documents are left.
+
+        It is enough for any suspects to expect more than one common child. So their chance of
+        staying together does not fade, however deep a tree grows.
+        """
+        return 1.1 * SIGNATURE_TOKENS / max(1, SIGNATURE_TOKENS - self.reach)
+
+    @property
+    def trees(self) -> int:
+        """The fewest trees that all part a pair at the threshold rarely enough, at any depth."""
         differing = np.arange(SIGNATURE_TOKENS + 1)
-        sure_branches, extra_branch = divmod(1 / self.threshold, 1)
-        missed = np.ones(len(differing))
-        for depth in depths:
-            parted = np.zeros(len(differing))
-            for _ in range(depth):
-                branch_fails = 1 - (1 - differing / SIGNATURE_TOKENS) * (1 - parted)
-                parted = branch_fails**sure_branches * (1 - extra_branch * (1 - branch_fails))
-            missed *= parted
-        return float(self.disagreements @ np.where(differing <= self.reach, missed, 1))
-
-
-def _descend(members: DataFrame, threshold: float) -> DataFrame:
+        parted = np.zeros(len(differing))
+        for branching in [self.deep_branching] * 500 + [1 / self.threshold] * _LEVELS_PER_ROUND:
+            branch_fails = 1 - (1 - differing / SIGNATURE_TOKENS) * (1 - parted)
+            parted = branch_fails ** int(branching) * (1 - branching % 1 * (1 - branch_fails))
+        missed, chances = np.where(differing <= self.reach, parted, 1), self.disagreements
+        for trees in range(1, _MAX_TREES + 1):
+            if chances @ missed**trees <= 1 - self.recall:
+                return trees
+        raise ValueError(f"No {_MAX_TREES} trees reach this recall at so low a threshold")
+
+
+def _descend(members: DataFrame, branching: float) -> DataFrame:
     """The nodes that each member reaches some levels down. A node's id seeds its own choices."""
-    branches = f"int({1 / threshold}D + pmod(xxhash64(node), 65536) / 65536)"
-    position = f"int(pmod(xxhash64(node, branch), {SIGNATURE_TOKENS}))"
+    branches = f"int({branching}D + pmod(xxhash64(node), 65536) / 65536)"
+    token = f"signature[int(pmod(xxhash64(node, branch), {SIGNATURE_TOKENS}))]"
     for _ in range(_LEVELS_PER_ROUND):
         members = members.withColumn("branch", F.expr(f"explode(sequence(1, {branches}))"))
-        members = members.withColumn("node", F.expr(f"xxhash64(node, branch, signature[{position}])"))
+        members = members.withColumn("node", F.expr(f"xxhash64(node, branch, {token})"))
     return members.select("node", "doc_id")
 
 
@@ -115,58 +129,64 @@ def _peel(members: DataFrame, signatures: DataFrame, reach: int) -> tuple[DataFr
     return near.select("doc_id", F.col("pivot").alias("root")), staying
 
 
-def _compare_leaves(members: DataFrame, signatures: DataFrame, reach: int) -> DataFrame:
-    """Compare all signatures within each small node. Nodes with the same members count once."""
-    leaves = members.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
-    distinct = leaves.groupBy("ids").agg(F.min("node").alias("node"))
+def _grow_in_task(tokens: np.ndarray, seed: int, settings: JoinSettings) -> Iterator[np.ndarray]:
+    """Peel and branch one node down to its leaves, and yield links as two rows of row numbers."""
+    draw, pending = random.Random(seed), [np.arange(len(tokens))]
+    while pending:
+        members = pending.pop()
+        own = tokens[members]
+        if len(members) <= settings.leaf_size:
+            suspects = (own[:, None] != own).sum(axis=2, dtype=np.uint8) <= settings.reach
+            yield np.stack([members, members[lowest_reachable(suspects)]])
+            continue
+        pivot = draw.choice(members)
+        distances = (own != tokens[pivot]).sum(axis=1)
+        leaves = distances <= settings.reach
+        near = members[distances <= distances[leaves].max() + settings.reach]
+        yield np.stack([near, np.full_like(near, pivot)])
+        staying = members[~leaves]
+        for _ in range(int(settings.deep_branching + draw.random())):
+            chosen = tokens[:, draw.randrange(SIGNATURE_TOKENS)]
+            ordered = staying[np.argsort(chosen[staying], kind="stable")]
+            pending += [ordered[run] for run in runs(chosen[ordered]) if run.stop - run.start > 1]
+
+
+def _finish_nodes(members: DataFrame, signatures: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The links within nodes that fit a task. Nodes with the same members count once."""
+    nodes = members.groupBy("node").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
+    # Only a leaf is sure to find all its pairs, so larger nodes each keep their own try.
+    own_try = F.when(F.size("ids") > settings.leaf_size, F.col("node")).alias("own_try")
+    distinct = nodes.groupBy("ids", own_try).agg(F.min("node").alias("node"))
     signed = distinct.select("node", F.explode("ids").alias("doc_id")).join(signatures, "doc_id")
     gathered = signed.groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("doc_id", "signature"))).alias("members")
     )
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            everyone = batch["members"].values
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            everyone, links = batch["members"].values, []
             ids = everyone.field("doc_id").to_numpy()
             tokens = everyone.field("signature").flatten().to_numpy().reshape(-1, SIGNATURE_TOKENS)
-            roots = ids.copy()
-            for start, end in pairwise(batch["members"].offsets.to_pylist()):
-                own = tokens[start:end]
-                suspects = (own[:, None] != own).sum(axis=2, dtype=np.uint8) <= reach
-                roots[start:end] = ids[start + lowest_reachable(suspects)]
-            yield pa.record_batch({"doc_id": ids, "root": roots}).filter(ids != roots)
-
-    return gathered.select("members").mapInArrow(compare, LINK)
-
-
-def _grow(signatures: DataFrame, trees: range, settings: JoinSettings) -> tuple[DataFrame, int]:
-    """Grow some trees until no large node is left. Returns their links and their depth."""
-    roots = F.explode(F.lit(list(trees)).cast("array<long>"))
-    members, small, links = signatures.withColumn("node", roots), [], []
-    for depth in count(_LEVELS_PER_ROUND, _LEVELS_PER_ROUND):
-        placed = materialize(_with_company(_descend(members, settings.threshold)))
-        is_small = F.col("size") <= settings.leaf_size
-        small.append(placed.where(is_small))
-        if not placed.where(~is_small).count():
-            leaves = reduce(DataFrame.unionByName, small)
-            links.append(_compare_leaves(leaves, signatures, settings.reach))
-            return reduce(DataFrame.unionByName, links), depth
-        to_pivots, members = _peel(placed.where(~is_small), signatures, settings.reach)
-        links.append(to_pivots)
+            spans = pairwise(batch["members"].offsets.to_pylist())
+            for node, (start, end) in zip(batch["node"].to_pylist(), spans, strict=True):
+                for pairs in _grow_in_task(tokens[start:end], node, settings):
+                    links.append(ids[start + pairs[:, pairs[0] != pairs[1]]])
+            yield stars(np.concatenate(links, axis=1))
 
+    return gathered.mapInArrow(finish, LINK)
 
-def suspect_links(signatures: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links ``(doc_id, root)`` that connect the suspects among stored ``(doc_id, signature)`` rows.
 
-    Deep trees part more pairs. If the trees grow deeper than was planned for, more are added.
-    """
-    depths, links, planned_depth = [], [], 2 * _LEVELS_PER_ROUND
-    allowed = 1 - settings.recall
-    while settings.miss_chance(depths) > allowed:
-        more = next(
-            n for n in count(1) if settings.miss_chance(depths + [planned_depth] * n) <= allowed
-        )
-        found, depth = _grow(signatures, range(len(depths), len(depths) + more), settings)
-        depths, planned_depth = depths + [depth] * more, max(planned_depth, depth)
-        links.append(found)
-    return reduce(DataFrame.unionByName, links)
+def suspect_links(signatures: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links that connect the suspects among stored rows of ``doc_id`` and ``signature``."""
+    roots = F.explode(F.sequence(F.lit(1), F.lit(settings.trees)).cast("array<long>"))
+    members, branching = signatures.withColumn("node", roots), 1 / settings.threshold
+    fits_a_task, fitting, links = F.col("size") <= settings.task_size, [], []
+    while True:
+        placed = materialize(_with_company(_descend(members, branching)))
+        fitting.append(placed.where(fits_a_task))
+        if not placed.where(~fits_a_task).count():
+            finished = _finish_nodes(reduce(DataFrame.unionByName, fitting), signatures, settings)
+            return reduce(DataFrame.unionByName, links, finished)
+        to_pivots, members = _peel(placed.where(~fits_a_task), signatures, settings.reach)
+        links.append(to_pivots)
+        branching = settings.deep_branching

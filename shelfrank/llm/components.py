@@ -1,13 +1,18 @@
-"""Connected components: of a table of links on Spark, and of a small matrix inside a task."""
+"""Connected components: of a table of links on Spark, and of a bounded graph inside a task."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.skew import join_lookup
-from shelfrank.session import materialize
+from shelfrank.session import MAX_BLOCK_ROWS, materialize, size_limit
+
+LINK = "doc_id long, root long"
 
 
 def lowest_reachable(linked: np.ndarray) -> np.ndarray:
@@ -21,6 +26,24 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+def stars(pairs: np.ndarray) -> pa.RecordBatch:
+    """Turn links, given as two rows of ids, into one link from each id to the lowest it reaches."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    ends, roots = ends.reshape(pairs.shape), np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"doc_id": ids, "root": ids[roots]}).filter(ids != ids[roots])
+
+
+def _stars_of_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if pairs := [np.stack(batch.columns) for batch in batches]:
+        yield stars(np.concatenate(pairs, axis=1))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether nobody has two roots, and no root has one itself."""
     roles = links.selectExpr("stack(2, doc_id, 1, 0, root, 0, 1) AS (id, below, above)")
@@ -38,7 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the same two columns, in any direction and with any repeats. Large-star and
     small-star steps (Kiveris et al., 2014) alternate until only stars are left, which takes a
     logarithmic number of rounds in practice. They are aggregates and joins, so no task ever holds
-    a neighbourhood, and the number of links never grows.
+    a neighbourhood, and the number of links never grows. Once it is measured to be no more than
+    one block, a task finishes what would otherwise take several more rounds.
     """
 
     def settled(pairs: DataFrame) -> DataFrame:
@@ -46,7 +70,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ends = ("doc_id", "root")
     links = settled(links.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("root")))
-    while not _are_stars(links):
+    while links.count() > size_limit(links.sparkSession, MAX_BLOCK_ROWS):
+        if _are_stars(links):
+            return links
         above = _lowest_roots(links).withColumnRenamed("doc_id", "root")
         raised = join_lookup(links, above, "root", "left")
         raised = raised.select("doc_id", F.coalesce("lowest", "root").alias("root"))
@@ -54,4 +80,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = settled(
             gathered.selectExpr("IF(root = lowest, doc_id, root) AS doc_id", "lowest AS root")
         )
-    return links
+    return materialize(links.coalesce(1).mapInArrow(_stars_of_block, LINK))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import portions
+from shelfrank.operators.skew import broadcast_if_small
 from shelfrank.session import new_folder
 from shelfrank.sources.formats import write_parquet
 
@@ -35,6 +36,12 @@ def stored(frame: DataFrame) -> DataFrame:
     return write_parquet(frame, new_folder(frame.sparkSession))
 
 
+def narrow_lookup(frame: DataFrame) -> DataFrame:
+    """Store a table of a few numbers per row, and broadcast it if it has at most a block of rows."""
+    lookup = stored(frame)
+    return broadcast_if_small(lookup, lookup.count())
+
+
 def once_per_worker[A, T](
     spark: SparkSession, build: Callable[[A], T], argument: A
 ) -> Callable[[], T]:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import shingles
-from shelfrank.llm.chosen_path import LINK, JoinSettings, suspect_links
-from shelfrank.llm.components import connected_components, lowest_reachable
-from shelfrank.llm.frames import WORD, map_column, stored, text_or_empty
+from shelfrank.llm.chosen_path import JoinSettings, suspect_links
+from shelfrank.llm.components import LINK, connected_components, lowest_reachable
+from shelfrank.llm.frames import WORD, map_column, narrow_lookup, stored, text_or_empty
 from shelfrank.operators.skew import join_lookup
 from shelfrank.session import materialize
 
@@ -84,12 +84,12 @@ def _link_sets(
     clusters = members.groupBy("cluster").agg(
         F.ceil(F.sum("weight") / block_documents).alias("blocks")
     )
-    members = stored(join_lookup(members, clusters, "cluster"))
+    members = narrow_lookup(join_lookup(members, clusters, "cluster"))
     worded = texts.where(F.col("text").rlike(WORD))
     texts = materialize(join_lookup(worded, members, "doc_id").distinct())
 
     groups = connected_components(_confirm(_neighbouring_blocks(texts), settings))
-    if members.where("blocks > 2").isEmpty():
+    if not members.where("blocks > 2").count():
         return groups
     tiles = _remaining_pairs(texts.where("blocks > 2"), groups, block_documents)
     return connected_components(groups.unionByName(_confirm(tiles, settings)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import boilerplate, near_duplicates, quality, secrets
 from shelfrank.llm.chosen_path import JoinSettings
-from shelfrank.llm.frames import WORD, stored
+from shelfrank.llm.frames import WORD, narrow_lookup
 from shelfrank.operators.skew import top_per_group
 
 
@@ -32,7 +32,7 @@ def drop_low_quality(
     Rows that share a ``doc_id``, or that all lack one, stay or go together.
     """
     rejected = quality.judge_quality(docs, settings).where("NOT kept").select("doc_id")
-    return _by_id(docs, stored(rejected.distinct()), "anti")
+    return _by_id(docs, narrow_lookup(rejected.distinct()), "anti")
 
 
 def strip_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
@@ -55,9 +55,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     groups = near_duplicates.group_near_duplicates(docs, settings).dropna(subset="doc_id")
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.some("kept").alias("kept"))
-    exceptions = stored(ids.where("rows > 1 OR NOT kept"))
+    exceptions = narrow_lookup(ids.where("rows > 1 OR NOT kept"))
     single, repeated = _by_id(docs, exceptions, "anti"), exceptions.where("kept")
-    if repeated.isEmpty():
+    if not repeated.count():
         return single
     rows = _by_id(docs, repeated, "semi").select("doc_id", "text", F.struct("*").alias("row"))
     first = top_per_group(rows, ["doc_id"], [F.asc_nulls_last("text")], 1)

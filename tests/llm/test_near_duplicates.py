@@ -8,9 +8,10 @@ from shelfrank.llm import jobs, shingles
 from shelfrank.llm.chosen_path import JoinSettings
 from shelfrank.llm.components import connected_components, lowest_reachable
 from shelfrank.llm.near_duplicates import group_near_duplicates
+from shelfrank.session import MAX_BLOCK_ROWS
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, document_rows, documents, prose, with_extras
-from tests.support import by_key, rows_of
+from tests.support import by_key, rows_of, session_settings
 
 
 def test_sample_corpus_equals_brute_force(spark, corpus, corpus_texts):
@@ -30,7 +31,8 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     assert all(found[n]["kept"] for n in range(2000, 3000))
 
 
-def test_large_groups_chains_and_near_misses_in_tiny_nodes_and_blocks(spark):
+@pytest.mark.parametrize(("leaf_size", "task_size"), [(20, 20), (4, 1000)])
+def test_large_groups_chains_and_near_misses_in_tiny_nodes(spark, leaf_size, task_size):
     draw = random.Random(0)
 
     def edited(words, changes):
@@ -52,7 +54,8 @@ def test_large_groups_chains_and_near_misses_in_tiny_nodes_and_blocks(spark):
     texts = dict(enumerate(map(" ".join, word_lists)))
     table = documents(spark, document_rows(texts.values()))
 
-    found = group_near_duplicates(table, JoinSettings(leaf_size=20), block_documents=8)
+    settings = JoinSettings(leaf_size=leaf_size, task_size=task_size)
+    found = group_near_duplicates(table, settings, block_documents=8)
 
     assert by_key(found, "doc_id") == brute_force.near_duplicate_groups(texts, 80)
 
@@ -95,14 +98,13 @@ def test_tokens_agree_as_independent_draws_would():
     assert shares.std() == pytest.approx((0.8 * 0.2 / 128) ** 0.5, rel=0.15)
 
 
-def test_more_and_shallower_trees_miss_less():
-    settings = JoinSettings()
-    chances = [settings.miss_chance(depths) for depths in ([], [9], [3], [3, 3], [3] * 40)]
-    assert chances == sorted(chances, reverse=True) and chances[-1] < 1 - settings.recall
-    assert JoinSettings(threshold=1).miss_chance([30]) == 0
+def test_higher_recall_takes_more_trees():
+    assert JoinSettings(recall=0.9).trees < JoinSettings(recall=0.99).trees < JoinSettings().trees
+    assert JoinSettings(threshold=1).trees == 1
 
 
-def test_components_of_a_long_shuffled_path_and_two_hubs(spark):
+@pytest.mark.parametrize("block_rows", [10, 1000])
+def test_components_of_a_long_shuffled_path_and_two_hubs(spark, block_rows):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((n, 999) for n in range(100, 150)), (5, 5), (777, 777)]
     links += [(-1, n) for n in range(200, 250)] * 2
@@ -110,7 +112,8 @@ def test_components_of_a_long_shuffled_path_and_two_hubs(spark):
     expected = brute_force.lowest_connected(ids, links)
     table = spark.createDataFrame(pa.table(list(zip(*links)), ["doc_id", "root"]))
 
-    found = {row["doc_id"]: row["root"] for row in rows_of(connected_components(table))}
+    with session_settings(spark, {MAX_BLOCK_ROWS: block_rows}):
+        found = {row["doc_id"]: row["root"] for row in rows_of(connected_components(table))}
 
     assert found == {node: root for node, root in expected.items() if node != root}
     linked = np.eye(len(ids), dtype=bool)
