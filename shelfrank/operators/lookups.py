@@ -35,10 +35,16 @@ def new_entries(ratings: DataFrame, lookup: DataFrame, kind: Kind) -> DataFrame:
     return number_rows(unseen, [kind.id], kind.idx).withColumn(kind.idx, F.col(kind.idx) + start)
 
 
+def with_indexes(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Put both indexes after the ids; a rating with an id that its lookup lacks is dropped."""
+    coded = join_lookup(join_lookup(ratings, users, USER.id), items, ITEM.id)
+    others = ratings.drop(USER.id, ITEM.id).columns
+    return coded.select(USER.id, ITEM.id, USER.idx, ITEM.idx, *others)
+
+
 def encode(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Replace both ids by their indexes."""
-    coded = join_lookup(join_lookup(ratings, users, USER.id), items, ITEM.id)
-    return coded.select(USER.idx, ITEM.idx, *ratings.drop(USER.id, ITEM.id).columns)
+    return with_indexes(ratings, users, items).drop(USER.id, ITEM.id)
 
 
 def decode(coded: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

@@ -9,15 +9,14 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import matrices, vectors
-from shelfrank.operators.lookups import ITEM, KINDS, USER, Kind, new_entries
+from shelfrank.operators.lookups import ITEM, KINDS, USER, Kind, build_lookup, encode, new_entries
 from shelfrank.operators.rating_model import RatingModel
-from shelfrank.operators.ratings import rating_counts
 from shelfrank.operators.skew import join_lookup
-from shelfrank.session import MAX_BLOCK_ROWS, enable_checkpoints, materialize, size_limit
+from shelfrank.session import enable_checkpoints, materialize
 from shelfrank.settings import VECTOR_SIZE, AlsSettings
 
 _RATINGS_PER_BLOCK_PAIR = 20_000
@@ -32,50 +31,19 @@ def _blocks_for(ratings: int) -> int:
     return ceil(max(sqrt(ratings / _RATINGS_PER_BLOCK_PAIR), ratings / _MAX_RATINGS_PER_BLOCK))
 
 
-def _stand_ins(coded: DataFrame, kind: Kind, limit: int) -> DataFrame:
-    """Reserve negative indexes, ``_parts`` of them from ``_first`` on, for each over-rated id.
-
-    There is at most one such id per ``limit`` ratings, so a single task can number them.
-    """
-    hot = rating_counts(coded, kind.idx).where(F.col("rating_count") > limit)
-    sized = hot.select(kind.idx, F.ceil(F.col("rating_count") / limit).alias("_parts"))
-    return materialize(sized.withColumn("_first", -F.sum("_parts").over(Window.orderBy(kind.idx))))
-
-
-def _dealt_to(stand_ins: DataFrame, coded: DataFrame, kind: Kind) -> DataFrame:
-    stand_in = F.col("_first") + F.pmod(F.xxhash64(USER.idx, ITEM.idx), "_parts")
-    dealt = join_lookup(coded, stand_ins, kind.idx, "left")
-    return dealt.withColumn(kind.idx, F.coalesce(stand_in, kind.idx)).drop("_first", "_parts")
-
-
-def _merged_from(stand_ins: DataFrame, factors: DataFrame, kind: Kind, rank: int) -> DataFrame:
-    indexes = F.explode(F.sequence("_first", F.col("_first") + F.col("_parts") - 1))
-    mean = F.array(*(F.avg(F.col("features")[i]).cast("float") for i in range(rank)))
-    merged = stand_ins.withColumn("id", indexes).join(factors, "id").groupBy(kind.idx).agg(mean)
-    return factors.where(F.col("id") >= 0).union(merged)
-
-
 def fit_als(
     coded: DataFrame, users: DataFrame, items: DataFrame, settings: AlsSettings = AlsSettings()
 ) -> RatingModel:
     """Fit non-negative explicit-feedback ALS to ``(user_idx, item_idx, rating)`` rows.
 
-    Entries of the two lookups that have no rating stay in the model, untrained.
-
-    MLlib gathers all ratings of an id in one task. An id with more than a block of them is
-    therefore dealt out evenly to several stand-ins, and gets the mean of their factors. The
-    penalty grows with the number of ratings, so each stand-in estimates the same optimum.
+    Every id is fitted to all its ratings at once. Entries of the two lookups that have no rating
+    stay in the model, untrained.
     """
     count = coded.count()
     if not count:
         untrained = F.lit(None).cast("array<float>")
         return RatingModel(*(t.withColumn("factors", untrained) for t in (users, items)), settings)
-    limit = size_limit(coded.sparkSession, MAX_BLOCK_ROWS)
-    reserved = {kind: _stand_ins(coded, kind, limit) for kind in KINDS if count > limit}
-    reserved = {kind: stand_ins for kind, stand_ins in reserved.items() if not stand_ins.isEmpty()}
-    for kind, stand_ins in reserved.items():
-        coded = _dealt_to(stand_ins, coded, kind)
-
+    blocks = settings.blocks or _blocks_for(count)
     enable_checkpoints(coded.sparkSession)
     fitted = ALS(
         rank=settings.rank,
@@ -85,21 +53,34 @@ def fit_als(
         nonnegative=True,
         userCol=USER.idx,
         itemCol=ITEM.idx,
-        numUserBlocks=_blocks_for(count),
-        numItemBlocks=_blocks_for(count),
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     ).fit(coded)
+    users = with_ids(fitted.userFactors, users, USER)
+    return RatingModel(users, with_ids(fitted.itemFactors, items, ITEM), settings)
 
-    factors = {USER: fitted.userFactors, ITEM: fitted.itemFactors}
-    for kind, stand_ins in reserved.items():
-        factors[kind] = _merged_from(stand_ins, factors[kind], kind, settings.rank)
-    return RatingModel(
-        with_ids(factors[USER], users, USER), with_ids(factors[ITEM], items, ITEM), settings
+
+def fit_under_given_indexes(
+    coded: DataFrame, users: DataFrame, items: DataFrame, settings: AlsSettings = AlsSettings()
+) -> RatingModel:
+    """Like ``fit_als``, for indexes from elsewhere, which need not fit MLlib's 32 bits.
+
+    They are numbered afresh for the fit only; the model keeps them as they were given.
+    """
+    by_index = coded.withColumnsRenamed({kind.idx: kind.id for kind in KINDS})
+    numbers = [materialize(build_lookup(by_index, kind)) for kind in KINDS]
+    fitted = fit_als(materialize(encode(by_index, *numbers)), *numbers, settings)
+    tables = (
+        with_ids(fitted.table(kind).drop(kind.idx), lookup, kind)
+        for kind, lookup in zip(KINDS, (users, items))
     )
+    return RatingModel(*tables, settings)
 
 
 def with_ids(factors: DataFrame, lookup: DataFrame, kind: Kind) -> DataFrame:
     """Join MLlib's factors to the lookup that they were trained with."""
-    return lookup.join(factors.toDF(kind.idx, "factors"), kind.idx, "left")
+    entries = lookup.select(kind.id, kind.idx)
+    return entries.join(factors.toDF(kind.idx, "factors"), kind.idx, "left")
 
 
 def fold_in_users(ratings: DataFrame, model: RatingModel) -> DataFrame:

@@ -16,6 +16,8 @@ class AlsSettings:
     """How a rating model is fitted, and what ranking does with pairs that it cannot score.
 
     ``cold_start`` is ``"drop"`` to leave such pairs out, or ``"zero"`` to keep them at score 0.
+    ``blocks`` is how many tasks share a fit, and also affects its random start. By default it
+    follows the number of ratings; raise it to keep a large cluster busy.
     """
 
     rank: int = 10
@@ -23,6 +25,7 @@ class AlsSettings:
     regularization: float = 0.1
     seed: int = 42
     cold_start: str = "drop"
+    blocks: int | None = None
 
     def __post_init__(self) -> None:
         if self.cold_start not in COLD_START_MODES:
