@@ -3,17 +3,20 @@
 Both tables start with a unique key and hold usable vectors in ``VECTOR``. Their other columns are
 copied to the result, except for these optional ones:
 
-- ``DEPTH`` (queries): how many matches this query needs, in place of ``k``;
+- ``EXCLUDED`` (queries): a list of the item keys that this query passes over;
+- ``FLOOR`` (queries): matches that score less are not wanted;
 - ``REQUIRED`` (queries) and ``LABELS`` (items): bit sets; an item must have all required bits.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -21,12 +24,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from shelfrank.functions import matrices
 from shelfrank.functions.top_k import ItemBlock
 from shelfrank.functions.vectors import COSINE_DECIMALS
-from shelfrank.operators.skew import top_per_group
-from shelfrank.operators.tiles import Comparison, Layout
+from shelfrank.operators.skew import join_lookup, top_per_group
+from shelfrank.operators.tiles import Comparison, Layout, fits
 from shelfrank.session import MAX_BLOCK_ROWS, materialize, size_limit
 
 VECTOR = "_vector"
-DEPTH = "_depth"
+EXCLUDED = "_excluded"
+FLOOR = "_floor"
 REQUIRED = "_required"
 LABELS = "_labels"
 
@@ -40,6 +44,22 @@ def block_rows(vectors: DataFrame, size: int) -> int:
     return min(size_limit(vectors.sparkSession, MAX_BLOCK_ROWS), _MAX_BLOCK_VALUES // size)
 
 
+def few_rows(vectors: DataFrame, size: int) -> int:
+    """So few vectors are compared with everything sooner than any work could be spared."""
+    return block_rows(vectors, size) // 8
+
+
+def once_per_vector(queries: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Have one of each set of equal queries answered, and give its rows to all of them."""
+    key = queries.columns[0]
+    asking = [name for name in (VECTOR, REQUIRED) if name in queries.columns]
+    asked = materialize(queries.withColumn("_asked", F.struct(*asking)).drop(*asking))
+    distinct = materialize(asked.groupBy("_asked").agg(F.min(key).alias("_first")))
+    answers = answer(distinct.select("_first", "_asked.*").withColumnRenamed("_first", key))
+    members = join_lookup(asked, distinct, "_asked").drop("_asked")
+    return join_lookup(members, answers.withColumnRenamed(key, "_first"), "_first").drop("_first")
+
+
 @dataclass(frozen=True)
 class Search:
     """The ``k`` best items per query by cosine or dot product, ties going to the lower key."""
@@ -94,7 +114,7 @@ class Search:
 
     def comparison(self, queries: DataFrame, items: DataFrame) -> Comparison:
         """The kernel of this search, with blocks sized so that a tile's result stays small."""
-        steering = (VECTOR, DEPTH, REQUIRED, LABELS)
+        steering = (VECTOR, EXCLUDED, FLOOR, REQUIRED, LABELS)
         query_fields = [field for field in queries.schema if field.name not in steering]
         item_fields = [field for field in items.schema if field.name not in steering]
 
@@ -117,7 +137,7 @@ class Search:
     def _match(self, queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, ...]:
         """Row numbers and scores of one tile's matches. Queries with like needs share a search."""
 
-        def optional(table: pa.Table, name: str, default: int) -> np.ndarray:
+        def optional(table: pa.Table, name: str, default: float) -> np.ndarray:
             present = name in table.column_names
             return table[name].to_numpy() if present else np.full(table.num_rows, default)
 
@@ -125,7 +145,8 @@ class Search:
         vectors = matrices.to_matrix(queries[VECTOR], self.size)
         labels = optional(items, LABELS, 0)
         required = optional(queries, REQUIRED, 0)
-        depth = optional(queries, DEPTH, self.k)
+        excluding, excluded = _excluded_pairs(queries, items)
+        depth = self.k + np.bincount(excluding, minlength=queries.num_rows)
         magnitude = np.log2(depth).astype(np.int64)
         found = []
         for bits, level in np.unique(np.column_stack([required, magnitude]), axis=0):
@@ -133,7 +154,22 @@ class Search:
             item, score = block.search(vectors[alike], depth[alike].max(), labels & bits == bits)
             wanted = np.arange(item.shape[1]) < depth[alike, None]
             found.append((np.repeat(alike, wanted.sum(axis=1)), item[wanted], score[wanted]))
-        return tuple(map(np.concatenate, zip(*found)))
+        query, item, score = map(np.concatenate, zip(*found))
+        kept = np.flatnonzero(score >= optional(queries, FLOOR, -math.inf)[query])
+        if len(excluded):
+            kept = kept[~np.isin(query[kept] << 32 | item[kept], excluding << 32 | excluded)]
+            kept = kept[matrices.places_in_runs(query[kept]) < self.k]
+        return query[kept], item[kept], score[kept]
+
+
+def _excluded_pairs(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the queries and of the items of this tile that they pass over."""
+    if EXCLUDED not in queries.column_names:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    lists = queries[EXCLUDED].combine_chunks()
+    query = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+    item = pc.index_in(lists.flatten(), items[0].combine_chunks()).fill_null(-1).to_numpy()
+    return query[item >= 0], item[item >= 0]
 
 
 def cosine_profile(
@@ -171,4 +207,12 @@ def cosine_profile(
     schema = StructType([queries.schema[key], *fields]).toNullable()
     rows = block_rows(items, size)
     totals = [combine(name).alias(name) for name, combine in merge.items()]
-    return Comparison(kernel, schema, rows, rows).run(queries, items).groupBy(key).agg(*totals)
+    zeros = [F.lit(0).alias(name) for name, combine in merge.items() if combine is F.sum]
+
+    def profile(asking: DataFrame) -> DataFrame:
+        per_tile = Comparison(kernel, schema, rows, rows).run(asking, items)
+        even_without_items = asking.select(key, *zeros)
+        both = per_tile.unionByName(even_without_items, allowMissingColumns=True)
+        return both.groupBy(key).agg(*totals)
+
+    return profile(queries) if fits(queries, rows) else once_per_vector(queries, profile)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import vectors
 from shelfrank.operators.lookups import KINDS
-from shelfrank.operators.neighbors import DEPTH, VECTOR, Search, block_rows
+from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search, block_rows
 from shelfrank.operators.rating_model import RatingModel
-from shelfrank.operators.ratings import PAIR, rating_counts
-from shelfrank.operators.tiles import fits
+from shelfrank.operators.ratings import PAIR
+from shelfrank.operators.skew import join_lookup
+from shelfrank.operators.tiles import CELL, fits
 from shelfrank.session import materialize
 
 _BAND_GROWTH = 4
@@ -40,8 +41,36 @@ def _length_cuts(items: DataFrame, size: int) -> list[float]:
     return sorted(set(lengths.approxQuantile("length", quantiles, first_share / 4)), reverse=True)
 
 
+def tile_candidates(
+    search: Search, queries: DataFrame, items: DataFrame, seen: DataFrame | None
+) -> DataFrame:
+    """At most ``k`` products per user and tile, none of them among the distinct pairs ``seen``.
+
+    A seen pair goes only to the tile in which its user meets its product, and is masked there.
+    """
+    if seen is None:
+        return search.candidates(queries, items)
+    count = items.count()
+    blocks = max(1, math.ceil(count / block_rows(items, search.size)))
+    block = F.pmod(F.xxhash64("parent_asin"), F.lit(blocks)).alias(CELL)
+    known = join_lookup(seen, items.select("parent_asin"), "parent_asin", "semi")
+    lists = known.groupBy("user_id", block).agg(F.collect_list("parent_asin").alias(EXCLUDED))
+    everywhere = queries.withColumn(CELL, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    visitors = everywhere.join(lists, ["user_id", CELL], "left")
+    if blocks == 1:
+        return search.candidates(visitors.drop(CELL), items)
+    counts = dict.fromkeys(range(blocks), (queries.count(), count // blocks))
+    comparison = search.comparison(queries, items)
+    return comparison.within_cells(visitors, items.select("*", block), counts)
+
+
 def _challengers(
-    search: Search, queries: DataFrame, items: DataFrame, leading: DataFrame, cuts: list[float]
+    search: Search,
+    queries: DataFrame,
+    items: DataFrame,
+    seen: DataFrame | None,
+    leading: DataFrame,
+    cuts: list[float],
 ) -> DataFrame:
     """Candidates from the shorter bands, for the users whose ``leading`` list they could enter."""
     to_beat = leading.where(F.col("rank") == search.k).select("user_id", search.score)
@@ -50,7 +79,7 @@ def _challengers(
     def from_band(upper: float, lower: float) -> DataFrame:
         in_reach = _length() * upper * (1 + 1e-9) >= F.col(search.score)
         band = items.where((_length() >= lower) & (_length() < upper))
-        return search.candidates(askers.where(in_reach).drop(search.score), band)
+        return tile_candidates(search, askers.where(in_reach).drop(search.score), band, seen)
 
     return reduce(DataFrame.unionByName, map(from_band, cuts, [*cuts[1:], 0.0]))
 
@@ -60,28 +89,24 @@ def recommend(
 ) -> DataFrame:
     """Rank each trained user's ``k`` best products by ``als_score``.
 
-    ``users`` narrows the result to some ``user_id`` values. Pairs in ``seen`` are passed over: a
-    user's search goes deeper by their number, so ``k`` products remain.
+    ``users`` narrows the result to some ``user_id`` values. Pairs in ``seen`` are passed over
+    before the cut, so ``k`` products remain.
     """
     search = Search(k, model.settings.rank, "als_score", cosine=False)
     queries, items = (model.trained(kind).withColumnRenamed("factors", VECTOR) for kind in KINDS)
     if users is not None:
         queries = queries.join(users.select("user_id").distinct(), "user_id")
     if seen is not None:
-        queries = queries.join(rating_counts(seen, "user_id", DEPTH), "user_id", "left")
-        queries = queries.withColumn(DEPTH, F.coalesce(DEPTH, F.lit(0)) + k)
-
-    def best_unseen(found: DataFrame) -> DataFrame:
-        unseen = found if seen is None else found.join(seen.select(*PAIR).distinct(), PAIR, "anti")
-        return search.rank(unseen, *PAIR)
+        seen = materialize(seen.select(*PAIR).distinct())
 
     cuts = _length_cuts(items, search.size)
     longest = items.where(_length() >= cuts[0]) if cuts else items
     if seen is None:
         ranked = search.top(queries, longest)
     else:
-        ranked = best_unseen(search.candidates(queries, longest))
+        ranked = search.rank(tile_candidates(search, queries, longest, seen), *PAIR)
     if cuts:
         ranked = materialize(ranked)
-        ranked = best_unseen(ranked.unionByName(_challengers(search, queries, items, ranked, cuts)))
+        challengers = _challengers(search, queries, items, seen, ranked, cuts)
+        ranked = search.rank(ranked.unionByName(challengers), *PAIR)
     return ranked.select("user_id", "rank", "parent_asin", "user_idx", "item_idx", "als_score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import labels, vectors
 from shelfrank.functions.text import or_empty
-from shelfrank.operators.approximate import CellIndex
+from shelfrank.operators.cosine_index import CosineIndex
 from shelfrank.operators.neighbors import LABELS, REQUIRED, VECTOR, Search, cosine_profile
 from shelfrank.operators.skew import Groups, join_lookup
 from shelfrank.operators.tagging import with_features
 from shelfrank.rules import UNKNOWN_PRICE, Rules
 from shelfrank.settings import VECTOR_SIZE
 
+_log = logging.getLogger(__name__)
+
 CLOSENESS_THRESHOLDS = {"close_products": 0.6, "very_close_products": 0.8}
 
 
@@ -39,8 +42,8 @@ def _items(index: DataFrame, size: int, key: str = "parent_asin") -> DataFrame:
 class Retriever:
     """Finds each request's ``k`` closest products by cosine; exactly, unless ``recall`` is below 1.
 
-    Requests and products without a usable vector are left out. What an approximate search learns
-    about the index is kept for later calls.
+    Requests and products without a usable vector are left out. What a search learns about the
+    index is kept for later calls.
     """
 
     index: DataFrame
@@ -50,29 +53,23 @@ class Retriever:
 
     def nearest(self, requests: DataFrame) -> DataFrame:
         """One row per request and ``rank``, with the product and its ``semantic_score``."""
-        search, queries = Search(self.k, self.size), _queries(requests, self.size)
-        if self.recall < 1:
-            found = self._cells.candidates(queries, self.recall)
-            ranked = search.rank(found, "request_id", "parent_asin")
-        else:
-            ranked = search.top(queries, _items(self.index, self.size))
+        ranked = self._searchable.top(_queries(requests, self.size), self.recall)
         return ranked.select("request_id", "rank", "parent_asin", "semantic_score")
 
     @cached_property
-    def _cells(self) -> CellIndex:
-        return CellIndex.build(Search(self.k, self.size), _items(self.index, self.size))
+    def _searchable(self) -> CosineIndex:
+        items = _items(self.index, self.size)
+        if items.isEmpty():
+            _log.warning("No product vector has %d finite elements; is size right?", self.size)
+        return CosineIndex(Search(self.k, self.size), items)
 
 
 def similar_products(
     index: DataFrame, k: int, size: int = VECTOR_SIZE, recall: float = 1.0
 ) -> DataFrame:
     """Rank each product's ``k`` closest other products; exactly, unless ``recall`` is below 1."""
-    with_itself = Search(k + 1, size)
-    products, others = _items(index, size), _items(index, size, "similar_asin")
-    if recall < 1:
-        found = CellIndex.build(with_itself, others).candidates(products, recall)
-    else:
-        found = with_itself.candidates(products, others)
+    with_itself = CosineIndex(Search(k + 1, size), _items(index, size, "similar_asin"))
+    found = with_itself.top(_items(index, size), recall)
     not_itself = found.where(F.col("parent_asin") != F.col("similar_asin"))
     ranked = Search(k, size).rank(not_itself, "parent_asin", "similar_asin")
     return ranked.select("parent_asin", "rank", "similar_asin", "semantic_score")
@@ -112,7 +109,8 @@ def nearest_with_features(
     tagged = with_features(products, rules.features).select(
         "parent_asin", _bit_set(F.col("key_features"), universe).alias(LABELS)
     )
-    ranked = Search(k, size).top(queries, _items(index, size).join(tagged, "parent_asin"))
+    items = _items(index, size).join(tagged, "parent_asin")
+    ranked = CosineIndex(Search(k, size), items).top(queries)
     return ranked.select("request_id", "rank", "parent_asin", "semantic_score", "required_features")
 
 
@@ -133,7 +131,8 @@ def nearest_per_price_bucket(
         VECTOR,
         _bit_set(F.array("price_bucket"), buckets).alias(REQUIRED),
     )
-    ranked = Search(k, size).top(queries, _items(index, size).join(priced, "parent_asin"))
+    items = _items(index, size).join(priced, "parent_asin")
+    ranked = CosineIndex(Search(k, size), items).top(queries)
     return ranked.select("search.*", "rank", "parent_asin", "semantic_score")
 
 
