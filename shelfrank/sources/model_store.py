@@ -1,8 +1,14 @@
-"""Publishing a rating model, its lookups and its settings as one folder."""
+"""Publishing a rating model, its lookups and its settings as one folder.
+
+Each save adds a numbered version inside that folder, and the newest one with a manifest is the
+model. So a stop at any point leaves the earlier model in force, and a job that is still reading it
+is not disturbed. Earlier versions are left to a retention rule.
+"""
 
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict
 
 from pyspark.ml.recommendation import ALSModel
@@ -17,24 +23,46 @@ from shelfrank.sources.files import Location
 from shelfrank.sources.formats import read_parquet, write_parquet
 
 _LAYOUT = "kind string, id string, idx long, factors array<float>"
+_VERSION = re.compile(r"version-(\d+)")
+_MLLIB_PARTS = ("metadata", "userFactors", "itemFactors")
+
+
+def _version_folder(place: Location, version: int) -> Location:
+    return place / f"version-{version:06d}"
+
+
+def live_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest completely saved model at ``path``; 0 if there is none."""
+    place = Location(spark, path)
+    versions = (int(name[1]) for name in map(_VERSION.fullmatch, place.children()) if name)
+    for version in sorted(versions, reverse=True):
+        if _version_folder(place, version).finished_note():
+            return version
+    return 0
 
 
 def save_model(model: RatingModel, path: str) -> None:
-    """Replace whatever model is at ``path``. The settings go last and mark it as complete."""
+    """Replace whatever model is at ``path``. The manifest goes last and makes the switch."""
     factors = F.when(model.is_trained(), F.col("factors").cast("array<float>"))
     entries = stack_kinds(*map(model.table, KINDS)).withColumns(
         {"idx": F.col("idx").cast("long"), "factors": factors}
     )
-    files = len(write_parquet(entries, path).inputFiles())
-    manifest = {"settings": asdict(model.settings), "files": files}
-    Location(entries.sparkSession, path).mark_finished(json.dumps(manifest))
+    spark = entries.sparkSession
+    folder = _version_folder(Location(spark, path), live_version(spark, path) + 1)
+    files = len(write_parquet(entries, folder.path).inputFiles())
+    folder.mark_finished(json.dumps({"settings": asdict(model.settings), "files": files}))
 
 
 def load_model(spark: SparkSession, path: str) -> RatingModel:
-    """Restore a saved model; one that is missing or half-written is refused."""
-    place = Location(spark, path).require()
-    manifest = json.loads(place.finished_note() or "{}")
-    entries = read_parquet(spark, place.path, _LAYOUT)
+    """Restore a saved model; one that is missing or half-written is refused.
+
+    ``path`` may also be the folder of one version, to go back to it.
+    """
+    folder = Location(spark, path).require()
+    if version := live_version(spark, path):
+        folder = _version_folder(folder, version)
+    manifest = json.loads(folder.finished_note() or "{}")
+    entries = read_parquet(spark, folder.path, _LAYOUT)
     if manifest.get("files") != len(entries.inputFiles()):
         raise FileNotFoundError(f"The model at {path} is not complete")
     users, items = (one_kind(entries, kind) for kind in KINDS)
@@ -47,9 +75,19 @@ def publish_model(model: RatingModel, path: str) -> RatingModel:
     return load_model(model.users.sparkSession, path)
 
 
+def is_mllib_model(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds any part of a model in MLlib's own form."""
+    return any(name in _MLLIB_PARTS for name in Location(spark, path).children())
+
+
 def import_mllib_model(path: str, users: DataFrame, items: DataFrame) -> RatingModel:
     """Load a model that MLlib saved, given the two lookups that it was trained with."""
-    fitted = ALSModel.load(path)
+    place = Location(users.sparkSession, path).require()
+    for part in _MLLIB_PARTS:
+        names = (place / part).children()
+        if "_temporary" in names or not any(name.startswith("part-") for name in names):
+            raise FileNotFoundError(f"The model at {path} is not complete: it lacks its {part}")
+    fitted = ALSModel.load(place.path)
     cold_start = "drop" if fitted.getColdStartStrategy() == "drop" else "zero"
     return RatingModel(
         with_ids(fitted.userFactors, users, USER),

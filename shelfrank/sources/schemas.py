@@ -82,6 +82,9 @@ SCHEMAS = {
     ),
     "user_model": TableSchema({"user_id": _TEXT, "user_idx": _LONG, "factors": _VECTOR}),
     "item_model": TableSchema({"parent_asin": _TEXT, "item_idx": _LONG, "factors": _VECTOR}),
+    "user_lookup": TableSchema({"user_id": _TEXT, "user_idx": _LONG}),
+    "item_lookup": TableSchema({"parent_asin": _TEXT, "item_idx": _LONG}),
+    "encoded_ratings": TableSchema({"user_idx": _LONG, "item_idx": _LONG, "rating": _DOUBLE}),
     "archived_results": TableSchema(
         {"request_id": _LONG, "parent_asin": _TEXT, "title": _TEXT, "final_score": _DOUBLE},
         {
@@ -123,14 +126,16 @@ def _keeps_its_type(actual: T.DataType, declared: T.DataType) -> bool:
     return actual in (declared, _DOUBLE)
 
 
-def conform(table: DataFrame, name: str, needs: Iterable[str] = ()) -> DataFrame:
+def conform(
+    table: DataFrame, name: str, needs: Iterable[str] = (), unused: Iterable[str] = ()
+) -> DataFrame:
     """Check ``table`` against the schema called ``name`` and bring it to the declared types.
 
-    Absent optional columns are added as nulls, unless the caller ``needs`` them. Unknown columns
-    pass through. One ``SchemaError`` names every problem.
+    Absent optional columns are added as nulls, unless the caller ``needs`` them, and so are those
+    it leaves ``unused``. Unknown columns pass through. One ``SchemaError`` names every problem.
     """
     schema = SCHEMAS[name]
-    required = {*schema.required, *needs}
+    required = {*schema.required, *needs}.difference(unused)
     actual = {column.name: column.dataType for column in table.schema}
     problems, changes = [], {}
     for column, declared in schema.types.items():

@@ -46,6 +46,8 @@ class Stages:
         if stamp.startswith(basis):
             _log.info("Reusing %s", place.path)
         else:
+            if place.is_finished(_MARKER):
+                place.mark_finished("", _MARKER)
             write(place.path)
             stamp = f"{basis} {uuid.uuid4().hex}"
             place.mark_finished(stamp, _MARKER)

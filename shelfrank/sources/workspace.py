@@ -8,13 +8,14 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.session import new_folder, run_together
 from shelfrank.sources import shards
 from shelfrank.sources.files import Location
 from shelfrank.sources.formats import read_parquet, write_parquet
-from shelfrank.sources.model_store import load_model
+from shelfrank.sources.model_store import import_mllib_model, is_mllib_model, load_model
 from shelfrank.sources.schemas import SCHEMAS, conform
 
 
@@ -24,7 +25,7 @@ class Inputs:
 
     Table NAME is ``folder/NAME.parquet`` unless ``paths`` names a Parquet or CSV file or shard
     folder for it; drafts may also be JSON reports. ``model`` is a saved model to use in place of
-    the two model tables.
+    the two model tables. One that MLlib saved also needs ``user_lookup`` and ``item_lookup``.
     """
 
     folder: str | None = None
@@ -49,17 +50,33 @@ class Workspace:
         self.out = os.path.expanduser(out) if out else new_folder(spark)
         self._scans: dict[str, DataFrame] = {}
 
-    def read(self, name: str, *, needs: Iterable[str] = ()) -> DataFrame:
-        """Read a table and check its columns, and those optional ones that the job ``needs``."""
+    def read(
+        self,
+        name: str,
+        *,
+        needs: Iterable[str] = (),
+        unused: Iterable[str] = (),
+        fixed: Mapping[str, object] | None = None,
+    ) -> DataFrame:
+        """Read a table and check its columns as ``conform`` does.
+
+        ``fixed`` gives columns one value for all rows, whether or not the table has them.
+        """
         if name not in self._scans:
             self._scans[name] = self._scan(name)
-        return conform(self._scans[name], name, needs)
+        table = self._scans[name]
+        if fixed:
+            table = table.withColumns({column: F.lit(value) for column, value in fixed.items()})
+        return conform(table, name, needs, unused)
 
     def model(self) -> RatingModel:
         """The saved model that the inputs name, or else the two model tables."""
-        if self.inputs.model:
-            return load_model(self.spark, self.inputs.model)
-        return RatingModel(self.read("user_model"), self.read("item_model"))
+        path = self.inputs.model
+        if not path:
+            return RatingModel(self.read("user_model"), self.read("item_model"))
+        if is_mllib_model(self.spark, path):
+            return import_mllib_model(path, self.read("user_lookup"), self.read("item_lookup"))
+        return load_model(self.spark, path)
 
     def _scan(self, name: str) -> DataFrame:
         path = Location(self.spark, self.inputs.path_of(name)).require().path

@@ -11,9 +11,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from shelfrank.sources.files import Location
 from shelfrank.sources.schemas import SCHEMAS
 
 
@@ -72,7 +74,7 @@ def vectors_by_key(subquery: str, folder: str) -> dict:
 
 def saved_factors(folder: Path) -> tuple[dict, dict]:
     """The trained user and product factors in a model folder, by id."""
-    trained = [row for row in stored_rows(folder) if row["factors"]]
+    trained = [row for row in stored_rows(max(folder.glob("version-*"))) if row["factors"]]
     return tuple(
         {row["id"]: np.array(row["factors"]) for row in trained if row["kind"] == kind}
         for kind in ("user", "item")
@@ -124,3 +126,19 @@ def session_settings(spark, settings: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    pass
+
+
+def interrupt_at_marker(patch: pytest.MonkeyPatch, *, written: bool) -> None:
+    """Stop a job just before, or just after, it marks a folder as finished."""
+    mark_finished = Location.mark_finished
+
+    def stop(place: Location, *arguments) -> None:
+        if written:
+            mark_finished(place, *arguments)
+        raise Interrupted
+
+    patch.setattr(Location, "mark_finished", stop)
