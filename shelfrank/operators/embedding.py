@@ -38,7 +38,7 @@ def embed_queries(requests: DataFrame, encoder: Encoder) -> DataFrame:
 def embed_changes(
     changes: DataFrame, encoder: Encoder, index: DataFrame | None = None
 ) -> DataFrame:
-    """Turn catalog changes into index changes, marking those that had to be ``reembedded``.
+    """Turn catalog changes into index changes.
 
     The encoder sees neither deletions nor texts whose vector the stored ``index`` already has.
     """
@@ -48,9 +48,16 @@ def embed_changes(
     else:
         stored = index.select("parent_asin", "text_digest", "embedding")
         changes = materialize(changes.join(stored, ["parent_asin", "text_digest"], "left"))
-    marked = changes.withColumn("reembedded", F.col("embedding").isNull() & ~F.col("is_deleted"))
-    fresh = marked.where("reembedded").withColumn("embedding", embed("product_text", encoder))
-    return marked.where(~F.col("reembedded")).unionByName(fresh).drop("product_text")
+    needs_vector = F.col("embedding").isNull() & ~F.col("is_deleted")
+    fresh = changes.where(needs_vector).withColumn("embedding", embed("product_text", encoder))
+    return changes.where(~needs_vector).unionByName(fresh).drop("product_text")
+
+
+def mark_new_text(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add ``reembedded``: whether ``snapshot`` lacks the product, or has another text for it."""
+    original = snapshot.select("parent_asin", "text_digest", F.lit(False).alias("reembedded"))
+    marked = changes.join(original, ["parent_asin", "text_digest"], "left")
+    return marked.fillna({"reembedded": True})
 
 
 def normalize(index: DataFrame, size: int) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfrank.operators import catalog, clusters, embedding
 from shelfrank.operators.search import usable_vectors
 from shelfrank.settings import VECTOR_SIZE
 from shelfrank.sources.incremental import FeedTable
+from shelfrank.sources.indexes import ENCODER_NOTE, write_index
 from shelfrank.sources.layout import spread
 from shelfrank.sources.workspace import Source, Workspace
 
@@ -23,7 +24,8 @@ def build_index(
 ) -> DataFrame:
     """Turn every product's text into a unit vector and write them as ``index``."""
     work = Workspace(spark, data, out)
-    return work.store(embedding.build_index(spread(work.read("products")), encoder), "index")
+    index = embedding.build_index(spread(work.read("products")), encoder)
+    return write_index(index, encoder, work.path("index"))
 
 
 def embed_texts(
@@ -55,16 +57,17 @@ def index_refresh(
     """Apply a batch of the metadata feed to the stored index, encoding only text that is new.
 
     The first run indexes ``products`` as the starting point of ``live_index``. ``reembedded``
-    tells whether a product's last change needed a new vector. The encoder must stay the same.
+    tells whether a product is new since then or has another text. The encoder must stay the same.
     """
     work = Workspace(spark, data, out)
     products, feed = spread(work.read("products")), work.read("product_feed")
-    work.pin("live_index_encoder", encoder)
+    work.pin(f"live_index/{ENCODER_NOTE}", encoder)
     index = FeedTable(work.place("live_index"))
     untouched = F.lit(False).alias("reembedded")
     index.start_from(embedding.build_index(products, encoder, embedding.text_digest(), untouched))
     changes = index.unapplied(catalog.clean_changes(feed))
-    index.apply(embedding.embed_changes(changes, encoder, index.read()))
+    embedded = embedding.embed_changes(changes, encoder, index.read())
+    index.apply(embedding.mark_new_text(embedded, index.snapshot()))
     return index.read().select("parent_asin", "title", "embedding", "reembedded")
 
 

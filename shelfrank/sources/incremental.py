@@ -45,6 +45,10 @@ class BatchTable:
         self._schema = schema
         self._fan_in = fan_in
 
+    def exists(self) -> bool:
+        """Whether any batch has been begun here."""
+        return bool(self._listed())
+
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for an empty table."""
         return max((segment.stop for segment in self._current()), default=0)
@@ -117,6 +121,16 @@ class FeedTable:
         self._snapshot = place / "snapshot"
         self._changes = BatchTable(place / "changes", catalog.latest_changes)
 
+    def exists(self) -> bool:
+        """Whether a snapshot has been begun here."""
+        return self._snapshot.exists()
+
+    def snapshot(self) -> DataFrame:
+        """The rows that the table started from."""
+        if not self._snapshot.is_finished():
+            raise FileNotFoundError(f"No finished snapshot in {self._snapshot.path}")
+        return read_parquet(self._snapshot.spark, self._snapshot.path)
+
     def start_from(self, snapshot: DataFrame) -> None:
         """Store the snapshot, unless an earlier run has."""
         if not self._snapshot.is_finished():
@@ -135,9 +149,7 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``action`` relative to the snapshot."""
-        if not self._snapshot.is_finished():
-            raise FileNotFoundError(f"No finished snapshot in {self._snapshot.path}")
-        snapshot = read_parquet(self._snapshot.spark, self._snapshot.path)
+        snapshot = self.snapshot()
         if not self._changes.next_batch():
             return snapshot.withColumn("action", F.lit("kept"))
         return catalog.apply_changes(snapshot, self._changes.read())
@@ -155,11 +167,15 @@ class MonthlySums:
         return datetime.date.fromisoformat(note) if note else None
 
     def load(self, reviews: DataFrame, leave_open: datetime.date) -> None:
-        """Replace the months from the open one on. Earlier months enter as sums, not as reviews."""
+        """Replace the delivered months, unless they are final.
+
+        All stored months before the first of them enter as sums, not as reviews.
+        """
         since, earlier = self.open_month(), None
         if since is not None:
             reviews = reviews.where(feedback.received_since(since))
-            earlier = self.read().where(F.col("load_month") < since)
+            first_delivered = reviews.agg(F.min(feedback.load_month())).first()[0]
+            earlier = self.read().where(F.col("load_month") < (first_delivered or since))
         writer = feedback.running_sums(reviews, earlier).hint("rebalance", "load_month").write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy("load_month").parquet(self._place.path)

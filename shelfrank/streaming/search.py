@@ -10,6 +10,7 @@ from shelfrank.models.encoders import Encoder, HashingEncoder
 from shelfrank.operators import catalog, embedding, ranking
 from shelfrank.operators.search import Retriever
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
+from shelfrank.sources.indexes import ENCODER_NOTE
 from shelfrank.sources.workspace import Source, Workspace
 from shelfrank.streaming.runner import Output, Pace, maintain
 
@@ -40,7 +41,7 @@ def stream_index_updates(
         return embedding.embed_changes(catalog.clean_changes(batch), encoder)
 
     work = Workspace(spark, data, out)
-    work.pin("streamed_index_encoder", encoder)
+    work.pin(f"{STREAMED_INDEX.name}/{ENCODER_NOTE}", encoder)
     index = replace(STREAMED_INDEX, of_batch=embedded)
     changes = maintain(work, "product_feed", pace, index, FEED_QUARANTINE)
     return catalog.live(changes).select("parent_asin", "feed_id", "title", "embedding")

@@ -31,9 +31,11 @@ from shelfrank.sources.workspace import Inputs, Workspace
 from shelfrank.streaming import reviews, search, tables_sql
 from shelfrank.streaming.runner import Pace
 from tests.support import (
+    Interrupted,
     assert_matches_sql,
     assert_same_rows,
     by_key,
+    interrupt_at_marker,
     read_table,
     rows_of,
     write_tables,
@@ -49,10 +51,6 @@ STREAMS = {
 }
 
 
-class Interrupted(Exception):
-    pass
-
-
 class DisguisedEncoder(HashingEncoder):
     """Passes for the default encoder, whatever its settings."""
 
@@ -64,18 +62,6 @@ def thirds(table: pa.Table) -> list[pa.Table]:
     return [table.take(list(range(start, table.num_rows, 3))) for start in range(3)]
 
 
-def interrupt_at_marker(patch: pytest.MonkeyPatch, *, written: bool) -> None:
-    """Stop a job just before, or just after, it marks a folder as finished."""
-    mark_finished = Location.mark_finished
-
-    def stop(place: Location, *arguments) -> None:
-        if written:
-            mark_finished(place, *arguments)
-        raise Interrupted
-
-    patch.setattr(Location, "mark_finished", stop)
-
-
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_stream_of_one_file_matches_its_sql(spark, shop, job):
     assert_matches_sql(job(spark, shop), STREAMS[job][1], shop)
@@ -207,3 +193,28 @@ def test_new_months_are_merged_without_the_earlier_reviews(spark, messy_shop, tm
     for _ in range(2):
         history = merge(pc.field("received_at") >= datetime(2024, 2, 1))
         assert_matches_sql(history, feedback_sql.MONTHLY_REVIEW_STATS, messy_shop)
+
+
+def test_one_month_at_a_time_with_one_repeated_equals_a_full_load(spark, tmp_path):
+    months = {
+        month: count * [dict(parent_asin="P", rating=4.0, received_at=datetime(2024, month, 9))]
+        for month, count in [(1, 1), (2, 10), (4, 100)]
+    }
+    for month in (1, 2, 2, 4):
+        data = write_tables(tmp_path, reviews=months[month])
+        history = feedback.review_stats_merge(spark, data, data)
+    assert sorted(row["review_count"] for row in rows_of(history)) == [1, 11, 111]
+    write_tables(tmp_path, reviews=sum(months.values(), []))
+    assert_matches_sql(history, feedback_sql.MONTHLY_REVIEW_STATS, tmp_path)
+
+
+def test_reembedded_does_not_depend_on_how_the_feed_is_cut(spark, tmp_path):
+    products = [{"parent_asin": key, "product_text": "old"} for key in "AB"]
+    feed = [
+        {"feed_id": n, "parent_asin": key, "title": title, "changed_at": datetime(2024, 1, n)}
+        for n, key, title in [(1, "A", "new"), (2, "B", "new"), (3, "A", "new"), (4, "B", "old")]
+    ]
+    for batch in (feed[:2], feed[2:]):
+        data = write_tables(tmp_path, products=products, product_feed=batch)
+        index = rows_of(indexing.index_refresh(spark, data, data))
+    assert {row["parent_asin"]: row["reembedded"] for row in index} == {"A": True, "B": False}
