@@ -8,8 +8,7 @@ its other values by their first character, and the last value of a repeated key
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,17 +92,43 @@ def as_integer(node: Column) -> Column:
     return node.try_cast("bigint")
 
 
-def with_members(document: Column, *columns: str) -> Column:
-    """Put a JSON object on one line, with ``columns`` added after its other members.
+def _written_members(inside: Column) -> Column:
+    """Split one line of object members at the commas that lie in no string, list or object."""
 
-    Those are kept as written, unless the object has to be rebuilt because it has one of the new
-    keys already. Strict JSON has raw line breaks only between tokens.
+    def read(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        kept = F.when((state["depth"] == 0) & (token == ","), "\n").otherwise(token)
+        moved = state.withField("depth", state["depth"] + step)
+        return moved.withField("text", F.concat(state["text"], kept))
+
+    tokens = F.regexp_extract_all(inside, F.lit(rf'{_STRING_TOKEN}|[^"{{}}\[\],]++|.'), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.split(F.aggregate(tokens, start, read)["text"], "\n")
+
+
+def with_members(document: Column, replaced: Sequence[str], if_absent: str) -> Column:
+    """Put a JSON object on one line, and add the named columns after its other members.
+
+    Its own top-level members with a ``replaced`` name go, while one called ``if_absent`` stays in
+    place of that column. All else is kept as written; strict JSON has raw line breaks only between
+    tokens.
     """
-    may_clash = reduce(operator.or_, (document.contains(f'"{name}"') for name in columns))
-    parsed = F.from_json(document, "map<string, variant>")
-    rebuilt = F.to_json(F.map_filter(parsed, lambda key, _: ~key.isin(*columns)))
-    kept = F.coalesce(F.when(may_clash, rebuilt), _trimmed(document))
-    one_line = F.replace(F.replace(kept, F.lit("\n")), F.lit("\r"))
-    added = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    left_open = F.left(one_line, F.length(one_line) - 1)
-    return F.concat(left_open, F.lit(","), F.substr(added, F.lit(2)))
+
+    def inside(text: Column) -> Column:
+        return F.substr(text, F.lit(2), F.length(text) - 2)
+
+    def written(*names: str) -> Column:
+        return inside(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}))
+
+    def may_name(*names: str) -> Column:
+        return document.rlike(rf'"(?:{"|".join(names)})"|\\u00[5-7]')
+
+    def stays(member: Column) -> Column:
+        return ~F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}")))[0].isin(*replaced)
+
+    members = inside(F.replace(F.replace(_trimmed(document), F.lit("\n")), F.lit("\r")))
+    others = F.array_join(F.filter(_written_members(members), stays), ",")
+    kept = F.when(may_name(*replaced), others).otherwise(members)
+    is_present = may_name(if_absent) & F.array_contains(F.json_object_keys(document), if_absent)
+    everything = F.concat_ws(",", kept, F.when(~is_present, written(if_absent)), written(*replaced))
+    return F.concat(F.lit("{"), everything, F.lit("}"))

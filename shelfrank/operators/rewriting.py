@@ -119,8 +119,9 @@ def polish(valid: DataFrame) -> DataFrame:
 
 
 def polished_documents(polished: DataFrame) -> DataFrame:
-    """One line of JSON per report: every original field, then its id and the polished texts."""
-    line = strict_json.with_members(F.col("report_json"), "report_id", *POLISHED_TEXTS, "polished")
+    """One JSON line per report: every original field, its id unless it has one, and the polish."""
+    polish_fields = (*POLISHED_TEXTS, "polished")
+    line = strict_json.with_members(F.col("report_json"), polish_fields, if_absent="report_id")
     return polished.select(line.alias("value"))
 
 

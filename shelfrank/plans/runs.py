@@ -82,7 +82,8 @@ def search_to_report(
         return search.with_titles(retriever.nearest(requests), products)
 
     searched = ["search_requests", "product_vectors", "products"]
-    semantic = stages.table("semantic_results", retrieve, searched, (settings.candidates, size))
+    retrieval = (settings.candidates, size, settings.recall)
+    semantic = stages.table("semantic_results", retrieve, searched, retrieval)
     personalize = partial(_hybrid_results, semantic, requests, model, settings)
     blended = ["semantic_results", "user_model", "item_model"]
     hybrid = stages.table("hybrid_results", personalize, blended, settings)

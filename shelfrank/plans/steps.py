@@ -16,7 +16,8 @@ from shelfrank.operators import embedding, evaluation, lookups, ratings, rewriti
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.session import run_together
 from shelfrank.settings import AlsSettings
-from shelfrank.sources.formats import read_json, write_lines
+from shelfrank.sources.formats import write_lines
+from shelfrank.sources.indexes import open_index, write_index
 from shelfrank.sources.layout import spread
 from shelfrank.sources.model_store import load_model, save_model
 from shelfrank.sources.stages import Stages
@@ -24,11 +25,6 @@ from shelfrank.sources.workspace import Workspace
 
 _log = logging.getLogger(__name__)
 
-_POLISHED = (
-    "report_id long, query string, overview_polished string, why_best_overall_polished string, "
-    "polished boolean"
-)
-
 
 class RatingMatrix(NamedTuple):
     """Ratings by id, the two lookups, and the same ratings by index."""
@@ -46,13 +42,14 @@ class RatingMatrix(NamedTuple):
 
 def latest_ratings(work: Workspace) -> DataFrame:
     """Each user's current rating of each product, from the ``reviews`` table."""
-    return ratings.latest_ratings(spread(work.read("reviews"), by=ratings.PAIR))
+    reviews = work.read("reviews", unused=["helpful_vote", "verified_purchase", "received_at"])
+    return ratings.latest_ratings(spread(reviews, by=ratings.PAIR))
 
 
-def rating_matrix(
+def ratings_and_lookups(
     stages: Stages, latest: DataFrame, minimum: int, hold_out: bool = False
-) -> RatingMatrix:
-    """Store the filtered ratings, lookups and coded ratings; ``hold_out`` adds their ``split``."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the filtered ratings and both lookups; ``hold_out`` adds the ratings' ``split``."""
 
     def interactions() -> DataFrame:
         kept = ratings.drop_sparse(latest, minimum)
@@ -64,6 +61,14 @@ def rating_matrix(
 
     rated = stages.table("interactions", interactions, ["reviews"], (minimum, hold_out)).drop("ts")
     users, items = run_together(stages.spark, *(partial(lookup, kind) for kind in lookups.KINDS))
+    return rated, users, items
+
+
+def rating_matrix(
+    stages: Stages, latest: DataFrame, minimum: int, hold_out: bool = False
+) -> RatingMatrix:
+    """Store what ``ratings_and_lookups`` does, and the coded ratings."""
+    rated, users, items = ratings_and_lookups(stages, latest, minimum, hold_out)
     encode = partial(lookups.encode, rated, users, items)
     coded = stages.table("encoded_ratings", encode, after=["user_lookup", "item_lookup"])
     return RatingMatrix(rated, users, items, coded)
@@ -90,6 +95,22 @@ def held_out_error(stages: Stages, matrix: RatingMatrix, model: RatingModel) ->
     return predictions.withColumn("rmse", F.lit(metrics.rmse).cast("double"))
 
 
+def text_index(stages: Stages, products: DataFrame, encoder: Encoder) -> DataFrame:
+    """Store the ``index`` of the catalog's texts."""
+    write = partial(write_index, embedding.build_index(products, encoder), encoder)
+    path = stages.folder("index", write, after=["products"], settings=encoder)
+    return open_index(stages.spark, path, encoder)
+
+
+def search_texts(
+    index: DataFrame, requests: DataFrame, encoder: Encoder, k: int, recall: float
+) -> DataFrame:
+    """Embed the queries, and find their closest products in an index from the same encoder."""
+    embedded = embedding.embed_queries(requests, encoder)
+    nearest = search.Retriever(index, k, encoder.size, recall).nearest(embedded)
+    return search.with_titles(nearest, index)
+
+
 def text_results(
     stages: Stages,
     products: DataFrame,
@@ -99,14 +120,8 @@ def text_results(
     recall: float,
 ) -> DataFrame:
     """Store the ``index``, search it with queries from the same encoder, and store the results."""
-    embed = partial(embedding.build_index, products, encoder)
-    index = stages.table("index", embed, after=["products"], settings=encoder)
-
-    def results() -> DataFrame:
-        embedded = embedding.embed_queries(requests, encoder)
-        nearest = search.Retriever(index, k, encoder.size, recall).nearest(embedded)
-        return search.with_titles(nearest, index)
-
+    index = text_index(stages, products, encoder)
+    results = partial(search_texts, index, requests, encoder, k, recall)
     return stages.table("semantic_results", results, ["index", "search_requests"], (k, recall))
 
 
@@ -118,6 +133,7 @@ def polished_reports(
     if generator is not None:
         answer = partial(rewriting.with_completion, valid, generator)
         valid, after = stages.table("completions", answer, after, generator), ["completions"]
-    documents = rewriting.polished_documents(rewriting.polish(valid))
-    path = stages.folder("polished_reports", partial(write_lines, documents), after)
-    return read_json(stages.spark, path, _POLISHED)
+    polished = rewriting.polish(valid)
+    documents = rewriting.polished_documents(polished)
+    stages.folder("polished_reports", partial(write_lines, documents), after)
+    return polished.select("report_id", "query", *rewriting.POLISHED_TEXTS, "polished")

@@ -203,18 +203,21 @@ def test_written_reports_are_read_as_drafts(spark, small_shop, tmp_path):
     assert polished["overview_polished"] == report["overview"] and not polished["polished"]
 
 
-@pytest.mark.parametrize("extra", ['{"a": [1.5, null, "x"]}', "null", '{"k": 1, "k": 2}'])
-def test_a_report_can_be_polished_again(spark, tmp_path, extra):
-    earlier = {"report_id": "x", "polished": False, "overview_polished": "old"}
-    members = json.dumps({"query": "q", "overview": "o", "why_best_overall": "w", **earlier})
-    report = f'{{"extra": {extra}, {members[1:]}'
+@pytest.mark.parametrize(
+    "extra",
+    ['{"polished": [4.0, 1e400, null]}', r'"polished\", {["', "null", '{"k": 1, "k": 2}'],
+)
+def test_polishing_again_replaces_only_the_polish(spark, tmp_path, extra):
+    own = f'"extra": {extra}, "report_id": "R-7", "query": "polished", "overview": "o"'
+    earlier = r'"polishe\u0064": false, "overview_polished": "old"'
+    report = f'{{{own}, {earlier},\n "why_best_overall": "w"}}'
     answer = json.dumps(dict.fromkeys(TEXTS, "new"))
     draft = {"report_id": 3, "report_json": report, "completion": answer}
     data = write_tables(tmp_path, report_drafts=[draft])
 
     (row,) = rows_of(rewriting.polish_reports(spark, data, data))
 
-    assert list(row.values()) == [3, "q", "new", "new", True]
-    assert json_lines(tmp_path / "polished_reports") == [json.loads(report) | row]
-    if '"k"' not in extra:
-        assert rewriting.polish_reports(spark, data).where("polished").count() == 1
+    assert list(row.values()) == [3, "polished", "new", "new", True]
+    polish = '"overview_polished":"new","why_best_overall_polished":"new","polished":true'
+    written = "".join(shard.read_text() for shard in tmp_path.glob("polished_reports/part-*"))
+    assert written == f'{{{own}, "why_best_overall": "w",{polish}}}\n'

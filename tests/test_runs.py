@@ -9,6 +9,7 @@ import pytest
 
 from shelfrank.plans import explanations_sql, feedback_sql, runs, search_sql
 from shelfrank.rules import Rules
+from shelfrank.settings import RankingSettings
 from shelfrank.sources.schemas import SchemaError
 from shelfrank.sources.workspace import Inputs
 from tests.support import (
@@ -112,5 +113,9 @@ def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, messy_shop,
     runs.search_to_report(spark, data, str(out), rules=Rules(shortlist_size=3))
     assert redone(before, out) == {"reports"}
 
+    before = stamps(out)
+    runs.search_to_report(spark, data, str(out), settings=RankingSettings(recall=0.1))
+    assert redone(before, out) == before.keys()
+
     write_tables(data, search_requests=[])
     assert runs.search_to_report(spark, data, str(out)).isEmpty()
