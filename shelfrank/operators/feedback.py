@@ -14,7 +14,7 @@ from shelfrank.operators.ratings import has_stars
 from shelfrank.operators.skew import join_lookup, top_per_group
 from shelfrank.operators.tagging import with_features
 from shelfrank.rules import Rules
-from shelfrank.session import materialize
+from shelfrank.session import MAX_BLOCK_ROWS, materialize, size_limit
 
 FIGURES = ("avg_rating", "review_count", "total_helpful_votes", "verified_purchase_ratio")
 SUMS = ("rating_sum", "review_count", "total_helpful_votes", "verified_count")
@@ -66,13 +66,24 @@ def with_review_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return products.join(review_stats(reviews), "parent_asin", "left")
 
 
-def enrich(results: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Add buyer figures, text and price to ranked results, never adding or dropping a row."""
+def enrich(
+    results: DataFrame, reviews: DataFrame, products: DataFrame, hits: DataFrame | None = None
+) -> DataFrame:
+    """Add buyer figures, text and price to ranked results, never adding or dropping a row.
+
+    If the results name at most a block of products, only those products' texts and reviews leave
+    their scans. Otherwise each text is shuffled once. ``hits`` may be a table with at least the
+    same products that is cheaper to read than ``results``.
+    """
+    named = materialize((results if hits is None else hits).select("parent_asin").distinct())
+    if named.count() <= size_limit(results.sparkSession, MAX_BLOCK_ROWS):
+        reviews = reviews.join(F.broadcast(named), "parent_asin", "semi")
+        products = products.join(F.broadcast(named), "parent_asin", "semi")
     details = products.select(
         "parent_asin", "product_text", finite_or_null(F.col("price")).alias("price")
     )
-    facts = review_stats(reviews).join(details, "parent_asin", "full")
-    enriched = join_lookup(results, facts, "parent_asin", "left")
+    with_figures = join_lookup(results, review_stats(reviews), "parent_asin", "left")
+    enriched = join_lookup(with_figures, details, "parent_asin", "left")
     return enriched.select(*results.columns, *FIGURES, "product_text", "price")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from shelfrank.operators.columns import null_non_finite
 from shelfrank.operators.lookups import ITEM, USER
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.search import Retriever, with_titles
-from shelfrank.operators.skew import Groups, top_per_group
+from shelfrank.operators.skew import Groups
 from shelfrank.operators.tiles import Comparison, Layout
 from shelfrank.settings import VECTOR_SIZE, RankingSettings
 
@@ -126,9 +126,16 @@ def personalized_search(
 
 
 def top_results(results: DataFrame, k: int) -> DataFrame:
-    """Rank each request's ``k`` best stored results, counting copies once and NaN as null."""
-    distinct = null_non_finite(results.dropDuplicates(["request_id", "parent_asin"]))
-    return top_per_group(distinct, ["request_id"], best_first(), k)
+    """Rank each request's ``k`` best stored results, counting copies once and NaN as null.
+
+    Copies tie in every respect, so they share a dense rank. Spark cuts each partition to that rank
+    before it shuffles anything, and the first of each tie stays.
+    """
+    in_order = Window.partitionBy("request_id").orderBy(*best_first())
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    places = {"rank": F.dense_rank().over(in_order), "_is_first": is_first}
+    ranked = null_non_finite(results).withColumns(places)
+    return ranked.where((F.col("rank") <= k) & F.col("_is_first")).drop("_is_first")
 
 
 def preview(results: DataFrame, k: int) -> DataFrame:

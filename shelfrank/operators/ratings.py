@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,37 +64,16 @@ def drop_sparse(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     return kept.select(ratings.columns)
 
 
-def k_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
-    """Prune until every user and product has ``minimum`` ratings, and add both counts.
-
-    The ratings are stored once. A pass rewrites only the counts: it drops the ids that have fallen
-    short, and takes their ratings off the counts of the ids that remain.
-    """
-    ratings = materialize(ratings)
-    counts = materialize(id_counts(ratings))
-    falls_short = F.col("count") < minimum
-    while found := counts.where(falls_short).count():
-        ledger = counts.where(~falls_short)
-        for key, other in (PAIR, PAIR[::-1]):
-            dropped = broadcast_if_small(_of_column(counts.where(falls_short), key), found)
-            lost = _mentions(join_lookup(ratings, dropped, key, "semi"), other)
-            ledger = ledger.unionByName(lost, allowMissingColumns=True)
-        remaining = F.max("count") - F.count_if(F.col("count").isNull())
-        counts = materialize(ledger.groupBy("column", "id").agg(remaining.alias("count")).dropna())
-    core = ratings
-    for key, name in zip(PAIR, ("user_ratings", "item_ratings")):
-        core = join_lookup(core, _of_column(counts, key).withColumnRenamed("count", name), key)
-    return core.select(*ratings.columns, "user_ratings", "item_ratings")
-
-
 def rating_counts(ratings: DataFrame, key: str, name: str = "rating_count") -> DataFrame:
     """The number of ratings per user or per product."""
     return ratings.groupBy(key).agg(F.count("*").alias(name))
 
 
-def with_split(ratings: DataFrame, train_percent: int = 80, seed: int = 42) -> DataFrame:
+def with_split(
+    ratings: DataFrame, train_percent: int = 80, seed: int = 42, pair: Sequence[str] = PAIR
+) -> DataFrame:
     """Add ``split``, ``train`` or ``test``. It depends on nothing but the seed and the pair."""
-    draw = stable_percentile(F.concat_ws("|", F.lit(str(seed)), *PAIR))
+    draw = stable_percentile(F.concat_ws("|", F.lit(str(seed)), *pair))
     return ratings.withColumn("split", F.when(draw < train_percent, "train").otherwise("test"))
 
 

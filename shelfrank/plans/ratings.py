@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import lookups, ratings
+from shelfrank.operators.k_core import k_core
 from shelfrank.plans import steps
-from shelfrank.session import run_together
+from shelfrank.session import materialize, run_together
 from shelfrank.settings import MIN_RATINGS, SPOT_CHECK_USERS
 from shelfrank.sources.incremental import BatchTable
 from shelfrank.sources.stages import Stages
@@ -39,7 +40,7 @@ def k_core_interactions(
 ) -> DataFrame:
     """Find the largest set of ratings in which every user and product still has the minimum."""
     latest = steps.latest_ratings(Workspace(spark, data))
-    return ratings.k_core(latest.drop("ts"), minimum)
+    return k_core(latest.drop("ts"), minimum)
 
 
 def encode_ratings(
@@ -48,11 +49,13 @@ def encode_ratings(
     """Give users and products gapless indexes and code the filtered ratings with them.
 
     Writes ``interactions``, ``user_lookup``, ``item_lookup`` and ``encoded_ratings``, and returns
-    the last decoded through the lookups.
+    the last together with its ids.
     """
     work = Workspace(spark, data, out)
-    matrix = steps.rating_matrix(Stages(work, resume=False), steps.latest_ratings(work), minimum)
-    return lookups.decode(matrix.coded, matrix.users, matrix.items)
+    stages, latest = Stages(work, resume=False), steps.latest_ratings(work)
+    indexed = materialize(lookups.with_indexes(*steps.ratings_and_lookups(stages, latest, minimum)))
+    work.store(indexed.drop(*ratings.PAIR), "encoded_ratings")
+    return indexed
 
 
 def split_ratings(

@@ -7,11 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfrank.operators import k_core
+from shelfrank.operators.feedback import enrich
 from shelfrank.operators.neighbors import VECTOR, Search
+from shelfrank.operators.recommending import tile_candidates
 from shelfrank.operators.skew import Groups, join_lookup, number_rows, top_per_group
-from shelfrank.plans import catalog, explanations, feedback, ranking, rewriting, search
+from shelfrank.plans import catalog, explanations, feedback, ranking, ratings, rewriting, search
 from shelfrank.session import MAX_BLOCK_ROWS, MAX_GROUP_ROWS, new_folder, shared_folder
-from tests.support import assert_same_rows, rows_of, session_settings
+from shelfrank.sources.workspace import Workspace
+from tests.support import assert_same_rows, rows_of, session_settings, write_tables
 
 
 def plan_of(frame) -> str:
@@ -103,10 +107,57 @@ def test_scaling_and_ranking_reuse_the_shuffle_of_the_request_join(spark, shop):
     assert "row_number" in after_the_join and "Exchange" not in after_the_join
 
 
-def test_reports_need_no_shuffle_after_the_shortlist(spark, shop):
+def test_reports_are_cut_to_the_shortlist_before_their_only_shuffle(spark, shop, monkeypatch):
+    monkeypatch.setattr(explanations, "spread", lambda scan, by: scan)
     shortlist = explanations.shortlist(spark, shop)
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(shortlist))
-    assert shuffles(explanations.overview_text(spark, shop)) == shuffles(shortlist) == 2
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(shortlist).split("Exchange ")[1])
+    assert shuffles(explanations.overview_text(spark, shop)) == shuffles(shortlist) == 1
+
+
+@pytest.mark.parametrize("block_rows", [5, 1000])
+def test_enriching_moves_only_the_needed_texts_or_else_each_once(spark, shop, block_rows):
+    work = Workspace(spark, shop)
+    results = work.read("search_hits").limit(20)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BLOCK_ROWS: block_rows}
+    with session_settings(spark, limits):
+        plan = plan_of(enrich(results, work.read("reviews"), work.read("products")))
+    top_join = re.search(r"\n( *)\+- SortMergeJoin", plan)
+    _, catalog_side = plan.split(f"\n{top_join[1]}   +- ")
+    assert "FullOuter" not in plan and "product_text" in catalog_side
+    assert len(re.findall(r"\bExchange ", catalog_side)) == 1
+    assert ("LeftSemi" in catalog_side) == (block_rows > 20)
+
+
+@pytest.mark.parametrize(("block_rows", "tiles"), [(1000, 1), (100, 5)])
+def test_a_heavy_user_gets_at_most_k_candidates_from_a_tile(spark, block_rows, tiles):
+    numbers = spark.range(0, 500, numPartitions=1)
+    items = numbers.selectExpr("string(id) AS parent_asin", f"array(id + 0D) AS {VECTOR}")
+    users = spark.sql(f"SELECT 'heavy' AS user_id, array(1D) AS {VECTOR}")
+    seen = spark.range(200, 600).selectExpr("'heavy' AS user_id", "string(id) AS parent_asin")
+    with session_settings(spark, {MAX_BLOCK_ROWS: block_rows}):
+        found = rows_of(tile_candidates(Search(3, 1, "score", cosine=False), users, items, seen))
+    assert len(found) == 3 * tiles
+    assert sorted(row["score"] for row in found)[-3:] == [197, 198, 199]
+
+
+def test_a_late_pruning_round_reads_only_the_buckets_of_fallen_ids(spark, tmp_path, monkeypatch):
+    square = [(f"{user}", f"P{-item}") for user in range(6) for item in range(6)]
+    chain = [(f"U{i}", f"P{i + step}") for i in range(3) for step in (0, 1)]
+    reviews = [{"user_id": u, "parent_asin": p, "rating": 4.0} for u, p in square + chain]
+    rounds, leaving = [], k_core._Links.leaving
+
+    def recording(links, nodes):
+        rounds.append(leaving(links, nodes))
+        return rounds[-1]
+
+    monkeypatch.setattr(k_core._Links, "leaving", recording)
+
+    core = ratings.k_core_interactions(spark, write_tables(tmp_path, reviews=reviews), minimum=2)
+
+    assert sorted((row.user_id, row.parent_asin) for row in core.collect()) == sorted(square)
+    assert len(rounds) == len(chain) + 1
+    for links in rounds[:-1]:
+        assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d+", plan_of(links))
 
 
 def test_few_requests_go_to_a_large_index_without_shuffling_it(spark, shop):
