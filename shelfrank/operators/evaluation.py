@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,24 @@ def split_errors(split: DataFrame, model: RatingModel) -> DataFrame:
     )
 
 
+def compare_models(test: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:
+    """Per named model, how many ratings it can score, and its error on those that all can."""
+    for name, model in models.items():
+        test = model.predict(test, keep_cold=True).withColumnRenamed("prediction", name)
+    is_shared = F.size(F.array_compact(F.array(*models))) == len(models)
+    rows = (
+        F.struct(
+            F.lit(name).alias("model"),
+            F.count("*").alias("test_rows"),
+            F.count(name).alias("scored_rows"),
+            F.count_if(is_shared).alias("shared_rows"),
+            rmse(F.when(is_shared, F.col(name)), F.col("rating")).alias("rmse"),
+        )
+        for name in models
+    )
+    return test.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def monthly_errors(latest: DataFrame, model: RatingModel) -> DataFrame:
     """Coverage and error per month of writing, for ``undated`` ratings, and over ``all``."""
     month = F.coalesce(F.date_format(F.col("ts").cast("date"), "yyyy-MM"), F.lit("undated"))

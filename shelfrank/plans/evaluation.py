@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import evaluation, ranking, ratings
+from shelfrank.operators.backtest import backtest
 from shelfrank.operators.skew import Groups
 from shelfrank.plans import steps
 from shelfrank.session import materialize, run_together
@@ -39,6 +40,22 @@ def user_ndcg(spark: SparkSession, data: Source, *, depth: int = 10) -> DataFram
     return evaluation.ndcg(scored, Groups.measure(work.read("reviews"), "user_id"), depth)
 
 
+def recommendation_backtest(
+    spark: SparkSession,
+    data: Source,
+    out: str | None = None,
+    *,
+    cutoff: str = "2024-10-01",
+    k: int = 10,
+) -> DataFrame:
+    """Test whether the model's top ``k`` beats the best sellers at foreseeing what shoppers liked.
+
+    Reviews from ``cutoff`` on are the future. Writes the two rows to ``backtest_report``.
+    """
+    work = Workspace(spark, data, out)
+    return work.store(backtest(work.read("reviews"), work.model(), cutoff, k), "backtest_report")
+
+
 def cold_start_coverage(spark: SparkSession, data: Source) -> DataFrame:
     """Account, per request, for the candidates that personalization has to drop."""
     work = Workspace(spark, data)

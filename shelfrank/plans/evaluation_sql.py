@@ -99,3 +99,35 @@ WITH weights AS (SELECT range::INT AS alpha_pct FROM range(0, 101, 10)), marked
 SELECT alpha_pct, count(place) AS judged_requests, avg(1 / place) AS mrr,
     avg((place <= 10)::INT) AS hit_rate_10
 FROM weights LEFT JOIN firsts USING (alpha_pct) GROUP BY alpha_pct"""
+
+BACKTEST_MEASURES = f"""
+WITH history AS (
+    SELECT DISTINCT user_id, parent_asin FROM {sql.USABLE_REVIEWS}
+    WHERE ts IS NULL OR ts < TIMESTAMP '2024-10-01'
+), candidates AS (
+    SELECT user_id, parent_asin, list_dot_product(u.v, p.v) AS model,
+        coalesce(reviewers, 0)::DOUBLE AS popular, coalesce(best >= 4, false) AS is_target
+    FROM {sql.USER_FACTORS} u CROSS JOIN {sql.ITEM_FACTORS} p
+    ANTI JOIN history USING (user_id, parent_asin)
+    LEFT JOIN (SELECT parent_asin, count(*) AS reviewers FROM history GROUP BY ALL)
+        USING (parent_asin)
+    LEFT JOIN (
+        SELECT user_id, parent_asin, max(rating) AS best FROM {sql.USABLE_REVIEWS} GROUP BY ALL
+    ) USING (user_id, parent_asin)
+), lists AS (
+    SELECT *, {sql.rank("method, user_id", "score DESC, parent_asin")} AS place,
+        sum(is_target::INT) OVER (PARTITION BY method, user_id)::BIGINT AS targets
+    FROM (UNPIVOT candidates ON model, popular INTO NAME method VALUE score)
+    QUALIFY place <= 10 AND targets > 0
+), users AS (
+    SELECT method, sum(is_target::INT) AS hits, sum(is_target::INT) / targets AS recall,
+        sum(is_target::INT / log2(place + 1)) / sum((place <= targets)::INT / log2(place + 1))
+            AS ndcg
+    FROM lists GROUP BY method, user_id, targets
+)
+SELECT method, count(hits) AS judged_users, coalesce(sum(hits), 0)::BIGINT AS hits,
+    (SELECT count(DISTINCT parent_asin) FROM lists WHERE lists.method = methods.method)
+        AS products_shown,
+    avg(recall) AS recall_10, avg(ndcg) AS ndcg_10
+FROM (VALUES ('model'), ('popular')) methods(method) LEFT JOIN users USING (method)
+GROUP BY method"""

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import feedback, ranking
+from shelfrank.operators import feedback, lookups, ranking
 from shelfrank.operators.recommending import recommend
 from shelfrank.operators.search import Retriever
 from shelfrank.session import materialize
@@ -52,6 +52,26 @@ def hybrid_rank(
     return work.store(ranked, "hybrid_results")
 
 
+def imported_model_rank(
+    spark: SparkSession,
+    data: Source,
+    out: str | None = None,
+    *,
+    settings: RankingSettings = RankingSettings(),
+) -> DataFrame:
+    """Like ``hybrid_rank``, with the indexes by which another program knows each user and product.
+
+    Name the folder that MLlib saved as the model, and its lookups as ``user_lookup`` and
+    ``item_lookup``; none of them is changed. Writes ``hybrid_results``.
+    """
+    work = Workspace(spark, data, out)
+    ranked = _personalized_hits(work, settings, keep_cold=False).select(*ranking.HYBRID_COLUMNS)
+    tables = (work.read(f"{kind.name}_lookup").select(kind.id, kind.idx) for kind in lookups.KINDS)
+    indexed = lookups.with_indexes(ranked, *tables)
+    keys = ("request_id", "parent_asin", "user_id")
+    return work.store(indexed.select(*keys, *indexed.drop(*keys).columns), "hybrid_results")
+
+
 def hybrid_rank_cold_start(
     spark: SparkSession, data: Source, *, settings: RankingSettings = RankingSettings()
 ) -> DataFrame:
@@ -72,11 +92,11 @@ def enrich_results(
     Writes ``enriched_results`` and the same rows as ``enriched_results_csv``.
     """
     work = Workspace(spark, data, out)
-    requests = work.read("search_requests")
+    hits, requests = work.read("search_hits"), work.read("search_requests")
     reviews, products = work.read("reviews"), work.read("products")
-    ranked = ranking.personalize(work.read("search_hits"), requests, work.model(), settings)
+    ranked = ranking.personalize(hits, requests, work.model(), settings)
     ranked = ranked.select(*ranking.HYBRID_COLUMNS, "query")
-    enriched = work.store(feedback.enrich(ranked, reviews, products), "enriched_results")
+    enriched = work.store(feedback.enrich(ranked, reviews, products, hits), "enriched_results")
     write_csv(enriched, work.path("enriched_results_csv"))
     placed = ["request_id", "parent_asin", "rank", "title", "final_score"]
     return enriched.select(*placed, *feedback.FIGURES, "product_text", "price")

@@ -2,7 +2,7 @@
 
 from shelfrank.plans import expressions_sql as sql
 from shelfrank.plans.catalog_sql import PRICE_BUCKETS, PRODUCT_FEATURES
-from shelfrank.plans.indexing_sql import TEXT_INDEX
+from shelfrank.plans.indexing_sql import REFRESHED_INDEX, TEXT_INDEX
 
 _CLOSEST_FIRST = "semantic_score DESC, parent_asin"
 
@@ -11,14 +11,21 @@ _ALL_SCORES = f"""(
     FROM {sql.REQUEST_VECTORS} q, {sql.PRODUCT_VECTORS} p
 )"""
 
-TEXT_MATCHES = f"""
-SELECT request_id, {sql.rank("request_id", _CLOSEST_FIRST)} AS rank, * EXCLUDE (request_id)
-FROM (
-    SELECT request_id, parent_asin, title,
-        {sql.cosine("q.embedding", "p.embedding")} AS semantic_score
-    FROM {sql.hashed_vectors("search_requests", "query")} q, ({TEXT_INDEX}) p
-)
-QUALIFY rank <= 100"""
+
+def _text_matches(index: str) -> str:
+    return f"""
+    SELECT request_id, {sql.rank("request_id", _CLOSEST_FIRST)} AS rank, * EXCLUDE (request_id)
+    FROM (
+        SELECT request_id, parent_asin, title,
+            {sql.cosine("q.embedding", "p.embedding")} AS semantic_score
+        FROM {sql.hashed_vectors("search_requests", "query")} q, ({index}) p
+    )
+    QUALIFY rank <= 100"""
+
+
+TEXT_MATCHES = _text_matches(TEXT_INDEX)
+
+REFRESHED_TEXT_MATCHES = _text_matches(REFRESHED_INDEX)
 
 NEAREST_PRODUCTS = f"""
 SELECT request_id, rank, parent_asin, title, semantic_score

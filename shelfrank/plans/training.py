@@ -16,9 +16,9 @@ from shelfrank.operators import evaluation, lookups, ratings, training
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.recommending import recommend
 from shelfrank.plans import steps
-from shelfrank.session import run_together
+from shelfrank.session import materialize, run_together
 from shelfrank.settings import MIN_RATINGS, SPOT_CHECK_USERS, VECTOR_SIZE, AlsSettings
-from shelfrank.sources.model_store import publish_model, save_model
+from shelfrank.sources.model_store import live_version, load_model, publish_model, save_model
 from shelfrank.sources.stages import Stages
 from shelfrank.sources.workspace import Source, Workspace
 
@@ -53,6 +53,63 @@ def train_als(
     return predictions
 
 
+def train_from_encoded(
+    spark: SparkSession, data: Source, out: str | None = None, *, als: AlsSettings = AlsSettings()
+) -> DataFrame:
+    """Like ``train_als``, from ``encoded_ratings`` and the two lookups of another program.
+
+    The indexes stay as given, and decide which ratings are held out. Ratings without both indexes
+    or without 1 to 5 stars are skipped. Writes ``model`` and what ``train_als`` writes after it.
+    """
+    work = Workspace(spark, data, out)
+    stages, indexes = Stages(work, resume=False), [kind.idx for kind in lookups.KINDS]
+    users, items = (work.read(f"{k.name}_lookup").select(k.id, k.idx) for k in lookups.KINDS)
+    usable = work.read("encoded_ratings").select(*indexes, "rating").where(ratings.has_stars())
+    coded = ratings.with_split(usable.dropna(), pair=indexes)
+
+    def fit_and_save(path: str) -> None:
+        train = ratings.side(coded, "train")
+        save_model(training.fit_under_given_indexes(train, users, items, als), path)
+
+    model = load_model(spark, stages.folder("model", fit_and_save))
+    sample = materialize(model.trained(lookups.USER).orderBy("user_idx").limit(SPOT_CHECK_USERS))
+    work.store(recommend(model, _SPOT_CHECK_PRODUCTS, sample), "sample_recommendations")
+    matrix = steps.RatingMatrix(lookups.decode(coded, users, items), users, items, coded)
+    predictions = steps.held_out_error(stages, matrix, model)
+    return predictions.select(*indexes, *predictions.drop(*indexes).columns)
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data: Source,
+    out: str | None = None,
+    *,
+    als: AlsSettings = AlsSettings(),
+    minimum: int = MIN_RATINGS,
+) -> DataFrame:
+    """Train a candidate, and make it the ``live_model`` only if it predicts better.
+
+    The first run publishes the given model as the live one. Both are measured on the held-out
+    ratings that both can score, and a tie keeps the current model. The candidate stays in
+    ``model``, and the comparison with its decision is written to ``promotion_report``.
+    """
+    work = Workspace(spark, data, out)
+    stages, live = Stages(work, resume=False), work.path("live_model")
+    if not live_version(spark, live):
+        save_model(work.model(), live)
+    version_before = live_version(spark, live)
+    matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum, hold_out=True)
+    candidate = steps.saved_model(stages, matrix, als)
+    models = {"current": load_model(spark, live), "candidate": candidate}
+
+    compared = materialize(evaluation.compare_models(ratings.side(matrix.ratings, "test"), models))
+    errors = {row.model: row.rmse for row in compared.collect()}
+    if errors["candidate"] is not None and errors["candidate"] < errors["current"]:
+        save_model(candidate, live)
+    winner = "current" if live_version(spark, live) == version_before else "candidate"
+    return work.store(compared.withColumn("is_live", F.col("model") == winner), "promotion_report")
+
+
 def als_refit(
     spark: SparkSession,
     data: Source,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.sources.files import Location, literal_path
@@ -76,6 +77,17 @@ def write_json(table: DataFrame, path: str) -> DataFrame:
     return read_json(table.sparkSession, path, table.schema)
 
 
+def write_document(row: DataFrame, path: str) -> DataFrame:
+    """Overwrite a file with at most one row as indented JSON, and return a scan of it.
+
+    Without a row, the file holds an empty list.
+    """
+    options = {"pretty": "true", "ignoreNullFields": "false"}
+    (document,) = row.select(F.to_json(F.struct("*"), options)).first() or ["[]"]
+    Location(row.sparkSession, path).write_bytes(f"{document}\n".encode())
+    return read_json(row.sparkSession, path, row.schema, indented=True)
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Overwrite a folder with the values of a single text column."""
     _overwriting(lines, path).text(path)

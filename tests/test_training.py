@@ -1,5 +1,6 @@
 """Fitted factors, checked by held-out accuracy and against direct solutions."""
 
+import hashlib
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -23,14 +24,17 @@ from shelfrank.settings import AlsSettings
 from shelfrank.sources.model_store import import_mllib_model, load_model, save_model
 from shelfrank.sources.workspace import Inputs, Workspace
 from tests.support import (
+    Interrupted,
     assert_same_rows,
     by_key,
+    interrupt_at_marker,
     rows_of,
     run_sql,
     saved_factors,
     session_settings,
     stored_rows,
     vectors_by_key,
+    write_tables,
 )
 
 
@@ -66,12 +70,73 @@ def test_trained_model_beats_the_mean_on_held_out_ratings(spark, shop, tmp_path)
     assert Counter(row["user_id"] for row in recommended) == dict.fromkeys(sampled, 10)
 
 
-def test_splitting_the_most_rated_ids_costs_no_accuracy(spark, shop):
-    whole = training.train_als(spark, shop).toArrow()
+def test_predictions_do_not_depend_on_the_size_limits(spark, shop):
     with session_settings(spark, {MAX_BLOCK_ROWS: 200}):
-        split = training.train_als(spark, shop).toArrow()
-    assert split.num_rows == whole.num_rows
-    assert split["rmse"][0].as_py() == pytest.approx(whole["rmse"][0].as_py(), rel=0.02)
+        in_small_blocks = rows_of(training.train_als(spark, shop))
+    assert_same_rows(in_small_blocks, rows_of(training.train_als(spark, shop)))
+
+
+def test_training_from_encoded_ratings_keeps_wide_and_gappy_indexes(spark, shop, tmp_path):
+    coded = rows_of(run_sql(ratings_sql.ENCODED_RATINGS, shop))
+    for row in coded:
+        row["user_idx"], row["item_idx"] = 2**40 - 7 * row["user_idx"], 3 * row["item_idx"]
+    tables = {
+        f"{kind.name}_lookup": list({row[kind.id]: row for row in coded}.values())
+        for kind in lookups.KINDS
+    }
+    data = write_tables(tmp_path, encoded_ratings=[*coded, {"rating": 5.0}], **tables)
+
+    result = rows_of(training.train_from_encoded(spark, data, data, als=AlsSettings(blocks=2)))
+
+    def is_held_out(row: dict) -> bool:
+        digest = hashlib.md5(f"42|{row['user_idx']}|{row['item_idx']}".encode()).hexdigest()
+        return int(digest[:8], 16) % 100 >= 80
+
+    users, items = saved_factors(tmp_path / "model")
+    assert users.keys() == {row["user_id"] for row in coded if not is_held_out(row)}
+    expected = [
+        {**row, "prediction": float(users[row["user_id"]] @ items[row["parent_asin"]])}
+        for row in filter(is_held_out, coded)
+        if row["user_id"] in users and row["parent_asin"] in items
+    ]
+    error = rmse(row["prediction"] - row["rating"] for row in expected)
+    assert_same_rows(result, [{**row, "rmse": error} for row in expected])
+    assert error < 0.9 * np.std([row["rating"] for row in expected])
+    indexes = {row["user_id"]: row["user_idx"] for row in coded}
+    recommended = stored_rows(tmp_path / "sample_recommendations")
+    assert len(recommended) == 5000
+    assert all(row["user_idx"] == indexes[row["user_id"]] for row in recommended)
+
+
+def test_only_a_better_candidate_goes_live(spark, shop, tmp_path):
+    def retrain(**settings) -> dict:
+        als = AlsSettings(**settings)
+        report = training.retrain_and_promote(spark, shop, str(tmp_path), als=als)
+        return by_key(report, "model")
+
+    report = retrain()
+
+    models = {
+        "current": [vectors_by_key(side, shop) for side in (sql.USER_FACTORS, sql.ITEM_FACTORS)],
+        "candidate": saved_factors(tmp_path / "live_model"),
+    }
+    test = [r for r in rows_of(run_sql(ratings_sql.SPLIT_RATINGS, shop)) if r["split"] == "test"]
+    errors = {
+        name: {
+            n: users[row["user_id"]] @ items[row["parent_asin"]] - row["rating"]
+            for n, row in enumerate(test)
+            if row["user_id"] in users and row["parent_asin"] in items
+        }
+        for name, (users, items) in models.items()
+    }
+    shared = errors["current"].keys() & errors["candidate"].keys()
+    for name, own in errors.items():
+        figures = [len(test), len(own), len(shared), pytest.approx(rmse(own[n] for n in shared))]
+        assert list(report[name].values()) == [name, *figures, name == "candidate"]
+
+    report = retrain(regularization=5.0, iterations=1)
+    assert report["current"]["is_live"] and not report["candidate"]["is_live"]
+    assert load_model(spark, str(tmp_path / "live_model")).settings == AlsSettings()
 
 
 def test_refit_explains_all_filtered_ratings(spark, shop):
@@ -168,12 +233,29 @@ def test_a_new_model_replaces_the_old_one_and_a_damaged_one_is_refused(spark, sh
     new = load_model(spark, str(path))
     assert (new.users.count(), new.items.count(), new.settings) == (2, 3, AlsSettings(seed=1))
 
-    for lost in (next(path.glob("part-*")), path / "_FINISHED"):
-        content = lost.read_bytes()
-        lost.unlink()
-        with pytest.raises(FileNotFoundError, match="not complete"):
-            load_model(spark, str(path))
-        lost.write_bytes(content)
+    next(max(path.iterdir()).glob("part-*")).unlink()
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        load_model(spark, str(path))
+
+
+def test_a_stop_while_saving_leaves_the_earlier_model_in_force(spark, small_shop, tmp_path):
+    old = Workspace(spark, small_shop).model()
+    new = RatingModel(old.users.limit(2), old.items, AlsSettings(seed=1))
+
+    def stop_while_saving() -> None:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
+            interrupt_at_marker(patch, written=False)
+            save_model(new, str(tmp_path))
+
+    stop_while_saving()
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        load_model(spark, str(tmp_path))
+    save_model(old, str(tmp_path))
+    stop_while_saving()
+    in_use = load_model(spark, str(tmp_path))
+    save_model(new, str(tmp_path))
+    assert (in_use.settings, in_use.users.count()) == (old.settings, old.users.count())
+    assert load_model(spark, str(tmp_path)).users.count() == 2
 
 
 def test_jobs_follow_a_saved_model_and_its_cold_start_setting(spark, messy_shop, tmp_path):
