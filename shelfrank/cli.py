@@ -7,13 +7,14 @@ import dataclasses
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelfrank.models.batching import ship_folder
 from shelfrank.models.encoders import OnnxEncoder
-from shelfrank.models.generators import OnnxGenerator
 from shelfrank.plans import (
     catalog,
     diagnostics,
@@ -27,6 +28,7 @@ from shelfrank.plans import (
     rewriting,
     runs,
     search,
+    single_query,
     training,
 )
 from shelfrank.session import build_session
@@ -50,16 +52,17 @@ _JOB_MODULES = (
     monitoring,
     diagnostics,
     runs,
+    single_query,
     review_streams,
     search_streams,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -72,15 +75,15 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in offered.items())
     parser = argparse.ArgumentParser(
         prog="shelfrank",
         epilog="jobs:\n" + "\n".join(listing).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     many = {"action": "append", "default": [], "type": _assignment}
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=offered, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", help="folder that holds the input tables as NAME.parquet")
     parser.add_argument("--table", metavar="NAME=PATH", help="read one table elsewhere", **many)
     parser.add_argument("--model", help="saved model to use instead of the two model tables")
@@ -88,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--set", metavar="OPTION=VALUE", help="such as k=5 or als.rank=20", **many)
     parser.add_argument("--encoder", metavar="FOLDER", help="ONNX sentence encoder")
     parser.add_argument("--encoder-size", type=int, default=384, help="elements of its vectors")
-    parser.add_argument("--generator", metavar="FOLDER", help="ONNX language model")
+    parser.add_argument("--generator", metavar="MODULE:CLASS", help="language model plug-in")
     parser.add_argument("--master", help="Spark master, if not started by spark-submit")
     return parser
 
@@ -108,12 +111,13 @@ def _with_overrides(options: Mapping[str, object], overrides: Sequence[tuple[str
     return options
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    offered = jobs(modules)
+    parser = _parser(offered)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
-    job = jobs()[arguments.job]
+    job = offered[arguments.job]
     parameters = inspect.signature(job).parameters
     options = {name: p.default for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY}
     for name in ("encoder", "generator"):
@@ -127,11 +131,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         folder = ship_folder(spark, arguments.encoder)
         options["encoder"] = OnnxEncoder(folder, arguments.encoder_size)
     if arguments.generator:
-        options["generator"] = OnnxGenerator(ship_folder(spark, arguments.generator))
+        options["generator"] = pkgutil.resolve_name(arguments.generator)()
     try:
         options = _with_overrides(options, arguments.set)
     except ValueError as problem:
         parser.error(str(problem))
+    for name, value in options.items():
+        if value is inspect.Parameter.empty:
+            parser.error(f"{arguments.job} needs --set {name}=VALUE")
     if "out" in parameters:
         options["out"] = arguments.out
 

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -45,11 +46,11 @@ class HashingEncoder:
             return int.from_bytes(digest[:4], "big") % (2 * self.size)
 
         def encode(texts: list[str]) -> np.ndarray:
-            counts = np.zeros((len(texts), 2 * self.size))
-            for row, text in enumerate(texts):
-                tokens = letters_and_numbers.findall(text.lower())[: self.max_tokens]
-                slots = np.fromiter(map(signed_slot, tokens), np.intp, len(tokens))
-                counts[row] = np.bincount(slots, minlength=2 * self.size)
+            tokens = [letters_and_numbers.findall(t.lower())[: self.max_tokens] for t in texts]
+            slots = np.fromiter(map(signed_slot, chain.from_iterable(tokens)), np.intp)
+            slots += np.repeat(2 * self.size * np.arange(len(texts)), list(map(len, tokens)))
+            counts = np.bincount(slots, minlength=2 * self.size * len(texts))
+            counts = counts.reshape(len(texts), 2 * self.size)
             return unit_rows(counts[:, : self.size] - counts[:, self.size :])
 
         return encode

@@ -31,6 +31,7 @@ def test_without_an_output_folder_rows_are_printed(spark, small_shop, capsys):
         (["train_als", "--set", "als.cold_start=never"], "cold_start must be"),
         (["review_stats", "--data", "nowhere"], "nowhere/reviews.parquet"),
         (["embed_texts"], "needs --encoder"),
+        (["search_index"], "needs --set index="),
         (["review_stats", "--generator", "folder"], "takes no --generator"),
     ],
 )

@@ -1,6 +1,7 @@
-"""The encoders and the generator. The networks here are made up for the tests."""
+"""The encoders. The networks here are made up for the tests."""
 
 import hashlib
+import string
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shelfrank.models import encoders, generators
+from shelfrank.models import encoders
 from shelfrank.models.batching import local_folder, ship_folder
 from shelfrank.plans import indexing, search
 from shelfrank.sources.files import Location
 from shelfrank.sources.workspace import Inputs
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, by_key, read_table, rows_of
+from tests.tiny_onnx import lookup_network
 
 VOCABULARY = ["</s>", "a", "b", "c", "loop"]
 
@@ -71,22 +73,21 @@ def test_sentence_encoder_truncates_and_ignores_padding(monkeypatch):
         encoders.OnnxEncoder("folder", size=8).load()(["a"])
 
 
-@pytest.mark.parametrize("cached", [False, True])
-def test_generator_is_greedy_and_stops_at_the_end_token_or_the_limit(monkeypatch, cached):
-    follower = np.eye(len(VOCABULARY))[[1, 2, 3, 0, 4]]
+def test_an_onnx_encoder_gives_each_text_what_it_would_get_alone(spark, small_shop, tmp_path):
+    signs = ["?", *string.ascii_lowercase]
+    Tokenizer(models.BPE({sign: i for i, sign in enumerate(signs)}, [])).save(
+        str(tmp_path / "tokenizer.json")
+    )
+    states = np.random.default_rng(0).normal(size=(len(signs), 8))
+    (tmp_path / "model.onnx").write_bytes(lookup_network(states, "last_hidden_state"))
+    encoder = encoders.OnnxEncoder(ship_folder(spark, str(tmp_path)), size=8)
 
-    def run(given: dict) -> list:
-        ids, mask = given["input_ids"], given["attention_mask"]
-        past = given["past_key_values.0.key"].shape[2] if cached else 0
-        assert past + ids.shape[1] == mask.shape[1]
-        assert (given["position_ids"][:, -1] == mask.sum(axis=1) - 1).all()
-        return [follower[ids], np.zeros((len(ids), 2, mask.shape[1], 3))]
+    index = by_key(indexing.build_index(spark, small_shop, encoder=encoder), "parent_asin")
 
-    inputs = [port("input_ids"), port("attention_mask"), port("position_ids")]
-    inputs += [port("past_key_values.0.key", ["batch", 2, "past", 3])] if cached else []
-    install(monkeypatch, generators, inputs, ["logits", "present.0.key"], run)
-    generate = generators.OnnxGenerator("folder", max_new_tokens=4).load()
-    assert generate(["a", "c c b", "c", "loop"]) == ["b c", "c", "", "loop loop loop loop"]
+    encode = encoder.load()
+    for product in rows_of(read_table(small_shop, "products")):
+        alone = encode([product["product_text"] or ""])[0]
+        np.testing.assert_allclose(index[product["parent_asin"]]["embedding"], alone, atol=1e-5)
 
 
 def test_a_remote_model_folder_is_copied_to_the_executors(spark, tmp_path, monkeypatch):

@@ -1,4 +1,4 @@
-"""Writes ONNX files for two very small networks, as the sandbox has no ``onnx`` package."""
+"""Writes the ONNX file of a lookup table, so that the tests need no ``onnx`` package."""
 
 from __future__ import annotations
 
