@@ -136,7 +136,7 @@ class RankArrayEncoder:
         for sign in alphabet:
             self._inner_ids[ord(sign)] = model["vocab"][sign]
             self._final_ids[ord(sign)] = model["vocab"][sign + (model["end_of_word_suffix"] or "")]
-        self._special_signs = {token["content"]: chr(n) for n, token in enumerate(added, first_free)}
+        self._special_signs = {t["content"]: chr(n) for n, t in enumerate(added, first_free)}
         longest_first = sorted(self._special_signs, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 

@@ -37,7 +37,7 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def narrow_lookup(frame: DataFrame) -> DataFrame:
-    """Store a table of a few numbers per row, and broadcast it if it has at most a block of rows."""
+    """Store a table of a few numbers per row, and broadcast it if it fits one block."""
     lookup = stored(frame)
     return broadcast_if_small(lookup, lookup.count())
 

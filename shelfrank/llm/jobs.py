@@ -82,7 +82,7 @@ def packing_layout(
     window: int = WINDOW,
     end_id: int = PACKING_END_ID,
 ) -> DataFrame:
-    """Where each piece of each document goes in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document goes in the packed sequences, and its checksum."""
     pieces = packing.cut_pieces(_read(spark, data), TokenizerFile.load(tokenizer), window, end_id)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.place_pieces(
@@ -142,7 +142,8 @@ def token_shards(
 ) -> DataFrame:
     """Write all documents as a ``token_store``, and checksum each as its index finds it there."""
     folder = Workspace(spark, data, out).path("token_store")
-    token_store.write_store(_read(spark, data), TokenizerFile.load(tokenizer), folder, end_id=end_id)
+    file = TokenizerFile.load(tokenizer)
+    token_store.write_store(_read(spark, data), file, folder, end_id=end_id)
     store = token_store.TokenStore.open(spark, folder)
     documents = store.fetch(store.keys(spark))
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

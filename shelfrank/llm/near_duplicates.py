@@ -69,7 +69,7 @@ def _remaining_pairs(texts: DataFrame, groups: DataFrame, block_documents: int)
         join_lookup(grouped, layouts.where("`outer` > 0"), "cluster")
         .selectExpr("cluster", "doc_id", "text", f"{block} AS block", f"{partner} AS partner")
         .where("block != partner")
-        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+        .withColumn("tile", F.sort_array(F.array("block", "partner")))
     )
 
 
@@ -79,7 +79,8 @@ def _link_sets(
     """The ``root`` of each representative that is linked, directly or not, to a lower one."""
     suspects = connected_components(suspect_links(sets.select("doc_id", "signature"), settings))
     members = suspects.selectExpr("root AS cluster", "explode(array(doc_id, root)) AS doc_id")
-    weights = sets.select("doc_id", F.ceil(F.col("n_shingles") / _ORDINARY_SHINGLES).alias("weight"))
+    weight = F.ceil(F.col("n_shingles") / _ORDINARY_SHINGLES)
+    weights = sets.select("doc_id", weight.alias("weight"))
     members = stored(members.distinct().join(weights, "doc_id"))
     clusters = members.groupBy("cluster").agg(
         F.ceil(F.sum("weight") / block_documents).alias("blocks")

@@ -55,7 +55,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return entry["text"].isin([F.get(ordered, at + side)["text"] for side in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -65,7 +65,9 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(newly, F.lit(0), lambda total, more: total + more)
 
-    numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+    numbered = F.transform(
+        windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))
+    )
     repeated = let(let(F.sort_array(numbered), starts_of_repeats), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
@@ -138,7 +140,8 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     count = estimates.count()
     distance = F.sqrt(F.abs(squared_distance(len(_FEATURE_NOISE))))
     for name in cohorts:
-        scored = with_estimates(measured.withColumnRenamed(name, "cohort"), estimates, count, "left")
+        members = measured.withColumnRenamed(name, "cohort")
+        scored = with_estimates(members, estimates, count, "left")
         measured = scored.withColumn(name, distance).drop(*estimates.columns)
     distance = F.coalesce(*cohorts)
     kept = ~F.col("base_failed") & F.coalesce(distance <= settings.max_distance, F.lit(True))

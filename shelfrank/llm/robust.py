@@ -93,7 +93,8 @@ def _starts(points: DataFrame, noise: Sequence[float], min_points: int) -> DataF
     means = ", ".join(f"avg(point[{i}])" for i in axes)
     medians = ", ".join(f"{q}[1]" for q in quartiles)
     guesses = (
-        f"struct({start} AS start, array({center}) AS center, {_matrix(cells, noise)} AS covariance)"
+        f"named_struct('start', {start}, 'center', array({center}),"
+        f" 'covariance', {_matrix(cells, noise)})"
         for start, (center, cells) in enumerate([(means, plain), (medians, widths)])
     )
     cohorts = points.groupBy("cohort").agg(
@@ -156,7 +157,8 @@ def fit_mcd(
     """
     if not 0.5 <= support < 1 or min(noise) <= 0:
         raise ValueError("support must be at least 0.5 and below 1, and the noise positive")
-    fits = moving = materialize(_starts(points, noise, min_points).withColumn("moving", F.lit(True)))
+    starts = _starts(points, noise, min_points)
+    fits = moving = materialize(starts.withColumn("moving", F.lit(True)))
     settled = fits.limit(0)
     for _ in range(max_steps):
         if not (count := moving.count()):

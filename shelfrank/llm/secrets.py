@@ -140,7 +140,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``spans``, the ``Span`` list of each whole ``text``, replacing a column of that name.
 
-    ``words`` is a ranked dictionary, such as ``common_words``. Spans of different kinds may overlap.
+    ``words`` is a ranked dictionary, such as ``common_words``. Spans of two kinds may overlap.
     A null or empty text has none. Each row stands alone, so nothing is shuffled, repeats stay, and
     other columns pass through.
     """

@@ -66,7 +66,7 @@ def count_tokens(docs: DataFrame, file: TokenizerFile, cache_folder: str) -> Dat
     if not misses.isEmpty():
         encoder = shared_encoder(docs.sparkSession, file)
         n_tokens = map_column(
-            lambda contents: pa.array(np.diff(encoder().encode(contents).offsets)), "content", "long"
+            lambda some: pa.array(np.diff(encoder().encode(some).offsets)), "content", "long"
         )
         # Where Spark finds the misses small enough to broadcast, it filters before the shuffle.
         distinct = texts.groupBy("digest").agg(F.first("content").alias("content"))

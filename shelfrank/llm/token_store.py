@@ -147,7 +147,8 @@ class TokenStore:
         and positions are shuffled: first to their part of the index, then to their shard.
         """
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
-        wanted = wanted.where(F.lit(self.index_parts > 0)).withColumn("part", self.part_of("doc_id"))
+        wanted = wanted.withColumn("part", self.part_of("doc_id"))
+        wanted = wanted.where(F.col("part") < self.index_parts)
         by_part = wanted.repartition("part").sortWithinPartitions("part")
         by_shard = by_part.mapInArrow(self._locate, _LOCATED).repartition("shard")
         return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(
@@ -275,7 +276,9 @@ def write_store(
         raise FileExistsError(f"A token store needs a new or empty folder: {place.path}")
     highest_id = max(end_id, *file.open().get_vocab().values())
     store = TokenStore(
-        place.local_path() or place.qualified(), "<u2" if highest_id < 2**16 else "<u4", file.version
+        folder=place.local_path() or place.qualified(),
+        id_type="<u2" if highest_id < 2**16 else "<u4",
+        tokenizer=file.version,
     )
     places = _write_shards(docs, file, store, end_id, shard_tokens)
     keys = write_parquet(places.select("doc_id"), f"{store.folder}/keys")

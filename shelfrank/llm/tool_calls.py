@@ -89,7 +89,7 @@ def _calls(messages: DataFrame, tools: Tools) -> DataFrame:
 
     @F.arrow_udf(checked_calls)
     def ordered(lists: pa.Array) -> pa.Array:
-        return pa.array([order_calls(calls or [], tools) for calls in lists.to_pylist()], arrow_type)
+        return pa.array([order_calls(own or [], tools) for own in lists.to_pylist()], arrow_type)
 
     calling = messages.where(F.size("tool_calls") > 0)
     listed = calling.select(
@@ -130,7 +130,7 @@ def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
     - a call may have an ``unknown tool``, ``malformed arguments``, ``invalid arguments at ...``, a
       ``circular reference``, a ``missing id``, a ``repeated id``, an ``unresolved reference`` (to a
       call that no earlier turn made), or ``no result``;
-    - a result may be a ``repeated result`` or have ``no call`` before it, and then stays at its turn.
+    - a result may be a ``repeated result`` or have ``no call`` before it, and then keeps its turn.
 
     The first call and the first result with an id count. Rows without a ``conv_id`` are left out,
     and exactly repeated rows count once. A null turn sorts first, and messages that share a turn
@@ -175,7 +175,8 @@ def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
         .when(F.col("unresolved"), "unresolved reference")
         .when(~is_paired, "no result"),
     )
-    result_problem = F.when(place != F.col("answered"), "repeated result").when(~is_paired, "no call")
+    is_repeat = place != F.col("answered")
+    result_problem = F.when(is_repeat, "repeated result").when(~is_paired, "no call")
     after_call = F.col("asked").withField("step", F.col("asked.step") + 1)
     result_place = F.when(result_problem.isNull(), after_call).otherwise(place)
 
@@ -188,7 +189,8 @@ def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
         _event("result", result_place, result_problem, call_id=F.col("tool_call_id"), **said)
     )
     events = called.unionByName(answered).unionByName(spoken)
-    events = materialize(events.withColumn("json", F.arrow_udf(_canonical_events, "string")("json")))
+    canonical = F.arrow_udf(_canonical_events, "string")
+    events = materialize(events.withColumn("json", canonical("json")))
     ranked = Groups.measure(events, "conv_id").with_rank(events, "position", "place")
     return ranked.select("conv_id", "position", "kind", "problem", "json")
 

@@ -101,7 +101,8 @@ def refine(
         if len(best) == k and best[-1] < (-float(highest[following]), following):
             break
         rows = candidates[read : max(2 * read, _FIRST_READ)]
-        scored = zip((-score for score in _scores(vectors[rows], query)), rows.tolist(), strict=True)
+        negated = [-score for score in _scores(vectors[rows], query)]
+        scored = zip(negated, rows.tolist(), strict=True)
         best, read = sorted([*best, *scored])[:k], read + len(rows)
     return [(row, -negated) for negated, row in best], read
 

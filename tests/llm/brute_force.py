@@ -52,7 +52,9 @@ def near_duplicate_groups(texts: dict[int, str], percent: int) -> dict[int, dict
             holders[shingle].append(doc_id)
     common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     links = [
-        (a, b) for (a, b), n in common.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
+        (a, b)
+        for (a, b), n in common.items()
+        if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)
     ]
     return {
         n: {"doc_id": n, "n_shingles": len(sets[n]), "component_id": root, "kept": n == root}

@@ -47,7 +47,8 @@ def test_exact_counts_settle_what_coarse_sketches_cannot(spark):
     sites = lines.select("*", F.explode(F.sequence(F.lit(1), "line_hash")).alias("site"))
     sites = sites.withColumn("site", F.xxhash64("line_hash", "site"))
 
-    found = by_key(boilerplate.widespread_lines(sites.union(sites).repartition(7), 300, 8), "line_hash")
+    scattered = sites.union(sites).repartition(7)
+    found = by_key(boilerplate.widespread_lines(scattered, 300, sketch_bits=8), "line_hash")
 
     assert found.keys() == {spread for spread in spreads if spread >= 300}
     assert not found.pop(2000)["is_exact"]

@@ -65,7 +65,8 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     text, close = " ".join(words), " ".join(words[1:])
     pairs = [(3, close), (3, close), (5, text), (None, text), (6, None), (7, None), (8, " ")]
     table = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in pairs])
-    found = rows_of(group_near_duplicates(with_extras(table, "digest", "root", "kept", "s", "node")))
+    table = with_extras(table, "digest", "root", "kept", "s", "node")
+    found = rows_of(group_near_duplicates(table))
     assert sorted((tuple(row.values()) for row in found), key=str) == [
         (3, 55, 3, True),
         (3, 55, 3, True),

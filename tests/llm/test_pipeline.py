@@ -53,7 +53,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, run_folder,
     before = {stage: files_of(stage) for stage, _ in corpus_pipeline.STAGES}
     (run_folder / "secret_scan" / "_FINISHED").unlink()
     corpus_pipeline.run(spark, corpus, str(run_folder))
-    assert [stage for stage in before if files_of(stage) != before[stage]] == ["secret_scan", "packing"]
+    redone = [stage for stage in before if files_of(stage) != before[stage]]
+    assert redone == ["secret_scan", "packing"]
 
 
 @pytest.mark.parametrize(
@@ -67,7 +68,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, run_folder,
 )
 def test_stages_take_odd_rows_and_keep_extra_columns(spark, stage, kept):
     text = " ".join(prose(1, 50))
-    rows = document_rows([None, "", text, text, " ".join(prose(2, 100_000))], lang=None, source=None)
+    very_long = " ".join(prose(2, 100_000))
+    rows = document_rows([None, "", text, text, very_long], lang=None, source=None)
     extras = ("kept", "rows", "row", "rest", "key", "spans", "n_removed_lines", "a.b")
     table = with_extras(documents(spark, [*rows, rows[2], {"text": text}]), *extras)
 

@@ -34,7 +34,8 @@ def test_verdicts_agree_with_labels_that_were_never_shown(verdicts, shop):
 def test_repeated_windows_may_overlap_and_lie_apart(spark):
     passage = prose(1, 10)
     texts = ["a " * 8, "a " * 9, " ".join([*passage, *prose(2, 5), *passage[1:], "x"])]
-    counted = by_key(quality.text_statistics(documents(spark, document_rows(texts)), "doc_id"), "doc_id")
+    table = documents(spark, document_rows(texts))
+    counted = by_key(quality.text_statistics(table, "doc_id"), "doc_id")
     assert [counted[n]["n_repeat_words"] for n in range(3)] == [0, 9, 18]
 
 

@@ -43,7 +43,8 @@ def base_spans(text: str) -> list[tuple[int, int, str, int]]:
         "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18],
         "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16],
     }
-    return sorted((m.start(), n, kind, m.end()) for n, kind in enumerate(found) for m in found[kind])
+    spans = ((m.start(), n, kind, m.end()) for n, kind in enumerate(found) for m in found[kind])
+    return sorted(spans)
 
 
 @pytest.mark.parametrize(("text", "kinds"), FINDINGS.items())
@@ -65,7 +66,7 @@ def test_value_is_cut_into_all_five_patterns():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "KEY", "2001", "qwe", "r", "aa", "İ", "9#"]), max_size=5))
+@given(st.lists(st.sampled_from("pass word KEY 2001 qwe r aa İ 9#".split()), max_size=5))
 def test_cost_is_the_minimum_over_every_segmentation(parts):
     value = "".join(parts)
     known = [*MODEL.candidates(value)]

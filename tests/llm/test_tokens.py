@@ -63,7 +63,8 @@ def test_decoding_equals_the_library_for_any_ids(request, name):
     library, decoder = file.open(), bpe.Decoder(file.definition)
     draw = np.random.default_rng(0)
     size = library.get_vocab_size()
-    lists = [[], [size - 1, size + 5, 7], list(range(size)), *draw.integers(0, 300, (300, 6)).tolist()]
+    lists = [[], [size - 1, size + 5, 7], list(range(size))]
+    lists += draw.integers(0, 300, (300, 6)).tolist()
     decoded = decoder(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
     assert decoded == library.decode_batch(lists, skip_special_tokens=False)
     assert decoder(pa.array([None, [None, -1]], pa.list_(pa.int32()))).to_pylist() == ["", ""]

@@ -88,7 +88,8 @@ def test_every_fault_is_named_and_nothing_is_lost(spark):
         ([answer("a"), asking(call("a"))], ["no call", "no result"]),
         ([asking(call("a", '"${b}"')), asking(call("b")), answer("b")], ["unresolved reference"]),
         ([asking(call("a")), answer("a"), asking(call("b", '"${a}"')), answer("b")], []),
-        ([asking(call("a")) | {"turn": None}, answer("a"), {}, {"turn": 2, "text": "x" * 10**6}], []),
+        ([asking(call("a")) | {"turn": None}, answer("a")], []),
+        ([{}, {"turn": 0, "text": "x" * 10**6}], []),
     ]
     rows = [row for n, (messages, _) in enumerate(cases) for row in chat(n, *messages)]
     log = log_of(spark, rows + chat(None, answer("a")))

@@ -68,7 +68,8 @@ def test_bounds_hold_and_spare_most_exact_reads():
     vectors = np.floor(draw.normal(0, 32, (10_000, 64))).astype(np.int64)
     marks = np.quantile(vectors, np.linspace(0, 1, 65), axis=0, method="nearest").T
     queries = np.floor(draw.normal(0, 32, (20, 64))).astype(np.int64)
-    lowest, highest = vector_search.CellBounds(vector_search.cells_of(vectors, marks), marks).of(queries)
+    cells = vector_search.cells_of(vectors, marks)
+    lowest, highest = vector_search.CellBounds(cells, marks).of(queries)
     scores = queries @ vectors.T
     assert (lowest <= scores).all() and (scores <= highest).all()
     for query, exact, *bounds in zip(queries, scores, lowest, highest):
