@@ -225,3 +225,20 @@ def decode(rows: DataFrame, file: TokenizerFile) -> DataFrame:
     _require_byte_level_bpe(file)
     decoder = once_per_worker(rows.sparkSession, Decoder, file.definition)
     return rows.withColumn("decoded", map_column(lambda ids: decoder()(ids), "ids", "string"))
+
+
+def round_trip(docs: DataFrame, file: TokenizerFile) -> DataFrame:
+    """``doc_id`` with the results of ``encode`` and ``decode``, in one Python worker per task.
+
+    Chaining those two gives the same, but takes a worker and its memory for each.
+    """
+    _require_byte_level_bpe(file)
+    encoder = shared_encoder(docs.sparkSession, file, RankArrayEncoder)
+    decoder = once_per_worker(docs.sparkSession, Decoder, file.definition)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = list_column(*encoder().encode(texts))
+        return pa.StructArray.from_arrays([ids, decoder()(ids)], ["ids", "decoded"])
+
+    both = map_column(there_and_back, text_or_empty(), "ids array<int>, decoded string")
+    return docs.select("doc_id", both.alias("trip")).select("doc_id", "trip.*")

@@ -107,8 +107,7 @@ def bpe_round_trip(
     spark: SparkSession, data: Source, *, tokenizer: str = WORD_TOKENIZER
 ) -> DataFrame:
     """Encode and decode every document, and return digests by which to compare tokenizers."""
-    file = TokenizerFile.load(tokenizer)
-    return bpe.decode(bpe.encode(_read(spark, data), file).select("doc_id", "ids"), file).select(
+    return bpe.round_trip(_read(spark, data), TokenizerFile.load(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
