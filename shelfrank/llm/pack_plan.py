@@ -16,6 +16,7 @@ import numpy as np
 _MAX_ROUNDS = 300
 _STEPS_PER_ROUND = 40
 _TOLERANCE = 1e-3
+_ROUNDING_SLACK = 0.01
 
 
 class Pattern(NamedTuple):
@@ -110,14 +111,15 @@ def _longest_first(supply: Counter[int], window: int) -> Iterator[Pattern]:
 def plan_sequences(histogram: Mapping[int, int], window: int) -> list[Pattern]:
     """Patterns that hold exactly ``histogram[length]`` pieces of each length up to ``window``.
 
-    The least-squares repeats are rounded and cut to what exists; the rest is packed greedily.
+    The least-squares repeats are rounded down and cut to what exists; the rest is packed greedily.
+    Rounding up would spend the short pieces that the greedy step needs to close its gaps.
     """
     if not all(length is not None and 0 < length <= window for length in histogram):
         raise ValueError(f"Piece lengths must lie between 1 and {window}")
     counts = np.array([histogram.get(length, 0) for length in range(window)], np.float64)
     fills = exact_fills(np.flatnonzero(counts), window)
     repeats = solve_repeats(fills, counts)
-    rounded, supply = np.rint(repeats), Counter(histogram)
+    rounded, supply = np.floor(repeats + _ROUNDING_SLACK), Counter(histogram)
     patterns = [
         _take(Counter(filter(None, fills[:, fill].tolist())), int(rounded[fill]), supply)
         for fill in np.argsort(-repeats, kind="stable")[: np.count_nonzero(rounded)]
