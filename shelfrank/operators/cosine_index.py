@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import matrices, vectors
 from shelfrank.functions.cells import Cells, nearest_cells, pieces
-from shelfrank.operators.neighbors import FLOOR, LABELS, VECTOR, Search, few_rows, once_per_vector
+from shelfrank.operators.neighbors import FLOOR, LABELS, VECTOR, Search, block_rows, once_per_vector
 from shelfrank.operators.skew import top_per_group
 from shelfrank.operators.tiles import CELL, fits
 from shelfrank.session import materialize
@@ -30,6 +30,11 @@ _ITERATIONS = 3
 # Members are added up as whole multiples of this, so that a sum does not depend on its order.
 _GRAIN = 2.0**-20
 
+# Sending a query to a cell costs as much as scoring thousands of items, and making the cells takes
+# several passes. With fewer blocks of items or queries than this, scoring every pair is faster.
+_MIN_ITEM_BLOCKS = 4
+_MIN_QUERY_BLOCKS = 1 / 8
+
 _HOME = "_home"
 
 
@@ -80,8 +85,7 @@ def _measure(items: DataFrame, centres: np.ndarray) -> Cells:
 def _learn_cells(items: DataFrame, size: int) -> Cells:
     """Run k-means over all items, starting from those whose keys hash lowest.
 
-    The number of cells grows with the root of the number of items; a trillion make 250,000. Cells
-    are large on purpose, as sending a query to one more costs as much as scoring many items.
+    The number of cells grows with the root of the number of items; a trillion make 250,000.
     """
     wanted = max(math.isqrt(items.count()) // 4, _MIN_CELLS)
     nonzero = items.where(~vectors.is_zero(F.col(VECTOR)))
@@ -121,8 +125,9 @@ class CosineIndex:
 
         A query's answer depends on that query and the items alone, never on the other queries.
         """
-        few = few_rows(queries, self.search.size)
-        if recall >= 1 and (fits(queries, few) or fits(self.items, few)):
+        block = block_rows(queries, self.search.size)
+        sides = ((queries, _MIN_QUERY_BLOCKS), (self.items, _MIN_ITEM_BLOCKS))
+        if recall >= 1 and any(fits(side, int(blocks * block)) for side, blocks in sides):
             return self.search.top(queries, self.items)
         return once_per_vector(queries, lambda distinct: self._top_by_cells(distinct, recall))
 
@@ -135,7 +140,7 @@ class CosineIndex:
         def cell_of(column: pa.Array) -> pa.Array:
             return pa.array(nearest_cells(_units(column, size), cells.centres))
 
-        if cells.sizes.max() > max(few_rows(items, size), 4 * cells.sizes.mean()):
+        if cells.sizes.max() > max(block_rows(items, size), 4 * cells.sizes.mean()):
             # No centre can part copies of a vector, but only the first k of them can be a result.
             copies = [F.xxhash64(VECTOR), *(n for n in (VECTOR, LABELS) if n in items.columns)]
             items = top_per_group(items, copies, items.columns[:1], self.search.k).drop("rank")

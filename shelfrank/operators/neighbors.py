@@ -44,11 +44,6 @@ def block_rows(vectors: DataFrame, size: int) -> int:
     return min(size_limit(vectors.sparkSession, MAX_BLOCK_ROWS), _MAX_BLOCK_VALUES // size)
 
 
-def few_rows(vectors: DataFrame, size: int) -> int:
-    """So few vectors are compared with everything sooner than any work could be spared."""
-    return block_rows(vectors, size) // 8
-
-
 def once_per_vector(queries: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Have one of each set of equal queries answered, and give its rows to all of them."""
     key = queries.columns[0]
