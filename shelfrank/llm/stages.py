@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm import boilerplate, near_duplicates, quality, secrets
 from shelfrank.llm.chosen_path import JoinSettings
 from shelfrank.llm.frames import WORD, narrow_lookup
-from shelfrank.operators.skew import top_per_group
+from shelfrank.operators.skew import join_lookup, top_per_group
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -29,10 +29,13 @@ def drop_low_quality(
 ) -> DataFrame:
     """Drop the documents that ``judge_quality`` rejects, null and empty texts among them.
 
-    Rows that share a ``doc_id``, or that all lack one, stay or go together.
+    Each row has its own verdict, even if its ``doc_id`` is null or repeated.
     """
-    rejected = quality.judge_quality(docs, settings).where("NOT kept").select("doc_id")
-    return _by_id(docs, narrow_lookup(rejected.distinct()), "anti")
+    identity = F.to_json(F.struct("doc_id", "lang", "source", F.xxhash64("text")))
+    row_key = F.unhex(F.md5(identity)).alias("doc_id")
+    keyed = docs.select(row_key, "lang", "source", "text", F.struct("*").alias("row"))
+    rejected = quality.judge_quality(keyed, settings).where("NOT kept").select("doc_id")
+    return join_lookup(keyed, narrow_lookup(rejected.distinct()), "doc_id", "anti").select("row.*")
 
 
 def strip_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:

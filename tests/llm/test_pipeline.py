@@ -82,6 +82,13 @@ def test_stages_take_odd_rows_and_keep_extra_columns(spark, stage, kept):
     assert len(returned) == sum(kept.values())
 
 
+def test_a_sound_text_outlives_junk_with_the_same_id(spark):
+    text = " ".join(prose(1, 50))
+    rows = [{"doc_id": doc_id, "text": own} for doc_id in (1, None) for own in (text, "junk", None)]
+    kept = rows_of(corpus_pipeline.filter_quality(spark, documents(spark, rows), ""))
+    assert len(kept) == 2 and {row["doc_id"]: row["text"] for row in kept} == {1: text, None: text}
+
+
 def test_packing_stage_takes_odd_rows(spark):
     table = with_extras(documents(spark, [{"doc_id": 1}, {"text": ""}]), "ids", "offset")
     pieces = by_key(corpus_pipeline.pack(spark, table, ""), "offset")
