@@ -55,13 +55,17 @@ def newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
     return changes.alias("new").join(applied.alias("old"), outdated, "anti")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace, add or remove whole rows, given one change per product.
 
-    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``. While the changed keys
-    are few enough for Spark to broadcast, the snapshot's wide rows are not shuffled.
+    ``action``, in ``rows`` as in the result, says what became of a product since the first
+    snapshot: ``kept``, ``updated``, ``deleted``, or ``inserted`` if it was not there. While the
+    changed keys are few enough for Spark to broadcast, the wide rows are not shuffled.
     """
-    kept = snapshot.join(changes, "parent_asin", "anti").withColumn("action", F.lit("kept"))
-    known = snapshot.select("parent_asin", F.lit("updated").alias("action"))
-    changed = live(changes).join(known, "parent_asin", "left").fillna({"action": "inserted"})
-    return kept.unionByName(changed.select(kept.columns))
+    untouched = rows.join(changes, "parent_asin", "anti")
+    originals = rows.where("action != 'inserted'").selectExpr("parent_asin", "true AS _original")
+    is_deleted = F.col("is_deleted")
+    of_original = F.when(is_deleted, "deleted").otherwise("updated")
+    action = F.when(F.col("_original"), of_original).when(~is_deleted, "inserted")
+    changed = changes.join(originals, "parent_asin", "left").withColumn("action", action)
+    return untouched.unionByName(changed.dropna(subset="action").select(untouched.columns))

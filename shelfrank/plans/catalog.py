@@ -45,6 +45,7 @@ def catalog_upsert(spark: SparkSession, data: Source, out: str | None = None) ->
         lambda: stored.apply(stored.unapplied(catalog.clean_changes(feed))),
         lambda: quarantine.append(catalog.FEED_SCREEN.rejected(feed).distinct()),
     )
+    stored.fold()
     return stored.read()
 
 

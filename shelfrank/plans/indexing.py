@@ -68,6 +68,7 @@ def index_refresh(
     changes = index.unapplied(catalog.clean_changes(feed))
     embedded = embedding.embed_changes(changes, encoder, index.read())
     index.apply(embedding.mark_new_text(embedded, index.snapshot()))
+    index.fold()
     return index.read().select("parent_asin", "title", "embedding", "reembedded")
 
 

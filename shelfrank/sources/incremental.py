@@ -18,6 +18,10 @@ from shelfrank.sources.files import Location, literal_path
 from shelfrank.sources.formats import read_parquet, write_parquet
 
 _SEGMENT = re.compile(r"batches-(\d+)-(\d+)")
+
+# Folding rewrites a whole table, so it waits until that costs at most so many rows per change.
+_FOLDED_ROWS_PER_CHANGE = 10
+
 _MONTHLY_SUMS = (
     "parent_asin string, rating_sum double, review_count long, total_helpful_votes long, "
     "verified_count long, new_reviews long, load_month date"
@@ -68,8 +72,9 @@ class BatchTable:
         """Store ``rows`` as the next batch."""
         self.add(self.next_batch(), lambda: rows)
 
-    def read(self) -> DataFrame:
-        segments = self._current()
+    def read(self, since: int = 0) -> DataFrame:
+        """The merged rows of the folders that hold batch ``since`` or a later one."""
+        segments = [segment for segment in self._current() if segment.stop > since]
         if segments:
             return self._combined(segments)
         if self._schema is None:
@@ -115,11 +120,17 @@ class BatchTable:
 
 
 class FeedTable:
-    """A table with one row per product: a snapshot, and the feed's winning changes since then."""
+    """A table with one row per product: a snapshot, and the feed's winning changes since then.
 
-    def __init__(self, place: Location) -> None:
+    Changes that have piled up are folded into a new copy of the table, so that a read joins only
+    the recent ones. Earlier copies stay in ``folded``; a retention job may clear all but the last.
+    """
+
+    def __init__(self, place: Location, fan_in: int = 8) -> None:
         self._snapshot = place / "snapshot"
-        self._changes = BatchTable(place / "changes", catalog.latest_changes)
+        self._folded = place / "folded"
+        self._changes = BatchTable(place / "changes", catalog.latest_changes, fan_in=fan_in)
+        self._fan_in = fan_in
 
     def exists(self) -> bool:
         """Whether a snapshot has been begun here."""
@@ -144,15 +155,33 @@ class FeedTable:
         return catalog.newer_than(changes, self._changes.read())
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply a batch with at most one change per product, entirely or not at all."""
+        """Apply ``unapplied`` changes, at most one per product, entirely or not at all."""
         self._changes.append(changes)
 
+    def fold(self) -> None:
+        """Store the current rows as a new copy, if enough batches and changes have piled up."""
+        (held, rows), batches = self._latest_copy(), self._changes.next_batch()
+        if batches - held < self._fan_in:
+            return
+        recent = self._changes.read(since=held)
+        if recent.count() * _FOLDED_ROWS_PER_CHANGE >= rows.count():
+            copy = self._folded / f"{batches:010d}"
+            write_parquet(catalog.apply_changes(rows, recent), copy.path)
+            copy.mark_finished()
+
     def read(self) -> DataFrame:
         """The current rows, each with its ``action`` relative to the snapshot."""
-        snapshot = self.snapshot()
-        if not self._changes.next_batch():
-            return snapshot.withColumn("action", F.lit("kept"))
-        return catalog.apply_changes(snapshot, self._changes.read())
+        held, rows = self._latest_copy()
+        if held < self._changes.next_batch():
+            rows = catalog.apply_changes(rows, self._changes.read(since=held))
+        return rows.where("action != 'deleted'")
+
+    def _latest_copy(self) -> tuple[int, DataFrame]:
+        """How many batches the newest finished copy holds, and its rows."""
+        for name in sorted(filter(str.isdigit, self._folded.children()), reverse=True):
+            if (copy := self._folded / name).is_finished():
+                return int(name), read_parquet(copy.spark, copy.path)
+        return 0, self.snapshot().withColumn("action", F.lit("kept"))
 
 
 class MonthlySums:

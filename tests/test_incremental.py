@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfrank.models.encoders import HashingEncoder
 from shelfrank.operators.feedback import add_up
@@ -144,6 +145,36 @@ def test_catalog_takes_batches_in_any_order_and_survives_a_stop(spark, messy_sho
     assert_matches_sql(upsert(third), catalog_sql.MERGED_CATALOG, messy_shop)
 
 
+def test_folding_changes_no_row_and_leaves_only_recent_changes_to_join(spark, tmp_path):
+    table = FeedTable(Location(spark, tmp_path), fan_in=2)
+    table.start_from(spark.sql("SELECT explode(array('A', 'B', 'C')) AS parent_asin, 0 AS price"))
+
+    def apply(time: int, **is_deleted: bool) -> None:
+        values = ", ".join(f"('{key}', {gone})" for key, gone in is_deleted.items())
+        changes = spark.sql(f"VALUES {values} AS changes(parent_asin, is_deleted)")
+        stamps = dict.fromkeys(["price", "changed_at", "feed_id"], F.lit(time))
+        table.apply(table.unapplied(changes.withColumns(stamps)))
+
+    def state() -> dict:
+        return {row["parent_asin"]: (row["price"], row["action"]) for row in rows_of(table.read())}
+
+    apply(2, A=False, D=False, E=False)
+    apply(3, B=True, E=True)
+    expected = {"A": (2, "updated"), "C": (0, "kept"), "D": (2, "inserted")}
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
+        interrupt_at_marker(patch, written=False)
+        table.fold()
+    assert state() == expected
+    table.fold()
+    assert state() == expected
+    assert all("/folded/" in file for file in table.read().inputFiles())
+
+    apply(1, A=True, B=False, E=False)
+    assert state() == expected
+    apply(4, B=False, D=False, E=False)
+    assert state() == expected | {"B": (4, "updated"), "D": (4, "inserted"), "E": (4, "inserted")}
+
+
 def test_refresh_encodes_only_new_text(spark, tmp_path):
     def change(number: int, key: str, title: str, **rest) -> dict:
         changed_at = datetime(2024, 1, number)
