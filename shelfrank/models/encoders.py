@@ -7,12 +7,13 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from shelfrank.functions.matrices import unit_rows
+from shelfrank.functions.matrices import places_in_runs, unit_rows
 from shelfrank.models.batching import TextModel, open_onnx
 
 MAX_TOKENS = 256
@@ -45,10 +46,20 @@ class HashingEncoder:
             digest = hashlib.md5(token.encode(), usedforsecurity=False).digest()
             return int.from_bytes(digest[:4], "big") % (2 * self.size)
 
+        def slots_in(chunk: str) -> list[int]:
+            return list(map(signed_slot, letters_and_numbers.findall(chunk.lower())))
+
         def encode(texts: list[str]) -> np.ndarray:
-            tokens = [letters_and_numbers.findall(t.lower())[: self.max_tokens] for t in texts]
-            slots = np.fromiter(map(signed_slot, chain.from_iterable(tokens)), np.intp)
-            slots += np.repeat(2 * self.size * np.arange(len(texts)), list(map(len, tokens)))
+            """Arrow cuts the texts at white space, and Python sees each distinct chunk once."""
+            chunks = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+            coded = chunks.flatten().dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            by_chunk = pa.array(map(slots_in, distinct), pa.list_(pa.int32())).take(coded.indices)
+            tokens_per_text = np.diff(by_chunk.offsets.take(chunks.offsets))
+            owners = np.repeat(np.arange(len(texts)), tokens_per_text)
+            slots = by_chunk.flatten().to_numpy() + 2 * self.size * owners
+            if self.max_tokens is not None:
+                slots = slots[places_in_runs(owners) < self.max_tokens]
             counts = np.bincount(slots, minlength=2 * self.size * len(texts))
             counts = counts.reshape(len(texts), 2 * self.size)
             return unit_rows(counts[:, : self.size] - counts[:, self.size :])
