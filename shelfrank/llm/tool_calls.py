@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfrank.llm import json_values
+from shelfrank.llm.arrays import python_values
+from shelfrank.llm.frames import stored
 from shelfrank.operators.skew import Groups, join_lookup
-from shelfrank.session import materialize
 
 Tools = Mapping[str, json_values.Schema]
 
@@ -32,6 +33,7 @@ _CHECKED_CALLS = (
     "array<struct<call_id string, name string, arguments string, needs array<string>,"
     " problem string>>"
 )
+_EVENT_PARTS = ("kind", "role", "call_id", "name", "body")
 
 
 def _check(call: dict, tools: Tools) -> dict:
@@ -78,8 +80,16 @@ def order_calls(calls: list[dict | None], tools: Tools) -> list[dict]:
     return ordered + [call | {"problem": "circular reference"} for call in stuck]
 
 
-def _key(call_id: str) -> Column:
-    return F.struct(F.col("conv_id"), F.col(call_id).alias("call_id"))
+def _messages(log: DataFrame) -> DataFrame:
+    """The usable rows, each with its ``place``: its turn, a hash of its content, and step 0."""
+    optional = {"tool_calls": _CALLS, "tool_call_id": "string"}
+    absent = {n: F.lit(None).cast(kind) for n, kind in optional.items() if n not in log.columns}
+    renamed = {"role": "role", "text": "body", "tool_call_id": "call_id"}
+    strings = (F.make_valid_utf8(F.col(n).cast("string")).alias(to) for n, to in renamed.items())
+    messages = log.withColumns(absent).select("conv_id", "turn", "tool_calls", *strings)
+    identity = F.xxhash64(F.to_json(F.struct("tool_calls", *renamed.values()))).alias("message")
+    place = F.struct("turn", identity, F.lit(0).alias("step"))
+    return messages.dropna(subset="conv_id").withColumn("place", place)
 
 
 def _calls(messages: DataFrame, tools: Tools) -> DataFrame:
@@ -93,32 +103,77 @@ def _calls(messages: DataFrame, tools: Tools) -> DataFrame:
 
     calling = messages.where(F.size("tool_calls") > 0)
     listed = calling.select(
-        "conv_id", "turn", "message", F.posexplode(ordered("tool_calls")).alias("at", "call")
+        "conv_id", "place", F.posexplode(ordered("tool_calls")).alias("at", "call")
     )
-    step = (2 * F.col("at") + 1).alias("step")
-    place = F.struct("turn", "message", step).alias("place")
-    return listed.select("conv_id", place, "call.*").withColumn("key", _key("call_id"))
+    place = F.col("place").withField("step", 2 * F.col("at") + 1).alias("place")
+    return listed.select("conv_id", place, "call.*").withColumnRenamed("arguments", "body")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.struct("conv_id", "call_id"))
+
+
+def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """The places where each id of a conversation was first ``asked`` and first ``answered``."""
+    asked = _keyed(calls).selectExpr("key", "place AS asked")
+    answered = _keyed(results).selectExpr("key", "place AS answered")
+    uses = asked.unionByName(answered, allowMissingColumns=True).where("key.call_id IS NOT NULL")
+    return uses.groupBy("key").agg(*(F.min(use).alias(use) for use in ("asked", "answered")))
+
+
+def _with_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    return join_lookup(_keyed(rows), ledger.hint("shuffle_hash"), "key", "left")
+
 
+def _unresolved(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The places of the calls that refer to an id which nobody had asked before."""
+    references = calls.select("conv_id", "place", F.explode("needs").alias("call_id"))
+    dangling = _with_ledger(references, ledger).where("(asked < place) IS NOT TRUE")
+    return dangling.select("conv_id", "place", F.lit(True).alias("unresolved")).distinct()
 
-def _event(kind: str, place: Column, problem: Column, **members: Column) -> list[Column]:
-    content = F.to_json(
-        F.struct(*(value.alias(name) for name, value in members.items())),
-        {"ignoreNullFields": "false"},
+
+def _paired(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls and results with their ``problem``; a sound result gets the place after its call."""
+    ledger = stored(_ledger(calls, results))
+    calls = calls.join(stored(_unresolved(calls, ledger)), ["conv_id", "place"], "left")
+    both = calls.withColumn("kind", F.lit("call")).unionByName(
+        results.withColumn("kind", F.lit("result")), allowMissingColumns=True
+    )
+
+    place, asked, answered = F.col("place"), F.col("asked"), F.col("answered")
+    in_order = F.struct("asked.turn") <= F.struct("answered.turn")
+    is_paired = asked.isNotNull() & answered.isNotNull() & in_order
+    call_problem = F.coalesce(
+        F.col("problem"),
+        F.when(F.col("call_id").isNull(), "missing id")
+        .when(place != asked, "repeated id")
+        .when(F.col("unresolved"), "unresolved reference")
+        .when(~is_paired, "no result"),
+    )
+    result_problem = F.when(place != answered, "repeated result").when(~is_paired, "no call")
+    is_call, after_call = F.col("kind") == "call", asked.withField("step", asked["step"] + 1)
+    return _with_ledger(both, ledger).withColumns(
+        {
+            "problem": F.when(is_call, call_problem).otherwise(result_problem),
+            "place": F.when(~is_call & result_problem.isNull(), after_call).otherwise(place),
+        }
     )
-    named = {"place": place, "kind": F.lit(kind), "problem": problem, "json": content}
-    return [F.col("conv_id"), *(value.alias(name) for name, value in named.items())]
 
 
-def _canonical_events(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def rewrite(text: str) -> str:
-        event = json_values.parse(text)
-        arguments = event.pop("arguments", None)
-        rest = json_values.canonical(event)
-        # Arguments are canonical already, and their key sorts before all others.
-        return rest if arguments is None else f'{{"arguments":{arguments},{rest[1:]}'
+def _event_json(
+    kind: str, role: str | None, call_id: str | None, name: str | None, body: str | None
+) -> str:
+    if kind == "message":
+        return json_values.canonical({"role": role, "content": body})
+    if kind == "result":
+        return json_values.canonical({"role": role, "call_id": call_id, "content": body})
+    # Arguments are canonical already, and their key sorts before all others.
+    rest = json_values.canonical({"role": "assistant", "call_id": call_id, "name": name})
+    return f'{{"arguments":{body},{rest[1:]}'
 
-    for batch in batches:
-        yield pa.array(map(rewrite, batch.to_pylist()), pa.string())
+
+def _serialized(*columns: pa.Array) -> pa.Array:
+    return pa.array(map(_event_json, *map(python_values, columns)), pa.string())
 
 
 def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
@@ -135,64 +190,26 @@ def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
     The first call and the first result with an id count. Rows without a ``conv_id`` are left out,
     and exactly repeated rows count once. A null turn sorts first, and messages that share a turn
     are ordered by a hash of their content. A null role or text is written as null. The two tool
-    columns may be absent, and other columns are ignored. No task holds a whole conversation.
+    columns may be absent, and other columns are ignored.
+
+    ``log`` is scanned several times and never copied, so it must read the same each time. Plain
+    messages bypass the join. A conversation too large for a task is ordered by range partitioning.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
-    optional = {"tool_calls": _CALLS, "tool_call_id": "string"}
-    absent = {n: F.lit(None).cast(kind) for n, kind in optional.items() if n not in log.columns}
-    content = ("role", "text", *optional)
-    messages = log.withColumns(absent).select("conv_id", "turn", *content).dropna(subset="conv_id")
-    identity = F.xxhash64(F.to_json(F.struct(*content)))
-    messages = materialize(messages.distinct().withColumn("message", identity))
-    messages = messages.withColumn("place", F.struct("turn", "message", F.lit(0).alias("step")))
-
-    is_result, place = F.col("role").eqNullSafe("tool"), F.col("place")
-    calls = materialize(_calls(messages, tools))
-    results = messages.where(is_result).withColumn("key", _key("tool_call_id"))
-    uses = calls.select("key", place.alias("asked")).unionByName(
-        results.select("key", place.alias("answered")), allowMissingColumns=True
-    )
-    firsts = uses.where("key.call_id IS NOT NULL").groupBy("key")
-    ledger = materialize(firsts.agg(*(F.min(use).alias(use) for use in ("asked", "answered"))))
-
-    def linked(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, ledger.hint("shuffle_hash"), "key", "left")
-
-    references = calls.select("conv_id", "place", F.explode("needs").alias("needed"))
-    unresolved = (
-        linked(references.withColumn("key", _key("needed")))
-        .where(~F.coalesce(F.col("asked") < place, F.lit(False)))
-        .select("conv_id", "place", F.lit(True).alias("unresolved"))
-        .distinct()
-    )
-    in_order = F.struct("asked.turn") <= F.struct("answered.turn")
-    is_paired = F.col("asked").isNotNull() & F.col("answered").isNotNull() & in_order
-    call_problem = F.coalesce(
-        F.col("problem"),
-        F.when(F.col("call_id").isNull(), "missing id")
-        .when(place != F.col("asked"), "repeated id")
-        .when(F.col("unresolved"), "unresolved reference")
-        .when(~is_paired, "no result"),
-    )
-    is_repeat = place != F.col("answered")
-    result_problem = F.when(is_repeat, "repeated result").when(~is_paired, "no call")
-    after_call = F.col("asked").withField("step", F.col("asked.step") + 1)
-    result_place = F.when(result_problem.isNull(), after_call).otherwise(place)
-
-    said = {"role": F.col("role"), "content": F.col("text")}
-    asked = {name: F.col(name) for name in ("call_id", "name", "arguments")}
-    spoken = messages.where(~is_result).select(_event("message", place, F.lit(None), **said))
-    called = linked(calls).join(unresolved, ["conv_id", "place"], "left")
-    called = called.select(_event("call", place, call_problem, role=F.lit("assistant"), **asked))
-    answered = linked(results).select(
-        _event("result", result_place, result_problem, call_id=F.col("tool_call_id"), **said)
-    )
-    events = called.unionByName(answered).unionByName(spoken)
-    canonical = F.arrow_udf(_canonical_events, "string")
-    events = materialize(events.withColumn("json", canonical("json")))
-    ranked = Groups.measure(events, "conv_id").with_rank(events, "position", "place")
-    return ranked.select("conv_id", "position", "kind", "problem", "json")
+    messages, is_result = _messages(log), F.col("role").eqNullSafe("tool")
+    calls = stored(_calls(messages, tools))
+    spoken = messages.where(~is_result).withColumn("kind", F.lit("message"))
+    events = _paired(calls, messages.where(is_result)).unionByName(spoken, allowMissingColumns=True)
+    events = events.select("conv_id", "place", "problem", *_EVENT_PARTS)
+
+    groups = Groups.measure(messages.select("conv_id").union(calls.select("conv_id")), "conv_id")
+    if groups.oversized is None:
+        # Copies are few, so they can wait for the shuffle that the ordering needs anyway.
+        events = events.repartition("conv_id")
+    ranked = groups.with_rank(events.distinct(), "position", "place")
+    serialized = F.arrow_udf(_serialized, "string")(*_EVENT_PARTS)
+    return ranked.select("conv_id", "position", "kind", "problem", serialized.alias("json"))
 
 
 def transcripts(events: DataFrame, events_per_part: int = 1000) -> DataFrame:

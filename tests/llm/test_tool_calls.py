@@ -104,7 +104,7 @@ def test_every_fault_is_named_and_nothing_is_lost(spark):
 
 def test_a_huge_conversation_comes_in_ordered_parts(spark):
     rounds = [message for n in range(50) for message in (asking(call(f"c{n}")), answer(f"c{n}"))]
-    log = log_of(spark, chat(1, *rounds) + chat(2, {"role": "user"}))
+    log = log_of(spark, 2 * chat(1, *rounds) + 30 * chat(2, {"role": "user"}))
     with session_settings(spark, {MAX_GROUP_ROWS: 10}):
         parts = rows_of(tool_calls.transcripts(tool_calls.link_tool_calls(log, TOOLS), 60))
     parts.sort(key=lambda part: (part["conv_id"], part["part"]))
