@@ -9,6 +9,7 @@ Pairs exist only as a bounded matrix inside a task. What leaves it is one link p
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import shingles
+from shelfrank.llm.arrays import portions
 from shelfrank.llm.chosen_path import JoinSettings, suspect_links
 from shelfrank.llm.components import LINK, connected_components, lowest_reachable
 from shelfrank.llm.frames import WORD, map_column, narrow_lookup, stored, text_or_empty
@@ -26,10 +28,17 @@ from shelfrank.session import materialize
 BLOCK_DOCUMENTS = 500
 _ORDINARY_SHINGLES = 1000
 
+# The roles of the texts in a large cluster. Only open ones have to meet others of their own role.
+_ROLES = _OPEN, _ALOOF, _CORE = range(3)
+
+
+def _exact_threshold(settings: JoinSettings) -> Fraction:
+    return Fraction(settings.threshold).limit_denominator(10**6)
+
 
 def _confirm(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare the full sets of all texts in each tile, and link each to the lowest it reaches."""
-    threshold = Fraction(settings.threshold).limit_denominator(10**6)
+    threshold = _exact_threshold(settings)
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
@@ -54,23 +63,73 @@ def _neighbouring_blocks(texts: DataFrame) -> DataFrame:
     return texts.withColumn("tile", F.explode(tiles))
 
 
-def _remaining_pairs(texts: DataFrame, groups: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles in which all texts of a cluster meet, but for those already in its largest group."""
+def _unsettled(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Number and store the texts of clusters with several groups; the largest ``is_core``."""
     grouped = texts.join(groups, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     weights = grouped.groupBy("cluster", "root").agg(F.sum("weight").alias("weight"))
-    layouts = weights.groupBy("cluster").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("core"),
-        F.ceil(F.max("weight") / block_documents).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_documents).alias("outer"),
+    cores = weights.groupBy("cluster").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("core"), F.count("*").alias("n_groups")
     )
-    block = "IF(root = core, `outer` + pmod(hash(doc_id), `inner`), pmod(hash(doc_id), `outer`))"
-    partner = "explode(sequence(0, `outer` + IF(root = core, 0, `inner`) - 1))"
-    return (
-        join_lookup(grouped, layouts.where("`outer` > 0"), "cluster")
-        .selectExpr("cluster", "doc_id", "text", f"{block} AS block", f"{partner} AS partner")
-        .where("block != partner")
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
+    unsettled = join_lookup(grouped, cores.where("n_groups > 1"), "cluster").selectExpr(
+        "cluster", "doc_id", "text", "weight", "root = core AS is_core"
+    )
+    return stored(unsettled.withColumn("holder", F.monotonically_increasing_id()))
+
+
+def _private_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """``n_private`` and ``n_shingles`` of each ``holder`` of shingles that no other text has."""
+
+    def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["text"]):
+                yield shingles.sole_holders(batch["text"][rows], batch["holder"][rows], size)
+
+    seen = texts.select("holder", "text").mapInArrow(holders, shingles.HOLDER)
+    merged = seen.groupBy("shingle").agg(
+        F.count("*").alias("times"), *(F.max(name).alias(name) for name in ("holder", "n_shingles"))
     )
+    private = merged.where("times = 1 AND holder IS NOT NULL")
+    return private.groupBy("holder", "n_shingles").agg(F.count("*").alias("n_private"))
+
+
+def _with_roles(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each text's ``role``, and drop the texts that cannot be linked to any other.
+
+    A private shingle adds to every union and to no intersection. At a threshold t, a text that is
+    private to more than 1 - t has no link at all. Two that are both private to more than
+    (1 - t) / (1 + t) have none with each other, and are *aloof*, as most pages of a template are.
+    """
+    part, whole = _exact_threshold(settings).as_integer_ratio()
+    private, allowed = F.col("n_private"), (whole - part) * F.col("n_shingles")
+    role = (
+        F.when(F.col("is_core"), _CORE)
+        .when(whole * private > allowed, None)
+        .when((whole + part) * private > allowed, _ALOOF)
+        .otherwise(_OPEN)
+    )
+    counted = texts.join(stored(_private_shingles(texts, settings.shingle_words)), "holder", "left")
+    return counted.withColumn("role", role).dropna(subset="role")
+
+
+def _remaining_tiles(texts: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles of two blocks in which all texts of a cluster meet whose roles call for it."""
+    blocks = (F.expr(f"ceil(sum(IF(role = {r}, weight, 0)) / {block_documents})") for r in _ROLES)
+    layouts = texts.groupBy("cluster").agg(F.array(*blocks).alias("layout"))
+    placed = join_lookup(texts, layouts, "cluster").selectExpr(
+        "cluster",
+        "doc_id",
+        "text",
+        "aggregate(slice(layout, 1, role), 0L, (total, more) -> total + more) AS first_own",
+        "first_own + pmod(hash(doc_id), layout[role]) AS block",
+        f"IF(role = {_OPEN}, block, first_own) AS first_spared",
+        f"IF(role = {_OPEN}, 1, layout[role]) AS spared",
+        "aggregate(layout, 0L, (total, more) -> total + more) - spared AS partners",
+    )
+    meetings = placed.where("partners > 0").withColumn(
+        "nth", F.expr("explode(sequence(0, partners - 1))")
+    )
+    partner = F.expr("nth + IF(nth < first_spared, 0, spared)")
+    return meetings.withColumn("tile", F.sort_array(F.array("block", partner)))
 
 
 def _link_sets(
@@ -92,7 +151,10 @@ def _link_sets(
     groups = connected_components(_confirm(_neighbouring_blocks(texts), settings))
     if not members.where("blocks > 2").count():
         return groups
-    tiles = _remaining_pairs(texts.where("blocks > 2"), groups, block_documents)
+    unsettled = _unsettled(texts.where("blocks > 2"), groups)
+    if unsettled.isEmpty():
+        return groups
+    tiles = _remaining_tiles(_with_roles(unsettled, settings), block_documents)
     return connected_components(groups.unionByName(_confirm(tiles, settings)))
 
 
@@ -113,9 +175,10 @@ def group_near_duplicates(
     row without a ``doc_id``, whose component is null. Rows that share a ``doc_id`` share their
     links. Other columns are ignored.
 
-    Work grows in proportion to a group of copies or near copies. It grows with the square only for
-    a cluster of texts that resemble each other without being linked, and is then spread over tiles
-    of two blocks; ``block_documents`` sizes those and never changes the result.
+    Work grows in proportion to a group of copies, of near copies, or of texts that each add words
+    of their own to one template. It grows with the square only for unlinked look-alikes that have
+    next to nothing of their own, and is then spread over tiles of two blocks; ``block_documents``
+    sizes those and never changes the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketch = map_column(

@@ -13,6 +13,7 @@ from shelfrank.llm.arrays import list_column, mix, offsets_of, python_values, ru
 
 SIGNATURE_TOKENS = 128
 SKETCH = "n_shingles long, digest binary, signature array<short>"
+HOLDER = "shingle long, holder long, n_shingles long"
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2048
@@ -71,6 +72,16 @@ def sketch(texts: pa.Array, size: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def sole_holders(texts: pa.Array, keys: pa.Array, size: int) -> pa.RecordBatch:
+    """Each distinct shingle, with the key and set size of its text; null if several hold it."""
+    sets = shingle_sets(texts, size)
+    sizes = np.fromiter(map(len, sets), np.int64)
+    distinct, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    rows = pa.array(np.repeat(np.arange(len(sets)), sizes)[first], mask=counts > 1)
+    holders = {"holder": keys.take(rows), "n_shingles": pa.array(sizes).take(rows)}
+    return pa.record_batch({"shingle": distinct.view(np.int64), **holders})
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of each two sets, as matrix products over shared shingles."""
     sizes = [len(shingles) for shingles in sets]

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.llm import jobs, shingles
+from shelfrank.llm import jobs, near_duplicates, shingles
 from shelfrank.llm.chosen_path import JoinSettings
 from shelfrank.llm.components import connected_components, lowest_reachable
 from shelfrank.llm.near_duplicates import group_near_duplicates
@@ -60,6 +60,38 @@ def test_large_groups_chains_and_near_misses_in_tiny_nodes(spark, leaf_size, tas
     assert by_key(found, "doc_id") == brute_force.near_duplicate_groups(texts, 80)
 
 
+def test_pages_of_one_template_are_not_all_compared_yet_lose_no_link(spark, monkeypatch):
+    template = prose(0, 204)
+    pages = [template + prose(seed, 30) for seed in range(1, 301)]
+    beyond_any_link = [template + prose(seed, 51) for seed in range(301, 321)]
+    # The last two share 200 of their 250 shingles, which is a tie.
+    word_lists = [*pages, *beyond_any_link, pages[7][:-1], pages[8][:-2]]
+    word_lists += [template + prose(seed, 25) for seed in (401, 402)]
+    texts = dict(enumerate(map(" ".join, word_lists)))
+    tiles, lay_out = [], near_duplicates._remaining_tiles
+
+    def counted(*arguments):
+        meetings = lay_out(*arguments)
+        tiles.append(meetings.select("cluster", "tile").distinct().count())
+        return meetings
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    table = documents(spark, document_rows(texts.values()))
+
+    found = by_key(group_near_duplicates(table, block_documents=8), "doc_id")
+
+    assert found == brute_force.near_duplicate_groups(texts, 80)
+    assert sum(not row["kept"] for row in found.values()) == 3
+    assert 0 < sum(tiles) <= 2 * len(texts) / 8
+
+
+def test_a_shingle_has_a_holder_only_if_no_other_text_has_it():
+    texts = pa.array(["a b c d e f", None, "a b c d e g h", ""])
+    found = shingles.sole_holders(texts, pa.array([10, 11, 12, 13]), 5).to_pylist()
+    holders = sorted(((row["holder"], row["n_shingles"]) for row in found), key=str)
+    assert holders == [(10, 2), (12, 3), (12, 3), (None, None)]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     words = prose(1, 60)
     text, close = " ".join(words), " ".join(words[1:])
