@@ -8,17 +8,19 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfrank.llm.arrays import binary_column, offsets_of, python_values, raw_bytes
+from shelfrank.llm.arrays import binary_column, list_column, offsets_of, python_values, raw_bytes
 from shelfrank.llm.frames import WHITE_SPACE, once_per_worker
 
 # Steps of a tokenizer file that are known never to look from one word into the next.
@@ -34,6 +36,9 @@ _WORDS_WITHOUT_SPACES = {
     "invert": True,
 }
 
+# A word of small Latin letters, which all those steps leave as it is.
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+
 # The last but one UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
 
@@ -130,17 +135,34 @@ class TokenizerFile:
         return self.is_word_local and _WORDS_WITHOUT_SPACES in self.steps("pre_tokenizer")
 
 
+def _encode_each(tokenizer: tokenizers.Tokenizer, chunks: list[str]) -> Encoded:
+    ids, lengths = [np.empty(0, "<i4")], [np.empty(0, int)]
+    for some in batched(chunks, _CHUNKS_PER_CALL):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, "<i4"))
+        lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+    return Encoded(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+
+
 def library_encoder(file: TokenizerFile) -> ChunkEncoder:
-    """Encode with the ``tokenizers`` library, adding no special tokens."""
-    tokenizer = file.open()
+    """Encode with the ``tokenizers`` library, adding no special tokens.
+
+    Normalizing and splitting take half the time of a word tokenizer, so plain words skip both.
+    """
+    if not file.drops_white_space:
+        return partial(_encode_each, file.open())
+    whole, bare = file.open(), file.open()
+    bare.normalizer, bare.pre_tokenizer = None, ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(chunks: list[str]) -> Encoded:
-        ids, lengths = [], []
-        for some in batched(chunks, _CHUNKS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<i4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return Encoded(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+        words = pc.ascii_ltrim_whitespace(pa.array(chunks, pa.large_string()))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain_last = pa.concat_arrays(
+            list_column(*_encode_each(tokenizer, python_values(words.filter(rows))))
+            for tokenizer, rows in ((whole, ~is_plain), (bare, is_plain))
+        )
+        in_order = plain_last.take(is_plain.argsort(kind="stable").argsort())
+        return Encoded(in_order.flatten().to_numpy(), in_order.offsets.to_numpy().astype(np.int64))
 
     return encode
 
