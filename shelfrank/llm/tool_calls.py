@@ -33,7 +33,6 @@ _CHECKED_CALLS = (
     "array<struct<call_id string, name string, arguments string, needs array<string>,"
     " problem string>>"
 )
-_EVENT_PARTS = ("kind", "role", "call_id", "name", "body")
 
 
 def _check(call: dict, tools: Tools) -> dict:
@@ -201,15 +200,16 @@ def link_tool_calls(log: DataFrame, tools: Tools) -> DataFrame:
     calls = stored(_calls(messages, tools))
     spoken = messages.where(~is_result).withColumn("kind", F.lit("message"))
     events = _paired(calls, messages.where(is_result)).unionByName(spoken, allowMissingColumns=True)
-    events = events.select("conv_id", "place", "problem", *_EVENT_PARTS)
+    # After the ordering, this call would make Spark forget the partitioning that it has just made.
+    serialized = F.arrow_udf(_serialized, "string")("kind", "role", "call_id", "name", "body")
+    events = events.select("conv_id", "place", "kind", "problem", serialized.alias("json"))
 
     groups = Groups.measure(messages.select("conv_id").union(calls.select("conv_id")), "conv_id")
     if groups.oversized is None:
         # Copies are few, so they can wait for the shuffle that the ordering needs anyway.
         events = events.repartition("conv_id")
     ranked = groups.with_rank(events.distinct(), "position", "place")
-    serialized = F.arrow_udf(_serialized, "string")(*_EVENT_PARTS)
-    return ranked.select("conv_id", "position", "kind", "problem", serialized.alias("json"))
+    return ranked.select("conv_id", "position", "kind", "problem", "json")
 
 
 def transcripts(events: DataFrame, events_per_part: int = 1000) -> DataFrame:
