@@ -27,7 +27,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete lines that ten or more sources carry, and documents made of nothing else."""
+    """Delete lines that ten or more sources carry; null and empty texts pass unchanged.
+
+    A document made of nothing else goes if it has under 50 words. A longer one is a widely copied
+    article, and is left for the next stage to keep once.
+    """
     return stages.strip_boilerplate(docs)
 
 

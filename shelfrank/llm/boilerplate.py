@@ -11,7 +11,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import WHITE_SPACE, let, stored
+from shelfrank.llm.frames import WHITE_SPACE, WORD, let, stored
 from shelfrank.operators.columns import compute_once
 from shelfrank.operators.skew import join_lookup
 
@@ -57,7 +57,12 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
 
 
 def remove_boilerplate(
-    docs: DataFrame, *, min_sites: int = 10, site: str = "source", sketch_bits: int = 12
+    docs: DataFrame,
+    *,
+    min_sites: int = 10,
+    site: str = "source",
+    sketch_bits: int = 12,
+    article_words: int | None = None,
 ) -> DataFrame:
     """Delete from ``text`` every line that stands on ``min_sites`` or more different sites.
 
@@ -65,19 +70,30 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without the white space around them; blank lines stay.
     A null text stays null, and a text that loses all its lines becomes empty. A null site is not
     counted, but its documents are cleaned too. Repeated rows add no sites and are cleaned alike.
+
+    An article that many sites copy in full consists of such lines, and would vanish altogether.
+    With ``article_words``, a text of at least so many words that would lose them all stays whole.
     """
     occurrences = stored(line_occurrences(docs, site))
     boilerplate = stored(widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash"))
     doomed = join_lookup(occurrences, boilerplate, "line_hash", "semi")
     removals = stored(doomed.groupBy("key").agg(F.collect_set("position").alias("positions")))
+    text, positions = F.col("row.text"), F.col("positions")
 
     def without_removals(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("positions"))
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(staying, lambda at: F.get(lines, at)), "\n")
 
+    def unless_article(rest: Column) -> Column:
+        if article_words is None:
+            return rest
+        return F.when(rest.rlike(WORD) | (F.regexp_count(text, F.lit(WORD)) < article_words), rest)
+
     rows = docs.drop("n_removed_lines").select(F.struct("*").alias("row"), _row_key())
-    text, is_clean = F.col("row.text"), F.col("positions").isNull()
-    cleaned = F.when(is_clean, text).otherwise(let(_lines(text), without_removals))
-    n_removed = F.when(is_clean, 0).otherwise(F.size("positions")).cast("long")
-    changed = F.col("row").withField("text", cleaned).withField("n_removed_lines", n_removed)
-    return join_lookup(rows, removals, "key", "left").select(changed.alias("row")).select("row.*")
+    rest = let(let(_lines(text), without_removals), unless_article)
+    cut = compute_once(
+        join_lookup(rows, removals, "key", "left"), rest=F.when(positions.isNotNull(), rest)
+    )
+    n_removed = F.when(F.col("rest").isNull(), 0).otherwise(F.size(positions)).cast("long")
+    changed = F.col("row").withField("text", F.coalesce("rest", text))
+    return cut.select(changed.withField("n_removed_lines", n_removed).alias("row")).select("row.*")

@@ -38,13 +38,17 @@ def drop_low_quality(
     return join_lookup(keyed, narrow_lookup(rejected.distinct()), "doc_id", "anti").select("row.*")
 
 
-def strip_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that have no word left then.
+def strip_boilerplate(docs: DataFrame, min_sites: int = 10, article_words: int = 50) -> DataFrame:
+    """Remove the lines that many sources share, and short documents made of nothing else.
 
-    A text that was null or blank to begin with passes unchanged, and so do repeated rows.
+    One of ``article_words`` or more is a widely copied article. It stays whole, so that
+    ``drop_near_duplicates`` can keep one of its copies. A text that was null or blank to begin
+    with passes unchanged, and so do repeated rows.
     """
     packed = docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("rest"))
-    cleaned = boilerplate.remove_boilerplate(packed, min_sites=min_sites)
+    cleaned = boilerplate.remove_boilerplate(
+        packed, min_sites=min_sites, article_words=article_words
+    )
     left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
     columns = (F.col(n) if n == "text" else F.col("rest")[n].alias(n) for n in docs.columns)
     return _recounted(left.select(*columns))

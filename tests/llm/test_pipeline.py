@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(run_folder, corpus_texts, b
 
     stripped = texts_in(run_folder / "line_dedup")
     expected = brute_force.without_widespread_lines(stored_rows(run_folder / "quality_rules"), 10)
-    assert stripped == {doc_id: text for doc_id, text in zip(sound, expected) if text.strip()}
+    articles = {n: text for n, text in sound.items() if len(brute_force.words_of(text)) >= 50}
+    assert stripped == articles | {n: text for n, text in zip(sound, expected) if text.strip()}
 
     unique = texts_in(run_folder / "near_dedup")
     groups = brute_force.near_duplicate_groups(stripped, 80)
@@ -89,6 +90,19 @@ def test_a_sound_text_outlives_junk_with_the_same_id(spark):
     assert len(kept) == 2 and {row["doc_id"]: row["text"] for row in kept} == {1: text, None: text}
 
 
+def test_one_copy_stays_of_an_article_that_every_source_carries(spark):
+    article, notice = " ".join(prose(1, 50)), " ".join(prose(2, 49))
+    rows = [
+        row
+        for n in range(10)
+        for row in document_rows([article, notice, f"own {n}\n{notice}"], 3 * n, source=str(n))
+    ]
+    stripped = corpus_pipeline.remove_shared_lines(spark, documents(spark, rows), "")
+    kept = rows_of(corpus_pipeline.remove_near_duplicates(spark, stripped, ""))
+    expected = {0: article} | {3 * n + 2: f"own {n}" for n in range(10)}
+    assert {row["doc_id"]: row["text"] for row in kept} == expected
+
+
 def test_packing_stage_takes_odd_rows(spark):
     table = with_extras(documents(spark, [{"doc_id": 1}, {"text": ""}]), "ids", "offset")
     pieces = by_key(corpus_pipeline.pack(spark, table, ""), "offset")
