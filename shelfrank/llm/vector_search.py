@@ -3,12 +3,17 @@
 Each dimension is cut into cells that hold about equally many values, and a vector is approximated
 by its cell in each. The cells alone bound its score from both sides. Exact vectors are then read
 from the best bound downwards, until no unread one could enter the result.
+
+Vectors are hashed to pages. Every query meets the cells of every page, a byte per component, but
+the exact vectors only of the few pages that can hold one of its results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +24,16 @@ from pyspark.sql.types import StructType
 
 from shelfrank.llm.arrays import binary_column, raw_bytes
 from shelfrank.llm.frames import map_column, stored
-from shelfrank.operators.skew import top_per_group
+from shelfrank.operators.skew import join_lookup, top_per_group
 from shelfrank.operators.tiles import Comparison
 from shelfrank.session import MAX_BLOCK_ROWS, size_limit
 
 _MATCH = "query_id long, vec_id long, score long"
+_BOUND = "query_id long, page long, bound double"
 _LONG = np.iinfo(np.int64)
-_BLOCK_ELEMENTS = 2**20
+_PAGE_ELEMENTS = 2**18
+_QUERY_BLOCK_ELEMENTS = 2**20
+_PAGES_PER_BLOCK = 32
 _BOUNDS_AT_ONCE = 2**20
 _FIRST_READ = 16
 _ROUNDING_MARGIN = 1e-12
@@ -107,53 +115,104 @@ def refine(
     return [(row, -negated) for negated, row in best], read
 
 
-def _search_block(queries: pa.Table, block: pa.Table, marks: np.ndarray, k: int) -> dict:
-    block = block.sort_by("vec_id")
-    ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"], len(marks))
-    boxes = CellBounds(raw_bytes(block["cells"].combine_chunks())[0].reshape(vectors.shape), marks)
-    matches = []
-    for some in queries.to_batches(max(1, _BOUNDS_AT_ONCE // max(1, len(ids)))):
-        query_ids, asked = some["query_id"].to_numpy(), _matrix(some["vector"], len(marks))
-        lowest, highest = boxes.of(asked)
-        is_own = query_ids[:, None] == ids
+def _page_bounds(
+    queries: pa.Table, ids: np.ndarray, cells: pa.Array, marks: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Stretches of queries with their bounds on one page; minus infinity for a query's own row."""
+    boxes = CellBounds(raw_bytes(cells)[0].reshape(len(ids), len(marks)), marks)
+    step = max(1, _BOUNDS_AT_ONCE // max(1, len(ids)))
+    for start in range(0, len(queries), step):
+        some = slice(start, start + step)
+        lowest, highest = boxes.of(_matrix(queries["vector"][some], len(marks)))
+        is_own = queries["query_id"][some].to_numpy()[:, None] == ids
         lowest[is_own] = highest[is_own] = -np.inf
+        yield some, lowest, highest
+
+
+def _scan_cells(queries: pa.Table, pages: pa.Table, marks: np.ndarray, k: int) -> dict:
+    """Per query, the ``k`` best lower bounds, and the upper bound of each page that reaches them.
+
+    Rows of the first kind have no ``page``.
+    """
+    assured, ceilings = np.full((len(queries), k), -np.inf), np.empty((len(queries), len(pages)))
+    for at, members in enumerate(pages["members"]):
+        ids, cells = members.values.flatten()
+        for some, lowest, highest in _page_bounds(queries, ids.to_numpy(), cells, marks):
+            assured[some] = np.partition(np.hstack([assured[some], lowest]), -k)[:, -k:]
+            ceilings[some, at] = highest.max(axis=1)
+    bounds = np.hstack([ceilings, assured])
+    query, column = np.nonzero(bounds >= assured.min(axis=1, keepdims=True))
+    return {
+        "query_id": queries["query_id"].take(query),
+        "page": pages["page"].take(pa.array(column, mask=column >= len(pages))),
+        "bound": bounds[query, column],
+    }
+
+
+def _read_page(queries: pa.Table, page: pa.Table, marks: np.ndarray, k: int) -> pa.Table:
+    """Each query's best ``k`` exact matches on one page, among those that may reach its floor."""
+    page = page.sort_by("vec_id")
+    ids, vectors = page["vec_id"].to_numpy(), _matrix(page["vector"], len(marks))
+    matches = []
+    for some, lowest, highest in _page_bounds(queries, ids, page["cells"].combine_chunks(), marks):
+        asking = queries[some]
+        highest[highest < asking["floor"].to_numpy()[:, None]] = -np.inf
+        query_ids, asked = asking["query_id"].to_numpy(), _matrix(asking["vector"], len(marks))
         for query_id, query, *bounds in zip(query_ids, asked, lowest, highest, strict=True):
             best, _ = refine(query, bounds, vectors, k)
             matches += [(query_id, ids[row], score) for row, score in best]
     columns = np.array(matches, np.int64).reshape(-1, 3).T
-    return dict(zip(("query_id", "vec_id", "score"), columns, strict=True))
+    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+
+
+def _marks(vectors: DataFrame, bits: int) -> np.ndarray:
+    """The ``2 ** bits + 1`` cell edges of each dimension, as quantiles over all vectors."""
+    shares = [cell / 2**bits for cell in range(1, 2**bits)]
+    components = vectors.select(F.posexplode("vector").alias("dimension", "x"))
+    one_row_per_dimension = components.groupBy("dimension").agg(
+        F.min("x"), F.percentile_approx("x", shares, 1000), F.max("x")
+    )
+    # Zero is always covered, because it stands for the components that a short vector lacks.
+    edges = [
+        sorted([min(lowest, 0), *inner, max(highest, 0)])
+        for _, lowest, inner, highest in sorted(one_row_per_dimension.collect())
+    ]
+    return np.array(edges, np.int64).reshape(-1, 2**bits + 1)
+
+
+def _rows_within(elements: int, vectors: DataFrame, size: int) -> int:
+    return min(size_limit(vectors.sparkSession, MAX_BLOCK_ROWS), max(1, elements // max(1, size)))
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """The cell edges of each dimension, and a stored table of ``vec_id``, ``cells``, ``vector``."""
+    """The cell edges of each dimension, and two stored tables.
+
+    ``pages`` has one row per ``page``, with the ids and cells of its ``members``. ``rows`` has each
+    ``vec_id`` with its ``page``, its ``cells`` and its exact ``vector``.
+    """
 
     marks: np.ndarray
+    pages: DataFrame
     rows: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, bits: int = 6) -> ApproximationFile:
+    def build(cls, vectors: DataFrame, bits: int = 8) -> ApproximationFile:
         """Index all rows of ``integer_vectors``, with ``2 ** bits`` cells per dimension."""
         if not 1 <= bits <= 8:
             raise ValueError("A cell number takes 1 to 8 bits")
-        shares = [cell / 2**bits for cell in range(1, 2**bits)]
-        components = vectors.select(F.posexplode("vector").alias("dimension", "x"))
-        one_row_per_dimension = components.groupBy("dimension").agg(
-            F.min("x"), F.percentile_approx("x", shares, 1000), F.max("x")
-        )
-        # Zero is always covered, because it stands for the components that a short vector lacks.
-        edges = [
-            sorted([min(lowest, 0), *inner, max(highest, 0)])
-            for _, lowest, inner, highest in sorted(one_row_per_dimension.collect())
-        ]
-        marks = np.array(edges, np.int64).reshape(-1, 2**bits + 1)
+        marks = _marks(vectors, bits)
 
         def approximate(column: pa.Array) -> pa.Array:
             cells = cells_of(_matrix(column, len(marks)), marks)
             return binary_column(cells.ravel(), np.arange(len(cells) + 1) * len(marks))
 
+        n_pages = ceil(vectors.count() / _rows_within(_PAGE_ELEMENTS, vectors, len(marks)))
+        page = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n_pages))).alias("page")
         cells = map_column(approximate, "vector", "binary").alias("cells")
-        return cls(marks, stored(vectors.select("vec_id", cells, "vector")))
+        rows = stored(vectors.select("vec_id", page, cells, "vector"))
+        members = F.collect_list(F.struct("vec_id", "cells")).alias("members")
+        return cls(marks, stored(rows.groupBy("page").agg(members)), rows)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``rank``, ``vec_id`` and ``score`` of the ``k`` best matches of each ``query_id``.
@@ -161,15 +220,40 @@ class ApproximationFile:
         ``queries`` has one ``vector`` per ``query_id``; the row of that id is no candidate. Ties go
         to the lower ``vec_id``, and with fewer than ``k`` candidates all are returned. Components
         that a shorter vector lacks count as 0. A score beyond 64 bits is cut to that range.
-
-        Blocks of queries meet blocks of the file, and each meeting gives ``k`` rows per query.
         """
-        block_rows = min(
-            size_limit(queries.sparkSession, MAX_BLOCK_ROWS),
-            max(1, _BLOCK_ELEMENTS // max(1, len(self.marks))),
-        )
-        kernel = partial(_search_block, marks=self.marks, k=k)
-        comparison = Comparison(kernel, StructType.fromDDL(_MATCH), block_rows, block_rows)
-        matches = comparison.run(queries.select("query_id", "vector"), self.rows)
+        queries = queries.select("query_id", "vector")
+        matches = self._read(stored(self.pages_to_read(queries, k)), queries, k)
         best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", "rank", "vec_id", "score")
+
+    def pages_to_read(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each ``query_id`` with a ``floor`` under its k-th score, and each ``page`` reaching it.
+
+        Blocks of queries meet blocks of pages, and no exact vector of the file is touched.
+        """
+        kernel = partial(_scan_cells, marks=self.marks, k=k)
+        scan = Comparison(kernel, StructType.fromDDL(_BOUND), self._query_rows, _PAGES_PER_BLOCK)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        grid = scan.grid(queries.count(), self.pages.count(), cores)
+        bounds = stored(scan.run(queries, self.pages, grid))
+        assured = top_per_group(bounds.where("page IS NULL"), ["query_id"], [F.desc("bound")], k)
+        floors = assured.where(F.col("rank") == k).selectExpr("query_id", "bound AS floor")
+        ceilings = bounds.where("page IS NOT NULL")
+        return join_lookup(ceilings, floors, "query_id").where("bound >= floor").drop("bound")
+
+    @property
+    def _query_rows(self) -> int:
+        return _rows_within(_QUERY_BLOCK_ELEMENTS, self.rows, len(self.marks))
+
+    def _read(self, visits: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        """Bring queries and pages together. A popular page is copied once per block of visitors."""
+        copies = visits.groupBy("page").agg(F.ceil(F.count("*") / self._query_rows).alias("copies"))
+        visitors = join_lookup(join_lookup(visits, copies, "page"), queries, "query_id").selectExpr(
+            "page", "pmod(xxhash64(query_id), copies) AS copy", "query_id", "vector", "floor"
+        )
+        visited = self.rows.join(copies, "page").selectExpr(
+            "page", "explode(sequence(0, copies - 1)) AS copy", "vec_id", "cells", "vector"
+        )
+        read = partial(_read_page, marks=self.marks, k=k)
+        meetings = visitors.groupBy("page", "copy").cogroup(visited.groupBy("page", "copy"))
+        return meetings.applyInArrow(lambda asking, page: read(asking, page), _MATCH)

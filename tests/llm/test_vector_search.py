@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +77,18 @@ def test_bounds_hold_and_spare_most_exact_reads():
         best, read = vector_search.refine(query, bounds, vectors, 5)
         assert [row for row, _ in best] == np.argsort(-exact, kind="stable")[:5].tolist()
         assert read < len(vectors) / 50
+
+
+def test_cells_alone_rule_out_most_pages(spark):
+    vectors = np.floor(np.random.default_rng(0).normal(0, 32, (4000, 16))).astype(np.int64)
+    table = spark.createDataFrame(pa.table({"vec_id": range(4000), "vector": vectors.tolist()}))
+    queries = table.where("vec_id < 30").toDF("query_id", "vector")
+    with session_settings(spark, {MAX_BLOCK_ROWS: 20}):
+        file = vector_search.ApproximationFile.build(table)
+        visits = rows_of(replace(file, rows=file.rows.limit(0)).pages_to_read(queries, 5))
+        found = rows_of(file.search(queries, 5))
+
+    assert len(visits) < 0.1 * 30 * file.pages.count()
+    scores = np.where(np.eye(30, 4000), -np.inf, vectors[:30] @ vectors.T)
+    best = np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert [row["vec_id"] for row in sorted(found, key=lambda row: tuple(row.values()))] == best
