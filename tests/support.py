@@ -58,11 +58,9 @@ def json_lines(folder: Path) -> list[dict]:
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's input tables as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
