@@ -5,7 +5,9 @@ Everything here is built from DataFrame functions, and no text is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from shelfrank.session import materialize
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
-_WINDOW_WORDS = 8
+_WINDOW_DOUBLINGS = 3
+_WINDOW_WORDS = 2**_WINDOW_DOUBLINGS
 
 # The statistics, transformed to be roughly bell-shaped, each with a spread that is never held
 # against a document, however uniform its source is.
@@ -50,14 +53,49 @@ def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in windows that occur twice or more. Sorting brings those together."""
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` occurs twice or more. They must sort by that key first."""
 
-    def starts_of_repeats(ordered: Column) -> Column:
+    def with_equal_neighbour(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin([F.get(ordered, at + side)["text"] for side in (-1, 1)])
+            before, after = (key(F.get(ordered, at + side)) for side in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), with_equal_neighbour)
+
+
+def _fingerprints(words: Column) -> Column:
+    """A 32-bit number for each window, equal for equal windows. Each pass doubles their width."""
+
+    def doubled(prints: Column, width: int) -> Column:
+        following = F.slice(prints, width + 1, F.size(prints))
+        return F.zip_with(prints, following, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
+
+    prints = F.transform(words, lambda word: F.hash(word.cast("binary")))
+    for step in range(_WINDOW_DOUBLINGS):
+        prints = let(prints, partial(doubled, width=2**step))
+    return F.slice(prints, 1, F.size(words) - _WINDOW_WORDS + 1)
+
+
+def _suspect_starts(prints: Column) -> Column:
+    """Where the windows start that share their fingerprint. Most texts have none."""
+    packed = F.transform(prints, lambda own, at: F.shiftleft(own.cast("long"), 32) + at + 1)
+    twins = _twins(packed, lambda entry: F.shiftright(entry, 32))
+    starts = F.transform(twins, lambda entry: F.pmod(entry, 2**32).cast("int"))
+    return F.when(F.size(F.array_distinct(prints)) < F.size(prints), starts).otherwise(F.array())
+
+
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in windows that occur twice or more.
+
+    Fingerprints only pick the windows worth spelling out; their words decide.
+    """
+
+    def spelled_out(start: Column) -> Column:
+        text = F.array_join(F.slice(words, start, _WINDOW_WORDS), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         newly = F.transform(
@@ -65,18 +103,9 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(newly, F.lit(0), lambda total, more: total + more)
 
-    numbered = F.transform(
-        windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))
-    )
-    repeated = let(let(F.sort_array(numbered), starts_of_repeats), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
-
-
-def _repeat_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, _WINDOW_WORDS), " "))
-    repeated = F.when(F.size(words) > _WINDOW_WORDS, let(windows, _words_in_repeats))
-    return repeated.otherwise(0).cast("long")
+    suspects = F.transform(let(_fingerprints(words), _suspect_starts), spelled_out)
+    repeats = F.sort_array(_twins(suspects, lambda window: window["text"])["start"])
+    return F.when(F.size(words) > _WINDOW_WORDS, let(repeats, covered)).otherwise(0).cast("long")
 
 
 def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:

@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm import jobs, quality, robust
 from tests.llm import brute_force
@@ -39,6 +40,21 @@ def test_repeated_windows_may_overlap_and_lie_apart(spark):
     assert [counted[n]["n_repeat_words"] for n in range(3)] == [0, 9, 18]
 
 
+@pytest.mark.parametrize("all_collide", [False, True])
+def test_words_and_not_fingerprints_decide_what_repeats(spark, monkeypatch, all_collide):
+    def all_alike(words):
+        return F.array_repeat(F.lit(-1), F.size(words) - 7)
+
+    if all_collide:
+        monkeypatch.setattr(quality, "_fingerprints", all_alike)
+    draw = np.random.default_rng(0)
+    texts = [" ".join(draw.choice(["a", "aa"], size)) for size in range(120)]
+    table = documents(spark, document_rows(texts))
+    counted = by_key(quality.text_statistics(table, "doc_id"), "doc_id")
+    expected = [brute_force.text_statistics(text)["n_repeat_words"] for text in texts]
+    assert [counted[n]["n_repeat_words"] for n in range(len(texts))] == expected
+
+
 def test_estimate_resists_a_fifth_of_outliers_and_matches_exhaustive_search(spark):
     draw = np.random.default_rng(0)
     shape = np.array([[4.0, 1.5], [1.5, 1.0]])
