@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions import vectors
 from shelfrank.functions.labels import first_that_applies
 from shelfrank.functions.numeric import is_finite, rmse, weighted_sum
 from shelfrank.operators import feedback, ratings
@@ -24,17 +26,32 @@ def prediction_error(prediction: str = "prediction") -> Column:
     return rmse(F.col(prediction), F.col("rating"))
 
 
-def split_errors(split: DataFrame, model: RatingModel) -> DataFrame:
-    """One row: the number of scorable test ratings, and the model's error on both sides."""
+def split_errors(split: DataFrame, models: Sequence[RatingModel]) -> DataFrame:
+    """Per model, in order: the number of scorable test ratings, and its error on both sides.
 
-    def on(side: str) -> Column:
-        return F.when(F.col("split") == side, F.col("prediction"))
+    The ratings are coded with the lookups that all models share. The models' factors are put side
+    by side, so the ratings are joined to them once however many models there are.
+    """
+    for kind in (USER, ITEM):
+        tables = (
+            model.table(kind).select(
+                kind.idx, F.when(model.is_trained(), F.col("factors")).alias(f"{kind.name}_{n}")
+            )
+            for n, model in enumerate(models)
+        )
+        split = join_lookup(split, reduce(lambda a, b: a.join(b, kind.idx), tables), kind.idx)
 
-    return model.predict(split).agg(
-        F.count(on("test")).alias("test_rows"),
-        rmse(on("train"), F.col("rating")).alias("train_rmse"),
-        rmse(on("test"), F.col("rating")).alias("test_rmse"),
-    )
+    def errors(n: int, model: RatingModel) -> Column:
+        prediction = vectors.sized_dot(f"user_{n}", f"item_{n}", model.settings.rank)
+        train, test = (F.when(F.col("split") == side, prediction) for side in ("train", "test"))
+        return F.struct(
+            F.count(test).alias("test_rows"),
+            rmse(train, F.col("rating")).alias("train_rmse"),
+            rmse(test, F.col("rating")).alias("test_rmse"),
+        )
+
+    rows = (errors(n, model) for n, model in enumerate(models))
+    return split.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def compare_models(test: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:

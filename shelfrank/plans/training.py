@@ -150,16 +150,16 @@ def als_tuning(
     stages = Stages(work, resume=False)
     matrix = steps.rating_matrix(stages, steps.latest_ratings(work), minimum, hold_out=True)
 
-    def trial(rank: int, regularization: float) -> tuple[RatingModel, Row]:
-        model = matrix.fit(replace(als, rank=rank, regularization=regularization))
-        return model, evaluation.split_errors(matrix.ratings, model).first()
+    def fit(rank: int, regularization: float) -> RatingModel:
+        return matrix.fit(replace(als, rank=rank, regularization=regularization))
 
     def demerit(result: tuple[RatingModel, Row]) -> tuple[float, int, float]:
         settings, error = result[0].settings, result[1].test_rmse
         return math.inf if error is None else error, settings.rank, -settings.regularization
 
     grid = list(itertools.product(ranks, regularizations))
-    trials = run_together(spark, *(partial(trial, *point) for point in grid), at_once=parallelism)
+    models = run_together(spark, *(partial(fit, *point) for point in grid), at_once=parallelism)
+    trials = list(zip(models, evaluation.split_errors(matrix.coded, models).collect()))
     best, _ = min(trials, key=demerit)
     save_model(best, work.path("model"))
     exact = {value: Decimal(str(value)) for value in regularizations}
