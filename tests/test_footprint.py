@@ -47,3 +47,8 @@ def test_several_models_are_measured_in_one_pass_over_the_ratings(spark):
         (1, pytest.approx(2), pytest.approx(1)),
         (0, pytest.approx(1), None),
     ]
+
+
+def test_factors_are_copied_to_more_blocks_only_when_blocks_are_full():
+    assert len({training._blocks_for(millions * 10**6) for millions in (1, 12, 72)}) == 1
+    assert 10**10 / training._blocks_for(10**10) <= 10**7
