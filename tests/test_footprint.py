@@ -5,10 +5,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shelfrank.operators import evaluation, training
+from shelfrank.operators import evaluation, ratings, training
 from shelfrank.operators.rating_model import RatingModel
+from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -17,6 +18,12 @@ def shuffle_files(spark) -> set[Path]:
     return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
 
 
+def bytes_shuffled(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def model_of(spark, users: np.ndarray, items: np.ndarray) -> RatingModel:
     def table(factors: np.ndarray, key: str, index: str):
         rows = [(f"{n:05d}", n, vector) for n, vector in enumerate(factors.tolist())]
@@ -52,3 +59,16 @@ def test_several_models_are_measured_in_one_pass_over_the_ratings(spark):
 def test_factors_are_copied_to_more_blocks_only_when_blocks_are_full():
     assert len({training._blocks_for(millions * 10**6) for millions in (1, 12, 72)}) == 1
     assert 10**10 / training._blocks_for(10**10) <= 10**7
+
+
+def test_dropping_many_sparse_ids_leaves_most_ratings_unshuffled(spark):
+    rated = spark.range(40_000).selectExpr(
+        "if(id = 0, NULL, md5(string(if(id < 300, -id, id div 50)))) AS user_id",
+        "md5(string(if(id BETWEEN 200 AND 500, -id, id % 50))) AS parent_asin",
+        "sha2(string(id), 256) AS note",
+    )
+    expected = rows_of(rated.where("id = 0 OR id > 500"))
+    with session_settings(spark, {MAX_BLOCK_ROWS: 200, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        before = bytes_shuffled(spark)
+        assert_same_rows(rows_of(ratings.drop_sparse(rated)), expected)
+    assert 0 < bytes_shuffled(spark) - before < 32 * len(expected)
