@@ -1,11 +1,15 @@
 """How much the heavy jobs shuffle, keep on disk and hold in memory. All rows are made up."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfrank.functions import matrices
 from shelfrank.operators import evaluation, ratings, training
+from shelfrank.operators.neighbors import VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
@@ -72,3 +76,24 @@ def test_dropping_many_sparse_ids_leaves_most_ratings_unshuffled(spark):
         before = bytes_shuffled(spark)
         assert_same_rows(rows_of(ratings.drop_sparse(rated)), expected)
     assert 0 < bytes_shuffled(spark) - before < 32 * len(expected)
+
+
+def vector_table(key: str, vectors: np.ndarray) -> pa.Table:
+    return pa.table({key: np.arange(len(vectors)), VECTOR: matrices.to_vectors(vectors)})
+
+
+def rows_and_peak_bytes(spark, queries: pa.Table, items: pa.Table) -> tuple[int, int]:
+    """Search one tile for the ten best items; only NumPy's memory is traced."""
+    frames = (spark.createDataFrame(table[:1]) for table in (queries, items))
+    compare = Search(10, 1, cosine=False).comparison(*frames)._typed_kernel()
+    tracemalloc.start()
+    try:
+        return sum(map(len, compare(queries, items))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_memory_of_a_search_does_not_grow_with_its_users(spark):
+    users = vector_table("user", np.ones((200_000, 1)))
+    rows, peak = rows_and_peak_bytes(spark, users, vector_table("item", np.arange(50.0)[:, None]))
+    assert peak < 30e6 and rows == 2_000_000
