@@ -9,7 +9,7 @@ import pytest
 
 from shelfrank.functions import matrices
 from shelfrank.operators import evaluation, ratings, training
-from shelfrank.operators.neighbors import VECTOR, Search
+from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
@@ -97,3 +97,10 @@ def test_the_memory_of_a_search_does_not_grow_with_its_users(spark):
     users = vector_table("user", np.ones((200_000, 1)))
     rows, peak = rows_and_peak_bytes(spark, users, vector_table("item", np.arange(50.0)[:, None]))
     assert peak < 30e6 and rows == 2_000_000
+
+
+def test_the_memory_of_a_search_does_not_grow_with_its_users_histories(spark):
+    seen = matrices.to_vectors(np.tile(np.arange(100, 300), (10_000, 1)))
+    users = vector_table("user", np.ones((10_000, 1))).append_column(EXCLUDED, seen)
+    rows, peak = rows_and_peak_bytes(spark, users, vector_table("item", np.arange(300.0)[:, None]))
+    assert peak < 30e6 and rows == 100_000
