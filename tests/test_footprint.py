@@ -104,3 +104,12 @@ def test_the_memory_of_a_search_does_not_grow_with_its_users_histories(spark):
     users = vector_table("user", np.ones((10_000, 1))).append_column(EXCLUDED, seen)
     rows, peak = rows_and_peak_bytes(spark, users, vector_table("item", np.arange(300.0)[:, None]))
     assert peak < 30e6 and rows == 100_000
+
+
+def test_one_query_scans_the_index_batch_by_batch(spark):
+    items = spark.range(0, 60_000, numPartitions=1).selectExpr("id", f"array(id + 0D) AS {VECTOR}")
+    query = spark.sql(f"SELECT 1 AS query, array(1D) AS {VECTOR}")
+    best = Search(100, 1, cosine=False)
+    leaders = rows_of(best.candidates(query, items).where("rank = 1"))
+    assert [row["id"] for row in leaders] == list(range(9_999, 60_000, 10_000))
+    assert {row["id"] for row in rows_of(best.top(query, items))} == set(range(59_900, 60_000))
