@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.functions import matrices
-from shelfrank.operators import evaluation, ratings, training
+from shelfrank.operators import evaluation, ratings, search, training
 from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
+from shelfrank.operators.tiles import Comparison
 from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -113,3 +114,28 @@ def test_one_query_scans_the_index_batch_by_batch(spark):
     leaders = rows_of(best.candidates(query, items).where("rank = 1"))
     assert [row["id"] for row in leaders] == list(range(9_999, 60_000, 10_000))
     assert {row["id"] for row in rows_of(best.top(query, items))} == set(range(59_900, 60_000))
+
+
+def index_of(spark, vectors: np.ndarray):
+    table = vector_table("parent_asin", vectors).rename_columns({VECTOR: "embedding"})
+    return spark.createDataFrame(table)
+
+
+def test_a_query_travels_once_to_like_cells(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    vectors = np.eye(32)[np.arange(4000) % 4] + draw.normal(0, 0.1, (4000, 32))
+    sent, within_cells = [], Comparison.within_cells
+
+    def counting(comparison, left, right, counts):
+        sent.append(left.count())
+        return within_cells(comparison, left, right, counts)
+
+    monkeypatch.setattr(Comparison, "within_cells", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    found = search.similar_products(index_of(spark, vectors), 10, 32, recall=0.97).toArrow()
+
+    units = matrices.unit_rows(vectors)
+    tenth_best = np.partition(units @ units.T, -11)[:, -11]
+    is_right = found["semantic_score"].to_numpy() >= tenth_best[found["parent_asin"]] - 1e-6
+    assert found.num_rows == 10 * len(vectors) and is_right.mean() > 0.9
+    assert len(sent) == 2 and sent[1] < 2 * len(vectors)
