@@ -15,6 +15,7 @@ from shelfrank.operators.tiles import Comparison
 from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
 from tests.support import assert_same_rows, rows_of, session_settings
+from tests.test_matrices import all_scores
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -139,3 +140,20 @@ def test_a_query_travels_once_to_like_cells(spark, monkeypatch):
     is_right = found["semantic_score"].to_numpy() >= tenth_best[found["parent_asin"]] - 1e-6
     assert found.num_rows == 10 * len(vectors) and is_right.mean() > 0.9
     assert len(sent) == 2 and sent[1] < 2 * len(vectors)
+
+
+def test_exact_neighbours_of_many_products_shuffle_each_vector_a_few_times(spark):
+    vectors = np.random.default_rng(0).normal(size=(1200, 64))
+    vectors[:150], vectors[150:170] = vectors[0], 0
+    before = bytes_shuffled(spark)
+    with session_settings(spark, {MAX_BLOCK_ROWS: 150}):
+        found = rows_of(search.similar_products(index_of(spark, vectors), 3))
+    assert bytes_shuffled(spark) - before < 10 * vectors.nbytes
+
+    scores = all_scores(vectors, vectors, cosine=True)
+    np.fill_diagonal(scores, -np.inf)
+    assert sorted(tuple(row.values()) for row in found) == [
+        (product, rank, other, pytest.approx(own[other], abs=1e-12))
+        for product, own in enumerate(scores)
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:3], 1)
+    ]
