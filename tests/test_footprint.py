@@ -12,9 +12,10 @@ from shelfrank.operators import evaluation, ratings, search, training
 from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.tiles import Comparison
+from shelfrank.plans import training as jobs
 from shelfrank.session import MAX_BLOCK_ROWS
 from shelfrank.settings import AlsSettings
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import Interrupted, assert_same_rows, rows_of, session_settings, write_tables
 from tests.test_matrices import all_scores
 
 
@@ -51,9 +52,8 @@ def test_a_fit_frees_the_shuffle_files_of_its_earlier_iterations(spark):
 def test_several_models_are_measured_in_one_pass_over_the_ratings(spark):
     narrow = model_of(spark, np.array([[1.0], [2.0]]), np.array([[3.0]]))
     wide = model_of(spark, np.array([[1.0, 1.0], [np.nan, 1.0]]), np.array([[2.0, 2.0]]))
-    split = spark.range(2).selectExpr(
-        "id AS user_idx", "id div 2 AS item_idx", "5D AS rating", "if(id = 0, 'train', 'test') split"
-    )
+    side = "if(id = 0, 'train', 'test') AS split"
+    split = spark.range(2).selectExpr("id user_idx", "id div 2 item_idx", "5D rating", side)
     errors = evaluation.split_errors(split, [narrow, wide])
     assert errors._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
     assert [tuple(row.values()) for row in rows_of(errors)] == [
@@ -157,3 +157,25 @@ def test_exact_neighbours_of_many_products_shuffle_each_vector_a_few_times(spark
         for product, own in enumerate(scores)
         for rank, other in enumerate(np.argsort(-own, kind="stable")[:3], 1)
     ]
+
+
+def blocks_of_the_fit(job, spark, folder: Path, patch: pytest.MonkeyPatch) -> int:
+    """The number of blocks that a job asks MLlib for, if 400 ratings count as eight million."""
+    rows = [
+        {"user_id": f"U{u}", "user_idx": u, "parent_asin": f"P{p}", "item_idx": p, "rating": 4.0}
+        for u, p in np.ndindex(20, 20)
+    ]
+    lookups = {"user_lookup": rows[::20], "item_lookup": rows[:20]}
+
+    def stop(**options) -> None:
+        raise Interrupted(max(options["numUserBlocks"], options["numItemBlocks"]))
+
+    patch.setattr(training, "_RATINGS_PER_BLOCK_PAIR", 1)
+    patch.setattr(training, "ALS", stop)
+    with pytest.raises(Interrupted) as stopped:
+        job(spark, write_tables(folder, reviews=rows, encoded_ratings=rows, **lookups))
+    return stopped.value.args[0]
+
+
+def test_a_large_refit_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
+    assert blocks_of_the_fit(jobs.als_refit, spark, tmp_path, monkeypatch) == 8
