@@ -179,3 +179,7 @@ def blocks_of_the_fit(job, spark, folder: Path, patch: pytest.MonkeyPatch) -> in
 
 def test_a_large_refit_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
     assert blocks_of_the_fit(jobs.als_refit, spark, tmp_path, monkeypatch) == 8
+
+
+def test_a_large_training_run_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
+    assert blocks_of_the_fit(jobs.train_als, spark, tmp_path, monkeypatch) == 8
