@@ -183,3 +183,7 @@ def test_a_large_refit_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
 
 def test_a_large_training_run_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
     assert blocks_of_the_fit(jobs.train_als, spark, tmp_path, monkeypatch) == 8
+
+
+def test_a_large_fit_of_encoded_ratings_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
+    assert blocks_of_the_fit(jobs.train_from_encoded, spark, tmp_path, monkeypatch) == 8
