@@ -1,14 +1,16 @@
 """How much the heavy jobs shuffle, keep on disk and hold in memory. All rows are made up."""
 
 import tracemalloc
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.functions import matrices
-from shelfrank.operators import evaluation, ratings, search, training
+from shelfrank.operators import evaluation, ratings, search, skew, training
 from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.tiles import Comparison
@@ -187,3 +189,64 @@ def test_a_large_training_run_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
 
 def test_a_large_fit_of_encoded_ratings_keeps_to_few_blocks(spark, tmp_path, monkeypatch):
     assert blocks_of_the_fit(jobs.train_from_encoded, spark, tmp_path, monkeypatch) == 8
+
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def with_bytes_shuffled(spark, action) -> tuple[object, int]:
+    before = bytes_shuffled(spark)
+    return action(), bytes_shuffled(spark) - before
+
+
+def long_tailed_ratings(spark):
+    """Half of the ratings come from users who rate once or go to products that are rated once."""
+    return spark.range(8000).selectExpr(
+        "if(id = 0, NULL, string(if(id < 2000, -id, id div 5))) AS user_id",
+        "string(if(id BETWEEN 2000 AND 4000, -id, id % 500)) AS parent_asin",
+        "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS note",
+    )
+
+
+@pytest.mark.parametrize("block_rows", [3, 200, 10_000])
+def test_sparse_ids_are_dropped_exactly_however_full_their_bit_set(spark, block_rows):
+    rated = long_tailed_ratings(spark)
+    rows = rows_of(rated)
+    counts = Counter((key, row[key]) for row in rows for key in ratings.PAIR)
+    sparse = {(key, name) for (key, name), count in counts.items() if name and count < 5}
+    with session_settings(spark, {MAX_BLOCK_ROWS: block_rows}):
+        kept = rows_of(ratings.drop_sparse(rated))
+    assert_same_rows(kept, [row for row in rows if sparse.isdisjoint(row.items())])
+
+
+def test_the_ratings_of_sparse_ids_are_dropped_where_they_lie(spark):
+    rated = long_tailed_ratings(spark)
+    with session_settings(spark, {MAX_BLOCK_ROWS: 200, **NO_BROADCASTS}):
+        _, wide = with_bytes_shuffled(spark, lambda: rows_of(ratings.drop_sparse(rated)))
+        ids = rated.drop("note")
+        _, narrow = with_bytes_shuffled(spark, lambda: rows_of(ratings.drop_sparse(ids)))
+    assert wide < 1.1 * narrow
+
+
+def test_a_lookup_join_shuffles_little_more_than_a_plain_one(spark):
+    rows = spark.range(50_000).selectExpr("left(md5(string(id)), 12) AS key")
+    lookup = spark.range(10).selectExpr("left(md5(string(id)), 12) AS key", "id")
+    with session_settings(spark, NO_BROADCASTS):
+        expected, plain = with_bytes_shuffled(spark, rows.join(lookup, "key").collect)
+        found, routed = with_bytes_shuffled(spark, skew.join_lookup(rows, lookup, "key").collect)
+    assert sorted(found) == sorted(expected) and routed < 1.15 * plain
+
+
+def test_a_fit_deals_its_ratings_to_blocks_once(spark):
+    lookups = model_of(spark, np.ones((7, 1)), np.ones((5, 1)))
+    dealt = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def stars(_):
+        dealt.add(1)
+        return 4.0
+
+    pairs = spark.range(35).selectExpr("id % 7 AS user_idx", "id % 5 AS item_idx")
+    coded = pairs.withColumn("rating", stars("user_idx"))
+    training.fit_als(coded, lookups.users, lookups.items, AlsSettings(iterations=1))
+    assert dealt.value == 35
