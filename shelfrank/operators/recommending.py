@@ -18,7 +18,7 @@ from shelfrank.operators.lookups import KINDS
 from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search, block_rows
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.ratings import PAIR
-from shelfrank.operators.skew import join_lookup
+from shelfrank.operators.skew import broadcast_if_small, join_lookup
 from shelfrank.operators.tiles import CELL, fits
 from shelfrank.session import materialize
 
@@ -95,7 +95,8 @@ def recommend(
     search = Search(k, model.settings.rank, "als_score", cosine=False)
     queries, items = (model.trained(kind).withColumnRenamed("factors", VECTOR) for kind in KINDS)
     if users is not None:
-        queries = queries.join(users.select("user_id").distinct(), "user_id")
+        chosen = materialize(users.select("user_id").distinct())
+        queries = materialize(queries.join(broadcast_if_small(chosen, chosen.count()), "user_id"))
     if seen is not None:
         seen = materialize(seen.select(*PAIR).distinct())
 

@@ -13,6 +13,7 @@ from shelfrank.functions import matrices
 from shelfrank.operators import evaluation, ratings, search, skew, training
 from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
+from shelfrank.operators.recommending import recommend
 from shelfrank.operators.tiles import Comparison
 from shelfrank.plans import training as jobs
 from shelfrank.session import MAX_BLOCK_ROWS
@@ -250,3 +251,15 @@ def test_a_fit_deals_its_ratings_to_blocks_once(spark):
     coded = pairs.withColumn("rating", stars("user_idx"))
     training.fit_als(coded, lookups.users, lookups.items, AlsSettings(iterations=1))
     assert dealt.value == 35
+
+
+def test_recommending_to_a_few_users_leaves_the_factors_of_the_others_unshuffled(spark):
+    draw = np.random.default_rng(0)
+    users, items = (draw.random((count, 10), np.float32) for count in (20_000, 20))
+    model = model_of(spark, users, items)
+    few = model.users.where("user_idx < 5")
+    with session_settings(spark, NO_BROADCASTS):
+        found, shuffled = with_bytes_shuffled(spark, lambda: rows_of(recommend(model, 1, few)))
+    best = dict(enumerate((users[:5] @ items.T).argmax(axis=1)))
+    assert {row["user_idx"]: row["item_idx"] for row in found} == best
+    assert shuffled < users.nbytes / 10
