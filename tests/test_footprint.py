@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import matrices
 from shelfrank.operators import evaluation, ratings, search, skew, training
+from shelfrank.operators.lookups import KINDS
 from shelfrank.operators.neighbors import EXCLUDED, VECTOR, Search
 from shelfrank.operators.rating_model import RatingModel
 from shelfrank.operators.recommending import recommend
@@ -263,3 +264,37 @@ def test_recommending_to_a_few_users_leaves_the_factors_of_the_others_unshuffled
     best = dict(enumerate((users[:5] @ items.T).argmax(axis=1)))
     assert {row["user_idx"]: row["item_idx"] for row in found} == best
     assert shuffled < users.nbytes / 10
+
+
+def numbered_for_the_fit(coded, patch: pytest.MonkeyPatch) -> list[dict]:
+    """The ratings that a fit under given indexes passes on."""
+
+    def stop(numbered, *_) -> None:
+        raise Interrupted(rows_of(numbered))
+
+    patch.setattr(training, "fit_als", stop)
+    with pytest.raises(Interrupted) as stopped:
+        training.fit_under_given_indexes(coded, None, None)
+    return stopped.value.args[0]
+
+
+@pytest.mark.parametrize("block_rows", [2, 1000])
+def test_given_indexes_of_any_size_are_numbered_in_order(spark, monkeypatch, block_rows):
+    given = [-(2**63), -65, -64, -1, *range(130), 191, 192, 2**40, 2**63 - 1]
+    pairs = [(n, (n + step) % len(given)) for n in range(len(given)) for step in (0, 0, 7)]
+    rows = [(given[user], given[item], 4.0) for user, item in pairs]
+    coded = spark.createDataFrame([*rows, (None, 0, 4.0)], ["user_idx", "item_idx", "rating"])
+    with session_settings(spark, {MAX_BLOCK_ROWS: block_rows, **NO_BROADCASTS}):
+        numbered = numbered_for_the_fit(coded, monkeypatch)
+    # The null user takes the first number, but its rating takes no part.
+    expected = sorted((user + 1, item) for user, item in pairs)
+    assert sorted(tuple(row[kind.idx] for kind in KINDS) for row in numbered) == expected
+
+
+def test_given_indexes_are_numbered_without_shuffling_the_ratings(spark, monkeypatch):
+    coded = spark.range(0, 90_000, numPartitions=4).selectExpr(
+        "7 * (id div 300) AS user_idx", "3 * (id % 300) AS item_idx", "1 + 4 * rand(0) AS rating"
+    )
+    with session_settings(spark, {MAX_BLOCK_ROWS: 100, **NO_BROADCASTS}):
+        rows, sent = with_bytes_shuffled(spark, lambda: numbered_for_the_fit(coded, monkeypatch))
+    assert len(rows) == 90_000 and sent < 2 * len(rows)
